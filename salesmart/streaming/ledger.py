@@ -1,0 +1,97 @@
+"""Deduplication across batches, with no limit on lateness.
+
+A copy of a transaction may arrive at any time and displace the one chosen so far, so no watermark can ever
+expire an id. Rather than a state store that grows for ever, the state is a Parquet table on shared storage.
+Each batch adds one folder with the copies that took the lead. That folder depends only on the batch and the
+folders before it, so replaying a batch writes the same rows again.
+"""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.incremental.changes import SaleChanges
+from salesmart.incremental.merges import sale_days
+from salesmart.operators.dedup import Preference, keep_least, preference_rank
+from salesmart.plans.silver import complete_sales, is_valid
+from salesmart.sources.files import Location
+from salesmart.sources.schemas import TRANSACTIONS, Source
+
+_ID = TRANSACTIONS.key
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The ledger's `entries` up to and including the batch that was just admitted."""
+
+    entries: DataFrame
+    batch_id: int
+
+    def sales(self) -> DataFrame:
+        """The clean sales of the whole stream so far."""
+        beaten = self.entries.select(_ID, "displaced.batch_id").where(F.isnotnull("batch_id"))
+        return self.entries.where("is_valid").join(beaten, [_ID, "batch_id"], "left_anti")
+
+    def changes(self) -> SaleChanges:
+        """What this batch does to a stored table of sales."""
+        sales = self._gained().drop("rank", "is_valid", "batch_id", "displaced")
+        return SaleChanges(self._admitted().select(_ID), sales)
+
+    def affected_days(self) -> list[date]:
+        """The days that gained or lost a sale in this batch."""
+        return sale_days(self._gained(), self._lost())
+
+    def affected_customers(self) -> DataFrame:
+        """The ids of the customers who gained or lost a sale in this batch."""
+        return self._gained().select("customer_id").union(self._lost().select("customer_id")).distinct()
+
+    def _admitted(self) -> DataFrame:
+        return self.entries.where(F.col("batch_id") == self.batch_id)
+
+    def _gained(self) -> DataFrame:
+        return self._admitted().where("is_valid")
+
+    def _lost(self) -> DataFrame:
+        return self._admitted().select("displaced.*").where("is_valid")
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """Every copy that has led its transaction id by `preference`, invalid ones included."""
+
+    location: Location
+    source: Source
+    preference: Preference
+
+    def admit(self, batch: DataFrame, batch_id: int) -> Progress:
+        """Record the raw rows of a batch that beat all earlier copies, each with the entry it displaces."""
+        judged = keep_least(batch, [_ID], self.preference).withColumns(
+            {
+                "rank": preference_rank(self.preference),
+                "is_valid": is_valid(self.source),
+                "batch_id": F.lit(batch_id),
+            }
+        )
+        challengers = complete_sales(judged, self.source)
+        holders = self._holders(batch, batch_id) if batch_id else challengers.limit(0)
+        holder = F.struct("rank", "batch_id", "is_valid", "transaction_date", "customer_id")
+        entries = (
+            challengers.join(holders.select(_ID, holder.alias("displaced")), _ID, "left")
+            .where(F.isnull("displaced") | (F.col("rank") < F.col("displaced.rank")))
+            .withColumn("displaced", F.col("displaced").dropFields("rank"))
+        )
+        entries.drop("batch_id").write.mode("overwrite").parquet((self.location / f"batch_id={batch_id}").uri)
+        stored = self.location.spark.read.schema(entries.schema).parquet(self.location.uri)
+        return Progress(stored.where(F.col("batch_id") <= batch_id), batch_id)
+
+    def _holders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The latest earlier entry of each id in the batch."""
+        ids = batch.select(_ID)
+        # Ids that grow with time let Parquet's statistics skip most of the history.
+        lowest, highest = ids.agg(F.min(_ID), F.max(_ID)).first()
+        earlier = self.location.spark.read.parquet(self.location.uri).where(
+            (F.col("batch_id") < batch_id) & F.col(_ID).between(lowest, highest)
+        )
+        return keep_least(earlier.join(ids.distinct(), _ID, "left_semi"), [_ID], [-F.col("batch_id")])
