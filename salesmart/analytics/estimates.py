@@ -12,11 +12,12 @@ SKETCH_BITS = 14
 # A quantile's position is off by at most 1/accuracy of its group.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A heavy key has at least one in this many orders.
-HEAVY_ONE_IN = 1_000
-# With this many counters, a key's count is off by at most 0.022% of all orders.
-_HEAVY_COUNTERS = 10_000
-_HEAVY_MERGE_GROUPS = 64
+# A heavy key has at least this share of all orders.
+HEAVY_SHARE = 0.001
+# With this many counters, a key's estimated share of the orders is off by less than the margin.
+_HEAVY_COUNTERS = 24_000
+_HEAVY_MARGIN = 0.00025
+_HEAVY_SKETCHES = 256
 
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
@@ -48,28 +49,23 @@ def order_value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def heavy_keys(sales: DataFrame) -> DataFrame:
-    """The customers and products behind at least a thousandth of all orders, from one pass.
+    """The customers and products behind at least `HEAVY_SHARE` of all orders, from one pass.
 
-    Frequent-item sketches never undercount, so no heavy key is missed. They are merged in two steps, so that
-    no task receives the sketches of all others.
+    No heavy key is missed, and none with less than half that share is reported. Tasks are merged into several
+    frequent-item sketches whose counts are then added, so that no task receives the sketches of all others.
     """
     dimensions = {"customer": "customer_id", "product": "product_id"}
     counters = F.lit(_HEAVY_COUNTERS)
-    parts = sales.groupBy((F.spark_partition_id() % _HEAVY_MERGE_GROUPS).alias("part")).agg(
-        measures.orders().alias("orders"),
-        *[F.call_function("approx_top_k_accumulate", key, counters).alias(key) for key in dimensions.values()],
-    )
-
-    def most_frequent(key: str) -> Column:
-        sketch = F.call_function("approx_top_k_combine", key, counters)
-        return F.call_function("approx_top_k_estimate", sketch, F.lit(2 * HEAVY_ONE_IN))
+    lists = [F.call_function("approx_top_k", key, counters, counters).alias(name) for name, key in dimensions.items()]
+    sketches = sales.groupBy((F.spark_partition_id() % _HEAVY_SKETCHES).alias("sketch"))
+    parts = materialize(sketches.agg(measures.orders().alias("orders"), *lists))
 
-    lists = [F.struct(F.lit(name).alias("dimension"), most_frequent(key).alias("keys")) for name, key in dimensions.items()]
-    merged = parts.agg(F.sum("orders").alias("total_orders"), F.array(*lists).alias("lists"))
-    keys = merged.select("total_orders", F.inline("lists")).select(
-        "dimension", F.inline("keys").alias("record_id", "estimated_orders"), "total_orders"
+    counts = parts.unpivot([], list(dimensions), "dimension", "keys").select("dimension", F.inline("keys"))
+    keys = counts.groupBy("dimension", F.col("item").alias("record_id")).agg(
+        F.sum("count").alias("estimated_orders")
     )
-    return keys.where(F.col("estimated_orders") * HEAVY_ONE_IN >= F.col("total_orders"))
+    keys = keys.withColumn("total_orders", parts.agg(F.sum("orders")).scalar())
+    return keys.where(F.col("estimated_orders") >= (HEAVY_SHARE - _HEAVY_MARGIN) * F.col("total_orders"))
 
 
 def category_overlap(sales: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT *, if(column_name = 'transaction_ts', ${parsed_timestamp(raw_value)}, ${parsed_date(raw_value)}) AS moment
     FROM ${raw_cells}
-    WHERE column_name IN ('transaction_ts', 'signup_date', 'open_date')
+    WHERE is_cell AND column_name IN ('transaction_ts', 'signup_date', 'open_date')
 )
 SELECT column_name,
        CASE WHEN raw_value IS NULL THEN 'missing' WHEN moment IS NULL THEN 'unreadable' ELSE 'ok' END AS status,
