@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.baskets import Baskets
 from salesmart.operators.itemsets import frequent_sets
 from salesmart.operators.joins import lookup
 from salesmart.operators.pagerank import basket_pagerank
-from salesmart.sources.scratch import materialize
 
 MIN_PAIR_BASKETS = 3
 MIN_SET_BASKETS = 5
 
 
-def basket_items(sales: DataFrame) -> DataFrame:
-    """A stored table of the distinct (basket, item) rows of all sales."""
-    basket = F.struct("transaction_ts", "customer_id", "store_id")
-    return materialize(sales.select(basket.alias("basket"), F.col("product_id").alias("item")).distinct())
+def checkouts(sales: DataFrame) -> Baskets:
+    """The products of every checkout."""
+    return Baskets.gather(sales, ["transaction_ts", "customer_id", "store_id"], "product_id")
 
 
 def product_pairs(sales: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:
     """Pairs of products found together in at least `min_baskets`, with confidence and lift."""
-    items = basket_items(sales)
-    pairs = frequent_sets(items, min_baskets, max_size=2).withColumnRenamed("baskets", "pair_baskets")
-    singles = items.groupBy("item").count()
+    baskets = checkouts(sales)
+    pairs = frequent_sets(baskets, min_baskets, max_size=2).withColumnRenamed("baskets", "pair_baskets")
+    singles = baskets.memberships().groupBy("item").count()
     for index, end in enumerate("ab"):
         named = pairs.withColumn(f"product_{end}", F.col("itemset")[index])
         pairs = lookup(named, singles.toDF(f"product_{end}", f"baskets_{end}"), [f"product_{end}"])
@@ -36,25 +35,21 @@ def product_pairs(sales: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> Data
         with_b,
         (both / with_a).alias("confidence_a_to_b"),
         (both / with_b).alias("confidence_b_to_a"),
-        (both.cast("double") * _basket_count(items) / (with_a.cast("double") * with_b)).alias("lift"),
+        (both.cast("double") * baskets.count() / (with_a.cast("double") * with_b)).alias("lift"),
     )
 
 
 def product_sets(sales: DataFrame, min_baskets: int = MIN_SET_BASKETS) -> DataFrame:
     """Sets of two or more products found together in at least `min_baskets`, as candidates for bundles."""
-    items = basket_items(sales)
-    return frequent_sets(items, min_baskets).select(
+    baskets = checkouts(sales)
+    return frequent_sets(baskets, min_baskets).select(
         F.array_join("itemset", ",").alias("product_ids"),
         F.size("itemset").alias("set_size"),
         F.col("baskets").alias("basket_count"),
-        (F.col("baskets") / _basket_count(items)).alias("support"),
+        (F.col("baskets") / baskets.count()).alias("support"),
     )
 
 
 def centrality(sales: DataFrame) -> DataFrame:
     """Each product's weighted PageRank in the network of joint purchases, and how many products it sells with."""
-    return basket_pagerank(basket_items(sales)).toDF("product_id", "linked_products", "score")
-
-
-def _basket_count(items: DataFrame) -> int:
-    return items.select("basket").distinct().count()
+    return basket_pagerank(checkouts(sales)).toDF("product_id", "linked_products", "score")

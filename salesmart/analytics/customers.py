@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from salesmart.functions import measures
 from salesmart.functions.dates import month_number, month_number_label, utc_date
 from salesmart.functions.money import from_cents, percentage, to_cents
-from salesmart.operators.dedup import mark_least
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import value_positions, with_previous_period
 from salesmart.operators.sequences import in_sequence, previous, running_count, running_sum
@@ -96,11 +95,11 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     """Each sale's place in its customer's history: number, gap since the last one, spend so far, and novelty."""
     order = ["transaction_ts", "transaction_id"]
     purchases = materialize(sales.select("customer_id", "product_id", *order, "total_amount"))
-    marked = mark_least(purchases, ["customer_id", "product_id"], order, "is_first_of_product")
     history = in_sequence(
-        materialize(marked.drop("product_id")),
+        in_sequence(purchases, ["customer_id", "product_id"], order, times_bought=running_count()),
         ["customer_id"],
         order,
+        stored=purchases,
         order_no=running_count(),
         previous_ts=previous(F.col("transaction_ts")),
         cents_so_far=running_sum(to_cents("total_amount")),
@@ -112,7 +111,7 @@ def purchase_history(sales: DataFrame) -> DataFrame:
         "order_no",
         F.datediff(utc_date("transaction_ts"), utc_date("previous_ts")).alias("days_since_previous"),
         from_cents("cents_so_far").alias("running_spend"),
-        (~F.col("is_first_of_product")).alias("is_repeat_product"),
+        (F.col("times_bought") > 1).alias("is_repeat_product"),
     )
 
 

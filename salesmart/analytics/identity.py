@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.components import connected_components
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, matching
 from salesmart.plans.silver import DEFAULTS
 from salesmart.sources.scratch import materialize
 
@@ -42,8 +42,11 @@ def account_links(accounts: DataFrame) -> DataFrame:
     """
     profiles = F.array(*[_profile_without(detail) for detail in DETAILS])
     holders = accounts.select("customer_id", F.explode(profiles).alias("profile")).where(F.isnotnull("profile"))
-    anchors = holders.groupBy("profile").agg(F.min("customer_id").alias("a"), F.count("*").alias("holders"))
-    links = lookup(holders, anchors.where(F.col("holders") > 1), ["profile"])
+    # Most profiles belong to one account. Counting hashes finds the others without shuffling any names.
+    holders = holders.withColumn("hash", F.xxhash64("profile"))
+    shared = materialize(holders.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    holders = materialize(matching(holders, shared))
+    links = lookup(holders, holders.groupBy("profile").agg(F.min("customer_id").alias("a")), ["profile"])
     return links.where(F.col("a") != F.col("customer_id")).select("a", F.col("customer_id").alias("b"))
 
 

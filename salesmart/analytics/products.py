@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
-from salesmart.functions.money import from_cents, gross_amount, percentage, round_money, to_cents
+from salesmart.functions.money import from_cents, percentage, round_money, to_cents
 from salesmart.functions.text import first_name_where
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
@@ -35,14 +35,13 @@ def discount_levels(sales: DataFrame, products: DataFrame) -> DataFrame:
     """What each whole percent of discount sells and gives away, by category."""
     # A fraction rounded to hundredths and counted in them is a whole percentage.
     percent = to_cents(round_money("discount_pct"))
-    gross = (round_money(F.sum(gross_amount(F.col("quantity"), F.col("unit_price")))) * 100).cast("long")
     levels = with_products(sales, products).groupBy("category", percent.alias("discount_percent"))
     return levels.agg(
         measures.orders().alias("orders_count"),
         measures.units().alias("units_sold"),
-        from_cents(gross).alias("gross_amount"),
+        from_cents(measures.gross_cents()).alias("gross_amount"),
         measures.revenue().alias("revenue"),
-        from_cents(gross - measures.revenue_cents()).alias("given_away"),
+        measures.given_away().alias("given_away"),
     )
 
 

@@ -1,138 +1,158 @@
-"""The analyses, computed from a folder of raw tables."""
+"""The analyses, computed from a lake or a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.analytics import baskets, customers, estimates, identity, products, stores
+from salesmart.analytics import baskets, customers, estimates, finance, identity, products, stores
+from salesmart.incremental.changes import SaleChanges
+from salesmart.jobs.lake import clean_tables
 from salesmart.plans.dataset import Dataset
+from salesmart.sources.schemas import TRANSACTIONS
 from salesmart.sources.scratch import work_folder
 from salesmart.sources.tables import Table
 
 
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross margin of each product sold, and how often it sold below cost."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return products.margins(data.sales(), data.products())
 
 
 def discount_level_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount level sells and gives away, by category."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return products.discount_levels(data.sales(), data.products())
 
 
 def top_products_per_store_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of every store in every month."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return products.best_sellers(data.sales(), data.products())
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make the first 80%, the next 15% and the rest of revenue."""
-    return products.abc_classes(Dataset(spark, data_dir).sales())
+    return products.abc_classes(clean_tables(spark, data_dir).sales())
 
 
 def channel_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue split by sales channel and payment method."""
-    return stores.channel_payment_mix(Dataset(spark, data_dir).transactions())
+    return stores.channel_payment_mix(clean_tables(spark, data_dir).transactions())
 
 
 def region_store_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and distinct buyers by store, with subtotals by state and region and a grand total."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return stores.regional_rollup(data.sales(), data.stores())
 
 
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless daily revenue series for each store, with trailing and year-to-date totals."""
-    return stores.rolling_revenue(Dataset(spark, data_dir).sales())
+    return stores.rolling_revenue(clean_tables(spark, data_dir).sales())
 
 
 def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year growth by region and month among stores that sold in both periods."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return stores.same_store_growth(data.sales(), data.stores())
 
 
 def store_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkouts and revenue by store, weekday and hour, with each store's peak."""
-    return stores.hourly_traffic(Dataset(spark, data_dir).sales())
+    return stores.hourly_traffic(clean_tables(spark, data_dir).sales())
 
 
 def store_day_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a store's revenue lies far from its usual level."""
-    return stores.outlier_days(Dataset(spark, data_dir).sales())
+    return stores.outlier_days(clean_tables(spark, data_dir).sales())
+
+
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, and new and dropped products."""
+    return finance.revenue_bridge(clean_tables(spark, data_dir).sales())
+
+
+def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return rates and revenue net of refunds by month and category. Needs raw tables."""
+    data = Dataset(spark, data_dir)
+    return finance.return_rates(data.raw(TRANSACTIONS), data.products())
+
+
+def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, discounts and new buyers of each campaign in a delivery. Needs raw tables."""
+    data = Dataset(spark, data_dir)
+    return finance.promotion_results(SaleChanges.from_delivery(data.table("transaction_updates")).sales, data.sales())
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(Dataset(spark, data_dir).sales())
+    return customers.rfm_scores(clean_tables(spark, data_dir).sales())
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's first-time buyers followed through later months."""
-    return customers.cohort_retention(Dataset(spark, data_dir).sales())
+    return customers.cohort_retention(clean_tables(spark, data_dir).sales())
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, returning and lapsed buyers in every calendar month."""
-    return customers.monthly_flow(Dataset(spark, data_dir).sales())
+    return customers.monthly_flow(clean_tables(spark, data_dir).sales())
 
 
 def customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's place in its customer's history."""
-    return customers.purchase_history(Dataset(spark, data_dir).sales())
+    return customers.purchase_history(clean_tables(spark, data_dir).sales())
 
 
 def demographic_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories each gender and age group spends on."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return customers.demographic_spend(data.sales(), data.products(), data.customers())
 
 
 def shopping_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales grouped into shopping visits, which gives true basket size and value."""
-    return customers.shopping_visits(Dataset(spark, data_dir).sales())
+    return customers.shopping_visits(clean_tables(spark, data_dir).sales())
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by the person they probably belong to."""
-    return identity.identity_clusters(Dataset(spark, data_dir).customers())
+    return identity.identity_clusters(clean_tables(spark, data_dir).customers())
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product pairs that sell in the same checkout, with confidence and lift."""
-    return baskets.product_pairs(Dataset(spark, data_dir).sales())
+    return baskets.product_pairs(clean_tables(spark, data_dir).sales())
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product sets of any size that repeatedly sell in one checkout."""
-    return baskets.product_sets(Dataset(spark, data_dir).sales())
+    return baskets.product_sets(clean_tables(spark, data_dir).sales())
 
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.centrality(Dataset(spark, data_dir).sales())
+    return baskets.centrality(clean_tables(spark, data_dir).sales())
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers at four levels, from a stored table of sketches by store and month."""
     sketches = Table(work_folder(spark, "sketches") / "buyers")
-    sketches.write(estimates.buyer_sketches(Dataset(spark, data_dir).sales()))
+    sketches.write(estimates.buyer_sketches(clean_tables(spark, data_dir).sales()))
     return estimates.unique_buyers(sketches.read())
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and upper percentiles of order value by month and category."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return estimates.order_value_quantiles(data.sales(), data.products())
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products behind at least a thousandth of all orders."""
-    return estimates.heavy_keys(Dataset(spark, data_dir).sales())
+    return estimates.heavy_keys(clean_tables(spark, data_dir).sales())
 
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buyers shared by each pair of product categories."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return estimates.category_overlap(data.sales(), data.products())

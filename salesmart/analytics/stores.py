@@ -72,17 +72,21 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def sliding_revenue(sales: DataFrame, length: str = "60 minutes", every: str = "15 minutes") -> DataFrame:
-    """Each store's orders and revenue in overlapping windows. `length` must be a multiple of `every`."""
+def sliding_revenue(sales: DataFrame, step_seconds: int = 15 * 60, steps_per_window: int = 4) -> DataFrame:
+    """Each store's orders and revenue in overlapping windows: by default an hour, every quarter of an hour."""
     # Sales are added up per step first, so that steps and not sales are copied into each window they lie in.
-    steps = sales.groupBy("store_id", F.window("transaction_ts", every)["start"].alias("step")).agg(
+    steps = sales.groupBy("store_id", F.floor(F.unix_seconds("transaction_ts") / step_seconds).alias("step")).agg(
         measures.orders().alias("orders"), measures.revenue_cents().alias("cents")
     )
-    windows = steps.groupBy("store_id", F.window("step", length, every)).agg(
-        F.sum("orders").alias("orders_count"), from_cents(F.sum("cents")).alias("revenue")
-    )
-    bounds = [F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end")]
-    return windows.select("store_id", *bounds, "orders_count", "revenue")
+    # The copies are made after the last shuffle.
+    first_steps = F.explode(F.sequence(F.col("step") - (steps_per_window - 1), "step"))
+    windows = steps.repartition("store_id").withColumn("first", first_steps).groupBy("store_id", "first")
+    return windows.agg(
+        F.timestamp_seconds(F.col("first") * step_seconds).alias("window_start"),
+        F.timestamp_seconds((F.col("first") + steps_per_window) * step_seconds).alias("window_end"),
+        F.sum("orders").alias("orders_count"),
+        from_cents(F.sum("cents")).alias("revenue"),
+    ).drop("first")
 
 
 def same_store_growth(sales: DataFrame, stores: DataFrame) -> DataFrame:

@@ -1,90 +1,156 @@
-"""The command line: refresh or update a lake, check its quality, and query it."""
+"""The command line: build, update, check and query a lake, or run a single query or stream."""
 
 import argparse
-from collections.abc import Mapping, Sequence
+import inspect
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from salesmart.catalog import QUERIES, TOPICS
 from salesmart.incremental.merges import apply_delivery
 from salesmart.jobs.inventory import lake_totals
-from salesmart.jobs.lake import IncompleteLakeError, Lake
+from salesmart.jobs.lake import Lake, LakeError, by_month, by_month_of
 from salesmart.jobs.refresh import previews, refresh_from_csv
 from salesmart.plans.reports import REPORTS, register_views, run_report
 from salesmart.quality.quarantine import quarantine
 from salesmart.session import open_session
+from salesmart.sources.csv_files import stream_csv
 from salesmart.sources.files import Location
-from salesmart.sources.schemas import SOURCES
+from salesmart.sources.schemas import SOURCES, TRANSACTIONS
+from salesmart.sources.tables import Table, TableExistsError
+from salesmart.streaming import jobs as streaming
 
-Shown = Mapping[str, DataFrame]
+# The streaming jobs that need only transaction files, each with the layout of the table it keeps.
+STREAMS = {
+    "bronze": (streaming.land_bronze, Table),
+    "silver": (streaming.maintain_silver, by_month),
+    "daily_sales": (streaming.maintain_daily_summary, lambda place: by_month_of(place, "transaction_date")),
+    "sliding_revenue": (streaming.maintain_sliding_revenue, streaming.window_table),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and print the tables it returns."""
+    """Run one command."""
     options = _parser().parse_args(argv)
-    spark = open_session()
     try:
-        for title, rows in options.command(spark, options).items():
-            print(title)
-            rows.show(options.rows, truncate=False)
-    except (FileNotFoundError, IncompleteLakeError) as error:
+        options.command(options)
+    except (FileNotFoundError, LakeError, TableExistsError) as error:
         raise SystemExit(f"salesmart: {error}") from error
 
 
-def refresh(spark: SparkSession, options: argparse.Namespace) -> Shown:
-    """Rebuild all tables from a folder of CSV files."""
-    lake = Lake(Location(spark, options.lake), options.format, options.mergeable)
-    return refresh_from_csv(Location(spark, options.delivery), lake)
+def refresh(options: argparse.Namespace) -> None:
+    """Rebuild all tables of a lake from a folder of CSV files."""
+    lake = Lake(_at(options.lake), options.format, options.mergeable)
+    _show(refresh_from_csv(_at(options.delivery), lake), options)
 
 
-def update(spark: SparkSession, options: argparse.Namespace) -> Shown:
+def update(options: argparse.Namespace) -> None:
     """Merge new, late, corrected and voided transactions into a mergeable lake."""
-    lake = Lake.open(Location(spark, options.lake), resuming="update")
-    apply_delivery(lake, spark.read.parquet(options.updates))
-    return previews(lake)
+    lake = Lake.open(_at(options.lake), resuming="update")
+    apply_delivery(lake, Table(_at(options.updates)).read())
+    _show(previews(lake), options)
 
 
-def check(spark: SparkSession, options: argparse.Namespace) -> Shown:
-    """Show every table's rows and revenue, and quarantine the bronze rows that cleaning discards."""
-    lake = Lake.open(Location(spark, options.lake))
+def check(options: argparse.Namespace) -> None:
+    """Quarantine the bronze rows that cleaning discards, and fail unless all tables agree on revenue."""
+    lake = Lake.open(_at(options.lake))
     shown = {"tables": lake_totals(lake)}
     for source in SOURCES:
         rejected = quarantine(lake.bronze(source).read(), source, lake.quarantine(source.name))
         shown[f"rejected {source.name}"] = rejected.groupBy("reason").count().orderBy("reason")
-    return shown
+    _show(shown, options)
+    if shown["tables"].select("revenue").dropna().distinct().count() > 1:
+        raise LakeError(f"the tables of {options.lake} disagree on revenue; refresh it")
 
 
-def preview(spark: SparkSession, options: argparse.Namespace) -> Shown:
+def preview(options: argparse.Namespace) -> None:
     """Show the first rows of the five summaries."""
-    return previews(Lake.open(Location(spark, options.lake)))
+    _show(previews(Lake.open(_at(options.lake))), options)
 
 
-def report(spark: SparkSession, options: argparse.Namespace) -> Shown:
-    """Run one of the standard reports."""
-    tables = Lake.open(Location(spark, options.lake)).gold_by_name()
-    return {options.name: run_report(spark, options.name, tables)}
+def report(options: argparse.Namespace) -> None:
+    """Run one of the standard SQL reports."""
+    lake = Lake.open(_at(options.lake))
+    _show({options.name: run_report(lake.spark, options.name, lake.gold_by_name())}, options)
 
 
-def sql(spark: SparkSession, options: argparse.Namespace) -> Shown:
+def sql(options: argparse.Namespace) -> None:
     """Run a SQL statement over the gold tables."""
-    register_views(Lake.open(Location(spark, options.lake)).gold_by_name())
-    return {options.statement: spark.sql(options.statement)}
+    lake = Lake.open(_at(options.lake))
+    register_views(lake.gold_by_name())
+    _show({options.statement: lake.spark.sql(options.statement)}, options)
+
+
+def queries(options: argparse.Namespace) -> None:
+    """List the ready-made queries with their purposes."""
+    for topic, members in TOPICS.items():
+        print(topic)
+        for name, query in members.items():
+            print(f"  {name:30} {inspect.getdoc(query)}")
+
+
+def run(options: argparse.Namespace) -> None:
+    """Run a ready-made query, and show or store its result."""
+    rows = QUERIES[options.name](open_session(), options.data)
+    if options.output:
+        Table(_at(options.output)).write(rows, "error")
+    else:
+        _show({options.name: rows}, options)
+
+
+def stream(options: argparse.Namespace) -> None:
+    """Keep a table current from the transaction CSV files that arrive in a folder."""
+    job, layout = STREAMS[options.job]
+    writer = job(stream_csv(_at(options.inbox), TRANSACTIONS), layout(_at(options.table)), _at(options.state))
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
+def _at(uri: str) -> Location:
+    return Location(open_session(), uri)
+
+
+def _show(tables: Mapping[str, DataFrame], options: argparse.Namespace) -> None:
+    for title, rows in tables.items():
+        print(title)
+        rows.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    parsers = {}
-    for command in (refresh, update, check, preview, report, sql):
-        parsers[command] = own = commands.add_parser(command.__name__, help=command.__doc__)
+    showing = argparse.ArgumentParser(add_help=False)
+    showing.add_argument("--rows", type=int, default=20, help="most rows to print of each result (default 20)")
+    on_lake = argparse.ArgumentParser(add_help=False, parents=[showing])
+    on_lake.add_argument("lake", help="root folder of the stored tables")
+
+    def add(command: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        own = commands.add_parser(command.__name__, parents=shared, help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
-        own.add_argument("lake", help="root folder of the stored tables")
-        own.add_argument("--rows", type=int, default=20, help="most rows to print of each result (default 20)")
+        return own
 
-    parsers[refresh].add_argument("delivery", help="folder with transactions*, products*, customers*, stores*")
-    layout = parsers[refresh].add_mutually_exclusive_group()
+    own = add(refresh, on_lake)
+    own.add_argument("delivery", help="folder with transactions*, products*, customers*, stores*")
+    layout = own.add_mutually_exclusive_group()
     layout.add_argument("--format", default="parquet", help="table format (default parquet)")
     layout.add_argument("--mergeable", action="store_true", help="partition the tables so that update works")
-    parsers[update].add_argument("updates", help="Parquet table of raw transactions with received_at")
-    parsers[report].add_argument("name", choices=REPORTS)
-    parsers[sql].add_argument("statement")
+
+    add(update, on_lake).add_argument("updates", help="Parquet table of raw transactions with received_at")
+    add(check, on_lake)
+    add(preview, on_lake)
+    add(report, on_lake).add_argument("name", choices=REPORTS)
+    add(sql, on_lake).add_argument("statement")
+    add(queries)
+
+    own = add(run, showing)
+    own.add_argument("name", choices=QUERIES, metavar="name", help="a name listed by the queries command")
+    own.add_argument("data", help="folder of raw Parquet tables; analyses and models also take a lake")
+    own.add_argument("--output", help="store the result as a new Parquet table here")
+
+    own = add(stream)
+    own.add_argument("job", choices=STREAMS)
+    own.add_argument("inbox", help="folder in which the files arrive")
+    own.add_argument("table", help="folder of the table to keep")
+    own.add_argument("state", help="folder for this job's progress; give the same one to resume")
+    own.add_argument("--every", help="keep running at this interval, such as '5 minutes' (default: catch up and stop)")
     return parser

@@ -17,12 +17,12 @@ def parse_timestamp(text: Column) -> Column:
     in_utc = F.try_to_timestamp(F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z")))
     # The session's zone is a constant, so in a UTC session the optimizer drops the second branch.
     zone_is_settled = F.current_timezone().isin("UTC", "Etc/UTC") | text.rlike(_ENDS_WITH_ZONE)
-    return F.when(text.rlike(_STARTS_WITH_YEAR), F.when(zone_is_settled, in_session_zone).otherwise(in_utc))
+    return F.when(_starts_with_year(text), F.when(zone_is_settled, in_session_zone).otherwise(in_utc))
 
 
 def parse_date(text: Column) -> Column:
     """Read an ISO date, ignoring any time after it; anything else gives null."""
-    return F.when(text.rlike(_STARTS_WITH_YEAR), F.try_to_date(text))
+    return F.when(_starts_with_year(text), F.try_to_date(text))
 
 
 def utc_date(moment: Column | str) -> Column:
@@ -42,7 +42,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 def month_label(day: Column | str) -> Column:
     """The `yyyy-MM` label of a date."""
-    return F.date_format(day, "yyyy-MM")
+    return F.substring_index((F.col(day) if isinstance(day, str) else day).cast("string"), "-", 2)
 
 
 def month_number(day: Column | str) -> Column:
@@ -53,3 +53,9 @@ def month_number(day: Column | str) -> Column:
 def month_number_label(number: Column | str) -> Column:
     """The `yyyy-MM` label of a `month_number`."""
     return month_label(F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), number))
+
+
+def _starts_with_year(text: Column) -> Column:
+    # The cheap test settles nearly every value; whatever it lets through wrongly, Spark rejects anyway.
+    usual_layout = (F.substring(text, 5, 1) == "-") & (text >= "0")
+    return usual_layout | text.rlike(_STARTS_WITH_YEAR)

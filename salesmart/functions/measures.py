@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import from_cents, rounded_ratio, to_cents
+from salesmart.functions.money import from_cents, gross_amount, round_money, rounded_ratio, to_cents
 
 
 def orders() -> Column:
@@ -26,6 +26,16 @@ def revenue() -> Column:
     return from_cents(revenue_cents())
 
 
+def gross_cents() -> Column:
+    """What the sales would have brought in without discounts, in whole cents."""
+    return (round_money(F.sum(gross_amount(F.col("quantity"), F.col("unit_price")))) * 100).cast("long")
+
+
+def given_away() -> Column:
+    """The amount by which revenue falls short of quantity times price."""
+    return from_cents(gross_cents() - revenue_cents())
+
+
 def average_order() -> Column:
     """Revenue per sale, rounded to the cent."""
     return from_cents(rounded_ratio(revenue_cents(), orders()).cast("long"))

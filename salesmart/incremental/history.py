@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import from_cents, to_cents
+from salesmart.operators.as_of import as_of
 from salesmart.operators.dedup import keep_least
-from salesmart.operators.sequences import as_of, following, in_sequence, previous, running_count
+from salesmart.operators.sequences import following, in_sequence, previous, running_count
 from salesmart.plans.silver import conform_products
 from salesmart.sources.schemas import PRODUCTS
 from salesmart.sources.scratch import materialize
@@ -46,11 +47,11 @@ def product_versions(products: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def value_sales(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each sale with the list price and cost in force when it happened, and its margin at that cost."""
+    """Each sale with the list price and cost that the stored history had in force, and its margin at that cost."""
     prices = versions.select(
-        "product_id", "valid_from", "version_no", F.col("unit_price").alias("list_price"), "unit_cost"
+        "product_id", "valid_from", "valid_to", "version_no", F.col("unit_price").alias("list_price"), "unit_cost"
     )
     sold = sales.select("transaction_id", "product_id", "transaction_ts", "unit_price", "quantity", "total_amount")
-    valued = as_of(sold, prices, "product_id", "transaction_id", "transaction_ts", "valid_from")
+    valued = as_of(sold, prices, "product_id", "transaction_id", "transaction_ts")
     margin = to_cents("total_amount") - F.col("quantity") * to_cents("unit_cost")
     return valued.withColumn("margin", from_cents(margin)).drop("quantity", "total_amount")

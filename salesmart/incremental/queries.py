@@ -36,11 +36,12 @@ def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after only the days affected by a delivery are redone."""
     data, table = Dataset(spark, data_dir), Lake.temporary(spark, mergeable=True).gold(gold.DAILY)
-    needed = ["transaction_id", "transaction_date", "customer_id", "quantity", "total_amount"]
+    needed = ["transaction_id", "transaction_date", "year_month", "customer_id", "quantity", "total_amount"]
     sales = materialize(data.sales().select(*needed))
     table.write(gold.summarize_days(sales))
     days = merges.refresh_days(table, sales, _delivered_changes(data))
-    return table.read().withColumn("refreshed", F.col("transaction_date").isin(days))
+    flagged = table.read().join(days.withColumn("refreshed", F.lit(True)), "transaction_date", "left")
+    return flagged.fillna({"refreshed": False})
 
 
 def sales_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +85,7 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale valued at the list price and cost that were in force when it happened."""
-    data = Dataset(spark, data_dir)
-    return value_sales(data.sales(), product_versions(data.products(), data.table("product_updates")))
+    return value_sales(Dataset(spark, data_dir).sales(), product_history(spark, data_dir))
 
 
 def _delivered_changes(data: Dataset) -> SaleChanges:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
+from salesmart.plans.dataset import Dataset
 from salesmart.plans.gold import DAILY, ENRICHED, GOLD_TABLES, GoldTable
 from salesmart.sources.files import Location
-from salesmart.sources.schemas import CUSTOMERS, TRANSACTIONS, Source
+from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Source
 from salesmart.sources.scratch import work_folder
 from salesmart.sources.tables import PartitionedTable, Table
 
@@ -20,7 +21,11 @@ CUSTOMER_BUCKETS = 16
 _STATUS = "_status.json"
 
 
-class IncompleteLakeError(Exception):
+class LakeError(Exception):
+    """The lake is not in the state that a job needs."""
+
+
+class IncompleteLakeError(LakeError):
     """The lake's tables may come from different runs, because the last run has not finished."""
 
 
@@ -105,3 +110,36 @@ class Lake:
     def gold_by_name(self) -> dict[str, DataFrame]:
         """All reporting tables, under the names that SQL reports use."""
         return {table.name: self.gold(table).read() for table in GOLD_TABLES}
+
+
+@dataclass(frozen=True)
+class SilverTables:
+    """A lake's stored clean tables, offered like those that a `Dataset` computes."""
+
+    lake: Lake
+
+    def transactions(self) -> DataFrame:
+        """Clean sales with all their columns."""
+        return self.lake.silver(TRANSACTIONS).read()
+
+    def sales(self) -> DataFrame:
+        """Clean sales. Columns that go unused are not read."""
+        return self.transactions()
+
+    def products(self) -> DataFrame:
+        """Clean products."""
+        return self.lake.silver(PRODUCTS).read()
+
+    def customers(self) -> DataFrame:
+        """Clean customers."""
+        return self.lake.silver(CUSTOMERS).read()
+
+    def stores(self) -> DataFrame:
+        """Clean stores."""
+        return self.lake.silver(STORES).read()
+
+
+def clean_tables(spark: SparkSession, folder: str) -> SilverTables | Dataset:
+    """The clean tables behind a folder: read back if it is a lake, and otherwise computed from its raw tables."""
+    root = Location(spark, folder)
+    return SilverTables(Lake.open(root)) if (root / _STATUS).exists() else Dataset(spark, folder)

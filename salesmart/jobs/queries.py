@@ -1,5 +1,6 @@
 """The layer jobs run on a folder of raw tables. Each writes to scratch space and reports what it stored."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,15 @@ from salesmart.sources.schemas import SOURCES, TRANSACTIONS, Source
 from salesmart.sources.scratch import work_folder
 from salesmart.sources.tables import SAVE_MODES, Table, TableExistsError
 
+log = logging.getLogger(__name__)
+
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all 14 tables from the archived CSV files; report each one's rows and revenue."""
+    """Rebuild all 14 tables from the archived CSV files and log previews; report each table's rows and revenue."""
     lake = Lake.temporary(spark)
-    refresh_from_csv(unpacked_delivery(Dataset(spark, data_dir)), lake)
+    previews = refresh_from_csv(unpacked_delivery(Dataset(spark, data_dir)), lake)
+    for name, first_rows in zip(previews, run_together(spark, lambda rows: rows.collect(), previews.values())):
+        log.info("%s begins with %s", name, first_rows)
     return inventory.lake_totals(lake)
 
 

@@ -1,7 +1,8 @@
-"""The models, learned and applied on a folder of raw tables."""
+"""The models, learned and applied on a lake or a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.jobs.lake import clean_tables
 from salesmart.models.categories import predict_categories
 from salesmart.models.elasticity import category_elasticity
 from salesmart.models.forecast import forecast_revenue
@@ -10,47 +11,46 @@ from salesmart.models.recommendations import recommend_products
 from salesmart.models.repurchase import predict_repurchase
 from salesmart.models.segments import segment_buyers
 from salesmart.models.suspicious_sales import score_sales
-from salesmart.plans.dataset import Dataset
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learned segments of buyers with similar recency, frequency and spend."""
-    return segment_buyers(Dataset(spark, data_dir).sales())
+    return segment_buyers(clean_tables(spark, data_dir).sales())
 
 
 def repurchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's chance of buying again within 90 days, beside what the last 90 days showed."""
-    return predict_repurchase(Dataset(spark, data_dir).sales())
+    return predict_repurchase(clean_tables(spark, data_dir).sales())
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new products for each buyer, learned without the last 90 days."""
-    return recommend_products(Dataset(spark, data_dir).sales())
+    return recommend_products(clean_tables(spark, data_dir).sales())
 
 
 def store_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue forecast for the last four weeks, beside the actual revenue."""
-    return forecast_revenue(Dataset(spark, data_dir).sales())
+    return forecast_revenue(clean_tables(spark, data_dir).sales())
 
 
 def product_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that each product's name suggests."""
-    return predict_categories(Dataset(spark, data_dir).products())
+    return predict_categories(clean_tables(spark, data_dir).products())
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity per sale responds to the price paid, by category."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return category_elasticity(data.sales(), data.products())
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's expected spend over the next year and over their remaining life as a buyer."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return lifetime_values(data.sales(), data.customers())
 
 
 def suspicious_sale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale scored for review as possible fraud or a keying error."""
-    data = Dataset(spark, data_dir)
+    data = clean_tables(spark, data_dir)
     return score_sales(data.sales(), data.products(), data.customers(), data.stores())

@@ -12,6 +12,7 @@ from salesmart.models.holdout import with_days_to_cutoff
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.operators.sequences import in_sequence, running_count
+from salesmart.operators.skew import LargeGroups
 from salesmart.sources.scratch import materialize, materialized
 
 SUGGESTIONS = 10
@@ -35,7 +36,9 @@ def recommend_products(
     # Whoever owns n products finds their best new ones among the first n + `suggestions` of a chart.
     reading = members.withColumn("depth", F.col("products_owned") + suggestions)
     pages = reading.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
-    candidates = pages.join(charts.withColumn("page", _page("position")), ["audience", "page"])
+    # All buyers read the first page of everyone's chart, so such pages are copied to spread their readers.
+    crowded = LargeGroups.of(pages, ["audience", "page"], ["customer_id"])
+    candidates = crowded.join(pages, charts.withColumn("page", _page("position")))
     candidates = candidates.where(F.col("position") <= F.col("depth"))
 
     # Owned products enter with an infinite score, so one grouping both merges the charts and excludes them.
@@ -69,7 +72,8 @@ def _charts(owned: DataFrame, members: DataFrame) -> DataFrame:
     counts = votes.groupBy("audience", "product_id").count()
     counts = counts.where((F.col("count") > 1) | (F.col("audience") == "everyone"))
     sized = lookup(counts, members.groupBy("audience").agg(F.count("*").alias("size")), ["audience"])
-    scored = materialize(sized.select("audience", "product_id", (F.col("count") / (F.col("size") + _DOUBT)).alias("score")))
+    share = F.col("count") / (F.col("size") + _DOUBT)
+    scored = materialize(sized.select("audience", "product_id", share.alias("score")))
     descending = scored.withColumn("descending", -F.col("score"))
     return in_sequence(descending, ["audience"], ["descending", "product_id"], position=running_count())
 

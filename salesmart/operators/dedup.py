@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import require
-from salesmart.operators.skew import split_large_groups
+from salesmart.operators.skew import LargeGroups
 
 Preference = Sequence[Column | str]
 
@@ -29,7 +29,8 @@ def mark_least(rows: DataFrame, keys: Sequence[str], preference: Preference, fla
     The rows of a heavily repeated key first compete within their input partition. Only the winners of those
     heats meet in one task. `rows` is scanned several times, so pass a stored table.
     """
-    repeated, ordinary = split_large_groups(require(rows, keys), keys)
+    keyed = require(rows, keys)
+    repeated, ordinary = LargeGroups.of(keyed, keys).split(keyed)
     wins_heat = _is_least([*keys, "_heat"], preference)
     heats = repeated.withColumn("_heat", F.spark_partition_id())
     final = heats.withColumn("_heat", F.when(wins_heat, _FINAL_HEAT).otherwise(F.col("_heat")))

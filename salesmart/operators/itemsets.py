@@ -1,78 +1,91 @@
-"""Sets of items that occur together in many baskets, found level by level with joins (Apriori).
+"""Sets of items that occur together in many baskets, found one size at a time. Only frequent sets are extended."""
 
-Baskets stay as rows of (basket, item) and are never gathered into arrays, so they can have any size.
-"""
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.baskets import Baskets
 from salesmart.operators.joins import matching, union_all
 from salesmart.operators.ranking import top_k_per_group
+from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
 
-# Above this many items, a basket's pairs are looked up on demand rather than listed. Results don't change.
-LARGE_BASKET = 64
+# Pairs within a large basket are formed in blocks of about this many items, which spreads them over tasks.
+_BLOCK = 256
 
 
-def large_baskets(items: DataFrame, above: int = LARGE_BASKET) -> DataFrame:
-    """The stored (basket, size) rows of the baskets with more than `above` items."""
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(sizes.where(F.col("size") > above))
-
-
-def frequent_sets(
-    items: DataFrame, min_baskets: int, max_size: int | None = None, large_above: int = LARGE_BASKET
-) -> DataFrame:
-    """Every sorted `itemset` of two or more items that is in at least `min_baskets`, with its `baskets` count.
-
-    `items` is a stored table of distinct (basket, item) rows. Only frequent sets are ever extended.
-    """
-    large = large_baskets(items, large_above)
-    has_large = not large.isEmpty()
-    held = items.select("basket", F.array("item").alias("itemset"))
-    frequent = materialize(_frequent(held, min_baskets))
+def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = None) -> DataFrame:
+    """Every sorted `itemset` of two or more items that is in at least `min_baskets`, with its `baskets` count."""
+    nothing = F.array().cast(baskets.ordinary.schema["items"].dataType)
+    held = _extended(baskets.ordinary.select(nothing.alias("itemset"), F.col("items").alias("later")))
+    in_large = None if baskets.large is None else baskets.large.withColumn("itemset", F.array("item"))
     levels: list[DataFrame] = []
-    with work_folder(items.sparkSession, "itemsets") as folder:
-        while not levels or not (len(levels) + 1 == max_size or frequent.isEmpty()):
-            extendable = _split_last(materialize(matching(held, frequent.select("itemset")), folder))
-            pairs = _pairs_sparing(extendable, large, min_baskets) if has_large else _pairs(extendable)
-            held = pairs.select("basket", F.concat("stem", F.array("a", "b")).alias("itemset"))
-            frequent = materialize(_frequent(held, min_baskets))
-            levels.append(frequent)
+    with work_folder(held.sparkSession, "itemsets") as folder:
+        for size in count(2):
+            held = _extended(held)
+            counts = held.groupBy("itemset").agg(F.count("*").alias("baskets"))
+            if in_large is not None:
+                counts = materialize(counts, folder)
+                in_large = _extended_in_large(in_large, counts.select("itemset"), min_baskets, folder)
+                both = counts.union(in_large.select("itemset", F.lit(1)))
+                counts = both.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
+
+            levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+            frequent = levels[-1].select("itemset")
+            # A longer set needs all its `size + 1` subsets to be frequent.
+            if size == max_size or frequent.count() <= size:
+                break
+            held = materialize(matching(held.where(F.size("later") > 0), frequent), folder)
+            in_large = None if in_large is None else matching(in_large, frequent)
     return union_all(levels)
 
 
-def _frequent(held: DataFrame, min_baskets: int) -> DataFrame:
-    return held.groupBy("itemset").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-
-
-def _split_last(held: DataFrame) -> DataFrame:
-    """Sets that share all but their last item, the `stem`, combine into a set that is one item longer."""
-    stem = F.slice("itemset", 1, F.size("itemset") - 1)
-    return held.select("basket", stem.alias("stem"), F.element_at("itemset", -1).alias("item"))
-
+def _extended(held: DataFrame) -> DataFrame:
+    """Extend each `itemset` held by an ordinary basket with each of that basket's `later` items."""
+    picked = held.select("itemset", "later", F.posexplode("later").alias("index", "item"))
+    return picked.select(
+        F.concat("itemset", F.array("item")).alias("itemset"),
+        F.slice("later", F.col("index") + 2, F.size("later")).alias("later"),
+    )
 
-def _pairs(extendable: DataFrame) -> DataFrame:
-    first, second = (extendable.withColumnRenamed("item", end) for end in "ab")
-    return first.join(second, ["basket", "stem"]).where(F.col("a") < F.col("b"))
 
+def _extended_in_large(held: DataFrame, seen: DataFrame, min_baskets: int, folder: Location) -> DataFrame:
+    """Every place in a large basket of the sets that are one item longer than those `held` and can be frequent.
 
-def _pairs_sparing(extendable: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-    """Like `_pairs` for every pair that can be frequent, without listing the pairs of the largest baskets.
-
-    Each item sits out its `min_baskets - 1` largest baskets. A frequent pair still meets in the smallest
-    basket it shares, and only pairs that met are then looked for in the baskets that were sat out.
+    Two sets with the same `stem`, all but their last item, combine into a longer one. The largest baskets are
+    never paired up: each set sits out its `min_baskets - 1` largest. A frequent longer set was either `seen` in
+    an ordinary basket or still forms in its smallest large one, and only those are looked for in the rest.
     """
-    in_large = extendable.join(large, "basket")
-    sat_out = top_k_per_group(in_large, ["stem", "item"], [F.desc("size"), "basket"], min_baskets - 1)
-    sat_out = sat_out.select(*extendable.columns)
-    met = _pairs(extendable.join(sat_out, extendable.columns, "left_anti"))
-    candidates = met.drop("basket").distinct()
-    found = [
+    place = ["basket", "size", "stem"]
+    members = materialize(held.select("basket", "size", _stem(1), _from_end(1).alias("item")), folder)
+    largest = top_k_per_group(members, ["stem", "item"], [F.desc("size"), "basket"], min_baskets - 1)
+    sat_out = materialize(largest.select(*members.columns), folder)
+    formed = materialize(_pairs(members.join(sat_out, members.columns, "left_anti")).select(*place, "a", "b"), folder)
+
+    candidates = seen.select(_stem(2), _from_end(2).alias("a"), _from_end(1).alias("b"))
+    candidates = candidates.union(formed.select(*candidates.columns).distinct())
+    found = union_all(
         matching(
             candidates.join(sat_out.withColumnRenamed("item", absent), ["stem", absent]),
-            in_large.select("basket", "stem", F.col("item").alias(partner)),
+            members.withColumnRenamed("item", partner),
         )
         for absent, partner in ("ab", "ba")
-    ]
-    return met.unionByName(union_all(found).distinct())
+    )
+    itemset = F.concat("stem", F.array("a", "b")).alias("itemset")
+    return materialize(formed.unionByName(found.distinct()).select("basket", "size", itemset), folder)
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    blocks = F.ceil(F.col("size") / _BLOCK)
+    first = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks)).withColumnRenamed("item", "a")
+    second = members.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumnRenamed("item", "b")
+    return first.join(second, ["basket", "size", "stem", "block"]).where(F.col("a") < F.col("b"))
+
+
+def _stem(dropped: int) -> Column:
+    return F.slice("itemset", 1, F.size("itemset") - dropped).alias("stem")
+
+
+def _from_end(position: int) -> Column:
+    return F.element_at("itemset", -position)

@@ -8,7 +8,7 @@ less that member's own share, which is exact and never forms its pairs.
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from salesmart.operators.itemsets import LARGE_BASKET, large_baskets
+from salesmart.operators.baskets import Baskets
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.sources.files import Location
@@ -19,38 +19,35 @@ TOLERANCE = 0.001
 _MOST_STEPS = 200
 
 
-def basket_pagerank(
-    items: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, large_above: int = LARGE_BASKET
-) -> DataFrame:
+def basket_pagerank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each `item` with its number of `neighbours` and its `score`, within a relative `tolerance` of the limit.
 
-    `items` is a stored table of distinct (basket, item) rows. Scores add up to 1.
+    Scores add up to 1.
     """
-    large = large_baskets(items, large_above)
-    with work_folder(items.sparkSession, "pagerank") as folder:
-        ordinary = items.join(large, "basket", "left_anti")
-        together = ordinary.join(ordinary.withColumnRenamed("item", "other"), "basket")
-        links = materialize(together.where("item != other").groupBy("item", "other").count(), folder)
-        members = None if large.isEmpty() else materialize(items.join(large, "basket"), folder)
-
-        nodes = materialize(_nodes(items, links, members), folder)
-        visits = _expected_visits(nodes, links, members, damping, tolerance, folder)
+    with work_folder(baskets.ordinary.sparkSession, "pagerank") as folder:
+        links = materialize(_links(baskets.ordinary), folder)
+        nodes = materialize(_nodes(baskets, links), folder)
+        visits = _expected_visits(nodes, links, baskets.large, damping, tolerance, folder)
         score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
         return materialize(nodes.join(visits, "item").select("item", "neighbours", score.alias("score")))
 
 
-def _nodes(items: DataFrame, links: DataFrame, members: DataFrame | None) -> DataFrame:
+def _links(ordinary: DataFrame) -> DataFrame:
+    members = ordinary.select(F.explode("items").alias("item"), "items")
+    together = members.select("item", F.explode("items").alias("other")).where("item != other")
+    # Stored by target, so that every step adds up nearly all its flows before the shuffle.
+    return together.groupBy("item", "other").count().hint("rebalance", "other").sortWithinPartitions(F.hash("other"))
+
+
+def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
     """Each item with its `strength`, the weight of all its links, and its number of `neighbours`."""
-    parts = items.select("item").unionByName(
-        links.select("item", F.col("count").alias("strength")), allowMissingColumns=True
-    )
-    if members is None:
-        neighbours = links.select("item", F.lit(1).alias("neighbours"))
+    strengths = baskets.memberships().select("item", (F.col("size") - 1).alias("strength"))
+    if baskets.large is None:
+        neighbours = links.select(F.col("other").alias("item"), F.lit(1).alias("neighbours"))
     else:
-        parts = parts.unionByName(members.select("item", (F.col("size") - 1).alias("strength")))
-        neighbours = _neighbours_with_large_baskets(links, members)
+        neighbours = _neighbours_with_large_baskets(links, baskets.large)
     totals = [F.zeroifnull(F.sum(column)).alias(column) for column in ("strength", "neighbours")]
-    return parts.unionByName(neighbours, allowMissingColumns=True).groupBy("item").agg(*totals)
+    return strengths.unionByName(neighbours, allowMissingColumns=True).groupBy("item").agg(*totals)
 
 
 def _neighbours_with_large_baskets(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -82,24 +79,28 @@ def _expected_visits(
     """Solve `visits = 1 + damping * inflow`, of which PageRank is the normalised form.
 
     Links go both ways, which allows Chebyshev acceleration (Golub and Varga, 1961) and saves about two thirds
-    of the steps. If no equation is off by more than e, then no value is off by more than the fraction e.
+    of the steps.
     """
     usual_strength = nodes.agg(F.avg("strength")).first()[0]
     if not usual_strength:
         return nodes.select("item", F.lit(1.0).alias("visits"))
 
-    guess = 1 + damping / (1 - damping) * F.col("strength") / usual_strength
-    state = nodes.select("item", "strength", guess.alias("visits"), guess.alias("before"))
-    target, momentum = 1 + damping * F.zeroifnull("inflow"), 1.0
+    weight, visits, before = F.col("strength") / usual_strength, F.col("visits"), F.col("before")
+    target = 1 + damping * F.zeroifnull("inflow")
+    # Strengths pass through a step unchanged. So if no equation is off by more than e * (1 + weight), then no
+    # value is off by more than e * (visits + weight / (1 - damping)).
+    residual = F.max(F.abs(target - visits) / (1 + weight))
+    error = residual * (1 + F.max(F.try_divide(weight, F.abs(visits))) / (1 - damping))
+
+    guess = 1 + damping / (1 - damping) * weight
+    state, momentum = nodes.select("item", "strength", guess.alias("visits"), guess.alias("before")), 1.0
     for step in range(_MOST_STEPS):
-        residual = Observation()
-        flowed = _with_inflow(state, links, members)
-        state = materialize(flowed.observe(residual, F.max(F.abs(target - F.col("visits"))).alias("e")), folder)
+        bound = Observation()
+        state = materialize(_with_inflow(state, links, members).observe(bound, error.alias("error")), folder)
         # Normalising can double the error, and a little more.
-        if residual.get["e"] <= tolerance / (2 + tolerance):
+        if bound.get["error"] <= tolerance / 2.1:
             return state.select("item", "visits")
-        visits = F.col("before") + momentum * (target - F.col("before"))
-        state = state.select("item", "strength", visits.alias("visits"), F.col("visits").alias("before"))
+        state = state.withColumns({"visits": before + momentum * (target - before), "before": visits}).drop("inflow")
         momentum = 1 / (1 - damping**2 * (momentum if step else 2) / 4)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {_MOST_STEPS} steps")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 from salesmart.operators.sequences import along_values, running_count, running_sum
+from salesmart.operators.skew import window_over
 
 
 def with_dense_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
@@ -39,7 +40,7 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
     For k up to 1,000 Spark cuts every group before the shuffle as well, so its size doesn't matter.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(window_over(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 

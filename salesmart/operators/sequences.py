@@ -11,10 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.operators.skew import planning_sample, sample_bound
-from salesmart.sources.scratch import materialize
+from salesmart.operators.skew import SLICE, LargeGroups, window_over
 
-_SLICE = "_slice"
 _VALUES_PER_SLICE = 2**16
 
 
@@ -70,21 +68,23 @@ def latest(value: Column) -> Running:
     )
 
 
-def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+def in_sequence(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame | None = None, **columns: Running
+) -> DataFrame:
     """Add running calculations over each group of `keys`, or over the whole table if there are none.
 
     Rows are taken ascending by `order` with nulls first; keys and order together should identify a row.
     The cuts are a random sample of the rows, so slices stay even however keys and times are distributed.
-    `rows` is shuffled once but scanned several times, so pass a stored table.
+
+    The rows are shuffled once but scanned several times. So `rows` should be a stored table, or else come
+    with the `stored` table to which it only adds columns.
     """
-    position = F.struct(*order)
-    sample = planning_sample(rows.select(*keys, position.alias("_cut")))
-    cuts = materialize(sample.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
-    with_cuts = lookup(rows, F.broadcast(cuts), keys) if keys else rows.withColumn("_cuts", cuts.scalar())
-    sliced = _count_cuts_passed(with_cuts, position, sample_bound(rows.sparkSession))
-    # Only groups with a cut have anything to carry: at most two summary rows for each sampled row.
-    carries = _carries(sliced.where(F.isnotnull("_cuts")), keys, order, columns)
-    return _resume(sliced.drop("_cuts"), F.broadcast(carries), keys, order, columns)
+    stored = rows if stored is None else stored
+    large = LargeGroups.of(stored, keys, order)
+    # Only large groups have anything to carry, and the number of their slices is bounded like the cuts.
+    in_large, _ = large.split(stored)
+    carries = _carries(large.sliced(in_large), keys, order, columns)
+    return _resume(large.sliced(rows), F.broadcast(carries), keys, order, columns)
 
 
 def along_values(rows: DataFrame, keys: Sequence[str], value: str, **columns: Running) -> DataFrame:
@@ -93,45 +93,19 @@ def along_values(rows: DataFrame, keys: Sequence[str], value: str, **columns: Ru
     Equal ranges of values bound the slices here, so no sample is needed and nothing runs until the result is
     used.
     """
-    sliced = rows.withColumn(_SLICE, F.floor(F.col(value) / _VALUES_PER_SLICE))
+    sliced = rows.withColumn(SLICE, F.floor(F.col(value) / _VALUES_PER_SLICE))
     return _resume(sliced, _carries(sliced, keys, [value], columns), keys, [value], columns)
 
 
-def as_of(
-    events: DataFrame, versions: DataFrame, key: str, event_id: str, time: str, valid_from: str
-) -> DataFrame:
-    """Add to each event the other columns of its key's latest version that began at or before `time`.
-
-    A null `valid_from` means since always. Versions and events are merged into one timeline and the version
-    in force is filled forward, so the work is their sum and not their product, however hot a key is.
-    """
-    details = [column for column in versions.columns if column not in (key, valid_from)]
-    changes = versions.select(key, F.col(valid_from).alias(time), F.struct(*details).alias("_version"))
-    timeline = materialize(events.unionByName(changes, allowMissingColumns=True))
-    # A version has no event id, which sorts it ahead of the events at its own instant.
-    filled = in_sequence(timeline, [key], [time, event_id], _in_force=latest(F.col("_version")))
-    return filled.where(F.isnull("_version")).select(*events.columns, "_in_force.*")
-
-
-def _count_cuts_passed(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Number each row's slice by a binary search in its group's sorted cuts, one projection per step."""
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for power in reversed(range(most_cuts.bit_length())):
-        ahead = F.col(_SLICE) + 2**power
-        passed = F.try_element_at("_cuts", ahead) <= position
-        rows = rows.withColumn(_SLICE, F.when(passed, ahead).otherwise(F.col(_SLICE)))
-    return rows
-
-
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
+    summaries = sliced.groupBy(*keys, SLICE).agg(
         *[running.summarize(F.struct(*order)).alias(name) for name, running in columns.items()]
     )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+    slices = Window.partitionBy(*keys).orderBy(SLICE)
     carried = [running.carry(F.col(name), slices).alias(_carried(name)) for name, running in columns.items()]
-    return summaries.select(*keys, _SLICE, *carried)
+    return summaries.select(*keys, SLICE, *carried)
 
 
 def _resume(
@@ -141,12 +115,12 @@ def _resume(
     order: Sequence[str],
     columns: Mapping[str, Running],
 ) -> DataFrame:
-    one_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    one_slice = window_over(*keys, SLICE).orderBy(*order)
     local = sliced.withColumns({name: running.in_slice(one_slice) for name, running in columns.items()})
-    resumed = lookup(local, carries, [*keys, _SLICE]).withColumns(
+    resumed = lookup(local, carries, [*keys, SLICE]).withColumns(
         {name: running.combine(F.col(name), F.col(_carried(name))) for name, running in columns.items()}
     )
-    return resumed.drop(_SLICE, *map(_carried, columns))
+    return resumed.drop(SLICE, *map(_carried, columns))
 
 
 def _carried(name: str) -> str:

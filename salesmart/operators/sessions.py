@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, union_all
-from salesmart.operators.skew import split_large_groups
+from salesmart.operators.skew import LargeGroups, window_over
 
 
 def summarize_sessions(
@@ -18,7 +18,7 @@ def summarize_sessions(
     gap, inside which no session can end, so its window sees at most one row per slot of the calendar.
     `events` is scanned several times, so pass a stored table.
     """
-    large, ordinary = split_large_groups(events, keys)
+    large, ordinary = LargeGroups.of(events, keys).split(events)
     slotted = large.withColumn("_slot", F.floor(F.unix_seconds(time) / gap_seconds))
     slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
     slot_sessions = _with_session(slots, keys, "_first", "_last", gap_seconds)
@@ -31,7 +31,9 @@ def summarize_sessions(
 
 def _with_session(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_seconds: int) -> DataFrame:
     """Label time spans that don't overlap with the start of the session they belong to."""
-    timeline = Window.partitionBy(*keys).orderBy(first)
+    timeline = window_over(*keys).orderBy(first)
     pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(timeline))
-    opened = spans.withColumn("_opens", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)))
+    opens = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True))
+    # Partitioning by the keys alone also serves the grouping into sessions that follows.
+    opened = spans.repartition(*keys).withColumn("_opens", opens)
     return opened.withColumn("_session", F.max(F.when(F.col("_opens"), F.col(first))).over(timeline))

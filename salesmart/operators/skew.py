@@ -1,35 +1,86 @@
-"""Finding the groups that are too large for one task.
+"""Finding the groups that are too large for one task, and dividing them.
 
-Samples only decide how work is divided. No result depends on which rows they happen to draw.
+A sample decides how work is divided. No result depends on which rows it happens to draw.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salesmart.sources.scratch import materialize
+from salesmart.operators.joins import lookup
+
+SLICE = "_slice"
+
+# A slice is then about an eighth of a shuffle partition. A group that fills a whole partition goes uncut with
+# a probability below one in a billion.
+_DRAWS_PER_PARTITION = 32
+_DRAWS_PER_CUT = 4
+_MOST_DRAWS = 200_000
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The large groups of a table, each with the sorted `_cuts` that divide it into even, consecutive slices.
+
+    There are at most 100,000 cuts in all, however large the table is, so they are safe to broadcast. If there
+    is none, the optimizer removes every step that deals with large groups.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    cuts: DataFrame
+    most_cuts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> LargeGroups:
+        """Sample a stored table. Slices need an `order` that, with the keys, identifies a row."""
+        spark = rows.sparkSession
+        draws = min(_DRAWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_DRAWS)
+        positions = rows.select(*keys, F.struct(*(order or keys)).alias("_position"))
+        sample = positions.sample(min(1.0, draws / max(rows.count(), 1)), seed=1).limit(2 * draws)
 
-# A group that fills one shuffle partition is missed with probability e^-8, one twice as large with e^-16.
-_DRAWS_PER_PARTITION = 8
-_MOST_DRAWS = 50_000
+        drawn = F.sort_array(F.collect_list("_position"))
+        spaced = F.filter(drawn, lambda _, index: (index + 1) % _DRAWS_PER_CUT == 0)
+        groups = sample.groupBy(*keys).agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
+        found = groups.toArrow()
+        most_cuts = max(map(len, found["_cuts"]), default=0)
+        return cls(keys, order, spark.createDataFrame(found) if most_cuts else groups.limit(0), most_cuts)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the large groups, and the rest, which are safe for a plain window. Nothing is shuffled."""
+        marked, is_large = self._with_cuts(rows), F.isnotnull("_cuts")
+        return marked.where(is_large).drop("_cuts"), marked.where(~is_large).drop("_cuts")
 
-def sample_bound(spark: SparkSession) -> int:
-    """The most rows that `planning_sample` returns."""
-    return 2 * min(_DRAWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_DRAWS)
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's `SLICE`: from 1 in a large group, and 0 in any other."""
+        rows = self._with_cuts(rows).withColumn(SLICE, F.isnotnull("_cuts").cast("int"))
+        number, position = F.col(SLICE), F.struct(*self.order)
+        # A binary search among the cuts, one projection per step.
+        for power in reversed(range(self.most_cuts.bit_length())):
+            passed = F.try_element_at("_cuts", number + (2**power - 1)) <= position
+            rows = rows.withColumn(SLICE, F.when(passed, number + 2**power).otherwise(number))
+        return rows.drop("_cuts")
 
+    def join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """An inner join on the keys, in which each slice of a large group meets its own copy of the matches."""
+        numbers = F.when(F.isnull("_cuts"), F.lit([0])).otherwise(F.sequence(F.lit(1), F.size("_cuts") + 1))
+        copies = self._with_cuts(table).withColumn(SLICE, F.explode(numbers)).drop("_cuts")
+        return self.sliced(rows).join(copies, [*self.keys, SLICE]).drop(SLICE)
 
-def planning_sample(rows: DataFrame) -> DataFrame:
-    """A few random rows per shuffle partition, and never more than `sample_bound`."""
-    bound = sample_bound(rows.sparkSession)
-    return rows.sample(min(1.0, bound / 2 / max(rows.count(), 1)), seed=1).limit(bound)
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows.withColumn("_cuts", self.cuts.scalar())
+        return lookup(rows, F.broadcast(self.cuts), self.keys)
 
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Divide whole groups into those that may be large, and the rest, which are safe for a plain window.
+def window_over(*keys: str) -> WindowSpec:
+    """A window over each group of `keys`, for rows that come in no particular order.
 
-    Nothing is shuffled, but `rows` is scanned several times, so pass a stored table. Keys must not be null.
+    Spark sorts by the first eight bytes of the first key before it looks at whole rows. Ids share those bytes,
+    so a hash of the keys goes first.
     """
-    drawn = F.broadcast(materialize(planning_sample(rows.select(*keys))))
-    return rows.join(drawn, list(keys), "left_semi"), rows.join(drawn, list(keys), "left_anti")
+    return Window.partitionBy(F.xxhash64(*keys), *keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, parse_date, parse_timestamp, utc_date
 from salesmart.functions.money import finite, net_amount, round_money
+from salesmart.functions.reuse import built_once
 from salesmart.functions.text import title_case, upper_case
 from salesmart.operators.cleaning import impute_mean, is_positive
 from salesmart.operators.dedup import keep_least
@@ -37,6 +38,7 @@ STANDARD_FORMS = {
 }
 
 
+@built_once
 def standard_value(source: Source, column: str) -> Column:
     """A raw column in its standard form, with its default filled in."""
     kind, defaults = source.fields[column], DEFAULTS[source.name]
@@ -68,11 +70,13 @@ def faults(source: Source) -> dict[str, Column]:
     return {}
 
 
+@built_once
 def is_valid(source: Source) -> Column:
     """Whether a raw row has a key and no fault."""
     return ~reduce(or_, faults(source).values(), F.isnull(source.key))
 
 
+@built_once
 def repaired_total() -> Column:
     """The total of a standardised sale: trusted if it is positive, else worked out from price and discount."""
     total = F.col("total_amount")
@@ -80,17 +84,21 @@ def repaired_total() -> Column:
     return F.when(total > 0, round_money(total)).otherwise(due)
 
 
-def complete_sales(raw: DataFrame, source: Source = TRANSACTIONS) -> DataFrame:
-    """Standardise sales, repair their totals and add their reporting periods, keeping all rows."""
-    day = utc_date("transaction_ts")
-    return standardize(raw, source).withColumns(
-        {"total_amount": repaired_total(), "transaction_date": day, "year_month": month_label(day)}
-    )
+@built_once
+def reporting_periods(time: str) -> dict[str, Column]:
+    """The day and the month in which a sale with the given timestamp column is reported."""
+    day = utc_date(time)
+    return {"transaction_date": day, "year_month": month_label(day)}
+
+
+def standardize_sales(raw: DataFrame, source: Source = TRANSACTIONS) -> DataFrame:
+    """Standardise sales and repair their totals, keeping all rows."""
+    return standardize(raw, source).withColumn("total_amount", repaired_total())
 
 
 def conform_transactions(raw: DataFrame, source: Source = TRANSACTIONS) -> DataFrame:
     """Validate and clean each sale on its own, without choosing among copies. Works on streams too."""
-    return complete_sales(raw.where(is_valid(source)), source)
+    return standardize_sales(raw.where(is_valid(source)), source).withColumns(reporting_periods("transaction_ts"))
 
 
 def conform_products(raw: DataFrame) -> DataFrame:

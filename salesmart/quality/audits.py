@@ -1,38 +1,40 @@
 """Clean sales that pass every rule and still look wrong."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
 from salesmart.functions.money import from_cents, net_amount, to_cents
+from salesmart.operators.joins import union_all
 from salesmart.operators.sequences import in_sequence, previous
+from salesmart.plans.silver import choose_copies, faults, is_valid
 from salesmart.sources.schemas import Source
 from salesmart.sources.scratch import materialize
 
 TOLERATED_CENTS = 1
 DOUBLE_CHARGE_SECONDS = 120
+SUSPICIOUS_MISSING_ORDERS = 20
 
 
-def orphan_keys(sales: DataFrame, source: Source, raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Ids of one dimension that sales use but its clean table lacks, with the revenue affected.
+def orphan_keys(sales: DataFrame, dimensions: Mapping[Source, DataFrame]) -> DataFrame:
+    """Ids that sales use but that cleaning the raw `dimensions` doesn't yield, with the revenue affected.
 
     The cause is `rejected` if the id was delivered and cleaning dropped it, and otherwise `unknown`.
     """
-    used = sales.groupBy(source.key).agg(
-        measures.orders().alias("orders_count"),
-        measures.revenue().alias("revenue"),
-        F.min("transaction_date").alias("first_sale_date"),
-    )
-    delivered = raw.select(source.key).distinct().withColumn("cause", F.lit("rejected"))
-    orphans = used.join(clean, source.key, "left_anti")
-    return orphans.join(delivered, source.key, "left").select(
-        F.lit(source.key.removesuffix("_id")).alias("dimension"),
-        F.col(source.key).alias("record_id"),
-        F.coalesce("cause", F.lit("unknown")).alias("cause"),
-        "orders_count",
-        "revenue",
-        "first_sale_date",
-    )
+    keys = [F.col(source.key).alias(_dimension(source)) for source in dimensions]
+    references = sales.unpivot(["transaction_date", "total_amount"], keys, "dimension", "record_id")
+    totals = {
+        "orders_count": measures.orders(),
+        "revenue": measures.revenue(),
+        "first_sale_date": F.min("transaction_date"),
+    }
+    used = references.groupBy("dimension", "record_id").agg(*[total.alias(name) for name, total in totals.items()])
+    delivered = union_all(_delivered_ids(raw, source) for source, raw in dimensions.items())
+    orphans = used.join(delivered, ["dimension", "record_id"], "left").where(~F.col("kept").eqNullSafe(True))
+    cause = F.when(F.isnull("kept"), "unknown").otherwise("rejected")
+    return orphans.select("dimension", "record_id", cause.alias("cause"), *totals)
 
 
 def inconsistent_totals(sales: DataFrame) -> DataFrame:
@@ -62,3 +64,37 @@ def double_charges(sales: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS
         "product_id",
         "total_amount",
     )
+
+
+def feed_gaps(sales: DataFrame, missing_orders: int = SUSPICIOUS_MISSING_ORDERS) -> DataFrame:
+    """Runs of days without sales in which a store, at its usual pace, would have had many: probably lost files.
+
+    A gap `is_ongoing` if it lasts until the latest day on which any store sold.
+    """
+    day, store = F.col("transaction_date"), Window.partitionBy("store_id")
+    days = materialize(sales.groupBy("store_id", day).agg(measures.orders().alias("orders")))
+    spans = days.select(
+        "store_id",
+        F.date_add(day, 1).alias("gap_start"),
+        F.lead(day).over(store.orderBy(day)).alias("resumed_on"),
+        F.sum("orders").over(store).alias("orders"),
+        (F.datediff(F.max(day).over(store), F.min(day).over(store)) + 1).alias("trading_days"),
+    )
+    gaps = (
+        spans.withColumn("gap_end", F.coalesce(F.date_sub("resumed_on", 1), days.agg(F.max(day)).scalar()))
+        .withColumn("silent_days", F.datediff("gap_end", "gap_start") + 1)
+        .withColumn("expected_orders", F.expr("silent_days * orders DIV trading_days"))
+        .withColumn("is_ongoing", F.isnull("resumed_on"))
+    )
+    return gaps.where(F.col("expected_orders") >= missing_orders).drop("resumed_on", "orders", "trading_days")
+
+
+def _delivered_ids(raw: DataFrame, source: Source) -> DataFrame:
+    """Each delivered id, and whether it is `kept`. Without rules to fail, any copy will do."""
+    chosen = choose_copies(raw, source) if faults(source) else raw.select(source.key).distinct()
+    columns = {"dimension": F.lit(_dimension(source)), "record_id": F.col(source.key), "kept": is_valid(source)}
+    return chosen.withColumns(columns).select(*columns)
+
+
+def _dimension(source: Source) -> str:
+    return source.key.removesuffix("_id")

@@ -6,12 +6,10 @@ from salesmart.concurrency import run_together
 from salesmart.jobs.lake import Lake
 from salesmart.operators.joins import union_all
 from salesmart.plans.dataset import Dataset
-from salesmart.plans.silver import CLEANERS
 from salesmart.quality import audits, profiles
 from salesmart.quality.csv_lines import malformed_lines
 from salesmart.quality.quarantine import count_rejections, quarantine
 from salesmart.sources.schemas import DIMENSIONS, SOURCES, TRANSACTIONS, Kind, Source
-from salesmart.sources.scratch import materialize
 
 
 def text_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +72,7 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product, customer and store ids that sales use but the clean tables lack."""
     data = Dataset(spark, data_dir)
-    keys = [source.key for source in DIMENSIONS]
-    sales = materialize(data.sales().select(*keys, "transaction_date", "total_amount"))
-    return union_all(
-        audits.orphan_keys(sales, source, raw, CLEANERS[source](raw))
-        for source, raw in data.raw_sources(DIMENSIONS).items()
-    )
+    return audits.orphan_keys(data.sales(), data.raw_sources(DIMENSIONS))
 
 
 def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +83,8 @@ def total_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_charge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that were probably rung up twice under different ids."""
     return audits.double_charges(Dataset(spark, data_dir).sales())
+
+
+def store_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a store reported no sales although it should have had many."""
+    return audits.feed_gaps(Dataset(spark, data_dir).sales())

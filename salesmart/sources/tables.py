@@ -1,10 +1,10 @@
 """Stored tables, addressed by path."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,6 @@ _STAGING = "_staged"
 _READY = "_ready.json"
 _DONE = "_done"
 
-_Selection = Callable[[DataFrame], DataFrame]
-
 
 class TableExistsError(Exception):
     """A write in mode `error` found a table in its place and left it alone."""
@@ -46,25 +44,25 @@ class Table:
             rows.write.save(self.location.uri, format=self.file_format, mode=mode, **schema_change)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_ALREADY_EXISTS", "DELTA_PATH_EXISTS"):
-                raise TableExistsError(self.location.uri) from error
+                raise TableExistsError(f"{self.location.uri} already exists") from error
             raise
 
 
 class PartitionedTable:
-    """A Parquet table with one folder per partition, of which a merge rewrites only those it touches.
+    """A Parquet table with one folder per partition, of which a change rewrites only those it touches.
 
     The partition column is one of the table's own, or is computed by `derived_from` and hidden from readers.
     Its values must be few, never null and usable as folder names, such as months or bucket numbers.
 
     A merge stages the new partitions in full before it overwrites any old one. If it stops before that point
-    the table is unchanged; after it, `recover` or the next merge completes the change. A merge into a missing
+    the table is unchanged; after it, `recover` or the next merge completes the change. Any change to a missing
     table creates it. A table takes one writer at a time.
     """
 
     def __init__(self, location: Location, column: str, derived_from: Column | None = None):
         self.location = location
         self.column = column
-        self._partition = F.col(column) if derived_from is None else derived_from
+        self._partition = (F.col(column) if derived_from is None else derived_from).cast("string")
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
@@ -77,75 +75,76 @@ class PartitionedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
-        self._save(rows.withColumn(self.column, self._partition), self.location)
+        self._save(self._arranged(rows), self.location, "static")
         # Written last, to mark the table as complete. It also keeps a table without rows readable.
         (self.location / _SCHEMA).publish_text(rows.schema.json())
 
+    def replace_partitions(self, partitions: Iterable[str], rows: DataFrame) -> None:
+        """Make `rows` the whole content of the given partitions.
+
+        The rows must not be computed from this table. Then a call that was stopped is repaired by repeating it.
+        """
+        if not self.exists():
+            self.write(rows)
+            return
+        filled = Observation()
+        values = F.collect_set(self.column).alias("partitions")
+        self._save(self._arranged(rows).observe(filled, values), self.location, "dynamic")
+        self._empty(set(partitions) - set(filled.get.get("partitions", [])))
+
     def merge(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
         """Remove the stored rows that equal a row of `replaced` in all its columns, then add `rows`.
 
         Returns the partitions that were rewritten. Both inputs are read twice, so pass stored ones.
         """
-        return self._rewrite(
-            rows,
-            removed=lambda stored: stored.join(replaced, replaced.columns, "left_semi"),
-            kept=lambda stored: stored.join(replaced, replaced.columns, "left_anti"),
-        )
-
-    def replace_where(self, condition: Column, rows: DataFrame) -> list[str]:
-        """Like `merge`, but remove the stored rows for which a condition is true."""
-        return self._rewrite(
-            rows,
-            removed=lambda stored: stored.where(condition),
-            kept=lambda stored: stored.where(~condition.eqNullSafe(True)),
-        )
-
-    def recover(self) -> None:
-        """Complete a merge that was stopped while overwriting partitions, if there is one."""
-        for name in self.location.names():
-            staging = self.location / name
-            if name.startswith(_STAGING) and (staging / _READY).exists() and not (staging / _DONE).exists():
-                self._publish(staging)
-
-    def _rewrite(self, rows: DataFrame, removed: _Selection, kept: _Selection) -> list[str]:
         if not self.exists():
             self.write(rows)
             return _partitions_in(self.location)
 
         self.recover()
         stored = self._scan(self.location, self._schema())
-        added = rows.withColumn(self.column, self._partition.cast("string")).select(*stored.columns)
-        touched = removed(stored).select(self.column).union(added.select(self.column)).distinct()
-        partitions = sorted(row[0] for row in touched.collect())
+        removed = stored.join(replaced, replaced.columns, "left_semi")
+        partitions = partitions_of(removed.select(self.column).union(rows.select(self._partition)))
         if partitions:
             staging = WorkFolder(self.location, _STAGING)
-            carried_over = kept(stored.where(F.col(self.column).isin(partitions)))
-            self._save(carried_over.unionByName(added), staging / "rows")
+            kept = stored.where(F.col(self.column).isin(partitions)).join(replaced, replaced.columns, "left_anti")
+            merged = self._arranged(rows).select(*stored.columns).unionByName(kept)
+            self._save(merged, staging / "rows", "static")
             emptied = sorted(set(partitions) - set(_partitions_in(staging / "rows")))
             (staging / _READY).publish_text(json.dumps({"emptied": emptied}))
             self._publish(staging)
             staging.discard()
         return partitions
 
+    def recover(self) -> None:
+        """Complete a merge that was stopped while overwriting partitions, if there is one."""
+        for name in self.location.names():
+            staging = self.location / name
+            if name.startswith(_STAGING) and (staging / _READY).exists() and not (staging / _DONE).exists():
+                self._publish(staging)
+
     def _publish(self, staging: Location) -> None:
         """Put staged partitions in place. Every step can be repeated."""
         staged = staging / "rows"
         for folder in set(staged.data_names()) - set(self.location.data_names()):
             (staged / folder).move_to(self.location / folder)
-        rows = self._scan(staged, self._schema())
-        overwrite = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        overwrite.partitionBy(self.column).parquet(self.location.uri)
-        # A dynamic overwrite passes over partitions that have no new rows, so those are emptied one by one.
-        nothing = rows.drop(self.column).limit(0).write.mode("overwrite")
-        for value in json.loads((staging / _READY).read_text())["emptied"]:
-            nothing.parquet((self.location / f"{self.column}={value}").uri)
+        self._save(self._scan(staged, self._schema()), self.location, "dynamic")
+        self._empty(json.loads((staging / _READY).read_text())["emptied"])
         (staging / _DONE).write_text("")
 
-    def _save(self, rows: DataFrame, target: Location) -> None:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each partition a few large files and spreads a hot one over several writers.
-        balanced = rows.hint("rebalance", self.column)
-        overwrite = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        overwrite.partitionBy(self.column).parquet(target.uri)
+        return rows.withColumn(self.column, self._partition).hint("rebalance", self.column)
+
+    def _save(self, rows: DataFrame, target: Location, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(self.column).parquet(target.uri)
+
+    def _empty(self, partitions: Iterable[str]) -> None:
+        """A dynamic overwrite passes over partitions that get no rows, so those are emptied one by one."""
+        for value in set(partitions) & set(_partitions_in(self.location)):
+            nothing = self.read().drop(self.column).limit(0)
+            nothing.write.mode("overwrite").parquet((self.location / f"{self.column}={value}").uri)
 
     def _scan(self, folder: Location, schema: StructType) -> DataFrame:
         in_files = StructType([field for field in schema if field.name != self.column])
@@ -155,5 +154,10 @@ class PartitionedTable:
         return StructType.fromJson(json.loads((self.location / _SCHEMA).read_text()))
 
 
+def partitions_of(values: DataFrame) -> list[str]:
+    """The sorted, distinct values of a single partition column. Partitions are few, so the list is short."""
+    return sorted(row[0] for row in values.distinct().collect())
+
+
 def _partitions_in(folder: Location) -> list[str]:
     return [name.partition("=")[2] for name in folder.data_names()]

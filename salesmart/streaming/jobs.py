@@ -6,16 +6,16 @@ differences: the groups that a batch affects are recomputed with the batch build
 """
 
 from collections.abc import Callable
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.analytics.stores import sliding_revenue
-from salesmart.functions.dates import utc_date
+from salesmart.functions.dates import month_label, utc_date
 from salesmart.incremental.changes import newest_first
-from salesmart.incremental.merges import merge_sales, restate_days
+from salesmart.incremental.merges import merge_sales
+from salesmart.jobs.lake import by_month_of
 from salesmart.operators.joins import matching
 from salesmart.plans import gold
 from salesmart.plans.silver import conform_transactions
@@ -46,8 +46,13 @@ def feed_enriched(
 
 
 def maintain_silver(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
-    """Keep a table of clean sales. A later copy may replace a stored sale, or remove it by being invalid."""
-    return _deduplicating(raw, TRANSACTIONS, state, lambda progress: merge_sales(table, progress.changes()))
+    """Keep clean sales, stored by month. A later copy may replace a stored sale, or remove it by being invalid."""
+
+    def publish(progress: Progress) -> None:
+        months = progress.affected_months()
+        table.replace_partitions(months, progress.sales().where(F.col("year_month").isin(months)))
+
+    return _deduplicating(raw, TRANSACTIONS, state, publish)
 
 
 def apply_updates(updates: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
@@ -60,24 +65,30 @@ def apply_updates(updates: DataFrame, table: PartitionedTable, state: Location)
 
 
 def maintain_daily_summary(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
-    """Keep the daily summary current. A late row corrects its own day, however old."""
+    """Keep the daily summary, stored by month, current. A late row corrects its own day, however old."""
 
     def publish(progress: Progress) -> None:
-        restate_days(table, progress.sales(), progress.affected_days())
+        months = progress.affected_months()
+        table.replace_partitions(months, gold.summarize_days(progress.sales().where(F.col("year_month").isin(months))))
 
     return _deduplicating(raw, SALES, state, publish)
 
 
+def window_table(location: Location) -> PartitionedTable:
+    """The table that `maintain_sliding_revenue` keeps: windows by the month in which they start."""
+    return by_month_of(location, utc_date("window_start"))
+
+
 def maintain_sliding_revenue(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
     """Keep each store's orders and revenue over the past hour current, for every quarter of an hour."""
 
     def publish(progress: Progress) -> None:
         # A sale just after midnight lies in windows that start the day before, and those reach into its day.
-        start_days = _with_neighbours(progress.affected_days(), -1)
-        sales = progress.sales().where(F.col("transaction_date").isin(_with_neighbours(start_days, +1)))
-        restated = utc_date("window_start").isin(start_days)
-        with materialized(sliding_revenue(sales).where(restated)) as windows:
-            table.replace_where(restated, windows)
+        months = progress.affected_months(day_offsets=[-1, 0])
+        days_after = [F.add_months(F.to_date(F.lit(month)), 1) for month in months]
+        sales = progress.sales().where(F.col("year_month").isin(months) | F.col("transaction_date").isin(days_after))
+        windows = sliding_revenue(sales).where(month_label(utc_date("window_start")).isin(months))
+        table.replace_partitions(months, windows)
 
     return _deduplicating(raw, SALES, state, publish)
 
@@ -89,7 +100,7 @@ def maintain_customer_profiles(
 
     def publish(progress: Progress) -> None:
         with (
-            materialized(progress.affected_customers()) as affected,
+            materialized(progress.affected("customer_id")) as affected,
             materialized(gold.summarize_customers(matching(progress.sales(), affected), customers)) as profiles,
         ):
             table.merge(profiles, replaced=affected)
@@ -116,8 +127,3 @@ def _through(
         publish(ledger.admit(batch, batch_id))
 
     return rows.writeStream.foreachBatch(process).option("checkpointLocation", (state / "checkpoint").uri)
-
-
-def _with_neighbours(days: list[date], offset: int) -> list[date]:
-    edge = date.min if offset < 0 else date.max
-    return sorted({*days, *(day + timedelta(days=offset) for day in days if day != edge)})

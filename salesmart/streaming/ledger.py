@@ -1,60 +1,70 @@
 """Deduplication across batches, with no limit on lateness.
 
 A copy of a transaction may arrive at any time and displace the one chosen so far, so no watermark can ever
-expire an id. Rather than a state store that grows for ever, the state is a Parquet table on shared storage.
-Each batch adds one folder with the copies that took the lead. That folder depends only on the batch and the
-folders before it, so replaying a batch writes the same rows again.
+expire an id. Rather than a state store that grows for ever, the state is two Parquet tables on shared storage:
+the `entries` that took the lead, and the few of them that were `displaced` later. Each batch adds one folder
+to both. These depend only on the batch and the folders before it, so a replayed batch writes the same rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import month_label
 from salesmart.incremental.changes import SaleChanges
-from salesmart.incremental.merges import sale_days
 from salesmart.operators.dedup import Preference, keep_least, preference_rank
-from salesmart.plans.silver import complete_sales, is_valid
+from salesmart.plans.silver import is_valid, reporting_periods, standard_value, standardize_sales
 from salesmart.sources.files import Location
 from salesmart.sources.schemas import TRANSACTIONS, Source
+from salesmart.sources.tables import partitions_of
 
 _ID = TRANSACTIONS.key
+# The ids of a batch up to this size are broadcast, so that the history is filtered where it is read.
+_SMALL_BATCH = 200_000
 
 
 @dataclass(frozen=True)
 class Progress:
-    """The ledger's `entries` up to and including the batch that was just admitted."""
+    """The ledger up to and including the batch that was just admitted.
 
+    `entries` are raw rows with their reporting periods, which are null if the row is invalid.
+    """
+
+    source: Source
     entries: DataFrame
+    displaced: DataFrame
     batch_id: int
 
     def sales(self) -> DataFrame:
-        """The clean sales of the whole stream so far."""
-        beaten = self.entries.select(_ID, "displaced.batch_id").where(F.isnotnull("batch_id"))
-        return self.entries.where("is_valid").join(beaten, [_ID, "batch_id"], "left_anti")
+        """The clean sales of the whole stream so far. Filters on day and month reach the stored files."""
+        beaten = self.displaced.select(_ID, F.col("entered_in").alias("batch_id"))
+        return self._cleaned(self.entries.join(beaten, beaten.columns, "left_anti"))
 
     def changes(self) -> SaleChanges:
         """What this batch does to a stored table of sales."""
-        sales = self._gained().drop("rank", "is_valid", "batch_id", "displaced")
-        return SaleChanges(self._admitted().select(_ID), sales)
-
-    def affected_days(self) -> list[date]:
-        """The days that gained or lost a sale in this batch."""
-        return sale_days(self._gained(), self._lost())
-
-    def affected_customers(self) -> DataFrame:
-        """The ids of the customers who gained or lost a sale in this batch."""
-        return self._gained().select("customer_id").union(self._lost().select("customer_id")).distinct()
+        admitted = self._of_this_batch(self.entries)
+        return SaleChanges(admitted.select(_ID), self._cleaned(admitted))
+
+    def affected(self, value: Column | str) -> DataFrame:
+        """A value of `transaction_date` or `customer_id`, for each sale that this batch added or withdrew."""
+        gained, lost = (
+            self._of_this_batch(rows).where(F.isnotnull("transaction_date")).select(value)
+            for rows in (self.entries, self.displaced)
+        )
+        return gained.union(lost).distinct()
 
-    def _admitted(self) -> DataFrame:
-        return self.entries.where(F.col("batch_id") == self.batch_id)
+    def affected_months(self, day_offsets: Sequence[int] = (0,)) -> list[str]:
+        """The months of the days that gained or lost a sale in this batch, or of days at offsets from those."""
+        months = [month_label(F.date_add("transaction_date", offset)) for offset in day_offsets]
+        return partitions_of(self.affected("transaction_date").select(F.explode(F.array(*months))))
 
-    def _gained(self) -> DataFrame:
-        return self._admitted().where("is_valid")
+    def _of_this_batch(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("batch_id") == self.batch_id)
 
-    def _lost(self) -> DataFrame:
-        return self._admitted().select("displaced.*").where("is_valid")
+    def _cleaned(self, entries: DataFrame) -> DataFrame:
+        return standardize_sales(entries.where(F.isnotnull("transaction_date")).drop("batch_id"), self.source)
 
 
 @dataclass(frozen=True)
@@ -66,32 +76,35 @@ class Ledger:
     preference: Preference
 
     def admit(self, batch: DataFrame, batch_id: int) -> Progress:
-        """Record the raw rows of a batch that beat all earlier copies, each with the entry it displaces."""
-        judged = keep_least(batch, [_ID], self.preference).withColumns(
-            {
-                "rank": preference_rank(self.preference),
-                "is_valid": is_valid(self.source),
-                "batch_id": F.lit(batch_id),
-            }
-        )
-        challengers = complete_sales(judged, self.source)
-        holders = self._holders(batch, batch_id) if batch_id else challengers.limit(0)
-        holder = F.struct("rank", "batch_id", "is_valid", "transaction_date", "customer_id")
-        entries = (
-            challengers.join(holders.select(_ID, holder.alias("displaced")), _ID, "left")
-            .where(F.isnull("displaced") | (F.col("rank") < F.col("displaced.rank")))
-            .withColumn("displaced", F.col("displaced").dropFields("rank"))
-        )
-        entries.drop("batch_id").write.mode("overwrite").parquet((self.location / f"batch_id={batch_id}").uri)
-        stored = self.location.spark.read.schema(entries.schema).parquet(self.location.uri)
-        return Progress(stored.where(F.col("batch_id") <= batch_id), batch_id)
+        """Record the raw rows of a batch that beat all earlier copies, and the entries that they displace."""
+        sold_at = F.when(is_valid(self.source), standard_value(self.source, "transaction_ts"))
+        challengers = keep_least(batch, [_ID], self.preference).withColumn("sold_at", sold_at)
+        challengers = challengers.withColumns(reporting_periods("sold_at")).drop("sold_at")
+
+        rank = preference_rank(self.preference)
+        holders = self._holders(batch, batch_id) if batch_id else challengers.withColumn("batch_id", F.lit(0)).limit(0)
+        holder = F.struct(F.col("batch_id").alias("entered_in"), "transaction_date", "customer_id")
+        contests = challengers.join(holders.select(_ID, rank.alias("to_beat"), holder.alias("holder")), _ID, "left")
+        winners = contests.where(F.isnull("to_beat") | (rank < F.col("to_beat"))).drop("to_beat")
+
+        entries = self._record("entries", winners, batch_id)
+        beaten = entries.where((F.col("batch_id") == batch_id) & F.isnotnull("holder.entered_in"))
+        displaced = self._record("displaced", beaten.select(_ID, "holder.*"), batch_id)
+        return Progress(self.source, entries.drop("holder"), displaced, batch_id)
+
+    def _record(self, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch's rows of a table, and return the table up to that batch."""
+        folder = self.location / table
+        rows.write.mode("overwrite").parquet((folder / f"batch_id={batch_id}").uri)
+        return folder.spark.read.schema(rows.schema).parquet(folder.uri).where(F.col("batch_id") <= batch_id)
 
     def _holders(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The latest earlier entry of each id in the batch."""
-        ids = batch.select(_ID)
+        """The latest earlier entry of at least every id in the batch."""
+        lowest, highest, size = batch.agg(F.min(_ID), F.max(_ID), F.count("*")).first()
         # Ids that grow with time let Parquet's statistics skip most of the history.
-        lowest, highest = ids.agg(F.min(_ID), F.max(_ID)).first()
-        earlier = self.location.spark.read.parquet(self.location.uri).where(
+        earlier = self.location.spark.read.parquet((self.location / "entries").uri).where(
             (F.col("batch_id") < batch_id) & F.col(_ID).between(lowest, highest)
         )
-        return keep_least(earlier.join(ids.distinct(), _ID, "left_semi"), [_ID], [-F.col("batch_id")])
+        if size <= _SMALL_BATCH:
+            earlier = earlier.join(F.broadcast(batch.select(_ID)), _ID, "left_semi")
+        return keep_least(earlier, [_ID], [-F.col("batch_id")])

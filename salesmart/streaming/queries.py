@@ -6,7 +6,6 @@ Each replays its input in several deliveries, stopping and resuming in between,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import utc_date
 from salesmart.jobs.lake import Lake, by_customer, by_month, by_month_of
 from salesmart.jobs.refresh import write_silver
 from salesmart.plans.dataset import Dataset
@@ -61,7 +60,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's orders and revenue over the past hour, every quarter of an hour."""
-    raw, table = Dataset(spark, data_dir).raw(SALES), by_month_of(_output(spark), utc_date("window_start"))
+    raw, table = Dataset(spark, data_dir).raw(SALES), jobs.window_table(_output(spark))
     with work_folder(spark, "state") as state:
         replay_table(raw, lambda rows: jobs.maintain_sliding_revenue(rows, table, state))
     return table.read()

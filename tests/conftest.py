@@ -10,7 +10,7 @@ from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Spark hands timestamps to Python in the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
@@ -22,6 +22,8 @@ def spark():
     }
     session = open_session("salesmart-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

@@ -1,6 +1,5 @@
 """Builders of small inputs, and comparison of results."""
 
-import inspect
 import math
 from collections import Counter
 
@@ -8,23 +7,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from salesmart.analytics import queries as analytics
-from salesmart.incremental import queries as incremental
-from salesmart.jobs import queries as jobs
-from salesmart.models import queries as models
-from salesmart.plans import queries as plans
-from salesmart.plans import steps
 from salesmart.plans.dataset import TABLE_SCHEMAS
 from salesmart.plans.silver import clean_transactions
-from salesmart.quality import queries as quality
-from salesmart.streaming import queries as streaming
-
-QUERIES = {
-    name: function
-    for module in (plans, steps, jobs, incremental, quality, analytics, streaming, models)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -39,6 +23,14 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 _UNROUNDED = {"score", "elasticity", "lift"}
 
 
+class Stop(Exception):
+    """Stands for a crash at a chosen point of a job."""
+
+
+def stop(*arguments):
+    raise Stop
+
+
 def sale(transaction_id="T1", **changes):
     """A valid raw transaction, with the given columns changed."""
     return {

@@ -2,8 +2,9 @@
 
 import pytest
 
+from salesmart.catalog import QUERIES, TOPICS
 from salesmart.specs import has_spec, spec_sql
-from tests.support import QUERIES, assert_matches_sql
+from tests.support import assert_matches_sql
 
 SPECIFIED = [name for name in QUERIES if has_spec(name)]
 ORDERED = {
@@ -19,3 +20,32 @@ ORDERED = {
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_awkward_data(spark, awkward_data, name):
     assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, spec_sql(name), name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["full_refresh", *TOPICS["Tables and reports"]])
+def test_on_delivered_data(spark, small_data, name):
+    assert_matches_sql(QUERIES[name](spark, small_data), small_data, spec_sql(name), name in ORDERED)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "full_refresh",
+        "daily_sales_incremental",
+        "sales_price_as_of",
+        "raw_column_profile",
+        "transaction_quarantine",
+        "product_abc_classes",
+        "frequent_product_sets",
+        "stream_bronze_ingest",
+        "stream_daily_sales",
+    ],
+)
+def test_on_empty_tables(spark, empty_data, name):
+    assert_matches_sql(QUERIES[name](spark, empty_data), empty_data, spec_sql(name))
+
+
+@pytest.mark.parametrize("name", ["silver_transactions", "date_parse_audit", "customer_purchase_history"])
+def test_the_session_time_zone_changes_nothing(spark, configure, awkward_data, name):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, spec_sql(name))
