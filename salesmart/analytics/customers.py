@@ -8,8 +8,9 @@ from salesmart.functions.dates import month_number, month_number_label, utc_date
 from salesmart.functions.money import from_cents, percentage, to_cents
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import value_positions, with_previous_period
-from salesmart.operators.sequences import in_sequence, previous, running_count, running_sum
+from salesmart.operators.sequences import in_sequence, in_slices, previous, running_count, running_sum
 from salesmart.operators.sessions import summarize_sessions
+from salesmart.operators.skew import LargeGroups
 from salesmart.plans.gold import with_customers, with_products
 from salesmart.sources.scratch import materialize
 
@@ -95,10 +96,9 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     """Each sale's place in its customer's history: number, gap since the last one, spend so far, and novelty."""
     order = ["transaction_ts", "transaction_id"]
     purchases = materialize(sales.select("customer_id", "product_id", *order, "total_amount"))
-    history = in_sequence(
+    history = in_slices(
         in_sequence(purchases, ["customer_id", "product_id"], order, times_bought=running_count()),
-        ["customer_id"],
-        order,
+        LargeGroups.of(purchases, ["customer_id"], order),
         stored=purchases,
         order_no=running_count(),
         previous_ts=previous(F.col("transaction_ts")),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import from_cents, to_cents
 from salesmart.operators.as_of import as_of
 from salesmart.operators.dedup import keep_least
-from salesmart.operators.sequences import following, in_sequence, previous, running_count
+from salesmart.operators.sequences import following, in_slices, previous, running_count
+from salesmart.operators.skew import LargeGroups
 from salesmart.plans.silver import conform_products
 from salesmart.sources.schemas import PRODUCTS
 from salesmart.sources.scratch import materialize
@@ -25,17 +26,10 @@ def product_versions(products: DataFrame, updates: DataFrame) -> DataFrame:
     changes = conform_products(chosen).select(*PRODUCTS.columns, F.col("changed_at").alias("valid_from"))
     states = materialize(products.select(*PRODUCTS.columns).unionByName(changes, allowMissingColumns=True))
 
+    busy = LargeGroups.of(states, [PRODUCTS.key], ["valid_from"])
     state = F.struct(*TRACKED_COLUMNS)
-    compared = in_sequence(states, [PRODUCTS.key], ["valid_from"], state_before=previous(state))
-    versions = materialize(compared.where(~state.eqNullSafe(F.col("state_before"))).drop("state_before"))
-
-    periods = in_sequence(
-        versions,
-        [PRODUCTS.key],
-        ["valid_from"],
-        version_no=running_count(),
-        valid_to=following(F.col("valid_from")),
-    )
+    versions = in_slices(states, busy, state_before=previous(state)).where(~state.eqNullSafe(F.col("state_before")))
+    periods = in_slices(versions, busy, version_no=running_count(), valid_to=following(F.col("valid_from")))
     return periods.select(
         PRODUCTS.key,
         F.col("version_no").cast("int"),

@@ -1,10 +1,11 @@
 """A forecast of each store's daily revenue.
 
-The forecast is the store's recent level, times a weekday factor, times the seasonal change that the same weeks
+The forecast is the store's recent level, times a weekday factor, times the seasonal change that the same week
 brought a year earlier. One store's days are too noisy to learn the factors from, so they are chain-wide.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.analytics.stores import daily_cents
@@ -31,11 +32,12 @@ def forecast_revenue(
     past = days.withColumn("age", cutoff - F.unix_date("transaction_date")).where(F.col("age") >= 0)
 
     # Days without sales count as 0, but only since the store's first sale.
-    level = _cents_aged(0, LEVEL_DAYS) / F.least(F.max("age") + 1, F.lit(LEVEL_DAYS))
+    recent_cents = F.sum(F.when(F.col("age") < LEVEL_DAYS, F.col("cents")).otherwise(0))
+    level = recent_cents / F.least(F.max("age") + 1, F.lit(LEVEL_DAYS))
     stores = past.groupBy("store_id").agg(F.greatest(level, F.lit(0)).alias("level"))
     future = stores.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
     dated = future.withColumn("transaction_date", F.date_from_unix_date(cutoff + F.col("ahead")))
-    factor = F.lit(_chain_factors(past, horizon_days))[F.pmod(-F.col("ahead"), F.lit(7))]
+    factor = F.element_at(F.lit(_chain_factors(past, horizon_days).tolist()), F.col("ahead"))
     return dated.join(days, ["store_id", "transaction_date"], "left").select(
         "store_id",
         F.col("transaction_date").alias("forecast_date"),
@@ -44,23 +46,17 @@ def forecast_revenue(
     )
 
 
-def _chain_factors(past: DataFrame, horizon_days: int) -> list[float]:
-    """What to multiply a level by on each day of the week, indexed by the day's age modulo 7."""
-    chain = past.groupBy("age").agg(F.greatest(F.sum("cents"), F.lit(0)).alias("cents"))
-    age = F.col("age")
-    weekdays, level_then, horizon_then, days_then = chain.agg(
-        F.array(*[F.zeroifnull(F.sum(F.when(age % 7 == day, F.col("cents")))) for day in range(7)]),
-        _cents_aged(_YEAR_DAYS, LEVEL_DAYS) / LEVEL_DAYS,
-        _cents_aged(_YEAR_DAYS - horizon_days, horizon_days) / horizon_days,
-        F.count_if(age.between(_YEAR_DAYS, _YEAR_DAYS + LEVEL_DAYS - 1)),
-    ).first()
+def _chain_factors(past: DataFrame, horizon_days: int) -> np.ndarray:
+    """What to multiply a level by on each day of the horizon, from the chain's last 448 daily totals."""
+    by_age = np.zeros(_YEAR_DAYS + LEVEL_DAYS)
+    for age, cents in past.where(F.col("age") < len(by_age)).groupBy("age").agg(F.sum("cents")).collect():
+        by_age[age] = max(cents, 0)
 
+    ages = -np.arange(1, horizon_days + 1)
+    weekday = 7 * by_age.reshape(-1, 7).sum(axis=0)[ages % 7] / max(by_age.sum(), 1)
+    level_days_then = by_age[_YEAR_DAYS:]
     # If the chain was hardly trading a year ago, its growth since would be mistaken for a season.
-    was_trading = level_then > 0 and days_then >= 0.75 * LEVEL_DAYS
-    lowest, highest = _SEASON_LIMITS
-    season = min(max(horizon_then / level_then, lowest), highest) if was_trading else 1.0
-    return [season * 7 * cents / max(sum(weekdays), 1) for cents in weekdays]
-
-
-def _cents_aged(youngest: int, days: int) -> Column:
-    return F.zeroifnull(F.sum(F.when(F.col("age").between(youngest, youngest + days - 1), F.col("cents"))))
+    if np.count_nonzero(level_days_then) < 0.75 * LEVEL_DAYS:
+        return weekday
+    weekly_means = np.convolve(by_age, np.ones(7) / 7, "same")
+    return weekday * (weekly_means[ages % _YEAR_DAYS] / level_days_then.mean()).clip(*_SEASON_LIMITS)

@@ -1,8 +1,9 @@
 """Products to suggest to each buyer, learned from what similar buyers bought.
 
-A buyer belongs to a few audiences: the fans of each of their favourite products, and everyone. A product's
-score is the largest share of any of those audiences that bought it. The work grows with the purchases; buyers
-are never compared with one another or with the whole catalogue.
+A buyer belongs to a few audiences: the fans of each of their favourite products, and everyone. Each audience has
+a chart of products, scored by the share of its members who bought them. Whoever owns n products finds their k
+best new ones among the first n + k of those charts. So the work grows with the purchases; buyers are never
+compared with one another or with the whole catalogue.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,66 +19,92 @@ from salesmart.sources.scratch import materialize, materialized
 SUGGESTIONS = 10
 HELD_OUT_DAYS = 90
 FAVOURITES = 2
+# Up to this many products of one buyer are handled as an array, and more as rows. Results don't depend on it.
+FEW_PRODUCTS = 500
 # Shares are taken as if an audience had this many more members, which tempers those of small audiences.
 _DOUBT = 10
-_FIRST_PAGE = 32
+_EVERYONE = "everyone"
 
 
 def recommend_products(
-    sales: DataFrame, suggestions: int = SUGGESTIONS, held_out_days: int = HELD_OUT_DAYS
+    sales: DataFrame, suggestions: int = SUGGESTIONS, held_out_days: int = HELD_OUT_DAYS, few: int = FEW_PRODUCTS
 ) -> DataFrame:
     """Each buyer's best-scoring products that they have not bought, learned from sales up to the cutoff."""
     with materialized(sales.select("customer_id", "product_id", "transaction_date")) as dated:
         training = with_days_to_cutoff(dated, held_out_days).where(F.col("age") >= 0)
         owned = materialize(training.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")))
-    members = materialize(_audience_members(owned))
-    charts = _charts(owned, members)
-
-    # Whoever owns n products finds their best new ones among the first n + `suggestions` of a chart.
-    reading = members.withColumn("depth", F.col("products_owned") + suggestions)
-    pages = reading.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
-    # All buyers read the first page of everyone's chart, so such pages are copied to spread their readers.
-    crowded = LargeGroups.of(pages, ["audience", "page"], ["customer_id"])
-    candidates = crowded.join(pages, charts.withColumn("page", _page("position")))
-    candidates = candidates.where(F.col("position") <= F.col("depth"))
-
-    # Owned products enter with an infinite score, so one grouping both merges the charts and excludes them.
-    excluded = owned.select("customer_id", "product_id", F.lit(float("inf")).alias("score"))
-    scores = candidates.select(*excluded.columns).union(excluded).groupBy("customer_id", "product_id")
-    new = scores.agg(F.max("score").alias("score")).where(F.col("score") < float("inf"))
-    best = top_k_per_group(new, ["customer_id"], [F.desc("score"), "product_id"], suggestions)
-    return best.select("customer_id", "place", "product_id", "score")
-
-
-def _audience_members(owned: DataFrame) -> DataFrame:
-    """One row per buyer and audience. Favourites are the products bought most often, then the better known."""
-    known = lookup(owned, owned.groupBy("product_id").agg(F.count("*").alias("buyers")), ["product_id"])
-    order = [F.desc("orders"), F.desc("buyers"), "product_id"]
-    favourites = top_k_per_group(known, ["customer_id"], order, FAVOURITES)
-    fan_of = favourites.groupBy("customer_id").agg(
-        F.collect_list(F.concat(F.lit("fans of "), "product_id")).alias("audiences")
+    buyers = materialize(_buyers(owned, few))
+    charts = materialize(_charts(owned, buyers))
+
+    readers = buyers.select("customer_id", "products", F.explode("audiences").alias("audience"))
+    picks = _picks_by_array(readers.where(F.size("products") <= few), charts, suggestions, few).union(
+        _picks_by_join(readers.where(F.size("products") > few), charts, suggestions, owned)
     )
-    buyers = owned.groupBy("customer_id").agg(F.count("*").alias("products_owned")).join(fan_of, "customer_id")
-    audience = F.explode(F.array_append("audiences", "everyone"))
-    return buyers.select("customer_id", "products_owned", audience.alias("audience"))
+    merged = picks.groupBy("customer_id").agg(F.sort_array(F.flatten(F.collect_list("picks"))).alias("picks"))
+    best = F.slice(F.array_distinct("picks.product_id"), 1, suggestions)
+    first_pick = F.element_at("picks", F.array_position("picks.product_id", F.col("product_id")).cast("int"))
+    return merged.select("*", F.posexplode(best).alias("index", "product_id")).select(
+        "customer_id", (F.col("index") + 1).alias("place"), "product_id", (-first_pick["descending"]).alias("score")
+    )
+
 
+def _buyers(owned: DataFrame, few: int) -> DataFrame:
+    """Each buyer's `audiences` and `products`, which are complete unless there are more than `few`.
 
-def _charts(owned: DataFrame, members: DataFrame) -> DataFrame:
-    """For each audience, the products that its members bought, with their `score` and `position`."""
-    memberships = members.groupBy("customer_id").agg(F.collect_list("audience").alias("audiences"))
-    votes = lookup(owned, memberships, ["customer_id"]).select(
-        F.explode("audiences").alias("audience"), "product_id"
+    Favourites are the products bought most often, then the better known.
+    """
+    fame = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    order = [F.desc("orders"), F.desc("buyers"), "product_id"]
+    ranked = top_k_per_group(lookup(owned, fame, ["product_id"]), ["customer_id"], order, max(few + 1, FAVOURITES))
+    fandom = F.when(F.col("place") <= FAVOURITES, F.concat(F.lit("fans of "), "product_id"))
+    return ranked.groupBy("customer_id").agg(
+        F.array_append(F.collect_list(fandom), _EVERYONE).alias("audiences"),
+        F.collect_list("product_id").alias("products"),
     )
+
+
+def _charts(owned: DataFrame, buyers: DataFrame) -> DataFrame:
+    """For each audience, the products that its members bought, with their `descending` score and `position`."""
+    audience = F.explode("audiences").alias("audience")
+    votes = lookup(owned, buyers.drop("products"), ["customer_id"]).select(audience, "product_id")
     # One fan's purchase is no evidence of shared taste. Everyone's chart is complete, so no list runs short.
     counts = votes.groupBy("audience", "product_id").count()
-    counts = counts.where((F.col("count") > 1) | (F.col("audience") == "everyone"))
-    sized = lookup(counts, members.groupBy("audience").agg(F.count("*").alias("size")), ["audience"])
+    counts = counts.where((F.col("count") > 1) | (F.col("audience") == _EVERYONE))
+    sized = lookup(counts, buyers.select(audience).groupBy("audience").agg(F.count("*").alias("size")), ["audience"])
     share = F.col("count") / (F.col("size") + _DOUBT)
-    scored = materialize(sized.select("audience", "product_id", share.alias("score")))
-    descending = scored.withColumn("descending", -F.col("score"))
-    return in_sequence(descending, ["audience"], ["descending", "product_id"], position=running_count())
+    scored = materialize(sized.select("audience", "product_id", (-share).alias("descending")))
+    return in_sequence(scored, ["audience"], ["descending", "product_id"], position=running_count())
+
+
+def _picks_by_array(readers: DataFrame, charts: DataFrame, suggestions: int, few: int) -> DataFrame:
+    """For each buyer and audience, the chart's best entries that are not among the buyer's `products`."""
+    heads = charts.where(F.col("position") <= few + suggestions).groupBy("audience").agg(_entries().alias("head"))
+    within_reach = F.slice("head", 1, F.size("products") + suggestions)
+    new = F.filter(within_reach, lambda entry: ~F.array_contains("products", entry["product_id"]))
+    reading = lookup(readers, materialize(heads), ["audience"])
+    return reading.select("customer_id", F.slice(new, 1, suggestions).alias("picks"))
+
+
+def _picks_by_join(readers: DataFrame, charts: DataFrame, suggestions: int, owned: DataFrame) -> DataFrame:
+    """Like `_picks_by_array`, for buyers such as a shared account, who may own most of the catalogue."""
+    readers = materialize(readers.select("customer_id", "audience"))
+    theirs = owned.join(readers, "customer_id", "left_semi")
+    depths = theirs.groupBy("customer_id").agg((F.count("*") + suggestions).alias("depth"))
+    pages = F.explode(F.sequence(F.lit(0), _page("depth")))
+    reading = materialize(readers.join(depths, "customer_id").withColumn("page", pages))
+
+    # All of them read the first pages of everyone's chart, so such pages are copied to spread their readers.
+    crowded = LargeGroups.of(reading, ["audience", "page"], ["customer_id"])
+    read = crowded.join(reading, charts.withColumn("page", _page("position")))
+    new = read.join(theirs, ["customer_id", "product_id"], "left_anti")
+    best = top_k_per_group(new, ["customer_id", "audience"], ["position"], suggestions)
+    return best.groupBy("customer_id").agg(_entries().alias("picks"))
+
+
+def _entries() -> Column:
+    return F.sort_array(F.collect_list(F.struct("descending", "product_id")))
 
 
 def _page(position: str) -> Column:
-    """Charts are joined in pages of doubling length, so a buyer meets at most about twice the rows they need."""
-    return F.ceil(F.log2(F.ceil(F.col(position) / _FIRST_PAGE)))
+    """Charts are joined in pages of doubling length, so a buyer meets at most twice the rows they need."""
+    return F.ceil(F.log2(position))

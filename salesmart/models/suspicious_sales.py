@@ -27,15 +27,21 @@ def score_sales(
     Each signal adds the logarithm of how much rarer the sale's value is than the commonest one. A wholly
     ordinary sale scores 0 and has no `main_reason`.
     """
-    described = lookup(sales, customers.select("customer_id", "signup_date"), ["customer_id"])
-    described = lookup(described, products.select("product_id", F.col("unit_price").alias("list_price")), ["product_id"])
-    described = lookup(described, stores.select("store_id", "open_date"), ["store_id"])
-    signals = {name: _bin(value) for name, value in _signals().items()}
-    binned = materialize(described.select(*_SHOWN, *[value.alias(name) for name, value in signals.items()]))
+    facts = {
+        "customer_id": customers.select("customer_id", "signup_date", F.lit(True).alias("customer_known")),
+        "product_id": products.select("product_id", F.col("unit_price").alias("list_price")),
+        "store_id": stores.select("store_id", "open_date", F.lit(True).alias("store_known")),
+    }
+    for key, table in facts.items():
+        sales = lookup(sales, table, [key])
+    signals = _signals()
+    binned = materialize(sales.select(*_SHOWN, *[_bin(value).alias(name) for name, value in signals.items()]))
 
     surprises = {name: F.lit(by_bin)[F.col(name)] for name, by_bin in _learn_surprises(binned, list(signals)).items()}
     score = sum(surprises.values())
-    strongest = F.greatest(*[F.struct(value.alias("surprise"), F.lit(name).alias("signal")) for name, value in surprises.items()])
+    strongest = F.greatest(
+        *[F.struct(value.alias("surprise"), F.lit(name).alias("signal")) for name, value in surprises.items()]
+    )
     return binned.select(
         *_SHOWN,
         score.alias("score"),
@@ -54,6 +60,7 @@ def _signals() -> dict[str, Column]:
         "unusual_quantity": F.log2("quantity"),
         "unusual_discount": F.floor(F.col("discount_pct") * 4),
         "unusual_hour": F.floor(utc_hour("transaction_ts") / 3),
+        "unknown_id": (F.isnull("list_price") | F.isnull("customer_known") | F.isnull("store_known")).cast("int"),
         "before_store_opened": (F.col("transaction_date") < F.col("open_date")).cast("int"),
         "before_customer_signed_up": (F.col("transaction_date") < F.col("signup_date")).cast("int"),
     }

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
@@ -54,3 +54,8 @@ class Baskets:
         ordinary = self.ordinary.select("items", F.size("items").alias("size"))
         members = ordinary.select(F.explode("items").alias("item"), "size")
         return members if self.large is None else members.union(self.large.select("item", "size"))
+
+    def renamed(self, name: Callable[[Column], Column]) -> Baskets:
+        """The same baskets with every item under another `name`, which no two items may share."""
+        ordinary = self.ordinary.select(F.sort_array(F.transform("items", name)).alias("items"))
+        return Baskets(ordinary, None if self.large is None else self.large.withColumn("item", name(F.col("item"))))

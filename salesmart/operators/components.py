@@ -10,15 +10,16 @@ from salesmart.sources.scratch import materialize, work_folder
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (a, b) between different nodes, each `node` with a label of its `component`.
 
-    In each pass every node merges into whichever of itself and its neighbours comes first in a fresh
-    pseudo-random order. The graph shrinks by a constant factor on average, so even a long chain takes only
-    logarithmically many passes. Labels are arbitrary members of their components.
+    In each pass every node merges into whichever of itself and its neighbours comes first in a pseudo-random
+    order. A fresh order shrinks the graph by a constant factor on average, so even a long chain takes only
+    logarithmically many passes. Each order is used twice, which lets a hub absorb all its neighbours.
+    Labels are arbitrary members of their components.
     """
     with work_folder(edges.sparkSession, "components") as folder:
         remaining = materialize(_simplified(edges), folder)
         merges: list[DataFrame] = []
         while not merges or not remaining.isEmpty():
-            merges.append(materialize(_first_neighbours(remaining, seed=len(merges)), folder))
+            merges.append(materialize(_first_neighbours(remaining, seed=len(merges) // 2), folder))
             contracted = _relabelled(_relabelled(remaining, "a", merges[-1]), "b", merges[-1])
             remaining = materialize(_simplified(contracted), folder)
 

@@ -5,7 +5,9 @@ bounded number per item. A large basket stays a list of members: what it passes
 less that member's own share, which is exact and never forms its pairs.
 """
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
@@ -17,6 +19,11 @@ from salesmart.sources.scratch import materialize, work_folder
 DAMPING = 0.85
 TOLERANCE = 0.001
 _MOST_STEPS = 200
+# The steps between two writes share one shuffle of the links.
+_STEPS_PER_WRITE = 4
+# Up to this many items, their state of four numbers each is broadcast, and the links aren't shuffled at all.
+_FEW_ITEMS = 1_000_000
+_STATE = ["strength", "visits", "before"]
 
 
 def basket_pagerank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -25,33 +32,43 @@ def basket_pagerank(baskets: Baskets, damping: float = DAMPING, tolerance: float
     Scores add up to 1.
     """
     with work_folder(baskets.ordinary.sparkSession, "pagerank") as folder:
-        links = materialize(_links(baskets.ordinary), folder)
-        nodes = materialize(_nodes(baskets, links), folder)
-        visits = _expected_visits(nodes, links, baskets.large, damping, tolerance, folder)
+        # An item's strength is the weight of all its links.
+        items = baskets.memberships().groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
+        items = materialize(items, folder)
+        number = _numbering(items)
+        numbered = baskets.renamed(number)
+        nodes = items.select(F.col("item").alias("name"), number(F.col("item")).alias("item"), "strength")
+
+        links = materialize(_links(numbered.ordinary), folder)
+        visits = _expected_visits(nodes, links, numbered.large, damping, tolerance, folder)
+        neighbours = _neighbours(links.where(F.col("weight") > 0), numbered.large)
         score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
-        return materialize(nodes.join(visits, "item").select("item", "neighbours", score.alias("score")))
+        results = nodes.join(visits, "item").join(neighbours, "item", "left").fillna({"neighbours": 0})
+        return materialize(results.select(F.col("name").alias("item"), "neighbours", score.alias("score")))
+
+
+def _numbering(items: DataFrame) -> Callable[[Column], Column]:
+    """A hash under which no two items collide. Every step joins and groups by it, which is faster than by text."""
+    seed = 0
+    while not items.groupBy(F.xxhash64(F.lit(seed), "item")).count().where(F.col("count") > 1).isEmpty():
+        seed += 1
+    return lambda item: F.xxhash64(F.lit(seed), item)
 
 
 def _links(ordinary: DataFrame) -> DataFrame:
+    """Links from an `item` to an `other`, and one of `weight` 0 from each item to itself."""
     members = ordinary.select(F.explode("items").alias("item"), "items")
-    together = members.select("item", F.explode("items").alias("other")).where("item != other")
+    together = members.select("item", F.explode("items").alias("other"))
+    links = together.groupBy("item", "other").agg(F.count_if(F.col("item") != F.col("other")).alias("weight"))
     # Stored by target, so that every step adds up nearly all its flows before the shuffle.
-    return together.groupBy("item", "other").count().hint("rebalance", "other").sortWithinPartitions(F.hash("other"))
-
+    return links.hint("rebalance", "other").sortWithinPartitions("other")
 
-def _nodes(baskets: Baskets, links: DataFrame) -> DataFrame:
-    """Each item with its `strength`, the weight of all its links, and its number of `neighbours`."""
-    strengths = baskets.memberships().select("item", (F.col("size") - 1).alias("strength"))
-    if baskets.large is None:
-        neighbours = links.select(F.col("other").alias("item"), F.lit(1).alias("neighbours"))
-    else:
-        neighbours = _neighbours_with_large_baskets(links, baskets.large)
-    totals = [F.zeroifnull(F.sum(column)).alias(column) for column in ("strength", "neighbours")]
-    return strengths.unionByName(neighbours, allowMissingColumns=True).groupBy("item").agg(*totals)
 
+def _neighbours(links: DataFrame, members: DataFrame | None) -> DataFrame:
+    """The number of `neighbours` of each linked item. Its largest large basket, its home, counts by size alone."""
+    if members is None:
+        return links.groupBy(F.col("other").alias("item")).agg(F.count("*").alias("neighbours"))
 
-def _neighbours_with_large_baskets(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Partial counts of neighbours. An item's largest basket, its home, counts by its size alone."""
     homes = top_k_per_group(members, ["item"], [F.desc("size"), "basket"], 1)
     home_of = homes.select("item", F.col("basket").alias("home"))
     others = members.select("basket", F.col("item").alias("other"))
@@ -65,56 +82,54 @@ def _neighbours_with_large_baskets(links: DataFrame, members: DataFrame) -> Data
     met_away = away.join(additions, ["home", "basket"]).select("item", "other")
     linked = outside_home(lookup(links, home_of, ["item"])).select("item", "other")
     further = met_away.union(linked).distinct().select("item", F.lit(1).alias("neighbours"))
-    return further.unionByName(homes.select("item", (F.col("size") - 1).alias("neighbours")))
+    counts = further.union(homes.select("item", F.col("size") - 1))
+    return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
 def _expected_visits(
-    nodes: DataFrame,
-    links: DataFrame,
-    members: DataFrame | None,
-    damping: float,
-    tolerance: float,
-    folder: Location,
+    nodes: DataFrame, links: DataFrame, members: DataFrame | None, damping: float, tolerance: float, folder: Location
 ) -> DataFrame:
     """Solve `visits = 1 + damping * inflow`, of which PageRank is the normalised form.
 
     Links go both ways, which allows Chebyshev acceleration (Golub and Varga, 1961) and saves about two thirds
     of the steps.
     """
-    usual_strength = nodes.agg(F.avg("strength")).first()[0]
+    item_count, usual_strength = nodes.agg(F.count("*"), F.avg("strength")).first()
     if not usual_strength:
         return nodes.select("item", F.lit(1.0).alias("visits"))
 
-    weight, visits, before = F.col("strength") / usual_strength, F.col("visits"), F.col("before")
-    target = 1 + damping * F.zeroifnull("inflow")
-    # Strengths pass through a step unchanged. So if no equation is off by more than e * (1 + weight), then no
-    # value is off by more than e * (visits + weight / (1 - damping)).
-    residual = F.max(F.abs(target - visits) / (1 + weight))
-    error = residual * (1 + F.max(F.try_divide(weight, F.abs(visits))) / (1 - damping))
+    pull, visits, before = F.col("strength") / usual_strength, F.col("visits"), F.col("before")
+    target = 1 + damping * F.col("inflow")
+    # Strengths pass through a step unchanged. So if no equation is off by more than e * (1 + pull), then no
+    # value is off by more than e * (visits + pull / (1 - damping)).
+    residual = F.max(F.abs(target - visits) / (1 + pull))
+    error = residual * (1 + F.max(F.try_divide(pull, F.abs(visits))) / (1 - damping))
 
-    guess = 1 + damping / (1 - damping) * weight
+    guess = 1 + damping / (1 - damping) * pull
     state, momentum = nodes.select("item", "strength", guess.alias("visits"), guess.alias("before")), 1.0
-    for step in range(_MOST_STEPS):
-        bound = Observation()
-        state = materialize(_with_inflow(state, links, members).observe(bound, error.alias("error")), folder)
-        # Normalising can double the error, and a little more.
-        if bound.get["error"] <= tolerance / 2.1:
-            return state.select("item", "visits")
+    for step in range(1, _MOST_STEPS + 1):
+        state = _with_inflow(F.broadcast(state) if item_count <= _FEW_ITEMS else state, links, members)
+        # With large baskets a step reads its state several times, so steps cannot be chained.
+        if step % _STEPS_PER_WRITE == 0 or members is not None:
+            bound = Observation()
+            state = materialize(state.observe(bound, error.alias("error")), folder)
+            # Normalising can double the error, and a little more.
+            if bound.get["error"] <= tolerance / 2.1:
+                return state.select("item", "visits")
         state = state.withColumns({"visits": before + momentum * (target - before), "before": visits}).drop("inflow")
-        momentum = 1 / (1 - damping**2 * (momentum if step else 2) / 4)
+        momentum = 1 / (1 - damping**2 * (2 if step == 1 else momentum) / 4)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {_MOST_STEPS} steps")
 
 
 def _with_inflow(state: DataFrame, links: DataFrame, members: DataFrame | None) -> DataFrame:
     """Add the visits that reach each item when every item shares out its own along its links."""
-    shares = state.select("item", F.try_divide("visits", "strength").alias("share"))
-    flows = links.join(shares, "item").select(
-        F.col("other").alias("item"), (F.col("count") * F.col("share")).alias("inflow")
-    )
+    share = F.expr("visits / greatest(strength, 1)")
+    # An item's state travels along its link to itself, which spares a second join.
+    own_state = [F.expr(f"if(item = other, {column}, NULL)") for column in _STATE]
+    flows = links.join(state, "item").select("other", F.col("weight") * share, *own_state)
     if members is not None:
-        given = members.join(shares, "item")
-        pooled = lookup(given, given.groupBy("basket").agg(F.sum("share").alias("pool")), ["basket"])
-        flows = flows.unionByName(pooled.select("item", (F.col("pool") - F.col("share")).alias("inflow")))
-    # Each item has one state row, so adding up its columns carries them along without a second join.
-    rows = state.unionByName(flows, allowMissingColumns=True)
-    return rows.groupBy("item").agg(*[F.sum(column).alias(column) for column in rows.columns[1:]])
+        given = members.join(state, "item")
+        pooled = lookup(given, given.groupBy("basket").agg(F.sum(share).alias("pool")), ["basket"])
+        flows = flows.union(pooled.select("item", F.col("pool") - share, *_STATE))
+    arrivals = flows.toDF("item", "inflow", *_STATE).groupBy("item")
+    return arrivals.agg(F.sum("inflow").alias("inflow"), *[F.max(column).alias(column) for column in _STATE])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.operators.skew import SLICE, LargeGroups, window_over
+from salesmart.operators.skew import SLICE, LargeGroups
 
 _VALUES_PER_SLICE = 2**16
 
@@ -68,21 +68,26 @@ def latest(value: Column) -> Running:
     )
 
 
-def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stored: DataFrame | None = None, **columns: Running
-) -> DataFrame:
+def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running calculations over each group of `keys`, or over the whole table if there are none.
 
     Rows are taken ascending by `order` with nulls first; keys and order together should identify a row.
     The cuts are a random sample of the rows, so slices stay even however keys and times are distributed.
+    `rows` is shuffled once but scanned several times, so pass a stored table.
+    """
+    return in_slices(rows, LargeGroups.of(rows, keys, order), **columns)
+
+
+def in_slices(rows: DataFrame, large: LargeGroups, stored: DataFrame | None = None, **columns: Running) -> DataFrame:
+    """Like `in_sequence`, for rows derived from a table whose large groups are known.
 
-    The rows are shuffled once but scanned several times. So `rows` should be a stored table, or else come
-    with the `stored` table to which it only adds columns.
+    If `rows` only adds columns to a `stored` table, pass that too, and the rows are computed only once.
     """
-    stored = rows if stored is None else stored
-    large = LargeGroups.of(stored, keys, order)
+    keys, order = large.keys, large.order
+    if keys and not large.most_cuts:
+        return _in_windows(rows, keys, order, columns)
     # Only large groups have anything to carry, and the number of their slices is bounded like the cuts.
-    in_large, _ = large.split(stored)
+    in_large, _ = large.split(rows if stored is None else stored)
     carries = _carries(large.sliced(in_large), keys, order, columns)
     return _resume(large.sliced(rows), F.broadcast(carries), keys, order, columns)
 
@@ -97,6 +102,14 @@ def along_values(rows: DataFrame, keys: Sequence[str], value: str, **columns: Ru
     return _resume(sliced, _carries(sliced, keys, [value], columns), keys, [value], columns)
 
 
+def _in_windows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+) -> DataFrame:
+    # Spark sorts by the first eight bytes before it compares whole rows. Ids share those, so a hash goes first.
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumns({name: running.in_slice(window) for name, running in columns.items()})
+
+
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
@@ -115,8 +128,7 @@ def _resume(
     order: Sequence[str],
     columns: Mapping[str, Running],
 ) -> DataFrame:
-    one_slice = window_over(*keys, SLICE).orderBy(*order)
-    local = sliced.withColumns({name: running.in_slice(one_slice) for name, running in columns.items()})
+    local = _in_windows(sliced, [*keys, SLICE], order, columns)
     resumed = lookup(local, carries, [*keys, SLICE]).withColumns(
         {name: running.combine(F.col(name), F.col(_carried(name))) for name, running in columns.items()}
     )

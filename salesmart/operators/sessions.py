@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, union_all
-from salesmart.operators.skew import LargeGroups, window_over
+from salesmart.operators.skew import LargeGroups
+from salesmart.sources.scratch import materialize
 
 
 def summarize_sessions(
@@ -18,22 +19,22 @@ def summarize_sessions(
     gap, inside which no session can end, so its window sees at most one row per slot of the calendar.
     `events` is scanned several times, so pass a stored table.
     """
-    large, ordinary = LargeGroups.of(events, keys).split(events)
-    slotted = large.withColumn("_slot", F.floor(F.unix_seconds(time) / gap_seconds))
-    slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    slot_sessions = _with_session(slots, keys, "_first", "_last", gap_seconds)
-    parts = [
-        _with_session(ordinary, keys, time, time, gap_seconds),
-        lookup(slotted, slot_sessions, [*keys, "_slot"]),
-    ]
+    groups = LargeGroups.of(events, keys)
+    large, ordinary = groups.split(events)
+    parts = [_with_session(ordinary, keys, time, time, gap_seconds)]
+    if groups.most_cuts:
+        slotted = large.withColumn("_slot", F.floor(F.unix_seconds(time) / gap_seconds))
+        slots = slotted.groupBy(*keys, "_slot").agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        slot_sessions = materialize(_with_session(slots, keys, "_first", "_last", gap_seconds))
+        parts.append(lookup(slotted, slot_sessions, [*keys, "_slot"]))
     return union_all(part.groupBy(*keys, "_session").agg(*aggregates) for part in parts).drop("_session")
 
 
 def _with_session(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_seconds: int) -> DataFrame:
     """Label time spans that don't overlap with the start of the session they belong to."""
-    timeline = window_over(*keys).orderBy(first)
+    # One shuffle by the keys serves both windows and the grouping after them. The hash makes the sort cheap.
+    spans = spans.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+    timeline = Window.partitionBy("_hash", *keys).orderBy(first)
     pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(timeline))
-    opens = F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True))
-    # Partitioning by the keys alone also serves the grouping into sessions that follows.
-    opened = spans.repartition(*keys).withColumn("_opens", opens)
-    return opened.withColumn("_session", F.max(F.when(F.col("_opens"), F.col(first))).over(timeline))
+    opened = spans.withColumn("_opens", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)))
+    return opened.withColumn("_session", F.max(F.when(F.col("_opens"), F.col(first))).over(timeline)).drop("_hash")

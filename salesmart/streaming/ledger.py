@@ -9,12 +9,13 @@ to both. These depend only on the batch and the folders before it, so a replayed
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
 from salesmart.incremental.changes import SaleChanges
 from salesmart.operators.dedup import Preference, keep_least, preference_rank
+from salesmart.operators.joins import union_all
 from salesmart.plans.silver import is_valid, reporting_periods, standard_value, standardize_sales
 from salesmart.sources.files import Location
 from salesmart.sources.schemas import TRANSACTIONS, Source
@@ -47,18 +48,18 @@ class Progress:
         admitted = self._of_this_batch(self.entries)
         return SaleChanges(admitted.select(_ID), self._cleaned(admitted))
 
-    def affected(self, value: Column | str) -> DataFrame:
-        """A value of `transaction_date` or `customer_id`, for each sale that this batch added or withdrew."""
-        gained, lost = (
-            self._of_this_batch(rows).where(F.isnotnull("transaction_date")).select(value)
-            for rows in (self.entries, self.displaced)
-        )
-        return gained.union(lost).distinct()
+    def affected_customers(self) -> DataFrame:
+        """The ids of the customers who gained or lost a sale in this batch."""
+        return self._gained_or_lost("customer_id").distinct()
 
     def affected_months(self, day_offsets: Sequence[int] = (0,)) -> list[str]:
         """The months of the days that gained or lost a sale in this batch, or of days at offsets from those."""
         months = [month_label(F.date_add("transaction_date", offset)) for offset in day_offsets]
-        return partitions_of(self.affected("transaction_date").select(F.explode(F.array(*months))))
+        return partitions_of(self._gained_or_lost("transaction_date").distinct().select(F.explode(F.array(*months))))
+
+    def _gained_or_lost(self, column: str) -> DataFrame:
+        moved = (self._of_this_batch(rows) for rows in (self.entries, self.displaced))
+        return union_all(rows.where(F.isnotnull("transaction_date")).select(column) for rows in moved)
 
     def _of_this_batch(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("batch_id") == self.batch_id)

@@ -83,12 +83,14 @@ def test_recommendations_beat_best_sellers_without_seeing_the_future(sales, hist
         hits += listed.product_id.isin(later.get(customer, ())).any()
         best_seller_hits += candidates[:10].isin(later.get(customer, ())).any()
     assert hits > best_seller_hits
-    assert values(recommend_products(with_other_future(sales, cutoff))) == suggestions
+    # Handling half of the buyers as rows instead of arrays must not change the lists either.
+    assert values(recommend_products(with_other_future(sales, cutoff), few=5)) == suggestions
 
 
-def test_a_buyer_of_nearly_everything_is_offered_what_is_left(spark):
+@pytest.mark.parametrize("few", [500, 5], ids=["as an array", "as rows"])
+def test_a_buyer_of_nearly_everything_is_offered_what_is_left(spark, few):
     sales = [sale(f"T{n}", product_id=f"P{n:03}", customer_id="C1" if n < 197 else "C2") for n in range(200)]
-    suggestions = recommend_products(clean(spark, sales), held_out_days=0).where("customer_id = 'C1'")
+    suggestions = recommend_products(clean(spark, sales), held_out_days=0, few=few).where("customer_id = 'C1'")
     assert values(suggestions, "product_id") == ["P197", "P198", "P199"]
 
 
@@ -144,7 +146,8 @@ def test_expected_spend_beats_repeating_the_past_year(data, sales, history):
 
 
 def test_keying_errors_are_put_up_for_review(data, sales, history):
-    slipped = F.col("transaction_id") == history.transaction_id[history.product_id == history.product_id.mode()[0]].min()
+    best_seller = history.product_id.mode()[0]
+    slipped = F.col("transaction_id") == history.transaction_id[history.product_id == best_seller].min()
     amounts = ("unit_price", "total_amount")
     altered = sales.withColumns({amount: F.col(amount) * F.when(slipped, 1000).otherwise(1) for amount in amounts})
     scored = score_sales(altered, data.products(), data.customers(), data.stores())
