@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from salesmart.catalog import QUERIES, TOPICS
@@ -32,10 +34,12 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("salesmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, LakeError, TableExistsError) as error:
-        raise SystemExit(f"salesmart: {error}") from error
+    except (AnalysisException, FileNotFoundError, LakeError, TableExistsError) as error:
+        raise SystemExit(f"salesmart: {str(error).strip().splitlines()[0]}") from error
 
 
 def refresh(options: argparse.Namespace) -> None:

@@ -26,13 +26,14 @@ def keep_least(rows: DataFrame, keys: Sequence[str], preference: Preference) ->
 def mark_least(rows: DataFrame, keys: Sequence[str], preference: Preference, flag: str) -> DataFrame:
     """Like `keep_least`, but return the other rows too, and tell them apart by a boolean column.
 
-    The rows of a heavily repeated key first compete within their input partition. Only the winners of those
-    heats meet in one task. `rows` is scanned several times, so pass a stored table.
+    The rows of a heavily repeated key are dealt out to heats in their stored order. Only the winners of those
+    meet in one task. `rows` is scanned several times, so pass a stored table.
     """
     keyed = require(rows, keys)
-    repeated, ordinary = LargeGroups.of(keyed, keys).split(keyed)
+    large = LargeGroups.of(keyed, keys)
+    repeated, ordinary = large.split(keyed)
     wins_heat = _is_least([*keys, "_heat"], preference)
-    heats = repeated.withColumn("_heat", F.spark_partition_id())
+    heats = repeated.withColumn("_heat", F.monotonically_increasing_id() % (large.most_cuts + 1))
     final = heats.withColumn("_heat", F.when(wins_heat, _FINAL_HEAT).otherwise(F.col("_heat")))
     decided = final.withColumn(flag, (F.col("_heat") == _FINAL_HEAT) & wins_heat).drop("_heat")
     return ordinary.withColumn(flag, _is_least(keys, preference)).unionByName(decided)

@@ -16,20 +16,18 @@ _QUOTED_FIELD = r'"(?<![^,]")(?:[^"\\]++|\\.)*+"'
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The faulty rows of a line archive, each with its number of fields and its first problem."""
     text = F.col("line_text")
-    # Stored apart so that Spark sees how few the headers are, and can broadcast them.
-    headers = materialize(lines.where(F.col("line_no") == 1).select("file_name", text.alias("header")))
-    records = lines.where((F.col("line_no") > 1) & ~is_blank(text))
-    counted = lookup(records, headers, ["file_name"]).withColumn("field_count", field_count(text))
-    problem = F.coalesce(*[F.when(F.col("source_name") == source.name, _problem(source)) for source in SOURCES])
-    # Exploding filters on the problem once. A `where` would be pushed down and parse every line twice.
-    return counted.select(
-        "file_name",
-        "line_no",
-        "source_name",
-        "line_text",
-        "field_count",
-        F.explode(F.array_compact(F.array(problem))).alias("problem"),
-    )
+    headers = lines.where(F.col("line_no") == 1).select("file_name", text, F.lit("repeated_header").alias("repeat"))
+    # Files are many but their headers are few. Stored apart, Spark sees that and broadcasts them.
+    any_header = materialize(headers.select(text, F.lit(True).alias("like_header")).distinct())
+
+    records = lookup(lines.where((F.col("line_no") > 1) & ~is_blank(text)), any_header, ["line_text"])
+    fault = F.coalesce(*[F.when(F.col("source_name") == source.name, _fault(source)) for source in SOURCES])
+    # The explode keeps the filter from being pushed down with its own copy of all the parsing.
+    judged = records.withColumn("field_count", field_count(text)).withColumn("fault", F.explode(F.array(fault)))
+    suspects = judged.where(F.isnotnull("fault") | F.isnotnull("like_header"))
+
+    named = lookup(suspects, headers, ["file_name", "line_text"]).withColumn("problem", F.coalesce("repeat", "fault"))
+    return named.where(F.isnotnull("problem")).select(*lines.columns, "field_count", "problem")
 
 
 def field_count(line: Column) -> Column:
@@ -38,13 +36,12 @@ def field_count(line: Column) -> Column:
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
-def _problem(source: Source) -> Column:
+def _fault(source: Source) -> Column:
     # Numbers are judged by the very parser that ingests them.
     options = {**LINE_FORMAT, "columnNameOfCorruptRecord": "unparsed"}
     record = F.from_csv("line_text", f"{source.schema}, unparsed string", options)
     return first_name_where(
         {
-            "repeated_header": F.col("line_text") == F.col("header"),
             "too_few_fields": F.col("field_count") < len(source.columns),
             "too_many_fields": F.col("field_count") > len(source.columns),
             "bad_number": record["unparsed"].isNotNull(),

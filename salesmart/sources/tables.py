@@ -16,10 +16,12 @@ _SCHEMA = "_schema.json"
 _STAGING = "_staged"
 _READY = "_ready.json"
 _DONE = "_done"
+# Enough to keep most partitions apart in the shuffle. Spark then joins small groups and splits large ones.
+_WRITE_GROUPS = 64
 
 
 class TableExistsError(Exception):
-    """A write in mode `error` found a table in its place and left it alone."""
+    """A write that may not overwrite found data in its place and left it alone."""
 
 
 class Table:
@@ -85,7 +87,7 @@ class PartitionedTable:
         The rows must not be computed from this table. Then a call that was stopped is repaired by repeating it.
         """
         if not self.exists():
-            self.write(rows)
+            self._create(rows)
             return
         filled = Observation()
         values = F.collect_set(self.column).alias("partitions")
@@ -98,7 +100,7 @@ class PartitionedTable:
         Returns the partitions that were rewritten. Both inputs are read twice, so pass stored ones.
         """
         if not self.exists():
-            self.write(rows)
+            self._create(rows)
             return _partitions_in(self.location)
 
         self.recover()
@@ -123,6 +125,12 @@ class PartitionedTable:
             if name.startswith(_STAGING) and (staging / _READY).exists() and not (staging / _DONE).exists():
                 self._publish(staging)
 
+    def _create(self, rows: DataFrame) -> None:
+        """Start the table, unless its folder holds anything but the remains of an earlier attempt."""
+        if any(not name.startswith(f"{self.column}=") for name in self.location.data_names()):
+            raise TableExistsError(f"{self.location.uri} already holds other data")
+        self.write(rows)
+
     def _publish(self, staging: Location) -> None:
         """Put staged partitions in place. Every step can be repeated."""
         staged = staging / "rows"
@@ -134,7 +142,7 @@ class PartitionedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each partition a few large files and spreads a hot one over several writers.
-        return rows.withColumn(self.column, self._partition).hint("rebalance", self.column)
+        return rows.withColumn(self.column, self._partition).hint("rebalance", _WRITE_GROUPS, self.column)
 
     def _save(self, rows: DataFrame, target: Location, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -96,6 +96,8 @@ def test_check_fails_when_tables_disagree(spark, lake, capsys):
 def test_sql_sees_the_gold_tables(lake, capsys):
     main(["sql", lake, "SELECT DISTINCT customer_name FROM sales_enriched"])
     assert "Ada Example" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="`nickname` cannot be resolved"):
+        main(["sql", lake, "SELECT nickname FROM sales_enriched"])
 
 
 def test_an_analysis_runs_on_a_lake_and_never_overwrites(spark, lake, tmp_path):

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from salesmart.sources.scratch import materialized
-from salesmart.sources.tables import PartitionedTable, Table
+from salesmart.sources.tables import PartitionedTable, Table, TableExistsError
 from tests.support import Stop, frame, stop, values
 
 LAYOUT = "id int, month string"
@@ -61,6 +61,13 @@ def test_replacing_partitions_empties_those_without_rows(spark, table):
     assert values(table.read()) == []
 
 
+def test_a_merge_never_starts_a_table_on_top_of_other_data(spark, folder):
+    (folder / "notes.txt").write_text("keep")
+    with pytest.raises(TableExistsError):
+        merge(spark, PartitionedTable(folder, "month"))
+    assert folder.data_names() == ["notes.txt"]
+
+
 def test_an_unknown_save_mode_is_refused(spark, folder):
     with pytest.raises(ValueError, match="upsert"):
         Table(folder / "table").write(spark.range(1), "upsert")
