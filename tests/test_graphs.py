@@ -7,13 +7,14 @@ from random import Random
 import numpy as np
 import pytest
 
+from salesmart.analytics.queries import product_centrality
+from salesmart.operators import pagerank
 from salesmart.operators.baskets import Baskets
 from salesmart.operators.components import connected_components
 from salesmart.operators.itemsets import frequent_sets
-from salesmart.operators.pagerank import DAMPING, TOLERANCE, basket_pagerank
+from salesmart.plans.dataset import Dataset
 from tests.support import frame, values
 
-ITEMS = 24
 # Item 0 is hot and lines repeat. Items 20 and 21 only know each other, 22 ends a chain, and 23 is alone.
 CONTENTS = [Random(n).choices([0] * 5 + list(range(20)), k=n % 12 + 1) for n in range(40)]
 CONTENTS += [[20, 21], [19, 22], [23]]
@@ -38,21 +39,35 @@ def test_frequent_sets(baskets):
     assert baskets.count() == len(CONTENTS)
 
 
-def test_pagerank(baskets):
-    weights = np.zeros((ITEMS, ITEMS))
-    for items in CONTENTS:
-        for pair in permutations(set(items), 2):
+def assert_is_pagerank(ranked, contents):
+    names = sorted({item for items in contents for item in items})
+    weights = np.zeros((len(names), len(names)))
+    for items in contents:
+        for pair in permutations(map(names.index, set(items)), 2):
             weights[pair] += 1
     moves = np.where(weights.any(axis=0), weights, 1)
-    jumps = np.full(ITEMS, (1 - DAMPING) / ITEMS)
-    limit = np.linalg.solve(np.eye(ITEMS) - DAMPING * moves / moves.sum(axis=0), jumps)
+    jumps = np.full(len(names), (1 - pagerank.DAMPING) / len(names))
+    limit = np.linalg.solve(np.eye(len(names)) - pagerank.DAMPING * moves / moves.sum(axis=0), jumps)
 
-    _, neighbours, scores = zip(*values(basket_pagerank(baskets)))
-    assert list(neighbours) == list(np.count_nonzero(weights, axis=0))
-    assert scores == pytest.approx(limit, rel=TOLERANCE)
+    found, neighbours, scores = map(list, zip(*values(ranked)))
+    assert found == names
+    assert neighbours == list(np.count_nonzero(weights, axis=0))
+    assert scores == pytest.approx(limit, rel=pagerank.TOLERANCE)
     assert sum(scores) == pytest.approx(1)
 
 
+def test_pagerank(baskets):
+    assert_is_pagerank(pagerank.basket_pagerank(baskets), CONTENTS)
+
+
+def test_product_centrality_of_odd_rows_without_broadcasting_the_state(spark, awkward_data, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(pagerank, "_FEW_ITEMS", 0)
+    sales = Dataset(spark, awkward_data).sales().toPandas()
+    checkouts = sales.groupby(["customer_id", "store_id", "transaction_ts"]).product_id.agg(set)
+    assert_is_pagerank(product_centrality(spark, awkward_data), checkouts)
+
+
 def test_a_huge_basket_counts_without_being_paired_up(spark):
     baskets = gathered(spark, [range(100_000), [1, 2, 3], [1, 2], [2, 3, 100_001]])
     assert values(frequent_sets(baskets, 3)) == [([1, 2], 3), ([2, 3], 3)]

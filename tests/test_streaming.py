@@ -9,7 +9,7 @@ from salesmart.jobs.lake import by_customer, by_month, by_month_of
 from salesmart.plans.dataset import TABLE_SCHEMAS
 from salesmart.plans.silver import clean_customers
 from salesmart.sources.tables import PartitionedTable
-from salesmart.streaming import jobs
+from salesmart.streaming import jobs, ledger
 from tests.support import frame, sale, stop, values
 
 
@@ -27,7 +27,9 @@ def deliver(spark, folder):
     return run
 
 
-def test_a_later_copy_moves_or_removes_a_stored_sale(deliver, folder):
+@pytest.mark.parametrize("small_batch", [100, 0], ids=["ids broadcast", "ids shuffled"])
+def test_a_later_copy_moves_or_removes_a_stored_sale(deliver, folder, monkeypatch, small_batch):
+    monkeypatch.setattr(ledger, "_SMALL_BATCH", small_batch)
     table = by_month(folder / "table")
     deliver(jobs.maintain_silver, table, sale("moved"), sale("removed"), sale("kept", transaction_ts="2024-05-01"))
     later = sale("moved", transaction_ts="2024-01-01"), sale("removed", quantity=0), sale("kept", transaction_ts="2025")
