@@ -18,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    def qualified_uri(self) -> str:
+        """The URI with scheme and absolute path, for clients that do not share Spark's default file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
@@ -51,9 +55,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace a small metadata file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or replace a small file."""
         stream = self._file_system.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
