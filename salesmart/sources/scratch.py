@@ -9,6 +9,7 @@ import tempfile
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +18,31 @@ from salesmart.sources.files import Location, WorkFolder
 
 _process_folders: dict[str, WorkFolder] = {}
 _lock = threading.Lock()
+_scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def work_folder(spark: SparkSession, label: str) -> WorkFolder:
-    """A new, empty scratch folder. It lasts until it is discarded or the Python process ends."""
-    root = _shared_root(spark)
+    """A new, empty scratch folder. It lasts until it is discarded, or its `scratch_scope` or the process ends."""
+    if scope := _scope.get():
+        return WorkFolder(Location(spark, scope.uri), label)
+    root = shared_root(spark)
     with _lock:
         if root not in _process_folders:
             _process_folders[root] = WorkFolder(Location(spark, root), "salesmart")
     return WorkFolder(Location(spark, _process_folders[root].uri), label)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all the scratch tables that this thread makes in it."""
+    with work_folder(spark, "scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
     """Compute rows once, and return a scan of the result for use in several later steps."""
     spark = rows.sparkSession
@@ -43,7 +58,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield materialize(rows, folder)
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for scratch tables. Only a local session may leave it unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
