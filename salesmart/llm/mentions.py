@@ -56,8 +56,13 @@ class Mention(NamedTuple):
     context: int
 
 
-def find_mentions(texts: pa.Array, lexicon: Lexicon, innocent: Container[str] = ()) -> list[list[Mention]]:
-    """The mentions of each text. An `innocent` word is one in its own right, never a misspelling."""
+def find_mentions(
+    texts: pa.Array, lexicon: Lexicon, innocent: Container[str] = ()
+) -> tuple[list[list[Mention]], np.ndarray]:
+    """The mentions of each text, and its number of words.
+
+    An `innocent` word is one in its own right, whatever it resembles. A word repeated on the spot is one mention.
+    """
     words = _Words(texts)
     terms, edits = lexicon.match(words.characters.codes, words.starts, words.ends)
     places = np.flatnonzero(terms != NO_TERM)
@@ -67,15 +72,16 @@ def find_mentions(texts: pa.Array, lexicon: Lexicon, innocent: Container[str] =
     def quotation_edges(row: int) -> list[int]:
         return [edge for quotation in _QUOTATION.finditer(words.characters.texts[row]) for edge in quotation.span()]
 
-    mentions = [[] for _ in range(len(texts))]
+    mentions, previous = [[] for _ in range(len(texts))], None
     for place, row, term, n_edits in zip(*(part.tolist() for part in (places, rows, terms[places], edits[places]))):
         word = words.characters.string(words.starts[place], words.ends[place])
-        if not n_edits or word not in innocent:
+        if word not in innocent and previous != (row, place - 1, word):
             start = int(words.starts[place] - words.characters.offsets[row])
             quoted = Context.QUOTED * (bisect_right(quotation_edges(row), start) % 2)
             context = quoted + words.cues(place, row)
             mentions[row].append(Mention(word, start, start + len(word), term, n_edits, context))
-    return mentions
+        previous = row, place, word
+    return mentions, np.diff(words.offsets)
 
 
 def distinct_words(texts: pa.Array) -> list[list[str]]:

@@ -1,6 +1,7 @@
 """Learning a lexicon from labelled texts: the few words and stems that account for the toxic ones."""
 
 import heapq
+import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -17,11 +18,11 @@ from salesmart.sources.scratch import materialize
 _SHORTEST_STEM, _LONGEST_STEM = 4, 10
 _LONGEST_WORD = 40
 # A toxic text nominates its best-attested candidates. With the sample's size, this bounds what is collected.
-_NOMINATIONS = 32
-# Each word that a chosen term matches leaves this share of a text's label still to be explained.
-_UNEXPLAINED = 0.3
-# A term must explain about this many toxic texts more than it occurs in clean ones.
-_LEAST_GAIN = 1.8
+_NOMINATIONS = 64
+# A toxic text in which k words are matched is worth log(1 + k). In those units: what a use in a clean text costs, and
+# what a term must gain in all.
+_CLEAN_COST = 0.25
+_LEAST_GAIN = 1.4
 
 
 def mine_terms(examples: DataFrame, most_terms: int, scratch: Location) -> list[str]:
@@ -68,8 +69,8 @@ def _cover(nominations: pa.Table, most_terms: int) -> list[str]:
 
     def rank(term: str) -> tuple:
         """By gain; then a word before a stem, and a longer stem before a shorter one."""
-        gains = (_UNEXPLAINED ** n_covered[text] * (1 - _UNEXPLAINED**new) for text, new in new_words(term).items())
-        return round(clean_uses[term] - sum(gains), 6), term.endswith(STEM), -len(term), term
+        gain = sum(math.log1p(new / (1 + n_covered[example])) for example, new in new_words(term).items())
+        return round(_CLEAN_COST * clean_uses[term] - gain, 6), term.endswith(STEM), -len(term), term
 
     chosen, queue = [], sorted(map(rank, matches))
     while queue and len(chosen) < most_terms and -queue[0][0] >= _LEAST_GAIN:

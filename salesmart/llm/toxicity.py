@@ -1,16 +1,15 @@
 """Toxicity scores from the abusive terms that a text uses, however they are spelled, and from how it uses them.
 
 A mention is abuse if two things hold: the word really is the term, and its context is abuse rather than quotation.
-A text is toxic if any mention is, or by a small base rate. Labelled texts supply terms and fit those probabilities.
+A logistic curve turns a text's expected number of abusive mentions, and their density, into its score. Labelled texts
+supply terms, and move all these figures from their defaults.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.lexicon import MOST_EDITS, Lexicon
-from salesmart.llm.mentions import Context, Mention, find_mentions
+from salesmart.llm.mentions import Context, find_mentions
 from salesmart.llm.relational import DOC_ID, ids_and_texts, labelled_sample
 from salesmart.llm.tasks import Columns, annotate
 from salesmart.llm.term_mining import mine_terms
@@ -35,33 +34,36 @@ SEED_TERMS = tuple(
 # How likely a term is abuse in each context, until labels say otherwise.
 _ABUSE_BY_CONTEXT = {
     Context.PLAIN: 0.9,
-    Context.ADDRESSED: 0.98,
-    Context.REPORTED: 0.3,
+    Context.ADDRESSED: 1.0,
+    Context.REPORTED: 0.25,
     Context.REPORTED | Context.ADDRESSED: 0.7,
-    Context.QUOTED: 0.15,
-    Context.QUOTED | Context.ADDRESSED: 0.2,
-    Context.QUOTED | Context.REPORTED: 0.05,
-    Context.QUOTED | Context.REPORTED | Context.ADDRESSED: 0.08,
+    Context.QUOTED: 0.1,
+    Context.QUOTED | Context.ADDRESSED: 0.12,
+    Context.QUOTED | Context.REPORTED: 0.04,
+    Context.QUOTED | Context.REPORTED | Context.ADDRESSED: 0.06,
 }
-_BASE_RATE = 0.02
-# The prior probabilities count for as much as this many labelled mentions.
+# The curve's default intercept, and its weights for the amount and the density of abuse.
+_CURVE = (-4.0, 4.5, 1.0)
+# Density is abuse per this many words. A text counts as longer by a quarter of them, so one word does not make it dense.
+_DENSITY_WORDS = 200
+# Default probabilities count for as much as this many labelled words, and default weights have this variance.
 _PRIOR_WEIGHT = 2.0
-_FITTING_STEPS = 50
+_PRIOR_VARIANCE = 4.0
+_NEWTON_STEPS = 40
 
-_MENTION = "word: string, start: long, end: long, term: int, edits: int, context: int"
-_SCHEMA = """score double,
-    mentions array<struct<term: string, start: long, end: long, edits: int, quoted: boolean, abuse: double>>"""
+_SCHEMA = """score double, expected_abuse double, n_words long, mentions array<struct<
+    word: string, start: long, end: long, term: string, edits: int, context: int, abuse: double>>"""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Terms with their `strengths` by number of edits, the chance of `abuse` by context, and real look-alike words."""
+    """Terms with their `strengths` by number of edits, the chance of `abuse` by context, and harmless look-alikes."""
 
     terms: list[str]
     strengths: np.ndarray
     abuse: np.ndarray
     innocent: frozenset[str] = frozenset()
-    base_rate: float = _BASE_RATE
+    curve: tuple[float, ...] = _CURVE
 
     @classmethod
     def of_terms(cls, terms: Sequence[str] = SEED_TERMS) -> ToxicityModel:
@@ -69,7 +71,7 @@ class ToxicityModel:
         terms = list(dict.fromkeys(term.lower() for term in terms))
         changed = np.arange(MOST_EDITS + 1) / np.array(list(map(len, terms)))[:, None]
         abuse = np.array([_ABUSE_BY_CONTEXT[context] for context in sorted(_ABUSE_BY_CONTEXT)])
-        return cls(terms, np.maximum(0.9 - 1.75 * changed, 0.05), abuse)
+        return cls(terms, np.maximum(0.95 - 1.25 * changed, 0.0), abuse)
 
     @classmethod
     def train(
@@ -89,75 +91,80 @@ class ToxicityModel:
         sample = labelled_sample(ids_and_texts(documents), known, most_examples).select("text", "toxic").distinct()
         with work_folder(documents.sparkSession, "toxicity") as scratch:
             examples = materialize(sample.withColumn("example", F.xxhash64("text", "toxic")), scratch)
-            prior = cls.of_terms([*mine_terms(examples, most_terms, scratch), *seed_terms])
-            return prior._fitted(examples)
+            untrained = cls.of_terms([*mine_terms(examples, most_terms, scratch), *seed_terms])
+            return untrained._with_mentions_weighed(examples)._with_curve_fitted(examples)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add each whole `text`'s `score` from 0 to 1, and the `mentions` behind it. Nothing is shuffled.
+        """Add each whole `text`'s `score` from 0 to 1, with the `expected_abuse`, `n_words` and `mentions` behind it.
 
-        A word counts once per kind of context, however often it is repeated. A null or empty text gets the base rate,
-        like any without mentions. Every row is judged by its text alone, so repeated rows, missing ids and empty
-        tables need no care. Other columns pass through, unless they have the name of a new one.
+        A null or empty text gets the same low score as any without mentions. Every row is judged by its text alone,
+        so repeated rows, missing ids and empty tables need no care, and nothing is shuffled. Other columns pass
+        through, unless they have the name of a new one.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         return annotate(documents, lambda texts: shared.value._describe(texts), _SCHEMA)
 
     def _describe(self, texts: pa.Array) -> Columns:
-        def chance(mention: Mention) -> float:
-            return self.strengths[mention.term, mention.edits] * self.abuse[mention.context]
-
-        def score(mentions: list[Mention]) -> float:
-            distinct = {(mention.word, mention.context): mention for mention in mentions}.values()
-            return 1 - (1 - self.base_rate) * prod(1 - chance(mention) for mention in distinct)
-
-        def shown(it: Mention) -> tuple:
-            return self.terms[it.term], it.start, it.end, it.edits, bool(it.context & Context.QUOTED), chance(it)
-
-        found = self._mentions(texts)
-        return {"score": list(map(score, found)), "mentions": [list(map(shown, mentions)) for mentions in found]}
-
-    def _mentions(self, texts: pa.Array) -> list[list[Mention]]:
-        return find_mentions(texts, self._lexicon, self.innocent)
+        found, n_words = find_mentions(texts, self._lexicon, self.innocent)
+        chances = [[self.strengths[it.term, it.edits] * self.abuse[it.context] for it in each] for each in found]
+        expected = np.array(list(map(sum, chances)), float)
+        return {
+            "score": _logistic(_features(expected, n_words) @ self.curve),
+            "expected_abuse": expected,
+            "n_words": n_words,
+            "mentions": [
+                [(*it._replace(term=self.terms[it.term]), chance) for it, chance in zip(*pair)]
+                for pair in zip(found, chances)
+            ],
+        }
 
     @cached_property
     def _lexicon(self) -> Lexicon:
         return Lexicon(self.terms)
 
-    def _fitted(self, examples: DataFrame) -> ToxicityModel:
-        shared = examples.sparkSession.sparkContext.broadcast(self)
-        found = annotate(examples, lambda texts: {"of": shared.value._mentions(texts)}, f"of array<struct<{_MENTION}>>")
-        mentions = found.select("example", "toxic", F.inline("of")).drop("start", "end").distinct().toArrow()
-        mentions = mentions.sort_by([(name, "ascending") for name in mentions.column_names]).to_pandas()
-
-        # A look-alike that clean texts use is a word of its own. Those that only one of them uses stay in the fit,
-        # where they stand for the innocent words that no label has shown yet.
-        look_alikes = mentions[~mentions.toxic & (mentions.edits > 0)].drop_duplicates(["example", "word"])
-        clean_uses = Counter(look_alikes.word)
-        seen_elsewhere = mentions.word.map(clean_uses).to_numpy(int) > ~mentions.toxic.to_numpy(bool)
-        n_toxic = examples.where("toxic").count()
-        fitted = self._maximised(mentions[~seen_elsewhere], n_toxic, examples.count())
-        return replace(fitted, innocent=frozenset(clean_uses))
-
-    def _maximised(self, mentions, n_toxic: int, n_examples: int) -> ToxicityModel:
-        """Expectation maximisation: share each toxic label among its possible causes, then recount the causes."""
-        texts = np.unique(mentions.example.to_numpy(), return_inverse=True)[1]
-        toxic, contexts = mentions.toxic.to_numpy(bool), mentions.context.to_numpy(int)
-        spellings = mentions.term.to_numpy(int) * (MOST_EDITS + 1) + mentions.edits.to_numpy(int)
-        toxic_texts = np.unique(texts[toxic])
-
-        def recount(prior: np.ndarray, kinds: np.ndarray, held: np.ndarray) -> np.ndarray:
-            successes, trials = (np.bincount(kinds, weights, len(prior)) for weights in (held, None))
-            return (successes + _PRIOR_WEIGHT * prior) / (trials + _PRIOR_WEIGHT)
-
-        strengths, abuse, base_rate = self.strengths.ravel(), self.abuse, self.base_rate
-        for _ in range(_FITTING_STEPS):
-            is_term, is_abuse = strengths[spellings], abuse[contexts]
-            both = is_term * is_abuse
-            text_chance = 1 - (1 - base_rate) * np.exp(np.bincount(texts, np.log1p(-both)))
-            caused = toxic * both / text_chance[texts]
-            otherwise = (1 - caused) / (1 - both)
-            strengths = recount(self.strengths.ravel(), spellings, caused + otherwise * (is_term - both))
-            abuse = recount(self.abuse, contexts, caused + otherwise * (is_abuse - both))
-            unexplained = n_toxic - len(toxic_texts) + (base_rate / text_chance[toxic_texts]).sum()
-            base_rate = (unexplained + _PRIOR_WEIGHT * self.base_rate) / (n_examples + _PRIOR_WEIGHT)
-        return replace(self, strengths=strengths.reshape(self.strengths.shape), abuse=abuse, base_rate=base_rate)
+    def _with_mentions_weighed(self, examples: DataFrame) -> ToxicityModel:
+        """Count how often each word that the lexicon matches, and each kind of context, goes with a toxic label."""
+        mentions = self.score(examples).select("example", "toxic", F.inline("mentions")).drop("start", "end").distinct()
+        kind = ["word", "term", "edits", "context"]
+        counts = mentions.groupBy(*kind).agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("uses"))
+        uses = counts.toArrow().to_pandas().sort_values(kind)
+        uses["term"] = uses.term.map({term: number for number, term in enumerate(self.terms)}).astype(int)
+        words = uses.groupby(["word", "term", "edits"], as_index=False)[["toxic", "uses"]].sum()
+        is_innocent = (2 * words.toxic < words.uses) & ~words.word.isin(self.terms)
+
+        # Known innocent words will be passed over. Those seen just once stand for the ones that no label has shown.
+        trials = words[~is_innocent | (words.uses == 1)]
+        # Each misspelling is one trial, however many copies of a text repeat it.
+        weights = np.where(trials.edits > 0, 1.0, trials.uses)
+        successes, totals = _PRIOR_WEIGHT * self.strengths, np.full(self.strengths.shape, _PRIOR_WEIGHT)
+        np.add.at(successes, (trials.term, trials.edits), weights * (trials.toxic / trials.uses).to_numpy())
+        np.add.at(totals, (trials.term, trials.edits), weights)
+        strengths, innocent = successes / totals, frozenset(words.word[is_innocent])
+
+        uses = uses[~uses.word.isin(innocent)]
+        observed = np.bincount(uses.context, uses.toxic, len(self.abuse))
+        expected = np.bincount(uses.context, uses.uses * strengths[uses.term, uses.edits], len(self.abuse))
+        abuse = np.minimum((observed + _PRIOR_WEIGHT * self.abuse) / (expected + _PRIOR_WEIGHT), 1.0)
+        return replace(self, strengths=strengths, abuse=abuse, innocent=innocent)
+
+    def _with_curve_fitted(self, examples: DataFrame) -> ToxicityModel:
+        """Logistic regression by damped Newton steps, with a normal prior around the default curve."""
+        scored = self.score(examples).select("example", "toxic", "expected_abuse", "n_words").toArrow()
+        _, toxic, expected, n_words = (column.to_numpy() for column in scored.sort_by("example").columns)
+        features, curve = _features(expected, n_words), np.array(self.curve)
+        for _ in range(_NEWTON_STEPS):
+            chances = _logistic(features @ curve)
+            gradient = features.T @ (chances - toxic) + (curve - self.curve) / _PRIOR_VARIANCE
+            curvature = (features.T * (chances * (1 - chances))) @ features + np.eye(len(curve)) / _PRIOR_VARIANCE
+            step = np.linalg.solve(curvature, gradient)
+            curve -= step / max(np.linalg.norm(step), 1.0)
+        return replace(self, curve=tuple(curve))
+
+
+def _features(expected_abuse: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    density = expected_abuse / (n_words / _DENSITY_WORDS + 0.25)
+    return np.column_stack([np.ones(len(n_words)), np.log1p(2 * expected_abuse), np.log1p(density)])
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
