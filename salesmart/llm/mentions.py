@@ -11,9 +11,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from salesmart.llm.arrays import true_runs
+from salesmart.llm.arrays import ranges, true_runs
 from salesmart.llm.characters import Characters, class_table
-from salesmart.llm.lexicon import NO_TERM, Lexicon
+from salesmart.llm.lexicon import MOST_EDITS, NO_TERM, Lexicon
 
 CONTEXT_WORDS = 5
 
@@ -93,13 +93,15 @@ def distinct_words(texts: pa.Array) -> list[list[str]]:
 
 
 class _Words:
-    """Runs of letters and digits, and the `offsets` of each text's words. A sign may stand for an inner letter."""
+    """Runs of letters and digits, and the `offsets` of each text's words. Signs may stand for inner letters."""
 
     def __init__(self, texts: pa.Array):
         self.characters = Characters.of(texts)
         classes = class_table(r"[\p{L}\p{M}\p{N}]", r"[*@$!]").take(self.characters.codes)
         in_word = classes == 1
-        in_word[1:-1] |= (classes[1:-1] == 2) & in_word[:-2] & in_word[2:]
+        starts, ends = true_runs(classes == 2)
+        inner = in_word[starts - 1] & in_word[ends] & (ends - starts <= MOST_EDITS)
+        in_word[ranges(starts[inner], (ends - starts)[inner])] = True
         self.starts, self.ends = true_runs(in_word)
         self.offsets = np.searchsorted(self.starts, self.characters.offsets)
 

@@ -1,8 +1,8 @@
 """Toxicity scores from the abusive terms that a text uses, however they are spelled, and from how it uses them.
 
 A mention is abuse if two things hold: the word really is the term, and its context is abuse rather than quotation.
-A logistic curve turns a text's expected number of abusive mentions, and their density, into its score. Labelled texts
-supply terms, and move all these figures from their defaults.
+A logistic curve turns the expected abuse in a text's worst passage, and its density in the whole text, into a score.
+So chance matches do not add up against a long text. Labelled texts supply terms, and move all figures from defaults.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.lexicon import MOST_EDITS, Lexicon
-from salesmart.llm.mentions import Context, find_mentions
+from salesmart.llm.mentions import Context, Mention, find_mentions
 from salesmart.llm.relational import DOC_ID, ids_and_texts, labelled_sample
 from salesmart.llm.tasks import Columns, annotate
 from salesmart.llm.term_mining import mine_terms
@@ -42,16 +42,17 @@ _ABUSE_BY_CONTEXT = {
     Context.QUOTED | Context.REPORTED: 0.04,
     Context.QUOTED | Context.REPORTED | Context.ADDRESSED: 0.06,
 }
-# The curve's default intercept, and its weights for the amount and the density of abuse.
+# The curve's default intercept, and its weights for the peak and the density of abuse.
 _CURVE = (-4.0, 4.5, 1.0)
-# Density is abuse per this many words. A text counts as longer by a quarter of them, so one word does not make it dense.
+_PASSAGE_CHARACTERS = 2_000
+# Density is abuse per this many words. A text counts as longer by a quarter of them, which steadies short ones.
 _DENSITY_WORDS = 200
 # Default probabilities count for as much as this many labelled words, and default weights have this variance.
 _PRIOR_WEIGHT = 2.0
 _PRIOR_VARIANCE = 4.0
 _NEWTON_STEPS = 40
 
-_SCHEMA = """score double, expected_abuse double, n_words long, mentions array<struct<
+_SCHEMA = """score double, peak_abuse double, abuse_density double, mentions array<struct<
     word: string, start: long, end: long, term: string, edits: int, context: int, abuse: double>>"""
 
 
@@ -95,7 +96,7 @@ class ToxicityModel:
             return untrained._with_mentions_weighed(examples)._with_curve_fitted(examples)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add each whole `text`'s `score` from 0 to 1, with the `expected_abuse`, `n_words` and `mentions` behind it.
+        """Add each whole `text`'s `score` from 0 to 1, with its `peak_abuse`, `abuse_density` and `mentions`.
 
         A null or empty text gets the same low score as any without mentions. Every row is judged by its text alone,
         so repeated rows, missing ids and empty tables need no care, and nothing is shuffled. Other columns pass
@@ -107,11 +108,12 @@ class ToxicityModel:
     def _describe(self, texts: pa.Array) -> Columns:
         found, n_words = find_mentions(texts, self._lexicon, self.innocent)
         chances = [[self.strengths[it.term, it.edits] * self.abuse[it.context] for it in each] for each in found]
-        expected = np.array(list(map(sum, chances)), float)
+        peaks = np.array(list(map(_worst_passage, found, chances)), float)
+        densities = np.array(list(map(sum, chances)), float) / (n_words / _DENSITY_WORDS + 0.25)
         return {
-            "score": _logistic(_features(expected, n_words) @ self.curve),
-            "expected_abuse": expected,
-            "n_words": n_words,
+            "score": _logistic(_features(peaks, densities) @ self.curve),
+            "peak_abuse": peaks,
+            "abuse_density": densities,
             "mentions": [
                 [(*it._replace(term=self.terms[it.term]), chance) for it, chance in zip(*pair)]
                 for pair in zip(found, chances)
@@ -149,9 +151,9 @@ class ToxicityModel:
 
     def _with_curve_fitted(self, examples: DataFrame) -> ToxicityModel:
         """Logistic regression by damped Newton steps, with a normal prior around the default curve."""
-        scored = self.score(examples).select("example", "toxic", "expected_abuse", "n_words").toArrow()
-        _, toxic, expected, n_words = (column.to_numpy() for column in scored.sort_by("example").columns)
-        features, curve = _features(expected, n_words), np.array(self.curve)
+        scored = self.score(examples).select("example", "toxic", "peak_abuse", "abuse_density").toArrow()
+        _, toxic, peaks, densities = (column.to_numpy() for column in scored.sort_by("example").columns)
+        features, curve = _features(peaks, densities), np.array(self.curve)
         for _ in range(_NEWTON_STEPS):
             chances = _logistic(features @ curve)
             gradient = features.T @ (chances - toxic) + (curve - self.curve) / _PRIOR_VARIANCE
@@ -161,9 +163,15 @@ class ToxicityModel:
         return replace(self, curve=tuple(curve))
 
 
-def _features(expected_abuse: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    density = expected_abuse / (n_words / _DENSITY_WORDS + 0.25)
-    return np.column_stack([np.ones(len(n_words)), np.log1p(2 * expected_abuse), np.log1p(density)])
+def _worst_passage(mentions: list[Mention], chances: list[float]) -> float:
+    if not mentions:
+        return 0.0
+    starts, so_far = np.array([mention.start for mention in mentions]), np.cumsum([0.0, *chances])
+    return (so_far[np.searchsorted(starts, starts + _PASSAGE_CHARACTERS)] - so_far[:-1]).max()
+
+
+def _features(peaks: np.ndarray, densities: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(peaks)), np.log1p(2 * peaks), np.log1p(densities)])
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
