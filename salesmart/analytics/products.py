@@ -34,7 +34,7 @@ def margins(sales: DataFrame, products: DataFrame) -> DataFrame:
 def discount_levels(sales: DataFrame, products: DataFrame) -> DataFrame:
     """What each whole percent of discount sells and gives away, by category."""
     # A fraction rounded to hundredths and counted in them is a whole percentage.
-    percent = to_cents(round_money("discount_pct"))
+    percent = to_cents(round_money("discount_pct")).cast("long")
     levels = with_products(sales, products).groupBy("category", percent.alias("discount_percent"))
     return levels.agg(
         measures.orders().alias("orders_count"),
@@ -65,8 +65,8 @@ def abc_classes(sales: DataFrame) -> DataFrame:
         place=running_count(),
         cents_so_far=running_sum(F.col("cents")),
     )
-    ahead = (F.col("cents_so_far") - F.col("cents")).cast("decimal(19,0)")
-    everything = totals.agg(F.sum("cents")).scalar().cast("decimal(19,0)")
+    ahead = F.col("cents_so_far") - F.col("cents")
+    everything = totals.agg(F.sum("cents")).scalar()
     classes = {name: ahead * 100 < everything * limit for name, limit in ABC_LIMITS.items()}
     return placed.select(
         "product_id",

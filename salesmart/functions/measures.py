@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import from_cents, gross_amount, round_money, rounded_ratio, to_cents
+from salesmart.functions.money import from_cents, rounded_ratio, summed_cents, to_cents
 
 
 def orders() -> Column:
@@ -28,7 +28,7 @@ def revenue() -> Column:
 
 def gross_cents() -> Column:
     """What the sales would have brought in without discounts, in whole cents."""
-    return (round_money(F.sum(gross_amount(F.col("quantity"), F.col("unit_price")))) * 100).cast("long")
+    return summed_cents(F.col("quantity"), F.col("unit_price"))
 
 
 def given_away() -> Column:
@@ -38,7 +38,7 @@ def given_away() -> Column:
 
 def average_order() -> Column:
     """Revenue per sale, rounded to the cent."""
-    return from_cents(rounded_ratio(revenue_cents(), orders()).cast("long"))
+    return from_cents(rounded_ratio(revenue_cents(), orders()))
 
 
 def buyers() -> Column:

@@ -1,16 +1,19 @@
 """Exact money arithmetic.
 
 Tables hold amounts as doubles rounded to the cent. Adding doubles would make totals depend on the order of
-rows, so amounts are added as 64-bit whole cents and multiplied or divided as decimals. All rounding is half
-away from zero.
+rows, so amounts are added as whole cents in decimals, which hold sums of up to 10^27. Prices and discounts count as
+written, to 18 places. All rounding is half away from zero.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The widest pair of types whose product still fits Spark's 38 digits without losing any.
-_PRICE = "decimal(22,8)"
-_FRACTION = "decimal(14,10)"
+_WHOLE = "decimal(38,0)"
+_AS_WRITTEN = "decimal(38,18)"
+# Spark keeps only 6 places of a product this wide. Shifting it by 12 digits keeps all 18.
+_SHIFT_DIGITS = 12
+# Below this, a hundred times an amount is within far less than half a cent of the truth.
+_SAFE_IN_DOUBLES = 1e12
 
 
 def finite(number: Column) -> Column:
@@ -23,40 +26,49 @@ def round_money(amount: Column | str) -> Column:
     return F.round(amount, 2)
 
 
-def gross_amount(quantity: Column, price: Column) -> Column:
-    """Quantity times price as an unrounded decimal."""
-    return quantity * price.try_cast(_PRICE)
+def net_amount(quantity: Column, price: Column, discount: Column, places: int = 2) -> Column:
+    """What a sale should cost after a discount given as a fraction, rounded once, by default to the cent.
 
-
-def discounted(amount: Column, discount: Column) -> Column:
-    """What is left of an amount after a discount given as a fraction, as an unrounded decimal."""
-    return amount.try_cast(_PRICE) * (1 - discount.try_cast(_FRACTION))
-
-
-def net_amount(quantity: Column, price: Column, discount: Column) -> Column:
-    """What a sale should cost, to the cent. Figures too large for the decimals fall back to doubles."""
-    exact = round_money(discounted(gross_amount(quantity, price), discount))
-    return F.coalesce(exact.cast("double"), round_money(quantity * price * (1 - discount)))
+    From 10^20, where neighbouring doubles lie thousands apart, the product is taken in doubles.
+    """
+    gross = F.try_multiply(quantity.cast("decimal(19,0)") * 10**_SHIFT_DIGITS, price.try_cast(_AS_WRITTEN))
+    net = F.round(F.try_multiply(gross, 1 - discount.try_cast("decimal(37,18)")), places - _SHIFT_DIGITS)
+    exact = (net / 10 ** (_SHIFT_DIGITS - places)).cast(f"decimal({36 - places},0)") * F.expr(f"1E-{places}BD")
+    return F.coalesce(exact.cast("double"), quantity * price * (1 - discount))
 
 
 def to_cents(amount: Column | str) -> Column:
     """Whole cents of an amount that is already rounded to the cent."""
-    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("long")
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    # Both ways give the same number; the first spares printing the double.
+    usual = F.when(F.abs(amount) < _SAFE_IN_DOUBLES, F.rint(amount * 100).cast("long").cast(_WHOLE))
+    return usual.otherwise((amount.cast("decimal(34,2)") * 100).cast(_WHOLE))
 
 
 def from_cents(cents: Column | str) -> Column:
     """The double nearest to an amount given in cents."""
-    return (F.col(cents) if isinstance(cents, str) else cents) / 100
+    return ((F.col(cents) if isinstance(cents, str) else cents) / 100).cast("double")
+
+
+def summed_cents(quantity: Column, price: Column) -> Column:
+    """An aggregate: the sum of quantity times a positive, unrounded price, rounded once to whole cents."""
+    # A price too large for the decimal is a whole number anyway.
+    fraction = F.zeroifnull((price.try_cast(_AS_WRITTEN) % 1).cast("decimal(18,18)")).cast("decimal(18,18)")
+    in_fractions = round_money(F.sum(quantity * fraction)) * 100
+    return F.sum(quantity * to_cents(price - price % 1)) + in_fractions.cast(_WHOLE)
 
 
-def rounded_ratio(dividend: Column, divisor: Column, places: int = 0) -> Column:
-    """The ratio of two whole numbers as a rounded decimal; null if the divisor is 0."""
-    return F.round(F.try_divide(dividend.cast("decimal(19,0)"), divisor.cast("decimal(19,0)")), places)
+def rounded_ratio(dividend: Column, divisor: Column) -> Column:
+    """The whole number nearest to the ratio of two others; null if the divisor is 0."""
+    dividend, divisor = dividend.cast(_WHOLE), divisor.cast(_WHOLE)
+    # Adding the remainder once more carries exactly when it is half the divisor or more.
+    raised = dividend + F.try_mod(dividend, divisor)
+    return F.try_divide(raised - F.try_mod(raised, divisor), divisor).cast(_WHOLE)
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """One whole number as a percentage of another, to 2 places; null if the other is 0."""
-    return (rounded_ratio(part, whole, 4) * 100).cast("double")
+    return from_cents(rounded_ratio(part.cast(_WHOLE) * 10_000, whole))
 
 
 def growth_pct(current: Column, previous: Column) -> Column:

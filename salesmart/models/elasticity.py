@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
-from salesmart.functions.money import discounted
+from salesmart.functions.money import net_amount
 
 
 def category_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -16,8 +16,8 @@ def category_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     price, discount = F.col("unit_price"), F.col("discount_pct")
     x, y = F.log(price * (1 - discount)), F.log("quantity")
-    # Compared as decimals: in doubles, 10.00 less 10% and 9.00 can differ and feign a price change.
-    priced = sales.where(discount < 1).withColumn("net_price", discounted(price, discount))
+    # Worked out in decimals: in doubles, 10.00 less 10% and 9.00 can differ and feign a price change.
+    priced = sales.where(discount < 1).withColumn("net_price", net_amount(F.lit(1), price, discount, places=8))
     moments = priced.groupBy("product_id").agg(
         measures.orders().alias("orders"),
         (F.min("net_price") < F.max("net_price")).alias("price_changed"),

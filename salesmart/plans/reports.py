@@ -12,7 +12,7 @@ REPORTS = {
     "category_trend": """
         SELECT year_month,
                category,
-               sum(CAST(rint(total_amount * 100) AS BIGINT)) / 100 AS category_revenue,
+               CAST(sum(CAST(total_amount AS DECIMAL(34, 2))) AS DOUBLE) AS category_revenue,
                sum(quantity) AS units_sold
         FROM sales_enriched
         GROUP BY ALL

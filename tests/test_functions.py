@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label, parse_date, parse_timestamp, utc_date
-from salesmart.functions.money import finite, growth_pct, net_amount, round_money
+from salesmart.functions.money import finite, growth_pct, net_amount, round_money, rounded_ratio
 from salesmart.functions.text import title_case, upper_case
 from tests.support import frame, values
 
@@ -84,3 +84,14 @@ def test_net_amounts_equal_decimal_arithmetic(spark):
 def test_growth_needs_an_earlier_amount(spark):
     expected = {100: 50.0, 450: -66.67, -100: -250.0, 0: None, None: None}
     assert_maps(spark, lambda earlier: growth_pct(F.lit(150), earlier), "bigint", expected)
+
+
+def test_net_amounts_are_rounded_once_at_any_size(spark):
+    expected = {1.004999999: 1.0, 1.0049999999999997: 1.0, 1.005: 1.01, 1e14: 1e14, 1e19: 1e19, 1e300: 1e300}
+    assert_maps(spark, lambda price: net_amount(F.lit(1), price, F.lit(0.0)), "double", expected)
+
+
+def test_ratios_round_half_away_from_zero(spark):
+    expected = {0: 0, 1: 0, 2: 1, 5: 1, 6: 2, -1: 0, -2: -1, -6: -2, 2**62 + 2: 2**60 + 1}
+    assert_maps(spark, lambda dividend: rounded_ratio(dividend, F.lit(4)), "bigint", expected)
+    assert_maps(spark, lambda dividend: -rounded_ratio(dividend, F.lit(-4)), "bigint", expected)
