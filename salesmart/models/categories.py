@@ -20,15 +20,14 @@ def predict_categories(products: DataFrame) -> DataFrame:
     catalogue = materialize(
         products.select("product_id", "product_name", "category", is_labelled.alias("is_labelled"))
     )
-    # The leading space gives every name the empty word, whose vote for the commonest category is the fallback.
-    name = F.concat(F.lit(" "), F.coalesce(F.lower("product_name"), F.lit("")))
-    words = catalogue.select(
-        "product_id",
-        F.when(F.col("is_labelled"), F.col("category")).alias("label"),
-        F.explode(F.array_distinct(F.split(name, r"[^\p{L}\p{N}]+"))).alias("word"),
-    )
+    labels = catalogue.withColumn("label", F.when(F.col("is_labelled"), F.col("category")))
+    name_words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0))
+    words = labels.select("product_id", "label", F.explode(name_words).alias("word"))
 
     votes = _votes(lookup(words, _word_counts(words), ["word"]))
+    # Every product also gets a vote for the commonest category. Those counts are one row, so they need no join.
+    overall = _word_counts(labels.withColumn("word", F.lit(""))).select(F.struct("leaders", "uses")).scalar()
+    votes = votes.union(_votes(labels.withColumn("overall", overall).select("product_id", "label", "overall.*")))
     totals = votes.groupBy("product_id", "predicted_category").agg(F.sum("weight").alias("weight"))
     winners = top_k_per_group(totals, ["product_id"], [F.desc("weight"), "predicted_category"], 1)
     return catalogue.join(winners.select("product_id", "predicted_category"), "product_id", "left")

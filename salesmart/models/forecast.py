@@ -1,7 +1,8 @@
 """A forecast of each store's daily revenue.
 
-The forecast is the store's recent level, times a weekday factor, times the seasonal change that the same week
-brought a year earlier. One store's days are too noisy to learn the factors from, so they are chain-wide.
+The forecast is the store's level, times a weekday factor, times the seasonal change that the same week brought in
+earlier years. One store's days are too noisy to learn the factors from, so they are chain-wide. Every day up to the
+cutoff counts, older ones with less weight.
 """
 
 import numpy as np
@@ -14,10 +15,14 @@ from salesmart.models.holdout import cutoff_day
 from salesmart.sources.scratch import materialize
 
 HORIZON_DAYS = 28
-LEVEL_DAYS = 84
-# Whole weeks, so that weekdays line up.
-_YEAR_DAYS = 364
-_SEASON_LIMITS = (0.5, 2.0)
+# In a level, a day weighs half as much as the day this much later.
+HALF_LIFE_DAYS = 42
+
+_DAILY_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
+_YEARLY_DECAY = 0.7
+_YEAR_DAYS = 365.2425
+# "No season" is assumed with the weight of this share of a year of trading at today's level.
+_SHRINKAGE = 0.05
 
 
 def forecast_revenue(
@@ -31,9 +36,9 @@ def forecast_revenue(
     cutoff = cutoff_day(days, held_out_days)
     past = days.withColumn("age", cutoff - F.unix_date("transaction_date")).where(F.col("age") >= 0)
 
-    # Days without sales count as 0, but only since the store's first sale.
-    recent_cents = F.sum(F.when(F.col("age") < LEVEL_DAYS, F.col("cents")).otherwise(0))
-    level = recent_cents / F.least(F.max("age") + 1, F.lit(LEVEL_DAYS))
+    # Days without sales count as 0, but only since the store's first sale. Decimals add up alike in any order.
+    weighted = F.sum((F.col("cents") * F.pow(F.lit(_DAILY_DECAY), "age")).cast("decimal(38,6)"))
+    level = weighted * (1 - _DAILY_DECAY) / (1 - F.pow(F.lit(_DAILY_DECAY), F.max("age") + 1))
     stores = past.groupBy("store_id").agg(F.greatest(level, F.lit(0)).alias("level"))
     future = stores.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
     dated = future.withColumn("transaction_date", F.date_from_unix_date(cutoff + F.col("ahead")))
@@ -47,16 +52,26 @@ def forecast_revenue(
 
 
 def _chain_factors(past: DataFrame, horizon_days: int) -> np.ndarray:
-    """What to multiply a level by on each day of the horizon, from the chain's last 448 daily totals."""
-    by_age = np.zeros(_YEAR_DAYS + LEVEL_DAYS)
-    for age, cents in past.where(F.col("age") < len(by_age)).groupBy("age").agg(F.sum("cents")).collect():
-        by_age[age] = max(cents, 0)
-
-    ages = -np.arange(1, horizon_days + 1)
-    weekday = 7 * by_age.reshape(-1, 7).sum(axis=0)[ages % 7] / max(by_age.sum(), 1)
-    level_days_then = by_age[_YEAR_DAYS:]
-    # If the chain was hardly trading a year ago, its growth since would be mistaken for a season.
-    if np.count_nonzero(level_days_then) < 0.75 * LEVEL_DAYS:
-        return weekday
+    """What to multiply a level by on each day of the horizon, from the chain's total for each calendar day."""
+    totals = dict(past.groupBy("age").agg(F.sum("cents").cast("double")).collect())
+    by_age = np.zeros((max(totals, default=0) // 7 + 1) * 7)
+    by_age[list(totals)] = np.maximum(list(totals.values()), 0)
+
+    ahead = np.arange(1, horizon_days + 1)
+    weekday = 7 * by_age.reshape(-1, 7).sum(axis=0)[-ahead % 7] / max(by_age.sum(), 1)
     weekly_means = np.convolve(by_age, np.ones(7) / 7, "same")
-    return weekday * (weekly_means[ages % _YEAR_DAYS] / level_days_then.mean()).clip(*_SEASON_LIMITS)
+    before = np.full(horizon_days, _SHRINKAGE * _level(by_age) + 1e-9)
+    after = before.copy()
+    for years in range(1, int(len(by_age) / _YEAR_DAYS) + 1):
+        # Whole weeks, so that weekdays line up.
+        then = round(years * _YEAR_DAYS / 7) * 7
+        known = (ahead <= then) & (then - ahead < len(by_age))
+        # If the chain had only begun trading then, its growth would be mistaken for a season.
+        weight = _YEARLY_DECAY ** (years - 1) * _level(by_age[then:] > 0) ** 8
+        before += weight * known * _level(by_age[then:])
+        after += weight * known * weekly_means.take(then - ahead, mode="clip")
+    return weekday * after / before
+
+
+def _level(by_age: np.ndarray) -> float:
+    return (1 - _DAILY_DECAY) * (by_age @ _DAILY_DECAY ** np.arange(len(by_age)))

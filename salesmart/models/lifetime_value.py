@@ -5,29 +5,31 @@ chances differ from buyer to buyer. This is the discrete-time model of Fader, Ha
 Science, 2010), with the distribution of the two chances learned on a grid rather than assumed.
 
 A buyer's whole history enters through three small counts. Spark reduces the sales to the frequency of each such
-pattern, the fit sees only that table of bounded size, and the outlook for each pattern is joined back.
+pattern, each step of the fit is a sum over that table, and the outlook for each pattern is joined back.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
 from salesmart.functions.money import from_cents
 from salesmart.models.holdout import with_days_to_cutoff
+from salesmart.operators.skew import LargeGroups
 from salesmart.plans.gold import with_customers
 from salesmart.sources.scratch import materialize, materialized
 
 PERIOD_DAYS = 30
 PERIODS_PER_YEAR = 12
 YEARLY_DISCOUNT_RATE = 0.10
-# Older sales count in the oldest period, which keeps the number of patterns below 40,000.
-_OLDEST_PERIOD = 59
 # A buyer's spend per active period is averaged with this many periods of the usual buyer's.
 _USUAL_SPEND_WEIGHT = 2
-_FIT_STEPS = 200
+_FIT_STEPS = 30
+# Each step goes this much further than plain expectation maximisation would, which stays stable below 2.
+_OVER_RELAXATION = 1.8
 _PATTERN = ["repeats", "last_repeat", "observed"]
+# The chances of buying and of leaving in a period, at each point of the grid.
+_BUYS, _LEAVES = (axis.ravel() for axis in np.meshgrid(np.geomspace(0.01, 0.99, 16), np.geomspace(0.005, 0.8, 10)))
 
 
 def lifetime_values(
@@ -40,11 +42,13 @@ def lifetime_values(
     """
     with materialized(sales.select("customer_id", "transaction_date", "total_amount")) as dated:
         buyers = materialize(_histories(with_days_to_cutoff(dated, 0)))
-    patterns = buyers.groupBy(*_PATTERN).count().toArrow().sort_by([(name, "ascending") for name in _PATTERN])
-    outlook = sales.sparkSession.createDataFrame(_outlook(patterns, yearly_discount_rate))
+    with materialized(_likelihoods(buyers.groupBy(*_PATTERN).count())) as patterns:
+        outlook = materialize(_outlook(patterns, _fit(patterns), yearly_discount_rate))
 
     cents_per_period = _spend_per_active_period(buyers)
-    return with_customers(buyers.join(F.broadcast(outlook), _PATTERN), customers).select(
+    # Very many buyers share the pattern of a single purchase.
+    judged = LargeGroups.of(buyers, _PATTERN, ["customer_id"]).join(buyers, outlook)
+    return with_customers(judged, customers).select(
         "customer_id",
         "customer_name",
         "orders_count",
@@ -58,7 +62,7 @@ def lifetime_values(
 
 def _histories(aged_sales: DataFrame) -> DataFrame:
     """Each buyer's totals and pattern: later periods with a purchase, the last of them, and all later periods."""
-    periods_ago = F.least(F.floor(F.col("age") / PERIOD_DAYS), F.lit(_OLDEST_PERIOD))
+    periods_ago = F.floor(F.col("age") / PERIOD_DAYS)
     return aged_sales.groupBy("customer_id").agg(
         measures.orders().alias("orders_count"),
         measures.revenue_cents().alias("cents"),
@@ -78,28 +82,53 @@ def _spend_per_active_period(buyers: DataFrame) -> Column:
     return (own * periods + usual * _USUAL_SPEND_WEIGHT) / (periods + _USUAL_SPEND_WEIGHT)
 
 
-def _outlook(patterns: pa.Table, yearly_discount_rate: float) -> pa.Table:
-    """Fit the grid's weights by expectation maximisation. Arrays have a row per pattern, a column per point."""
-    repeats, last_repeat, observed, buyers = (column.to_numpy()[:, None] for column in patterns.columns)
-    buys, leaves = (axis.ravel() for axis in np.meshgrid(np.geomspace(0.01, 0.99, 16), np.geomspace(0.005, 0.8, 10)))
-    stays = 1 - leaves
+def _likelihoods(patterns: DataFrame) -> DataFrame:
+    """Add by grid point the relative `likelihood` of each pattern, and the chance that its buyer is `still_there`."""
+    repeats, last_repeat, observed = map(F.col, _PATTERN)
 
-    silent = (1 - buys) * stays
-    still_there = silent ** (observed - last_repeat)
-    gone = leaves * (1 - still_there) / (1 - silent)
-    likelihood = buys**repeats * (1 - buys) ** (last_repeat - repeats) * stays**last_repeat * (still_there + gone)
+    def at_point(buys: Column, leaves: Column) -> Column:
+        silent = (1 - buys) * (1 - leaves)
+        stayed = silent ** (observed - last_repeat)
+        either = stayed + leaves * (1 - stayed) / (1 - silent)
+        history = repeats * F.log(buys) + (last_repeat - repeats) * F.log(1 - buys) + last_repeat * F.log(1 - leaves)
+        return F.struct((history + F.log(either)).alias("log"), (stayed / either).alias("still_there"))
 
-    weights = np.ones_like(buys)
+    # Logarithms, because the likelihood of a long history is too small for a double.
+    points = patterns.withColumn("points", F.zip_with(_array(_BUYS), _array(_LEAVES), at_point))
+    relative = F.transform("points.log", lambda log: F.exp(log - F.col("peak"))).alias("likelihood")
+    return points.withColumn("peak", F.array_max("points.log")).select(*patterns.columns, relative, "points.still_there")
+
+
+def _fit(patterns: DataFrame) -> np.ndarray:
+    """The share of buyers at each grid point. Only one sum per point leaves the executors in each step."""
+    weights = np.full(len(_BUYS), 1 / len(_BUYS))
     for _ in range(_FIT_STEPS):
-        weights = weights * (likelihood.T @ (buyers[:, 0] / (likelihood @ weights)))
-    active = likelihood * weights / (likelihood @ weights)[:, None] * still_there / (still_there + gone)
+        scaled = patterns.select((F.col("count") / _dot("likelihood", weights)).alias("scale"), "likelihood")
+        support = scaled.select("scale", F.posexplode("likelihood")).groupBy("pos").agg(F.expr("sum(scale * col)"))
+        for point, total in support.collect():
+            weights[point] *= total**_OVER_RELAXATION
+        weights = np.maximum(weights / weights.sum(), 1e-100)
+    return weights
 
+
+def _outlook(patterns: DataFrame, weights: np.ndarray, yearly_discount_rate: float) -> DataFrame:
+    stays = 1 - _LEAVES
     worth = stays / (1 + yearly_discount_rate) ** (1 / PERIODS_PER_YEAR)
-    return pa.table(
-        {
-            **{name: patterns[name] for name in _PATTERN},
-            "active_probability": active.sum(axis=1).clip(0, 1),
-            "periods_next_year": active @ (buys * stays * (1 - stays**PERIODS_PER_YEAR) / leaves),
-            "discounted_periods": active @ (buys * worth / (1 - worth)),
-        }
-    )
+    if_still_there = {
+        "active_probability": 1,
+        "periods_next_year": _BUYS * stays * (1 - stays**PERIODS_PER_YEAR) / _LEAVES,
+        "discounted_periods": _BUYS * worth / (1 - worth),
+    }
+    active = patterns.withColumn("active", F.zip_with("likelihood", "still_there", lambda a, b: a * b))
+    total = _dot("likelihood", weights)
+    expected = [(_dot("active", weights * value) / total).alias(name) for name, value in if_still_there.items()]
+    return active.select(*_PATTERN, *expected)
+
+
+def _dot(column: str, values: np.ndarray) -> Column:
+    return F.aggregate(F.zip_with(column, _array(values), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def _array(values: np.ndarray) -> Column:
+    # One call into the JVM, where `F.lit` would make several for each value.
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")

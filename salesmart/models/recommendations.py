@@ -1,110 +1,94 @@
-"""Products to suggest to each buyer, learned from what similar buyers bought.
+"""Products to suggest to each buyer, learned from what other buyers of the same products bought.
 
-A buyer belongs to a few audiences: the fans of each of their favourite products, and everyone. Each audience has
-a chart of products, scored by the share of its members who bought them. Whoever owns n products finds their k
-best new ones among the first n + k of those charts. So the work grows with the purchases; buyers are never
-compared with one another or with the whole catalogue.
+Two products are related each time a buyer first bought them close together in their history. Every product that a
+buyer owns then votes for its closest relatives, and general popularity adds one more vote. Each purchase has a
+bounded number of neighbours and votes, so the work grows with the purchases, even for a shared walk-in account.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.models.holdout import with_days_to_cutoff
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import union_all
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.operators.sequences import in_sequence, running_count
 from salesmart.operators.skew import LargeGroups
-from salesmart.sources.scratch import materialize, materialized
+from salesmart.sources.files import Location
+from salesmart.sources.scratch import materialize, work_folder
 
 SUGGESTIONS = 10
 HELD_OUT_DAYS = 90
-FAVOURITES = 2
-# Up to this many products of one buyer are handled as an array, and more as rows. Results don't depend on it.
+# Products are related up to this many places apart in a buyer's history.
+NEARBY = 16
+RELATIVES = 20
+# The best sellers that a buyer of up to this many products needs come as one array. Results don't depend on it.
 FEW_PRODUCTS = 500
-# Shares are taken as if an audience had this many more members, which tempers those of small audiences.
-_DOUBT = 10
-_EVERYONE = "everyone"
+# A product's vote is shared out as if it had this many more relations, which tempers that of a rare product.
+_DOUBT = 100
+# Votes are whole numbers of this unit, so that they add up alike in any order.
+_VOTE = 10**12
 
 
 def recommend_products(
     sales: DataFrame, suggestions: int = SUGGESTIONS, held_out_days: int = HELD_OUT_DAYS, few: int = FEW_PRODUCTS
 ) -> DataFrame:
-    """Each buyer's best-scoring products that they have not bought, learned from sales up to the cutoff."""
-    with materialized(sales.select("customer_id", "product_id", "transaction_date")) as dated:
+    """Each buyer's best-scoring products that they have not bought, learned from all sales up to the cutoff."""
+    with work_folder(sales.sparkSession, "recommendations") as folder:
+        dated = materialize(sales.select("customer_id", "product_id", "transaction_date", "transaction_ts"), folder)
         training = with_days_to_cutoff(dated, held_out_days).where(F.col("age") >= 0)
-        owned = materialize(training.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders")))
-    buyers = materialize(_buyers(owned, few))
-    charts = materialize(_charts(owned, buyers))
-
-    readers = buyers.select("customer_id", "products", F.explode("audiences").alias("audience"))
-    picks = _picks_by_array(readers.where(F.size("products") <= few), charts, suggestions, few).union(
-        _picks_by_join(readers.where(F.size("products") > few), charts, suggestions, owned)
-    )
-    merged = picks.groupBy("customer_id").agg(F.sort_array(F.flatten(F.collect_list("picks"))).alias("picks"))
-    best = F.slice(F.array_distinct("picks.product_id"), 1, suggestions)
-    first_pick = F.element_at("picks", F.array_position("picks.product_id", F.col("product_id")).cast("int"))
-    return merged.select("*", F.posexplode(best).alias("index", "product_id")).select(
-        "customer_id", (F.col("index") + 1).alias("place"), "product_id", (-first_pick["descending"]).alias("score")
-    )
-
-
-def _buyers(owned: DataFrame, few: int) -> DataFrame:
-    """Each buyer's `audiences` and `products`, which are complete unless there are more than `few`.
-
-    Favourites are the products bought most often, then the better known.
-    """
-    fame = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    order = [F.desc("orders"), F.desc("buyers"), "product_id"]
-    ranked = top_k_per_group(lookup(owned, fame, ["product_id"]), ["customer_id"], order, max(few + 1, FAVOURITES))
-    fandom = F.when(F.col("place") <= FAVOURITES, F.concat(F.lit("fans of "), "product_id"))
-    return ranked.groupBy("customer_id").agg(
-        F.array_append(F.collect_list(fandom), _EVERYONE).alias("audiences"),
-        F.collect_list("product_id").alias("products"),
-    )
-
-
-def _charts(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each audience, the products that its members bought, with their `descending` score and `position`."""
-    audience = F.explode("audiences").alias("audience")
-    votes = lookup(owned, buyers.drop("products"), ["customer_id"]).select(audience, "product_id")
-    # One fan's purchase is no evidence of shared taste. Everyone's chart is complete, so no list runs short.
-    counts = votes.groupBy("audience", "product_id").count()
-    counts = counts.where((F.col("count") > 1) | (F.col("audience") == _EVERYONE))
-    sized = lookup(counts, buyers.select(audience).groupBy("audience").agg(F.count("*").alias("size")), ["audience"])
-    share = F.col("count") / (F.col("size") + _DOUBT)
-    scored = materialize(sized.select("audience", "product_id", (-share).alias("descending")))
-    return in_sequence(scored, ["audience"], ["descending", "product_id"], position=running_count())
-
-
-def _picks_by_array(readers: DataFrame, charts: DataFrame, suggestions: int, few: int) -> DataFrame:
-    """For each buyer and audience, the chart's best entries that are not among the buyer's `products`."""
-    heads = charts.where(F.col("position") <= few + suggestions).groupBy("audience").agg(_entries().alias("head"))
-    within_reach = F.slice("head", 1, F.size("products") + suggestions)
-    new = F.filter(within_reach, lambda entry: ~F.array_contains("products", entry["product_id"]))
-    reading = lookup(readers, materialize(heads), ["audience"])
-    return reading.select("customer_id", F.slice(new, 1, suggestions).alias("picks"))
-
-
-def _picks_by_join(readers: DataFrame, charts: DataFrame, suggestions: int, owned: DataFrame) -> DataFrame:
-    """Like `_picks_by_array`, for buyers such as a shared account, who may own most of the catalogue."""
-    readers = materialize(readers.select("customer_id", "audience"))
-    theirs = owned.join(readers, "customer_id", "left_semi")
-    depths = theirs.groupBy("customer_id").agg((F.count("*") + suggestions).alias("depth"))
-    pages = F.explode(F.sequence(F.lit(0), _page("depth")))
-    reading = materialize(readers.join(depths, "customer_id").withColumn("page", pages))
-
-    # All of them read the first pages of everyone's chart, so such pages are copied to spread their readers.
-    crowded = LargeGroups.of(reading, ["audience", "page"], ["customer_id"])
-    read = crowded.join(reading, charts.withColumn("page", _page("position")))
-    new = read.join(theirs, ["customer_id", "product_id"], "left_anti")
-    best = top_k_per_group(new, ["customer_id", "audience"], ["position"], suggestions)
-    return best.groupBy("customer_id").agg(_entries().alias("picks"))
-
-
-def _entries() -> Column:
-    return F.sort_array(F.collect_list(F.struct("descending", "product_id")))
-
-
-def _page(position: str) -> Column:
-    """Charts are joined in pages of doubling length, so a buyer meets at most twice the rows they need."""
-    return F.ceil(F.log2(position))
+        owned = training.groupBy("customer_id", "product_id").agg(F.min("transaction_ts").alias("since"))
+        owned = materialize(owned, folder)
+
+        voters = LargeGroups.of(owned, ["product_id"], ["customer_id"]).join(owned, _relatives(owned, folder))
+        related = voters.select("customer_id", F.inline("relatives"))
+        vetoes = owned.select("customer_id", "product_id", F.lit(None).cast("long").alias("votes"))
+        ballots = union_all([related, _popular(owned, suggestions, few, folder), vetoes])
+        totals = ballots.groupBy("customer_id", "product_id").agg(
+            F.sum(F.col("votes").cast("decimal(28,0)")).alias("votes"), F.bool_or(F.isnull("votes")).alias("is_owned")
+        )
+        order = [F.desc("votes"), "product_id"]
+        best = top_k_per_group(totals.where(~F.col("is_owned")), ["customer_id"], order, suggestions)
+        score = F.col("votes").cast("double") / _VOTE
+        return materialize(best.select("customer_id", "place", "product_id", score.alias("score")))
+
+
+def _relatives(owned: DataFrame, folder: Location) -> DataFrame:
+    """Each product's closest `relatives`, with the `votes` that it gives them."""
+    numbered = in_sequence(owned, ["customer_id"], ["since", "product_id"], number=running_count())
+    # A history is cut into stretches. Each also sees the next, and relates the pairs that begin in it.
+    own_stretch = F.expr(f"(number - 1) DIV {NEARBY}")
+    seen = numbered.withColumn("stretch", F.explode(F.sequence(F.greatest(own_stretch - 1, F.lit(0)), own_stretch)))
+    history = F.sort_array(F.collect_list(F.struct("number", "product_id")))["product_id"]
+    stretches = seen.groupBy("customer_id", "stretch").agg(history.alias("history"))
+    firsts = stretches.select("history", F.posexplode(F.slice("history", 1, NEARBY)).alias("index", "one"))
+    pairs = firsts.select("one", F.explode(F.slice("history", F.col("index") + 2, NEARBY)).alias("other"))
+    both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (product_id, relative)")
+    counts = materialize(both_ways.groupBy("product_id", "relative").count(), folder)
+
+    closest = top_k_per_group(counts, ["product_id"], [F.desc("count"), "relative"], RELATIVES)
+    listed = closest.groupBy("product_id").agg(F.collect_list(F.struct("relative", "count")).alias("closest"))
+    sized = listed.join(counts.groupBy("product_id").agg(F.sum("count").alias("relations")), "product_id")
+    votes = f"BIGINT(it.count / (relations + {_DOUBT}) * {_VOTE})"
+    relatives = f"transform(closest, it -> struct(it.relative AS product_id, {votes} AS votes)) AS relatives"
+    return materialize(sized.selectExpr("product_id", relatives), folder)
+
+
+def _popular(owned: DataFrame, suggestions: int, few: int, folder: Location) -> DataFrame:
+    """Votes for best sellers. Whoever owns n products finds k new ones among the first n + k, so no list runs short."""
+    shares = owned.groupBy("product_id").agg((F.count("*") / owned.count() * _VOTE).cast("long").alias("votes"))
+    shares = materialize(shares.withColumn("descending", -F.col("votes")), folder)
+    chart = materialize(in_sequence(shares, [], ["descending", "product_id"], position=running_count()), folder)
+
+    depths = owned.groupBy("customer_id").agg((F.count("*") + suggestions).alias("depth"))
+    in_head = few + suggestions
+    entries = F.sort_array(F.collect_list(F.struct("position", "product_id", "votes")))
+    head = chart.where(F.col("position") <= in_head).agg(entries).scalar()
+    from_head = depths.withColumn("head", F.slice(head, 1, F.least("depth", F.lit(in_head)).cast("int")))
+
+    # Buyers of very many products read on in pages, which are joined. A page read by many is copied to spread them.
+    pages = F.explode(F.sequence(F.lit(1), F.expr(f"(depth - 1) DIV {in_head}"))).alias("page")
+    readers = materialize(depths.where(F.col("depth") > in_head).select("*", pages), folder)
+    paged = chart.withColumn("page", F.expr(f"(position - 1) DIV {in_head}"))
+    read = LargeGroups.of(readers, ["page"], ["customer_id"]).join(readers, paged).where("position <= depth")
+    columns = ["customer_id", "product_id", "votes"]
+    return from_head.select("customer_id", F.inline("head")).select(*columns).union(read.select(*columns))

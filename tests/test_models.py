@@ -1,6 +1,6 @@
 """The models: accuracy on sales they have not seen, no use of those sales, and sound output for odd rows."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -145,6 +145,31 @@ def test_expected_spend_beats_repeating_the_past_year(data, sales, history):
     assert buyers.expected_spend_next_year.sum() == pytest.approx(spent.sum(), rel=0.5)
 
 
+def test_a_long_history_does_not_inflate_expected_spend(spark, data):
+    sales = [
+        sale(f"{years}-{period}", customer_id=f"C{years}", transaction_ts=str(date(2024, 12, 1) - timedelta(30 * period)))
+        for years in (5, 10)
+        for period in range(12 * years)
+    ]
+    ten_years, five_years = values(lifetime_values(clean(spark, sales), data.customers()), "expected_spend_next_year")
+    assert 100 < ten_years <= 120 and ten_years == pytest.approx(five_years, rel=0.05)
+
+
+def test_the_forecast_learns_a_season_from_two_years_before(spark):
+    days = [date(2024, 12, 1) - timedelta(age) for age in range(1100)]
+    sales = [sale(f"T{day}", transaction_ts=str(day), quantity=4 if f"{day:%Y-%m}" == "2022-12" else 1) for day in days]
+    assert 15 < max(values(forecast_revenue(clean(spark, sales), held_out_days=0), "predicted_revenue")) < 40
+
+
+def test_every_purchase_and_a_single_other_buyer_can_decide_a_recommendation(spark):
+    bought = {"C1": "A A A B B B rare", "C2": "rare companion", "C3": "hit", "C4": "hit"}
+    bought |= {f"D{number}": "A B" for number in range(100)}
+    pairs = [(customer, product) for customer, products in bought.items() for product in products.split()]
+    sales = clean(spark, [sale(f"T{n}", customer_id=pair[0], product_id=pair[1]) for n, pair in enumerate(pairs)])
+    suggestions = recommend_products(sales, held_out_days=0).where("customer_id = 'C1'")
+    assert values(suggestions, "place", "product_id") == [(1, "companion"), (2, "hit")]
+
+
 def test_keying_errors_are_put_up_for_review(data, sales, history):
     best_seller = history.product_id.mode()[0]
     slipped = F.col("transaction_id") == history.transaction_id[history.product_id == best_seller].min()
