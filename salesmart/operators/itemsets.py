@@ -1,4 +1,8 @@
-"""Sets of items that occur together in many baskets, found one size at a time. Only frequent sets are extended."""
+"""Sets of items that occur together in many baskets, found one size at a time.
+
+A set is counted only in baskets that hold two frequent sets which differ in nothing but its last two items. So rare
+items are dropped before any pair is formed.
+"""
 
 from itertools import count
 
@@ -17,17 +21,22 @@ _BLOCK = 256
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = None) -> DataFrame:
     """Every sorted `itemset` of two or more items that is in at least `min_baskets`, with its `baskets` count."""
-    nothing = F.array().cast(baskets.ordinary.schema["items"].dataType)
-    held = _extended(baskets.ordinary.select(nothing.alias("itemset"), F.col("items").alias("later")))
-    in_large = None if baskets.large is None else baskets.large.withColumn("itemset", F.array("item"))
     levels: list[DataFrame] = []
-    with work_folder(held.sparkSession, "itemsets") as folder:
+    with work_folder(baskets.ordinary.sparkSession, "itemsets") as folder:
+        singles = baskets.memberships().groupBy(F.array("item").alias("itemset")).count()
+        frequent = materialize(singles.where(F.col("count") >= min_baskets).drop("count"), folder)
+        numbered = baskets.ordinary.where(F.size("items") > 1).withColumn("basket", F.monotonically_increasing_id())
+        # Stored, so that a retried task cannot number the baskets anew.
+        held = materialize(numbered, folder).selectExpr("basket", "explode(transform(items, it -> array(it))) itemset")
+        in_large = None if baskets.large is None else baskets.large.withColumn("itemset", F.array("item"))
         for size in count(2):
-            held = _extended(held)
+            held = _extended(matching(held, frequent))
+            if size != max_size:
+                held = materialize(held, folder)
             counts = held.groupBy("itemset").agg(F.count("*").alias("baskets"))
             if in_large is not None:
                 counts = materialize(counts, folder)
-                in_large = _extended_in_large(in_large, counts.select("itemset"), min_baskets, folder)
+                in_large = _extended_in_large(matching(in_large, frequent), counts, min_baskets, folder)
                 both = counts.union(in_large.select("itemset", F.lit(1)))
                 counts = both.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
 
@@ -36,26 +45,23 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int | None = Non
             # A longer set needs all its `size + 1` subsets to be frequent.
             if size == max_size or frequent.count() <= size:
                 break
-            held = materialize(matching(held.where(F.size("later") > 0), frequent), folder)
-            in_large = None if in_large is None else matching(in_large, frequent)
     return union_all(levels)
 
 
 def _extended(held: DataFrame) -> DataFrame:
-    """Extend each `itemset` held by an ordinary basket with each of that basket's `later` items."""
-    picked = held.select("itemset", "later", F.posexplode("later").alias("index", "item"))
-    return picked.select(
-        F.concat("itemset", F.array("item")).alias("itemset"),
-        F.slice("later", F.col("index") + 2, F.size("later")).alias("later"),
-    )
+    """Combine every two sets that an ordinary basket holds and that have the same `stem`, all but their last item."""
+    siblings = held.groupBy("basket", _stem(1)).agg(F.sort_array(F.collect_list(_from_end(1))).alias("lasts"))
+    firsts = siblings.select("*", F.posexplode("lasts").alias("index", "a"))
+    pairs = firsts.withColumn("b", F.explode(F.slice("lasts", F.col("index") + 2, F.size("lasts"))))
+    return pairs.select("basket", F.concat("stem", F.array("a", "b")).alias("itemset"))
 
 
 def _extended_in_large(held: DataFrame, seen: DataFrame, min_baskets: int, folder: Location) -> DataFrame:
     """Every place in a large basket of the sets that are one item longer than those `held` and can be frequent.
 
-    Two sets with the same `stem`, all but their last item, combine into a longer one. The largest baskets are
-    never paired up: each set sits out its `min_baskets - 1` largest. A frequent longer set was either `seen` in
-    an ordinary basket or still forms in its smallest large one, and only those are looked for in the rest.
+    The largest baskets are never paired up: each set sits out its `min_baskets - 1` largest. A frequent longer set
+    was either `seen` in an ordinary basket or still forms in its smallest large one, and only those are looked for in
+    the rest.
     """
     place = ["basket", "size", "stem"]
     members = materialize(held.select("basket", "size", _stem(1), _from_end(1).alias("item")), folder)

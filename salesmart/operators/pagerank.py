@@ -5,13 +5,15 @@ bounded number per item. A large basket stays a list of members: what it passes
 less that member's own share, which is exact and never forms its pairs.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.operators.baskets import Baskets
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, union_all
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
@@ -19,7 +21,6 @@ from salesmart.sources.scratch import materialize, work_folder
 DAMPING = 0.85
 TOLERANCE = 0.001
 _MOST_STEPS = 200
-# The steps between two writes share one shuffle of the links.
 _STEPS_PER_WRITE = 4
 # Up to this many items, their state of four numbers each is broadcast, and the links aren't shuffled at all.
 _FEW_ITEMS = 1_000_000
@@ -40,8 +41,9 @@ def basket_pagerank(baskets: Baskets, damping: float = DAMPING, tolerance: float
         nodes = items.select(F.col("item").alias("name"), number(F.col("item")).alias("item"), "strength")
 
         links = materialize(_links(numbered.ordinary), folder)
-        visits = _expected_visits(nodes, links, numbered.large, damping, tolerance, folder)
-        neighbours = _neighbours(links.where(F.col("weight") > 0), numbered.large)
+        with _ready_to_join(links, items.count()) as ready:
+            visits = _expected_visits(nodes, ready, numbered.large, damping, tolerance, folder)
+        neighbours = _neighbours(links.where(F.col("weight") > 0), numbered.large, folder)
         score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
         results = nodes.join(visits, "item").join(neighbours, "item", "left").fillna({"neighbours": 0})
         return materialize(results.select(F.col("name").alias("item"), "neighbours", score.alias("score")))
@@ -64,26 +66,53 @@ def _links(ordinary: DataFrame) -> DataFrame:
     return links.hint("rebalance", "other").sortWithinPartitions("other")
 
 
-def _neighbours(links: DataFrame, members: DataFrame | None) -> DataFrame:
-    """The number of `neighbours` of each linked item. Its largest large basket, its home, counts by size alone."""
+@contextmanager
+def _ready_to_join(links: DataFrame, item_count: int) -> Iterator[DataFrame]:
+    """If the state is too large to broadcast, partition and sort the links once for all steps.
+
+    The executors keep that copy on their disks, and rebuild any lost part from the stored table.
+    """
+    if item_count <= _FEW_ITEMS:
+        yield links
+        return
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitioned = links.repartition(width, "item").sortWithinPartitions("item").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield partitioned
+    finally:
+        partitioned.unpersist()
+
+
+def _neighbours(links: DataFrame, members: DataFrame | None, folder: Location) -> DataFrame:
+    """The number of `neighbours` of each linked item.
+
+    Items that are in the very same large baskets are of one `kind`, and those baskets are looked into once per kind.
+    The largest of them, the kind's `home`, counts by its size alone.
+    """
     if members is None:
         return links.groupBy(F.col("other").alias("item")).agg(F.count("*").alias("neighbours"))
 
-    homes = top_k_per_group(members, ["item"], [F.desc("size"), "basket"], 1)
-    home_of = homes.select("item", F.col("basket").alias("home"))
-    others = members.select("basket", F.col("item").alias("other"))
+    signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")])
+    kinds = materialize(members.groupBy("item").agg(signature.alias("kind")), folder)
+    held = materialize(lookup(members, kinds, ["item"]).groupBy("basket", "size", "kind").count(), folder)
+    largest = top_k_per_group(held, ["kind"], [F.desc("size"), "basket"], 1)
+    homes = materialize(largest.select("kind", F.col("basket").alias("home"), "size"), folder)
+    others = held.select("basket", F.col("kind").alias("other_kind"), "count")
 
     def outside_home(rows: DataFrame) -> DataFrame:
-        return rows.join(others.withColumnRenamed("basket", "home"), ["home", "other"], "left_anti")
+        return rows.join(others.withColumnRenamed("basket", "home"), ["home", "other_kind"], "left_anti")
 
-    away = members.join(home_of, "item").where(F.col("basket") != F.col("home"))
-    # What one basket adds to another is worked out once for the two, not once for each item they share.
+    away = lookup(held.select("basket", "kind"), homes, ["kind"]).where(F.col("basket") != F.col("home"))
+    # What one basket adds to another is worked out once for the two, not once for each kind they share.
     additions = outside_home(away.select("home", "basket").distinct().join(others, "basket"))
-    met_away = away.join(additions, ["home", "basket"]).select("item", "other")
-    linked = outside_home(lookup(links, home_of, ["item"])).select("item", "other")
-    further = met_away.union(linked).distinct().select("item", F.lit(1).alias("neighbours"))
-    counts = further.union(homes.select("item", F.col("size") - 1))
-    return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    met = materialize(away.join(additions, ["home", "basket"]).select("kind", "other_kind", "count").distinct(), folder)
+    by_kind = met.select("kind", "count").union(homes.select("kind", F.col("size") - 1))
+    in_large = lookup(kinds, by_kind.groupBy("kind").agg(F.sum("count").alias("count")), ["kind"])
+
+    ends = lookup(lookup(links, lookup(kinds, homes, ["kind"]), ["item"]), kinds.toDF("other", "other_kind"), ["other"])
+    further = outside_home(ends).join(met, ["kind", "other_kind"], "left_anti").withColumn("count", F.lit(1))
+    counts = union_all(part.select("item", "count") for part in (in_large, further))
+    return counts.groupBy("item").agg(F.sum("count").alias("neighbours"))
 
 
 def _expected_visits(

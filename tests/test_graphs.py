@@ -73,6 +73,11 @@ def test_a_huge_basket_counts_without_being_paired_up(spark):
     assert values(frequent_sets(baskets, 3)) == [([1, 2], 3), ([2, 3], 3)]
 
 
+def test_two_huge_baskets_that_half_overlap_are_not_paired_up(spark):
+    ranked = pagerank.basket_pagerank(gathered(spark, [range(100_000), range(50_000, 150_000), [0, 149_999]]))
+    assert values(ranked.groupBy("neighbours").count()) == [(99_999, 99_998), (100_000, 2), (149_999, 50_000)]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 400)] + [(501, 500), (500, 501)]
     components = {}
