@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches. Tasks exchange summaries of fixed size instead of ids or amounts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
@@ -19,6 +19,7 @@ HEAVY_SHARE = 0.001
 _HEAVY_COUNTERS = 24_000
 _HEAVY_MARGIN = 0.00025
 _HEAVY_SKETCHES = 256
+_CATEGORIES_PER_BLOCK = 32
 
 
 def buyer_sketches(sales: DataFrame) -> DataFrame:
@@ -73,13 +74,16 @@ def category_overlap(sales: DataFrame, products: DataFrame) -> DataFrame:
     """For each pair of categories, how many customers bought from either and from both.
 
     The sales shrink to one theta sketch per category before any pair is formed, so there is exactly one
-    sketch operation per result row.
+    sketch operation per result row. Categories are dealt into blocks, and every two blocks meet in a task.
     """
     categorized = require(with_products(sales, products), ["category"])
-    sketches = categorized.groupBy("category").agg(F.theta_sketch_agg(_buyer(), SKETCH_BITS).alias("buyers"))
-    numbered = sketches.withColumn("number", F.row_number().over(Window.orderBy("category")))
-    earlier_numbers = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
-    pairs = numbered.alias("a").join(numbered.withColumn("number", earlier_numbers).alias("b"), "number")
+    buyers = F.theta_sketch_agg(_buyer(), SKETCH_BITS).alias("buyers")
+    sketches = materialize(categorized.groupBy("category").agg(buyers))
+    blocks = sketches.count() // _CATEGORIES_PER_BLOCK + 1
+    own, every = F.pmod(F.xxhash64("category"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    firsts = sketches.withColumn("row", own).withColumn("column", every).alias("a")
+    seconds = sketches.withColumn("column", own).withColumn("row", every).alias("b")
+    pairs = firsts.join(seconds.hint("merge"), ["row", "column"]).where(F.col("a.category") < F.col("b.category"))
     either = F.theta_sketch_estimate(F.theta_union("a.buyers", "b.buyers", SKETCH_BITS))
     both = F.theta_sketch_estimate(F.theta_intersection("a.buyers", "b.buyers"))
     return pairs.select(

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.analytics.queries import approx_category_overlap
 from salesmart.operators.dedup import keep_least
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
@@ -12,6 +13,13 @@ from salesmart.plans import queries
 from salesmart.plans.dataset import Dataset
 from tests.support import executed_plan
 
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
+
 
 def test_cleaning_sales_takes_one_shuffle_with_copies_dropped_before_it(spark, small_data):
     plan = executed_plan(Dataset(spark, small_data).sales())
@@ -33,14 +41,17 @@ def test_nothing_that_grows_is_broadcast_by_force(spark, configure, small_data,
 
 
 def test_a_hot_key_is_split_when_joined_to_a_freshly_deduplicated_table(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        }
-    )
+    configure(SPLIT_SMALL_PARTITIONS)
     facts = spark.range(90_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 1000)"))
     table = keep_least(spark.range(2000).selectExpr("id % 1000 AS key", "id AS label"), ["key"], ["label"])
     assert "skew=true" in executed_plan(lookup(facts, table, ["key"]))
+
+
+def test_the_walk_in_account_is_split_in_the_wide_table(spark, configure, medium_data):
+    configure(SPLIT_SMALL_PARTITIONS)
+    plan = executed_plan(queries.sales_enriched(spark, medium_data))
+    assert re.search(r"Join\(skew=true\) \[coalesce\(customer_id", plan)
+
+
+def test_no_category_sketches_meet_in_a_single_partition(spark, small_data):
+    assert not re.search("SinglePartition|Broadcast", executed_plan(approx_category_overlap(spark, small_data)))
