@@ -1,16 +1,16 @@
 """What lies behind the revenue figures: returns, campaigns, and the causes of change from month to month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
-from salesmart.functions.dates import month_number, month_number_label
-from salesmart.functions.money import from_cents, percentage, to_cents
+from salesmart.functions.money import from_cents, percentage, rounded_ratio, to_cents
 from salesmart.functions.text import upper_case
 from salesmart.operators.joins import lookup
 from salesmart.plans.gold import with_products
 from salesmart.plans.silver import choose_copies, conform_transactions
 from salesmart.sources.schemas import SALES
+from salesmart.sources.scratch import materialize
 
 
 def return_rates(raw: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,17 +57,22 @@ def promotion_results(delivered_sales: DataFrame, earlier_sales: DataFrame) -> D
 
 
 def revenue_bridge(sales: DataFrame) -> DataFrame:
-    """Why each month's revenue differs from that of the calendar month before; the four effects add up exactly.
+    """Why each month's revenue differs from that of the last month with sales before it, as in the growth report.
 
     For a product sold in both, the change in units at the old average price is volume, and the rest is price.
-    Any other product counts in full as new or dropped.
+    Any other product counts in full as new or dropped. The four effects add up exactly.
     """
-    months = sales.groupBy("product_id", month_number("transaction_date").alias("month")).agg(
-        measures.units().alias("units"), measures.revenue_cents().alias("cents")
+    months = materialize(
+        sales.groupBy("product_id", "year_month").agg(
+            measures.units().alias("units"), measures.revenue_cents().alias("cents")
+        )
     )
+    # The calendar bounds this table, for both the window and the broadcast.
+    following = F.lead("year_month").over(Window.orderBy("year_month"))
+    calendar = F.broadcast(months.select("year_month").distinct().withColumn("following", following))
     # Every month takes part twice: as the new side of its own bridge, and as the old side of the next.
-    sides = months.withColumn("lag", F.explode(F.lit([0, 1])))
-    products = sides.groupBy("product_id", (F.col("month") + F.col("lag")).alias("month")).agg(
+    bridged = F.posexplode(F.array_compact(F.array("year_month", "following"))).alias("lag", "bridge")
+    products = months.join(calendar, "year_month").select("*", bridged).groupBy("product_id", "bridge").agg(
         *[
             F.sum(F.when(F.col("lag") == lag, F.col(figure))).alias(f"{side}_{figure}")
             for lag, side in enumerate(("new", "old"))
@@ -75,7 +80,7 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
         ]
     )
     new, old = F.col("new_cents"), F.col("old_cents")
-    at_old_price = F.round(old.cast("decimal(16,0)") * _units("new_units") / _units("old_units")).cast("long")
+    at_old_price = rounded_ratio(old * F.col("new_units"), F.col("old_units"))
     steps = {
         "previous_revenue": old,
         "volume_effect": at_old_price - old,
@@ -84,16 +89,11 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
         "dropped_products_effect": F.when(new.isNull(), -old),
         "revenue": new,
     }
-    bridges = products.groupBy(month_number_label("month").alias("year_month")).agg(
+    return products.groupBy(F.col("bridge").alias("year_month")).agg(
         F.count(new).alias("products_sold"),
         *[from_cents(F.zeroifnull(F.sum(cents))).alias(name) for name, cents in steps.items()],
     )
-    return bridges.where(F.col("products_sold") > 0)
 
 
 def _sum_where(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
-
-
-def _units(column: str) -> Column:
-    return F.col(column).cast("decimal(13,0)")

@@ -1,16 +1,16 @@
 WITH months AS (
-    SELECT product_id, date_trunc('month', transaction_date) AS first_day, sum(quantity) AS units, ${revenue} AS amount
+    SELECT product_id, year_month, dense_rank() OVER (ORDER BY year_month) AS number,
+           sum(quantity) AS units, ${revenue} AS amount
     FROM ${silver_transactions}
-    GROUP BY ALL
+    GROUP BY product_id, year_month
 ),
 compared AS (
-    SELECT first_day, later.amount AS later, earlier.amount AS earlier,
+    SELECT number, later.year_month, later.amount AS later, earlier.amount AS earlier,
            ${rounded_ratio(earlier.amount * later.units::INTEGER, earlier.units)}::DECIMAL(24, 2) AS at_old_price
     FROM months AS later
-    FULL JOIN (SELECT * REPLACE (first_day + INTERVAL 1 MONTH AS first_day) FROM months) AS earlier
-        USING (product_id, first_day)
+    FULL JOIN (SELECT * REPLACE (number + 1 AS number) FROM months) AS earlier USING (product_id, number)
 )
-SELECT strftime(first_day, '%Y-%m') AS year_month, count(later) AS products_sold,
+SELECT max(year_month) AS year_month, count(later) AS products_sold,
        coalesce(sum(earlier), 0)::DOUBLE AS previous_revenue,
        coalesce(sum(at_old_price - earlier), 0)::DOUBLE AS volume_effect,
        coalesce(sum(later - at_old_price), 0)::DOUBLE AS price_effect,
@@ -18,5 +18,5 @@ SELECT strftime(first_day, '%Y-%m') AS year_month, count(later) AS products_sold
        coalesce(sum(-earlier) FILTER (later IS NULL), 0)::DOUBLE AS dropped_products_effect,
        sum(later)::DOUBLE AS revenue
 FROM compared
-GROUP BY first_day
+GROUP BY number
 HAVING products_sold > 0

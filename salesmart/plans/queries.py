@@ -83,10 +83,8 @@ def report_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and units by month and category. Of the wide table, only the product lookup is needed."""
-    data = Dataset(spark, data_dir)
-    sales = gold.with_products(data.sales(), data.products())
-    return run_report(spark, "category_trend", {gold.ENRICHED.name: sales})
+    """Revenue and units by month and category, from the wide table."""
+    return run_report(spark, "category_trend", {gold.ENRICHED.name: sales_enriched(spark, data_dir)})
 
 
 def report_store_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from salesmart.sources.scratch import materialize
 TOLERATED_CENTS = 1
 DOUBLE_CHARGE_SECONDS = 120
 SUSPICIOUS_MISSING_ORDERS = 20
+PACE_DAYS = 56
 
 
 def orphan_keys(sales: DataFrame, dimensions: Mapping[Source, DataFrame]) -> DataFrame:
@@ -67,26 +68,30 @@ def double_charges(sales: DataFrame, within_seconds: int = DOUBLE_CHARGE_SECONDS
 
 
 def feed_gaps(sales: DataFrame, missing_orders: int = SUSPICIOUS_MISSING_ORDERS) -> DataFrame:
-    """Runs of days without sales in which a store, at its usual pace, would have had many: probably lost files.
+    """Runs of days without sales in which a trading store would have had many: probably lost files.
 
-    A gap `is_ongoing` if it lasts until the latest day on which any store sold.
+    A store's pace is that of the `PACE_DAYS` before the gap. It must have sold on more than half of those, so stray
+    sales from a wrong till clock start no gap. A gap `is_ongoing` if it lasts until the latest day of any store.
     """
-    day, store = F.col("transaction_date"), Window.partitionBy("store_id")
+    day = F.col("transaction_date")
+    store = Window.partitionBy("store_id").orderBy(F.unix_date(day))
+    lately = store.rangeBetween(1 - PACE_DAYS, 0)
     days = materialize(sales.groupBy("store_id", day).agg(measures.orders().alias("orders")))
     spans = days.select(
         "store_id",
         F.date_add(day, 1).alias("gap_start"),
-        F.lead(day).over(store.orderBy(day)).alias("resumed_on"),
-        F.sum("orders").over(store).alias("orders"),
-        (F.datediff(F.max(day).over(store), F.min(day).over(store)) + 1).alias("trading_days"),
+        F.lead(day).over(store).alias("resumed_on"),
+        F.sum("orders").over(lately).alias("orders"),
+        (2 * F.count("*").over(lately) > PACE_DAYS).alias("was_trading"),
     )
     gaps = (
-        spans.withColumn("gap_end", F.coalesce(F.date_sub("resumed_on", 1), days.agg(F.max(day)).scalar()))
+        spans.where("was_trading")
+        .withColumn("gap_end", F.coalesce(F.date_sub("resumed_on", 1), days.agg(F.max(day)).scalar()))
         .withColumn("silent_days", F.datediff("gap_end", "gap_start") + 1)
-        .withColumn("expected_orders", F.expr("silent_days * orders DIV trading_days"))
+        .withColumn("expected_orders", F.expr(f"silent_days * orders DIV {PACE_DAYS}"))
         .withColumn("is_ongoing", F.isnull("resumed_on"))
     )
-    return gaps.where(F.col("expected_orders") >= missing_orders).drop("resumed_on", "orders", "trading_days")
+    return gaps.where(F.col("expected_orders") >= missing_orders).drop("resumed_on", "orders", "was_trading")
 
 
 def _delivered_ids(raw: DataFrame, source: Source) -> DataFrame:
