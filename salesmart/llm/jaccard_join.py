@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import flat_bytes, offsets_of
 from salesmart.llm.links import NODE, blocks_needed, distinct_nodes, link_classes, tally_links
-from salesmart.llm.prefix_lists import TokenOrder, shared_prefix_tokens
+from salesmart.llm.prefix_lists import TokenOrder, shared_prefixes
 from salesmart.llm.relational import broadcast_if_few, ids_and_texts, row_key, salted_join, unused_name
 from salesmart.llm.set_index import Overlaps, SkipIndex, Threshold
 from salesmart.llm.shingles import fingerprints, shingle_sets
@@ -77,8 +77,8 @@ def _classes(
 
         order = documents.sparkSession.sparkContext.broadcast(TokenOrder.of(survey))
         n_tokens = rows.agg(F.sum("n_shingles")).first()[0] or 0
-        entries = materialize(shared_prefix_tokens(texts, order, threshold, shingle_words, n_tokens), scratch)
-        listed = materialize(_anchored_lists(entries, nodes, scratch), scratch)
+        prefixes = materialize(shared_prefixes(texts, order, threshold, shingle_words, n_tokens), scratch)
+        listed = materialize(_anchored_lists(prefixes, nodes, scratch), scratch)
 
         members = _anchor_members(listed, block_tokens, scratch)
         sets = _fetch_sets(texts, listed, order, shingle_words).join(listed.select("node", "copies", "lists"), "node")
@@ -113,12 +113,13 @@ def _survey(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts, describe, schema)
 
 
-def _anchored_lists(entries: DataFrame, nodes: DataFrame, scratch: Location) -> DataFrame:
-    """The nodes that share a list, with the token and anchor of each of their `lists`, in token order."""
-    lists = entries.groupBy("token").agg(F.min("handle").alias("anchor"), F.count("*").alias("length"))
+def _anchored_lists(prefixes: DataFrame, nodes: DataFrame, scratch: Location) -> DataFrame:
+    """The nodes that share a list, with the position and the anchor of each of their `lists`, in order of position."""
+    entries = prefixes.select("handle", F.inline("entries"))
+    lists = entries.groupBy("list").agg(F.min("handle").alias("anchor"), F.count("*").alias("length"))
     shared = materialize(lists.where(F.col("length") > 1), scratch)
-    anchored = salted_join(entries, shared, "token", "length", "handle")
-    by_set = anchored.groupBy("handle").agg(F.sort_array(F.collect_list(F.struct("token", "anchor"))).alias("lists"))
+    anchored = salted_join(entries, shared, "list", "length", "handle")
+    by_set = anchored.groupBy("handle").agg(F.sort_array(F.collect_list(F.struct("position", "anchor"))).alias("lists"))
     return nodes.join(by_set, F.col("node.high") == F.col("handle")).drop("handle")
 
 
@@ -148,7 +149,7 @@ def _similar_pairs(
     data, offsets = flat_bytes(tile["tokens"])
     sets, sizes = _pieces(data.view(np.int64), offsets // 8), np.diff(offsets) // 8
     lists, bounds = tile["lists"].flatten(), offsets_of(tile["lists"].value_lengths().to_numpy())
-    probes = _pieces(lists.field("token").to_numpy(), bounds)
+    probes = _pieces(lists.field("position").to_numpy().astype(np.int64), bounds)
     owned = _pieces(lists.field("anchor").to_numpy() == tile["anchor"][0].as_py(), bounds)
 
     indexed = [sets[row] for row in upper]

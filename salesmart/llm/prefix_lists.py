@@ -2,6 +2,9 @@
 
 Under any fixed order of tokens, two similar sets share a token in their short prefixes. Common tokens are put last,
 so that boilerplate stays out of prefixes, and most prefix tokens belong to a single set and can be forgotten.
+
+In a large corpus nearly every text shares some phrase with another. But if prefixes are made k tokens longer, similar
+sets share k more tokens in them. That count clears such texts before their sets are ever shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +29,11 @@ _SLOTS = 2**23
 _MOST_COMMON_SLOTS = _SLOTS // 8
 _TOP_CLASS = 2 ** (63 - TOKEN_BITS) - 1
 _ENTRIES_PER_SHARD = 1_000_000
-_FIELDS = {"token": np.int64, "handle": np.int64, "size": np.int32, "position": np.int32}
+# Prefixes are lengthened by one token for every so many in the set.
+_TOKENS_PER_EXTRA = 16
+# Within a shard, 31 bits of a token name its list, and a negative name marks a common token. If two tokens happen to
+# share a name, their lists merge, which only adds candidates.
+_FIELDS = {"name": np.int32, "handle": np.int64, "size": np.int32, "position": np.int32}
 
 
 @dataclass(frozen=True)
@@ -53,13 +60,14 @@ class TokenOrder:
         return np.sort(tokens | (self.classes[tokens & (_SLOTS - 1)].astype(np.int64) << TOKEN_BITS))
 
 
-def shared_prefix_tokens(
+def shared_prefixes(
     texts: DataFrame, order: Broadcast, threshold: Threshold, shingle_words: int, n_tokens: int
 ) -> DataFrame:
-    """Rows of `token` and `handle`, the high half of a set's fingerprint, that include every similar pair's first token.
+    """The sets that may be similar to another, by `handle` (the high half of their fingerprint), with their `entries`.
 
-    Entries travel as packed columns, one row per chunk of texts and shard of tokens. A common token's list could
-    swamp a shard, so its entries are spread over all shards, and kept unseen.
+    An entry is a token's `position` in the set and its inverted `list`. The entries of two similar sets always include
+    their first common token. They travel as packed columns, one row per chunk of texts and shard of tokens. A common
+    token's list could swamp a shard, so its entries are spread over all shards, and kept unseen.
     """
     n_shards = max(4 * shuffle_width(texts), threshold.prefix_length(n_tokens) // _ENTRIES_PER_SHARD)
 
@@ -71,12 +79,19 @@ def shared_prefix_tokens(
                 yield _by_shard(_prefix_entries(distinct, order.value, threshold), n_shards)
 
     packed = map_batches(texts.select("text"), packets, ", ".join(["shard int", *(f"{it} binary" for it in _FIELDS)]))
-    return map_groups(packed, ["shard"], partial(_promising_entries, threshold), "token long, handle long")
+    schema = "handle long, size int, position int, list long"
+    entries = map_groups(packed, ["shard"], partial(_promising_entries, threshold), schema)
+    smallest_partner = f"{threshold.shared}L * size DIV {threshold.whole}"
+    by_set = entries.groupBy("handle", "size").agg(
+        F.count("*").alias("shared"), F.collect_list(F.when(F.isnotnull("list"), F.struct("position", "list")))
+    )
+    enough = by_set.where(f"shared > {smallest_partner} DIV {_TOKENS_PER_EXTRA}")
+    return enough.drop("size", "shared").toDF("handle", "entries")
 
 
 def _prefix_entries(sets: dict[int, np.ndarray], order: TokenOrder, threshold: Threshold) -> dict[str, np.ndarray]:
     sizes = np.array(list(map(len, sets.values())))
-    lengths = threshold.prefix_length(sizes)
+    lengths = np.minimum(threshold.prefix_length(sizes) + sizes // _TOKENS_PER_EXTRA, sizes)
     return {
         "token": np.concatenate([order.arrange(tokens)[:length] for tokens, length in zip(sets.values(), lengths)]),
         "handle": np.repeat(list(sets), lengths),
@@ -87,7 +102,9 @@ def _prefix_entries(sets: dict[int, np.ndarray], order: TokenOrder, threshold: T
 
 def _by_shard(entries: dict[str, np.ndarray], n_shards: int) -> Columns:
     tokens = entries["token"]
-    shards = np.where(_is_common(tokens), tokens ^ entries["handle"], tokens) % n_shards
+    is_common, names = tokens >= 2**TOKEN_BITS, (tokens >> (TOKEN_BITS - 31)) & (2**31 - 1)
+    entries = {**entries, "name": np.where(is_common, ~names, names)}
+    shards = np.where(is_common, tokens ^ entries["handle"], tokens) % n_shards
     order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
     filled, counts = np.unique(shards, return_counts=True)
     columns = {name: binaries(entries[name][order].astype(kind), offsets_of(counts)) for name, kind in _FIELDS.items()}
@@ -95,19 +112,27 @@ def _by_shard(entries: dict[str, np.ndarray], n_shards: int) -> Columns:
 
 
 def _promising_entries(threshold: Threshold, shard: pa.RecordBatch) -> Columns:
+    """The entries that may be one of a pair's first few common tokens. Those that may be the very first get a list."""
     columns = [flat_bytes(shard[name])[0].view(kind) for name, kind in _FIELDS.items()]
-    by_token = np.argsort(columns[0])
-    ascending = columns[0][by_token]
+    by_name = np.argsort(columns[0])
+    ascending = columns[0][by_name]
     opens = changes(ascending)
-    alone = opens & np.append(opens[1:], True) & ~_is_common(ascending)
-    tokens, handles, sizes, positions = (column[by_token[~alone]].astype(np.int64) for column in columns)
+    alone = opens & np.append(opens[1:], True) & (ascending >= 0)
+    names, handles, sizes, positions = (column[by_name[~alone]].astype(np.int64) for column in columns)
 
-    order = np.lexsort((handles, sizes, tokens))
+    order = np.lexsort((positions, handles, sizes, names))
     # Copies of a text have the same entries.
-    order = order[changes(tokens[order], handles[order])]
-    tokens, handles, sizes, positions = tokens[order], handles[order], sizes[order], positions[order]
-    kept = _is_common(tokens) | _may_have_partner(np.cumsum(changes(tokens)), sizes, threshold.reach(sizes, positions))
-    return {"token": tokens[kept], "handle": handles[kept]}
+    order = order[changes(names[order], handles[order], positions[order])]
+    names, handles, sizes, positions = names[order], handles[order], sizes[order], positions[order]
+    lists, is_common = np.cumsum(changes(names)), names < 0
+    early, first = (
+        is_common | _may_have_partner(lists, sizes, threshold.reach(sizes, positions - extra))
+        for extra in (sizes // _TOKENS_PER_EXTRA, 0)
+    )
+    first &= positions < threshold.prefix_length(sizes)
+    global_names = np.where(is_common, names, pair_keys(shard["shard"][0].as_py(), names))
+    listed = pa.array(global_names[early], mask=~first[early])
+    return {"handle": handles[early], "size": sizes[early], "position": positions[early], "list": listed}
 
 
 def _may_have_partner(lists: np.ndarray, sizes: np.ndarray, reach: np.ndarray) -> np.ndarray:
@@ -117,7 +142,3 @@ def _may_have_partner(lists: np.ndarray, sizes: np.ndarray, reach: np.ndarray) -
     result[1:] = np.maximum.accumulate(by_reach)[:-1] >= by_size[1:]
     result[:-1] |= by_reach[:-1] >= by_size[1:]
     return result
-
-
-def _is_common(tokens: np.ndarray) -> np.ndarray:
-    return tokens >= 2**TOKEN_BITS

@@ -56,7 +56,7 @@ class Threshold:
 
 
 class SkipIndex:
-    """Inverted lists of chosen prefix tokens. A list is cut into blocks by set size, and a block is sorted by position.
+    """Inverted lists of the tokens at chosen positions. A list has a block for each set size, sorted by position.
 
     A search passes over the blocks of sizes out of range, and over the rest of a block from the first entry that stands
     too late in its set. It never looks at the entries that it skips.
@@ -66,8 +66,8 @@ class SkipIndex:
         self._threshold, self._n_sets = threshold, len(sets)
         members = owners(offsets_of(list(map(len, indexed))))
         sizes = np.array(list(map(len, sets)))[members]
-        positions = np.concatenate(list(map(np.searchsorted, sets, indexed)))
-        self._tokens, lists = np.unique(np.concatenate(indexed), return_inverse=True)
+        positions = np.concatenate(indexed)
+        self._tokens, lists = np.unique(np.concatenate(list(map(np.take, sets, indexed))), return_inverse=True)
 
         order = np.lexsort((positions, sizes, lists))
         self._members, lists, sizes = members[order], lists[order], sizes[order]
@@ -78,11 +78,11 @@ class SkipIndex:
         self._entry_keys = pair_keys(np.cumsum(opens_block) - 1, positions[order])
 
     def candidates(self, tokens: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sets that the lists of some of a set's tokens offer, each with the number of the first probe to do so."""
+        """The sets in the lists of a set's tokens at some ascending positions, each with the first probe to find it."""
         size, threshold = len(tokens), self._threshold
-        found = np.flatnonzero(_among(probes, self._tokens))
-        lists = np.searchsorted(self._tokens, probes[found])
-        reach = threshold.reach(size, np.searchsorted(tokens, probes[found]))
+        found = np.flatnonzero(_among(tokens[probes], self._tokens))
+        lists = np.searchsorted(self._tokens, tokens[probes[found]])
+        reach = threshold.reach(size, probes[found])
         firsts = np.searchsorted(self._block_keys, pair_keys(lists, threshold.smallest_partner(size)))
         n_blocks = np.maximum(np.searchsorted(self._block_keys, pair_keys(lists, reach), "right") - firsts, 0)
 
