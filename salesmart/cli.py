@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from salesmart.catalog import QUERIES, TOPICS
 from salesmart.incremental.merges import apply_delivery
 from salesmart.jobs.inventory import lake_totals
-from salesmart.jobs.lake import Lake, LakeError, by_month, by_month_of
+from salesmart.jobs.lake import Lake, LakeError, by_day, by_month_of
 from salesmart.jobs.refresh import previews, refresh_from_csv
 from salesmart.plans.reports import REPORTS, register_views, run_report
 from salesmart.quality.quarantine import quarantine
@@ -25,7 +25,7 @@ from salesmart.streaming import jobs as streaming
 # The streaming jobs that need only transaction files, each with the layout of the table it keeps.
 STREAMS = {
     "bronze": (streaming.land_bronze, Table),
-    "silver": (streaming.maintain_silver, by_month),
+    "silver": (streaming.maintain_silver, by_day),
     "daily_sales": (streaming.maintain_daily_summary, lambda place: by_month_of(place, "transaction_date")),
     "sliding_revenue": (streaming.maintain_sliding_revenue, streaming.window_table),
 }

@@ -65,7 +65,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and revenue of every gold table after a delivery is applied to a whole lake."""
     data, lake = Dataset(spark, data_dir), Lake.temporary(spark, mergeable=True)
     write_silver(lake, data.raw_sources())
-    build_gold(lake, [gold.ENRICHED, gold.DAILY])
+    build_gold(lake)
     merges.apply_delivery(lake, data.table("transaction_updates"))
     return gold_totals(lake)
 

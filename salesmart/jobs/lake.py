@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
 from salesmart.plans.dataset import Dataset
-from salesmart.plans.gold import DAILY, ENRICHED, GOLD_TABLES, GoldTable
+from salesmart.plans.gold import BY_CUSTOMER, DAILY, ENRICHED, GOLD_TABLES, GoldTable
 from salesmart.sources.files import Location
 from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Source
 from salesmart.sources.scratch import work_folder
-from salesmart.sources.tables import PartitionedTable, Table
-
-CUSTOMER_BUCKETS = 16
+from salesmart.sources.tables import ROWS_PER_BUCKET, BucketedTable, PartitionedTable, Table
 
 _STATUS = "_status.json"
 
@@ -39,9 +37,14 @@ def by_month_of(location: Location, day: Column | str) -> PartitionedTable:
     return PartitionedTable(location, "month", month_label(day))
 
 
-def by_customer(location: Location) -> PartitionedTable:
-    """A table partitioned into equal buckets of customer ids."""
-    return PartitionedTable(location, "bucket", F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS)))
+def by_day(location: Location, day: Column | str = "transaction_date") -> PartitionedTable:
+    """A table partitioned by a date in its rows, for changes that come many times a day."""
+    return PartitionedTable(location, "day", F.to_date(day))
+
+
+def by_customer(location: Location, rows_per_bucket: int = ROWS_PER_BUCKET) -> BucketedTable:
+    """A table partitioned into buckets of customer ids, whose number follows its size."""
+    return BucketedTable(location, ["customer_id"], rows_per_bucket)
 
 
 @dataclass(frozen=True)
@@ -101,8 +104,14 @@ class Lake:
             return by_month(location)
         if self.mergeable and table is DAILY:
             return by_month_of(location, DAILY.key)
+        if self.mergeable and table is BY_CUSTOMER:
+            return by_customer(location)
         return Table(location, self.file_format)
 
+    def latest_updates(self) -> BucketedTable:
+        """The winning raw update of every transaction that has had one, voids included."""
+        return BucketedTable(self.root / "updates" / TRANSACTIONS.name, [TRANSACTIONS.key])
+
     def quarantine(self, name: str) -> Table:
         """Rejected rows or lines, kept for their senders to fix."""
         return Table(self.root / "quarantine" / name, self.file_format)

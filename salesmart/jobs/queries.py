@@ -134,7 +134,7 @@ def table_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data, table = Dataset(spark, data_dir), Table(work_folder(spark, "widened") / TRANSACTIONS.name)
     table.write(data.raw(TRANSACTIONS))
     table.write(data.table("transaction_updates"), "append")
-    return table.read(merge_schema=True)
+    return table.read()
 
 
 def unpacked_delivery(data: Dataset, sources: Sequence[Source] = SOURCES) -> Location:

@@ -94,13 +94,22 @@ def summarize_months(sales: DataFrame) -> DataFrame:
 
 def rank_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue and orders of every product sold, with its dense rank by revenue."""
+    return with_sales_rank(summarize_products(sales, products))
+
+
+def summarize_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue and orders of every product sold."""
     totals = sales.groupBy("product_id").agg(
         measures.units().alias("units_sold"),
         measures.revenue().alias("total_revenue"),
         measures.orders().alias("orders_count"),
     )
-    named = products.select("product_id", "product_name", "category").join(totals, "product_id", "right")
-    ranked = with_dense_rank(materialize(named), to_cents("total_revenue"), "sales_rank")
+    return products.select("product_id", "product_name", "category").join(totals, "product_id", "right")
+
+
+def with_sales_rank(product_totals: DataFrame) -> DataFrame:
+    """Add each product's dense rank by revenue."""
+    ranked = with_dense_rank(materialize(product_totals), to_cents("total_revenue"), "sales_rank")
     return ranked.withColumn("sales_rank", F.col("sales_rank").cast("int"))
 
 
@@ -113,6 +122,11 @@ def summarize_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
         measures.last_purchase().alias("last_purchase_date"),
         measures.product_variety().alias("unique_products_purchased"),
     )
+    return describe_customers(totals, customers)
+
+
+def describe_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Put each customer's name, gender and age before their totals."""
     people = customer_details(customers).drop("customer_city", "customer_state")
     return people.join(totals, "customer_id", "right").fillna({"customer_name": ""})
 

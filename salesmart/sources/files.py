@@ -26,15 +26,24 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it is missing."""
+    def parent(self) -> Location:
+        """The folder that this one lies in."""
+        return Location(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match a glob pattern; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        java = self.spark._jvm
+        entries = self._file_system.listStatus(self._path, java.org.apache.hadoop.fs.GlobFilter(pattern))
+        # Joined in the JVM, because asking for each name takes several calls.
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = java.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def data_names(self) -> list[str]:
         """The names that Spark reads, which leaves out markers and hidden files."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
+        return self.names("[!_.]*")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if missing."""

@@ -45,10 +45,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, within: Location | None = None) -> DataFrame:
     """Compute rows once, and return a scan of the result for use in several later steps."""
-    spark = rows.sparkSession
-    folder = WorkFolder(within, "table") if within else work_folder(spark, "table")
+    folder = WorkFolder(within, "table") if within else work_folder(rows.sparkSession, "table")
     rows.write.mode("append").parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager

@@ -1,171 +1,294 @@
-"""Stored tables, addressed by path."""
+"""Stored tables, addressed by path.
+
+New rows are always written in full beside the old ones first. Only then does Spark's overwrite clear their place,
+and the new files are renamed into it. So a job that fails keeps the old rows, and no row is written twice.
+"""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.concurrency import run_together
 from salesmart.sources.files import Location, WorkFolder
+from salesmart.sources.scratch import materialized
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
+ROWS_PER_BUCKET = 500_000
 
+# Formats that are nothing but self-describing files. Others, such as Delta Lake, guard their own writes.
+_PLAIN_FORMATS = ("parquet", "orc")
 _SCHEMA = "_schema.json"
+_WIDENED = "_columns-"
+_BUCKETS = "_buckets-"
 _STAGING = "_staged"
 _READY = "_ready.json"
+_CLEARED = "_cleared"
 _DONE = "_done"
 # Enough to keep most partitions apart in the shuffle. Spark then joins small groups and splits large ones.
-_WRITE_GROUPS = 64
+_FEWEST_WRITE_GROUPS = 64
 
 
 class TableExistsError(Exception):
     """A write that may not overwrite found data in its place and left it alone."""
 
 
+class SchemaConflictError(Exception):
+    """An append was refused, because it has a stored column under another type."""
+
+
 class Table:
-    """An unpartitioned table in any format that the session can read and write."""
+    """An unpartitioned table in any format that the session can read and write. It takes one writer at a time."""
 
     def __init__(self, location: Location, file_format: str = "parquet"):
         self.location = location
         self.file_format = file_format
 
-    def read(self, merge_schema: bool = False) -> DataFrame:
-        """The current rows. Pass `merge_schema` if appended deliveries may have added columns."""
+    def read(self) -> DataFrame:
+        """The current rows, with every column that an append has added."""
         reader = self.location.spark.read.format(self.file_format)
-        return reader.load(self.location.uri, mergeSchema=merge_schema)
+        if widened := self.location.names(f"{_WIDENED}*.json"):
+            reader = reader.schema(_read_schema(self.location / widened[-1]))
+        return reader.load(self.location.uri)
 
     def write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Save rows in one of `SAVE_MODES`. Overwriting replaces the schema too; appending may widen it."""
+        """Save rows in one of `SAVE_MODES`.
+
+        Overwriting replaces the schema too, and the rows may be computed from this table. Appending may add columns
+        but not change a type.
+        """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}")
-        # Plain file formats ignore these two options; Delta Lake needs them to accept a schema change.
-        schema_change = {"overwriteSchema": mode == "overwrite", "mergeSchema": mode == "append"}
+        is_guarded = self.file_format in _PLAIN_FORMATS and bool(self.location.data_names())
+        if is_guarded and mode == "overwrite":
+            self._replace(rows)
+            return
+        if is_guarded and mode == "append":
+            self._widen(rows.schema)
         try:
-            rows.write.save(self.location.uri, format=self.file_format, mode=mode, **schema_change)
+            self._save(rows, self.location, mode)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_ALREADY_EXISTS", "DELTA_PATH_EXISTS"):
                 raise TableExistsError(f"{self.location.uri} already exists") from error
             raise
 
+    def _replace(self, rows: DataFrame) -> None:
+        staging = WorkFolder(self.location.parent(), _STAGING)
+        try:
+            self._save(rows, staging, "append")
+        except BaseException:
+            staging.discard()
+            raise
+        self._save(rows.limit(0), self.location, "overwrite")
+        _move_files(staging, self.location)
+        staging.discard()
+
+    def _widen(self, appended: StructType) -> None:
+        stored = self.read().schema
+        types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+        for field in appended:
+            if (known := types.get(field.name.lower())) not in (None, field.dataType.simpleString()):
+                raise SchemaConflictError(f"{self.location.uri} stores {field.name} as {known}")
+        if added := [field for field in appended if field.name.lower() not in types]:
+            widened = StructType([*stored, *added]).toNullable()
+            (self.location / f"{_WIDENED}{len(widened):05}.json").publish_text(widened.json())
+
+    def _save(self, rows: DataFrame, target: Location, mode: str) -> None:
+        # Plain file formats ignore these two options; Delta Lake needs them to accept a schema change.
+        schema_change = {"overwriteSchema": mode == "overwrite", "mergeSchema": mode == "append"}
+        rows.write.save(target.uri, format=self.file_format, mode=mode, **schema_change)
+
 
 class PartitionedTable:
     """A Parquet table with one folder per partition, of which a change rewrites only those it touches.
 
     The partition column is one of the table's own, or is computed by `derived_from` and hidden from readers.
-    Its values must be few, never null and usable as folder names, such as months or bucket numbers.
+    Its values must be few, never null and usable as folder names, such as months, days or bucket numbers.
 
-    A merge stages the new partitions in full before it overwrites any old one. If it stops before that point
-    the table is unchanged; after it, `recover` or the next merge completes the change. Any change to a missing
-    table creates it. A table takes one writer at a time.
+    If a merge stops before all new partitions are staged, the table is unchanged. After that, `recover` or the next
+    merge completes the change. A merge into a missing table creates it. A table takes one writer at a time.
     """
 
     def __init__(self, location: Location, column: str, derived_from: Column | None = None):
         self.location = location
         self.column = column
-        self._partition = (F.col(column) if derived_from is None else derived_from).cast("string")
+        self._derived_from = F.col(column) if derived_from is None else derived_from
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
         return (self.location / _SCHEMA).exists()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        schema = self._schema()
-        return self._scan(self.location, schema).select(*schema.names)
+    def partition(self) -> Column:
+        """The partition in which a row belongs."""
+        return self._derived_from.cast("string")
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
-        self._save(self._arranged(rows), self.location, "static")
-        # Written last, to mark the table as complete. It also keeps a table without rows readable.
-        (self.location / _SCHEMA).publish_text(rows.schema.json())
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The sorted partitions in which some rows belong."""
+        return sorted(row[0] for row in rows.select(self.partition()).distinct().collect())
 
-    def replace_partitions(self, partitions: Iterable[str], rows: DataFrame) -> None:
-        """Make `rows` the whole content of the given partitions.
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of the given ones. No other partition's files are even listed."""
+        return self._scan(partitions).select(*self._schema().names)
 
-        The rows must not be computed from this table. Then a call that was stopped is repaired by repeating it.
-        """
-        if not self.exists():
-            self._create(rows)
-            return
-        filled = Observation()
-        values = F.collect_set(self.column).alias("partitions")
-        self._save(self._arranged(rows).observe(filled, values), self.location, "dynamic")
-        self._empty(set(partitions) - set(filled.get.get("partitions", [])))
+    def write(self, rows: DataFrame) -> None:
+        """Replace all rows and the schema."""
+        self._write(rows, self.partition(), {})
 
-    def merge(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
+    def merge(self, rows: DataFrame, replaced: DataFrame, partitions: Sequence[str] | None = None) -> list[str]:
         """Remove the stored rows that equal a row of `replaced` in all its columns, then add `rows`.
 
-        Returns the partitions that were rewritten. Both inputs are read twice, so pass stored ones.
+        Returns the partitions that were rewritten. A caller who knows all `partitions` that lose or gain a row spares
+        the search for them. Both inputs are read twice, so pass stored ones.
         """
         if not self.exists():
-            self._create(rows)
-            return _partitions_in(self.location)
+            if any(not name.startswith(f"{self.column}=") for name in self.location.data_names()):
+                raise TableExistsError(f"{self.location.uri} already holds other data")
+            self.write(rows)
+            return self._stored_partitions()
 
         self.recover()
-        stored = self._scan(self.location, self._schema())
-        removed = stored.join(replaced, replaced.columns, "left_semi")
-        partitions = partitions_of(removed.select(self.column).union(rows.select(self._partition)))
+        partitions = sorted(self._touched(rows, replaced) if partitions is None else partitions)
         if partitions:
-            staging = WorkFolder(self.location, _STAGING)
-            kept = stored.where(F.col(self.column).isin(partitions)).join(replaced, replaced.columns, "left_anti")
-            merged = self._arranged(rows).select(*stored.columns).unionByName(kept)
-            self._save(merged, staging / "rows", "static")
-            emptied = sorted(set(partitions) - set(_partitions_in(staging / "rows")))
-            (staging / _READY).publish_text(json.dumps({"emptied": emptied}))
-            self._publish(staging)
-            staging.discard()
+            kept = self.read(partitions).join(replaced, replaced.columns, "left_anti")
+            self._rewrite(rows.select(*self._schema().names).unionByName(kept), self.partition(), partitions, {})
         return partitions
 
     def recover(self) -> None:
-        """Complete a merge that was stopped while overwriting partitions, if there is one."""
-        for name in self.location.names():
+        """Complete a change that was stopped while its partitions were being put in place, if there is one."""
+        for name in self.location.names(f"{_STAGING}*"):
             staging = self.location / name
-            if name.startswith(_STAGING) and (staging / _READY).exists() and not (staging / _DONE).exists():
+            if (staging / _READY).exists() and not (staging / _DONE).exists():
                 self._publish(staging)
 
-    def _create(self, rows: DataFrame) -> None:
-        """Start the table, unless its folder holds anything but the remains of an earlier attempt."""
-        if any(not name.startswith(f"{self.column}=") for name in self.location.data_names()):
-            raise TableExistsError(f"{self.location.uri} already holds other data")
-        self.write(rows)
+    def _touched(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
+        removed = self.read().join(replaced, replaced.columns, "left_semi")
+        return self.partitions_of(removed.unionByName(rows.select(*removed.columns)))
+
+    def _write(self, rows: DataFrame, partition: Column, notes: dict[str, str]) -> None:
+        # The schema comes last, to mark the table as complete. It also keeps a table without rows readable.
+        notes = {**notes, _SCHEMA: rows.schema.json()}
+        if self.exists():
+            self.recover()
+            self._rewrite(rows, partition, self._stored_partitions(), notes)
+        else:
+            self._save(rows, partition, self.location)
+            self._note(notes)
+
+    def _rewrite(self, rows: DataFrame, partition: Column, replacing: Sequence[str], notes: dict[str, str]) -> None:
+        staging = WorkFolder(self.location, _STAGING)
+        self._save(rows, partition, staging / "rows")
+        emptied = sorted(set(replacing) & set(self._stored_partitions()))
+        (staging / _READY).publish_text(json.dumps({"emptied": emptied, "notes": notes}))
+        self._publish(staging)
+        staging.discard()
 
     def _publish(self, staging: Location) -> None:
         """Put staged partitions in place. Every step can be repeated."""
-        staged = staging / "rows"
-        for folder in set(staged.data_names()) - set(self.location.data_names()):
-            (staged / folder).move_to(self.location / folder)
-        self._save(self._scan(staged, self._schema()), self.location, "dynamic")
-        self._empty(json.loads((staging / _READY).read_text())["emptied"])
+        change, staged = json.loads((staging / _READY).read_text()), staging / "rows"
+        if not (staging / _CLEARED).exists():
+            self._empty(change["emptied"])
+            (staging / _CLEARED).write_text("")
+        stored = set(self.location.data_names())
+        for name in staged.data_names():
+            move = _move_files if name in stored else Location.move_to
+            move(staged / name, self.location / name)
+        self._note(change["notes"])
         (staging / _DONE).write_text("")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each partition a few large files and spreads a hot one over several writers.
-        return rows.withColumn(self.column, self._partition).hint("rebalance", _WRITE_GROUPS, self.column)
+    def _note(self, notes: dict[str, str]) -> None:
+        for name, text in notes.items():
+            note = self.location / name
+            (note.write_text if note.exists() else note.publish_text)(text)
 
-    def _save(self, rows: DataFrame, target: Location, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+    def _save(self, rows: DataFrame, partition: Column, target: Location) -> None:
+        # Rebalancing gives each partition a few large files and spreads a hot one over several writers.
+        groups = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _FEWEST_WRITE_GROUPS)
+        arranged = rows.withColumn(self.column, partition).hint("rebalance", groups, self.column)
+        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(self.column).parquet(target.uri)
 
     def _empty(self, partitions: Iterable[str]) -> None:
-        """A dynamic overwrite passes over partitions that get no rows, so those are emptied one by one."""
-        for value in set(partitions) & set(_partitions_in(self.location)):
-            nothing = self.read().drop(self.column).limit(0)
-            nothing.write.mode("overwrite").parquet((self.location / f"{self.column}={value}").uri)
+        spark = self.location.spark
+        nothing = spark.range(0).select(*[F.lit(None).cast(it.dataType).alias(it.name) for it in self._in_files()])
+        run_together(spark, lambda value: nothing.write.mode("overwrite").parquet(self._folder(value)), partitions)
+
+    def _scan(self, partitions: Iterable[str] | None) -> DataFrame:
+        reader = self.location.spark.read.schema(self._in_files().add(self.column, "string"))
+        if partitions is None:
+            return reader.parquet(self.location.uri)
+        present = sorted(set(partitions) & set(self._stored_partitions()))
+        return reader.option("basePath", self.location.uri).parquet(*map(self._folder, present))
+
+    def _folder(self, partition: str) -> str:
+        return (self.location / f"{self.column}={partition}").uri
 
-    def _scan(self, folder: Location, schema: StructType) -> DataFrame:
-        in_files = StructType([field for field in schema if field.name != self.column])
-        return folder.spark.read.schema(in_files.add(self.column, "string")).parquet(folder.uri)
+    def _stored_partitions(self) -> list[str]:
+        return [name.partition("=")[2] for name in self.location.data_names()]
+
+    def _in_files(self) -> StructType:
+        return StructType([field for field in self._schema() if field.name != self.column])
 
     def _schema(self) -> StructType:
-        return StructType.fromJson(json.loads((self.location / _SCHEMA).read_text()))
+        return _read_schema(self.location / _SCHEMA)
+
+
+class BucketedTable(PartitionedTable):
+    """A table partitioned by a hash of its `keys`, into as many buckets as keep each near `rows_per_bucket`.
+
+    A change to one key therefore costs one bucket, however large the table is. Merges split the buckets when they
+    have doubled. The `replaced` rows of a merge must have the keys.
+    """
+
+    def __init__(self, location: Location, keys: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET):
+        super().__init__(location, "bucket")
+        self.keys = keys
+        self.rows_per_bucket = rows_per_bucket
+
+    def buckets(self) -> int:
+        """The present number of buckets. It never falls."""
+        counts = [name.removeprefix(_BUCKETS) for name in self.location.names(f"{_BUCKETS}*[0-9]")]
+        return max(map(int, counts), default=1)
+
+    def partition(self) -> Column:
+        """The bucket in which a row belongs."""
+        return self._bucket(self.buckets())
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that equal a row of a stored table in all its columns, which must include the keys."""
+        return self.read(self.partitions_of(wanted)).join(wanted, wanted.columns, "left_semi")
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace all rows and the schema."""
+        with materialized(rows) as stored:
+            self._write_sized(stored)
+
+    def merge(self, rows: DataFrame, replaced: DataFrame, partitions: Sequence[str] | None = None) -> list[str]:
+        """See `PartitionedTable.merge`."""
+        rewritten = super().merge(rows, replaced, partitions)
+        # Counts come from the files' footers. The first is cheap, and nearly always settles it.
+        if self.read(rewritten).count() > 2 * self.rows_per_bucket * len(rewritten):
+            if self.read().count() > 1.5 * self.rows_per_bucket * self.buckets():
+                self._write_sized(self.read())
+        return rewritten
+
+    def _touched(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
+        return self.partitions_of(rows.select(*self.keys).union(replaced.select(*self.keys)))
+
+    def _write_sized(self, rows: DataFrame) -> None:
+        buckets = max(-(-rows.count() // self.rows_per_bucket), self.buckets())
+        self._write(rows, self._bucket(buckets), {f"{_BUCKETS}{buckets}": ""})
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
 
 
-def partitions_of(values: DataFrame) -> list[str]:
-    """The sorted, distinct values of a single partition column. Partitions are few, so the list is short."""
-    return sorted(row[0] for row in values.distinct().collect())
+def _move_files(source: Location, target: Location) -> None:
+    for name in source.data_names():
+        (source / name).move_to(target / name)
 
 
-def _partitions_in(folder: Location) -> list[str]:
-    return [name.partition("=")[2] for name in folder.data_names()]
+def _read_schema(file: Location) -> StructType:
+    return StructType.fromJson(json.loads(file.read_text()))

@@ -1,8 +1,8 @@
 """The streaming jobs. Each returns a configured writer; the caller picks a trigger and starts it.
 
 `state` is a folder on shared storage that belongs to one job. Starting the job on it again resumes where it
-stopped, and no result depends on arrival order, batching or restarts. Summaries are not patched by adding
-differences: the groups that a batch affects are recomputed with the batch builders, which is safe to repeat.
+stopped, and no result depends on arrival order, batching or restarts. A batch opens only the partitions that it
+changes, so its cost does not grow with the length of the history.
 """
 
 from collections.abc import Callable
@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.analytics.stores import sliding_revenue
-from salesmart.functions.dates import month_label, utc_date
+from salesmart.functions.dates import utc_date
 from salesmart.incremental.changes import newest_first
-from salesmart.incremental.merges import merge_sales
-from salesmart.jobs.lake import by_month_of
+from salesmart.jobs.lake import by_day
+from salesmart.operators.dedup import Preference
 from salesmart.operators.joins import matching
 from salesmart.plans import gold
 from salesmart.plans.silver import conform_transactions
 from salesmart.sources.files import Location
 from salesmart.sources.schemas import SALES, TRANSACTIONS, Source
-from salesmart.sources.scratch import materialized
-from salesmart.sources.tables import PartitionedTable, Table
-from salesmart.streaming.ledger import Ledger, Progress
+from salesmart.sources.scratch import materialize, scratch_scope, work_folder
+from salesmart.sources.tables import ROWS_PER_BUCKET, BucketedTable, PartitionedTable, Table
+from salesmart.streaming.leaders import Leaders, leading_copies
+from salesmart.streaming.profiles import tally_table, update_profiles
+
+Publish = Callable[[Leaders], object]
 
 
 def land_bronze(records: DataFrame, table: Table, state: Location) -> DataStreamWriter:
@@ -46,66 +49,77 @@ def feed_enriched(
 
 
 def maintain_silver(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
-    """Keep clean sales, stored by month. A later copy may replace a stored sale, or remove it by being invalid."""
+    """Keep clean sales, stored by day or month. A later copy may replace a sale, or remove it by being invalid."""
+    return _deduplicating(raw, TRANSACTIONS, state, lambda batch: batch.apply_to(table))
 
-    def publish(progress: Progress) -> None:
-        months = progress.affected_months()
-        table.replace_partitions(months, progress.sales().where(F.col("year_month").isin(months)))
 
-    return _deduplicating(raw, TRANSACTIONS, state, publish)
+def apply_updates(
+    updates: DataFrame, table: PartitionedTable, state: Location, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataStreamWriter:
+    """Merge new, corrected and voided transactions into sales stored by day or month, the latest `received_at` winning.
 
+    The state remembers voids too, so an older update that arrives later cannot bring a sale back. The first batch
+    notes where each of the starting sales lies, so that no later one has to search the table.
+    """
+    origins = BucketedTable(state / "origins", [TRANSACTIONS.key], rows_per_bucket)
 
-def apply_updates(updates: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
-    """Merge new, corrected and voided transactions into stored sales, the latest `received_at` winning.
+    def publish(batch: Leaders) -> None:
+        changes, days = batch.changes(), batch.days()
+        if not origins.exists():
+            starting = table.read() if table.exists() else changes.sales.limit(0)
+            origins.write(starting.select(TRANSACTIONS.key, *days.columns))
+        days = days.union(origins.find(changes.ids).select(*days.columns))
+        table.merge(changes.sales, changes.ids, table.partitions_of(days))
 
-    The ledger remembers voids too, so an older update that arrives later cannot bring a sale back.
-    """
-    ledger = Ledger(state / "ledger", TRANSACTIONS, newest_first(TRANSACTIONS, "received_at"))
-    return _through(ledger, updates, state, lambda progress: merge_sales(table, progress.changes()))
+    return _through(updates, TRANSACTIONS, newest_first(TRANSACTIONS, "received_at"), state, publish)
 
 
 def maintain_daily_summary(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
-    """Keep the daily summary, stored by month, current. A late row corrects its own day, however old."""
+    """Keep the daily summary current, redoing the days that a batch touches. A late row corrects its own day."""
+    sales = by_day(state / "sales")
 
-    def publish(progress: Progress) -> None:
-        months = progress.affected_months()
-        table.replace_partitions(months, gold.summarize_days(progress.sales().where(F.col("year_month").isin(months))))
+    def publish(batch: Leaders) -> None:
+        batch.apply_to(sales)
+        days = materialize(batch.days().select("transaction_date"))
+        table.merge(gold.summarize_days(sales.read(sales.partitions_of(days))), days, table.partitions_of(days))
 
     return _deduplicating(raw, SALES, state, publish)
 
 
 def window_table(location: Location) -> PartitionedTable:
-    """The table that `maintain_sliding_revenue` keeps: windows by the month in which they start."""
-    return by_month_of(location, utc_date("window_start"))
+    """The table that `maintain_sliding_revenue` keeps: windows by the day on which they start."""
+    return by_day(location, utc_date("window_start"))
 
 
 def maintain_sliding_revenue(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
     """Keep each store's orders and revenue over the past hour current, for every quarter of an hour."""
+    sales, window = by_day(state / "sales"), ["store_id", "window_start", "window_end"]
+
+    def publish(batch: Leaders) -> None:
+        sales.recover()
+        changes = batch.changes()
 
-    def publish(progress: Progress) -> None:
-        # A sale just after midnight lies in windows that start the day before, and those reach into its day.
-        months = progress.affected_months(day_offsets=[-1, 0])
-        days_after = [F.add_months(F.to_date(F.lit(month)), 1) for month in months]
-        sales = progress.sales().where(F.col("year_month").isin(months) | F.col("transaction_date").isin(days_after))
-        windows = sliding_revenue(sales).where(month_label(utc_date("window_start")).isin(months))
-        table.replace_partitions(months, windows)
+        def stored_on(days: DataFrame) -> DataFrame:
+            return sales.read(sales.partitions_of(days)) if sales.exists() else changes.sales.limit(0)
+
+        moved = changes.withdrawn_from(stored_on(batch.days())).unionByName(changes.sales)
+        touched = materialize(sliding_revenue(moved).select(*window))
+        # A window that starts before midnight reaches into the next day.
+        ends = touched.select(F.explode(F.array("window_start", "window_end")).alias("moment"))
+        nearby = changes.applied_to(stored_on(ends.select(utc_date("moment").alias("transaction_date"))))
+        table.merge(matching(sliding_revenue(nearby), touched), touched, table.partitions_of(touched))
+        # The sales come last: once they are merged, nothing tells which windows they moved away from.
+        batch.apply_to(sales)
 
     return _deduplicating(raw, SALES, state, publish)
 
 
 def maintain_customer_profiles(
-    raw: DataFrame, customers: DataFrame, table: PartitionedTable, state: Location
+    raw: DataFrame, customers: DataFrame, table: BucketedTable, state: Location
 ) -> DataStreamWriter:
-    """Keep the customer summary current, recomputing only the customers that a batch affects."""
-
-    def publish(progress: Progress) -> None:
-        with (
-            materialized(progress.affected_customers()) as affected,
-            materialized(gold.summarize_customers(matching(progress.sales(), affected), customers)) as profiles,
-        ):
-            table.merge(profiles, replaced=affected)
-
-    return _deduplicating(raw, SALES, state, publish)
+    """Keep the customer summary current, redoing only the customers that a batch affects."""
+    sales, tallies = by_day(state / "sales"), tally_table(state / "tallies", table.rows_per_bucket)
+    return _deduplicating(raw, SALES, state, lambda batch: update_profiles(batch, sales, tallies, table, customers))
 
 
 def _appending(rows: DataFrame, table: Table, state: Location) -> DataStreamWriter:
@@ -113,17 +127,17 @@ def _appending(rows: DataFrame, table: Table, state: Location) -> DataStreamWrit
     return writer.options(path=table.location.uri, checkpointLocation=(state / "checkpoint").uri)
 
 
-def _deduplicating(
-    raw: DataFrame, source: Source, state: Location, publish: Callable[[Progress], object]
-) -> DataStreamWriter:
-    ledger = Ledger(state / "ledger", source, source.columns[1:])
-    return _through(ledger, raw.select(*source.columns), state, publish)
+def _deduplicating(raw: DataFrame, source: Source, state: Location, publish: Publish) -> DataStreamWriter:
+    return _through(raw.select(*source.columns), source, source.columns[1:], state, publish)
 
 
 def _through(
-    ledger: Ledger, rows: DataFrame, state: Location, publish: Callable[[Progress], object]
+    raw: DataFrame, source: Source, preference: Preference, state: Location, publish: Publish
 ) -> DataStreamWriter:
-    def process(batch: DataFrame, batch_id: int) -> None:
-        publish(ledger.admit(batch, batch_id))
+    def process(rows: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution turned off, so the batch is read back in the caller's.
+        with scratch_scope(state.spark):
+            publish(Leaders(source, materialize(rows, work_folder(state.spark, "batch")), batch_id))
 
-    return rows.writeStream.foreachBatch(process).option("checkpointLocation", (state / "checkpoint").uri)
+    writer = leading_copies(raw, source, preference).writeStream.outputMode("update").foreachBatch(process)
+    return writer.option("checkpointLocation", (state / "checkpoint").uri)

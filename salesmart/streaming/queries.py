@@ -6,7 +6,7 @@ Each replays its input in several deliveries, stopping and resuming in between,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.jobs.lake import Lake, by_customer, by_month, by_month_of
+from salesmart.jobs.lake import Lake, by_customer, by_day, by_month_of
 from salesmart.jobs.refresh import write_silver
 from salesmart.plans.dataset import Dataset
 from salesmart.sources.files import Location
@@ -33,7 +33,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales, deduplicated and validated continuously."""
-    raw, table = Dataset(spark, data_dir).raw(TRANSACTIONS), by_month(_output(spark))
+    raw, table = Dataset(spark, data_dir).raw(TRANSACTIONS), by_day(_output(spark))
     with work_folder(spark, "state") as state:
         replay_table(raw, lambda rows: jobs.maintain_silver(rows, table, state))
     return table.read()
@@ -76,7 +76,7 @@ def stream_customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean sales after a stream of new, corrected and voided transactions is applied."""
-    data, table = Dataset(spark, data_dir), by_month(_output(spark))
+    data, table = Dataset(spark, data_dir), by_day(_output(spark))
     table.write(data.transactions().withColumn("received_at", F.lit(None).cast("timestamp")))
     with work_folder(spark, "state") as state:
         replay_table(data.table("transaction_updates"), lambda rows: jobs.apply_updates(rows, table, state))

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from itertools import takewhile
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -106,6 +108,23 @@ def executed_plan(table):
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_moved(spark, action):
+    """How many rows Spark's tasks have `read` from and `written` to storage during an action."""
+    context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        listed = context.statusStore().stageList(None, False, False, java.new_array(java.jvm.double, 0), None)
+        return (listed.apply(index) for index in range(listed.size()))
+
+    spark.range(1).collect()
+    before = next(stages()).stageId()
+    action()
+    since = list(takewhile(lambda stage: stage.stageId() > before, stages()))
+    read, written = (sum(stage.inputRecords() for stage in since), sum(stage.outputRecords() for stage in since))
+    return SimpleNamespace(read=read, written=written)
+
+
 def _assert_same_rows(columns, actual, expected, ordered=False):
     actual, expected = ([tuple(map(_comparable, columns, row)) for row in rows] for rows in (actual, expected))
     surplus, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)

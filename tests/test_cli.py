@@ -75,7 +75,7 @@ def test_a_stopped_update_blocks_readers_until_it_is_run_again(spark, lake, tmp_
     updates = str(tmp_path / "updates")
     frame(spark, "transaction_updates", [sale("T2", received_at=datetime(2025, 1, 1))]).write.parquet(updates)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(merges, "build_gold", stop)
+        patch.setattr(merges, "merge_sales", stop)
         main(["update", lake, updates])
     with pytest.raises(SystemExit, match="has not finished"):
         main(["preview", lake])
@@ -85,6 +85,13 @@ def test_a_stopped_update_blocks_readers_until_it_is_run_again(spark, lake, tmp_
     main(["check", lake])
 
 
+def test_an_older_delivery_cannot_bring_back_a_voided_sale(spark, lake):
+    voided, corrected = (sale("T2", quantity=units, received_at=datetime(2025, 1, day)) for units, day in [(0, 9), (7, 2)])
+    for update in (voided, corrected):
+        merges.apply_delivery(Lake.open(Location(spark, lake)), frame(spark, "transaction_updates", [update]))
+    assert monthly_revenue(spark, lake) == [("2024-01", 36.0)]
+
+
 def test_check_fails_when_tables_disagree(spark, lake, capsys):
     stale = frame(spark, "year_month string, monthly_revenue double", [("2024-01", 1.0)])
     Lake.open(Location(spark, lake)).gold(gold.MONTHLY).write(stale)

@@ -1,36 +1,41 @@
 """The streaming jobs under late copies, changed arrival order and failures."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesmart.jobs.lake import by_customer, by_month, by_month_of
+from salesmart.jobs.lake import by_customer, by_day, by_month, by_month_of
 from salesmart.plans.dataset import TABLE_SCHEMAS
 from salesmart.plans.silver import clean_customers
-from salesmart.sources.tables import PartitionedTable
-from salesmart.streaming import jobs, ledger
-from tests.support import frame, sale, stop, values
+from salesmart.sources.files import Location
+from salesmart.streaming import jobs
+from salesmart.streaming.leaders import Leaders
+from tests.support import frame, rows_moved, sale, stop, values
 
 
 @pytest.fixture
-def deliver(spark, folder):
+def deliver(spark):
     """Put rows in the inbox, if any are given, then start a job and let it catch up."""
 
     def run(job, table, *rows, layout="raw_transactions"):
-        inbox = (folder / "inbox").uri
+        inbox, state = f"{table.location.uri}-inbox", Location(spark, f"{table.location.uri}-state")
         if rows:
             frame(spark, layout, rows).coalesce(1).write.mode("append").parquet(inbox)
         arriving = spark.readStream.schema(TABLE_SCHEMAS[layout]).parquet(inbox)
-        job(arriving, table, folder / "state").trigger(availableNow=True).start().awaitTermination()
+        job(arriving, table, state).trigger(availableNow=True).start().awaitTermination()
 
     return run
 
 
-@pytest.mark.parametrize("small_batch", [100, 0], ids=["ids broadcast", "ids shuffled"])
-def test_a_later_copy_moves_or_removes_a_stored_sale(deliver, folder, monkeypatch, small_batch):
-    monkeypatch.setattr(ledger, "_SMALL_BATCH", small_batch)
-    table = by_month(folder / "table")
+def maintain_profiles(raw, table, state):
+    customers = clean_customers(frame(state.spark, "raw_customers", []))
+    return jobs.maintain_customer_profiles(raw, customers, table, state)
+
+
+@pytest.mark.parametrize("layout", [by_day, by_month])
+def test_a_later_copy_moves_or_removes_a_stored_sale(deliver, folder, layout):
+    table = layout(folder / "table")
     deliver(jobs.maintain_silver, table, sale("moved"), sale("removed"), sale("kept", transaction_ts="2024-05-01"))
     later = sale("moved", transaction_ts="2024-01-01"), sale("removed", quantity=0), sale("kept", transaction_ts="2025")
     deliver(jobs.maintain_silver, table, *later)
@@ -41,7 +46,7 @@ def test_a_failed_batch_is_neither_lost_nor_doubled(deliver, folder, monkeypatch
     table = by_month_of(folder / "table", "transaction_date")
     deliver(jobs.maintain_daily_summary, table, sale("A", quantity=2), sale("B"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "replace_partitions", stop)
+        patch.setattr(table, "merge", stop)
         deliver(jobs.maintain_daily_summary, table, sale("A"), sale("C", customer_id="C2"))
     deliver(jobs.maintain_daily_summary, table)
     assert values(table.read()) == [(date(2024, 3, 5), 3, 2, 3, 30.0, 10.0)]
@@ -55,16 +60,46 @@ def test_windows_reach_across_the_end_of_a_month(deliver, folder):
     assert windows == [("31 23:00", 1), ("31 23:15", 2), ("31 23:30", 2), ("31 23:45", 2), ("01 00:00", 1)]
 
 
-def test_a_customer_who_loses_their_only_sale_loses_their_profile(spark, deliver, folder):
-    def job(raw, table, state):
-        return jobs.maintain_customer_profiles(raw, clean_customers(frame(spark, "raw_customers", [])), table, state)
-
+def test_a_customer_who_loses_their_only_sale_loses_their_profile(deliver, folder):
     table = by_customer(folder / "table")
-    deliver(job, table, sale("A", customer_id="C2"), sale("B"))
-    deliver(job, table, sale("A", customer_id="C1"))
+    deliver(maintain_profiles, table, sale("A", customer_id="C2"), sale("B"))
+    deliver(maintain_profiles, table, sale("A", customer_id="C1"))
     assert values(table.read(), "customer_id", "orders_count") == [("C1", 2)]
 
 
+def test_a_replayed_batch_moves_no_tally_twice(deliver, folder, monkeypatch):
+    table = by_customer(folder / "table")
+    deliver(maintain_profiles, table, sale("A", product_id="P2", transaction_ts="2024-06-01"), sale("B"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Leaders, "apply_to", stop)
+        deliver(maintain_profiles, table, sale("A"), sale("C", product_id="P3"), sale("D", product_id="P4", quantity=2))
+    deliver(maintain_profiles, table)
+    assert values(table.read().drop("customer_name", "gender", "age")) == [("C1", 4, 50.0, 12.5, date(2024, 3, 5), 3)]
+
+
+@pytest.mark.parametrize(
+    "job, layout",
+    [
+        (jobs.maintain_silver, by_day),
+        (jobs.maintain_sliding_revenue, jobs.window_table),
+        (maintain_profiles, lambda place: by_customer(place, rows_per_bucket=200)),
+    ],
+    ids=["sales", "windows", "profiles"],
+)
+def test_a_batch_costs_about_the_same_after_a_ten_times_longer_history(spark, deliver, folder, job, layout):
+    def sales(numbers):
+        days = (date(2024, 3, 31) - timedelta(max(number, 0) // 300) for number in numbers)
+        return [sale(f"T{n}", customer_id=f"C{n // 2}", transaction_ts=f"{day} 10:00") for n, day in zip(numbers, days)]
+
+    def cost_after(history):
+        table = layout(folder / f"after-{history}")
+        deliver(job, table, *sales(range(history)))
+        return rows_moved(spark, lambda: deliver(job, table, *sales(range(-2, 0))))
+
+    short, long = cost_after(600), cost_after(6_000)
+    assert 0 < long.read < 1.5 * short.read and 0 < long.written < 1.5 * short.written
+
+
 @pytest.mark.parametrize("direction", [1, -1], ids=["in order", "out of order"])
 def test_the_latest_update_wins_whichever_batch_brings_it(deliver, folder, direction):
     first, second = ({"received_at": datetime(2025, 1, day)} for day in (1, 2))

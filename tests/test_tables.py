@@ -4,10 +4,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from salesmart.sources.scratch import materialized
-from salesmart.sources.tables import PartitionedTable, Table, TableExistsError
-from tests.support import Stop, frame, stop, values
+from salesmart.jobs import refresh
+from salesmart.jobs.lake import Lake
+from salesmart.sources.files import Location
+from salesmart.sources.scratch import materialize, materialized, scratch_scope
+from salesmart.sources.tables import BucketedTable, PartitionedTable, SchemaConflictError, Table, TableExistsError
+from tests.support import Stop, frame, rows_moved, stop, values
 
 LAYOUT = "id int, month string"
 STORED = [(1, "2024-01"), (2, "2024-02"), (3, "2024-02"), (4, "2024-03")]
@@ -36,7 +40,7 @@ def test_a_merge_leaves_other_partitions_alone(spark, table):
     assert january() == before
 
 
-@pytest.mark.parametrize("step", ["_save", "_publish", "_empty"])
+@pytest.mark.parametrize("step", ["_save", "_publish", "_empty", "_note"])
 def test_a_stopped_merge_can_be_run_again(spark, table, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(PartitionedTable, step, stop)
@@ -54,13 +58,75 @@ def test_recovery_restores_a_partition_lost_while_publishing(spark, table, monke
     assert values(table.read()) == MERGED
 
 
-def test_replacing_partitions_empties_those_without_rows(spark, table):
-    table.replace_partitions(["2024-02", "2024-03"], frame(spark, LAYOUT, [(9, "2024-03")]))
+def test_a_merge_stopped_between_two_renames_is_completed(spark, table, monkeypatch):
+    move = Location.move_to
+
+    def move_until_april(source, target):
+        return stop() if target.uri.endswith("2024-04") else move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "move_to", move_until_april)
+        merge(spark, table)
+    table.recover()
+    assert values(table.read()) == MERGED
+
+
+def test_partitions_left_without_rows_are_emptied(spark, table):
+    table.merge(frame(spark, LAYOUT, [(9, "2024-03")]), frame(spark, "month string", zip(["2024-02", "2024-03"])))
     assert values(table.read()) == [(1, "2024-01"), (9, "2024-03")]
-    table.replace_partitions(["2024-01", "2024-03"], frame(spark, LAYOUT, []))
+    table.merge(frame(spark, LAYOUT, []), frame(spark, "month string", zip(["2024-01", "2024-03"])))
     assert values(table.read()) == []
 
 
+def test_a_merge_writes_each_row_of_a_touched_partition_once(spark, table):
+    assert rows_moved(spark, lambda: merge(spark, table)).written == 3
+
+
+def test_buckets_follow_the_size_of_their_table(spark, folder):
+    table = BucketedTable(folder / "table", ["id"], rows_per_bucket=100)
+    table.write(spark.range(200))
+    assert table.buckets() == 2
+    table.merge(spark.range(150, 1000), replaced=spark.range(150, 1000))
+    assert table.buckets() == 10 and values(table.read()) == list(range(1000))
+    assert rows_moved(spark, lambda: table.merge(spark.range(1), replaced=spark.range(1))).written < 150
+    assert values(table.find(spark.range(998, 1002))) == [998, 999]
+
+
+@pytest.mark.parametrize("layout", [Table, lambda place: PartitionedTable(place, "month")], ids=["plain", "partitioned"])
+def test_a_failed_overwrite_keeps_the_old_rows(spark, folder, layout):
+    table = layout(folder / "table")
+    table.write(frame(spark, LAYOUT, STORED))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.write(table.read().withColumn("id", 1 / (F.col("id") - 3)))
+    assert values(table.read()) == STORED
+    table.write(table.read().where("id = 1").withColumn("id", F.lit("one")))
+    assert values(table.read()) == [("one", "2024-01")]
+    assert folder.names() == ["table"]
+
+
+def test_an_append_may_add_columns_but_not_change_a_type(spark, folder):
+    table = Table(folder / "table")
+    table.write(spark.range(40, numPartitions=40))
+    table.write(spark.range(1).withColumn("note", F.lit("new")), "append")
+    with pytest.raises(SchemaConflictError, match="stores id as bigint"):
+        table.write(frame(spark, "id string", zip(["text"])), "append")
+    assert values(Table(folder / "table").read().groupBy("note").count()) == [(None, 40), ("new", 1)]
+
+
+def test_a_refresh_without_scratch_space_fails_before_it_writes(folder, monkeypatch):
+    monkeypatch.setattr(refresh, "shared_root", stop)
+    with pytest.raises(Stop):
+        refresh.refresh(Lake(folder), {})
+    assert folder.names() == []
+
+
+def test_a_scope_frees_the_scratch_tables_made_in_it(spark):
+    with scratch_scope(spark):
+        stored = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+        assert stored.exists()
+    assert not stored.exists()
+
+
 def test_a_merge_never_starts_a_table_on_top_of_other_data(spark, folder):
     (folder / "notes.txt").write_text("keep")
     with pytest.raises(TableExistsError):
