@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,9 +16,8 @@ from tokenizers import Tokenizer
 from salesmart.llm.arrays import binaries, flat_bytes, offsets_of
 from salesmart.llm.bit_packing import bits_for
 
-_REMEMBERED_PIECES = 500_000
-_LONGEST_REMEMBERED = 64
-_PIECES_PER_CALL = 512
+_REMEMBERED_BYTES = 40 * 2**20
+_WORDS_PER_CALL = 128
 
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_OTHER_ASCII = ~_IS_LETTER & (np.arange(256) < 128)
@@ -40,6 +39,7 @@ class TextEncoder:
         parts = json.loads(self._definition)
         self._added_tokens = [token["content"] for token in parts["added_tokens"]]
         self._by_words = _is_plain_byte_level(parts)
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @classmethod
     def named(cls, file_name: str, folder: str | None = None, end_id: int = 0) -> TextEncoder:
@@ -48,40 +48,44 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts in a flat array, and the offsets of each text's ids. Null counts as empty."""
-        data, offsets = flat_bytes(texts)
-        whole = np.full(len(texts), not self._by_words)
-        for token in self._added_tokens:
-            whole |= pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not self._by_words or any(pc.any(pc.match_substring(texts, it)).as_py() for it in self._added_tokens):
+            return self._encode_whole(texts)
 
+        data, offsets = flat_bytes(texts)
         is_cut = _word_cuts(data)
-        is_cut[:-1] &= ~np.repeat(whole, np.diff(offsets))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = binaries(data, cuts).dictionary_encode()
-        whole_texts = set(binaries(data, offsets).filter(whole).to_pylist())
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_pylist(), whole_texts), pa.large_binary())
-
-        id_bytes, piece_offsets = flat_bytes(encoded.take(pieces.indices))
-        id_offsets = piece_offsets[np.searchsorted(cuts, offsets)] // 4
+        words = binaries(data, cuts).dictionary_encode()
+        id_bytes, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        id_offsets = word_offsets[np.searchsorted(cuts, offsets)] // 4
         return np.insert(id_bytes.view("<u4"), id_offsets[1:], self.end_id), id_offsets + np.arange(len(offsets))
 
-    def _encode_pieces(self, pieces: list[bytes], whole_texts: set[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, pieces))
-        words = [piece for piece, ids in zip(pieces, found) if ids is None and piece not in whole_texts]
-        fresh = dict(zip(words, self._encode_words(words)))
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _LONGEST_REMEMBERED)
-        self._remembered.update(islice(short, _REMEMBERED_PIECES - len(self._remembered)))
-        fresh.update((text, self._ids([text.decode()]).tobytes()) for text in whole_texts)
-        return [fresh[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [np.append(self._ids([text or ""]), np.uint32(self.end_id)) for text in texts.to_pylist()]
+        return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Words are remembered in Arrow arrays until those are full."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        sources, recurring = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        sources[places[recurring]] = np.arange(len(recurring))
+        new = np.flatnonzero(sources < 0)
+        sources[new] = np.arange(len(recurring), len(words))
+
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words)
+        ids = pa.concat_arrays([self._known_ids.take(recurring), new_ids]).take(sources)
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Many words are encoded in one call, and told apart again by the bytes that each token stands for."""
-        texts = [word.decode() for word in words]
-        calls = [texts[first : first + _PIECES_PER_CALL] for first in range(0, len(texts), _PIECES_PER_CALL)]
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [texts[first : first + _WORDS_PER_CALL] for first in range(0, len(texts), _WORDS_PER_CALL)]
         ids = self._ids(calls, is_pretokenized=True)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, words))))
-        content = ids.tobytes()
-        return [content[start:end] for start, end in pairwise((4 * bounds).tolist())]
+        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
 
     def _ids(self, inputs: list, is_pretokenized: bool = False) -> np.ndarray:
         encode = self._tokenizer.encode_batch_fast
@@ -104,10 +108,6 @@ class TextEncoder:
         sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         return sizes
 
-    @cached_property
-    def _remembered(self) -> dict[bytes, bytes]:
-        return {}
-
 
 def _is_plain_byte_level(parts: dict) -> bool:
     splitter, model = parts["pre_tokenizer"] or {}, parts["model"]

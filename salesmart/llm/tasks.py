@@ -86,9 +86,12 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in _slices(batch["text"], CHUNK_BYTES))
 
 
-def _slices(texts: pa.Array, size: int) -> list[slice]:
+def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    return _runs(starts // size)
+    for part in _runs(starts // size):
+        yield part
+        # Arrow's allocator would sit on what the chunk has freed, which is a third of a worker's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def _runs(*columns: np.ndarray) -> list[slice]:
