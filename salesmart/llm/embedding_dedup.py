@@ -1,6 +1,7 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and their exact cosines decide."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.cross_polytope import CrossPolytope, first_meeting, unit_vectors
-from salesmart.llm.links import NODE, blocks_needed, distinct_nodes, link_classes, tally_links
+from salesmart.llm.links import NODE, distinct_nodes, link_classes
 from salesmart.llm.relational import salted_join
 from salesmart.llm.tasks import Columns, map_batches
+from salesmart.llm.tiles import tally_links
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
 
@@ -34,7 +36,7 @@ def embedding_duplicates(
     `recall`, and closer ones more surely still. A component is named by its smallest id, which is the one kept.
 
     Only bucket numbers are shuffled to find the buckets with company, and vectors travel to those alone. A crowded
-    bucket is compared in tiles of at most about `block_vectors` by `block_vectors`.
+    bucket is split into blocks of at most about `block_vectors`; see `tiles`.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or has a null in
     `within`. Vectors of different lengths never link. Repeated rows link with each other and get the same answer.
@@ -52,8 +54,8 @@ def embedding_duplicates(
         schema = f"node {NODE}, scope long, vector {kind}, copies long, buckets array<long>"
         hashed = materialize(map_batches(vectors, partial(_add_buckets, family), schema), scratch)
 
-        members = _bucket_members(hashed, family, block_vectors, scratch).join(hashed, "node")
-        tallies = tally_links(members, ["scope", "bucket"], partial(_verified_links, family, min_cosine))
+        members = materialize(_bucket_members(hashed, family, scratch), scratch)
+        tallies = tally_links(members, hashed, _Angles(family, min_cosine), block_vectors, scratch, apart=["scope"])
         classes = link_classes(rows.select("row_key", "node"), nodes, tallies, scratch)
         return materialize(
             classes.selectExpr("row_key.vec_id", "n_links", "first.vec_id AS component_id", "row_key = first AS kept")
@@ -88,29 +90,38 @@ def _add_buckets(family: CrossPolytope, batches: Iterator[pa.RecordBatch]) -> It
                 yield {**dict(zip(rows.column_names, rows.columns)), "buckets": lists}
 
 
-def _bucket_members(hashed: DataFrame, family: CrossPolytope, block_vectors: int, scratch: Location) -> DataFrame:
+def _bucket_members(hashed: DataFrame, family: CrossPolytope, scratch: Location) -> DataFrame:
     """The nodes of each bucket that is home to a vector and has another in it."""
     entries = hashed.select("node", F.posexplode("buckets").alias("probe", "bucket"))
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("n_members"), F.bool_or(F.col("probe") % family.probes == 0).alias("is_home")
     )
     shared = materialize(sizes.where("is_home AND n_members > 1").drop("is_home"), scratch)
-    shared = shared.select("*", blocks_needed(shared, "n_members", block_vectors))
-    return salted_join(entries, shared, "bucket", "n_members", "node").select("node", "bucket", "blocks")
-
-
-def _verified_links(
-    family: CrossPolytope, min_cosine: float, tile: pa.RecordBatch, lower: np.ndarray, upper: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A pair may meet in many buckets. It is counted in the first alone, so no pair needs to be shuffled."""
-    directions = _directions(tile)
-    close = directions[lower] @ directions[upper].T >= min_cosine
-    rows, columns = np.nonzero(np.triu(close, 1) if lower is upper else close)
-    ones, others = np.minimum(lower[rows], upper[columns]), np.maximum(lower[rows], upper[columns])
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), family.tables, family.probes)
-    met, places = first_meeting(buckets, ones, others)
-    here = met & (places == tile["bucket"][0].as_py())
-    return ones[here], others[here]
+    return salted_join(entries, shared, "bucket", "n_members", "node").selectExpr("node", "bucket AS group", "1 AS load")
+
+
+@dataclass(frozen=True)
+class _Angles:
+    """The `tiles.Measure` of vectors that share a bucket."""
+
+    family: CrossPolytope
+    min_cosine: float
+
+    def links(self, tile: pa.RecordBatch, lower: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        directions = _directions(tile)
+        close = directions[lower] @ directions[upper].T >= self.min_cosine
+        rows, columns = np.nonzero(np.triu(close, 1) if lower is upper else close)
+        ones, others = np.minimum(lower[rows], upper[columns]), np.maximum(lower[rows], upper[columns])
+        # A pair may meet in many buckets. It counts in the first alone, so no pair needs to be shuffled.
+        buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), self.family.tables, self.family.probes)
+        met, places = first_meeting(buckets, ones, others)
+        here = met & (places == tile["group"][0].as_py())
+        return ones[here], others[here]
+
+    def halfway_to(self, tile: pa.RecordBatch, pivot: int) -> np.ndarray:
+        directions = _directions(tile)
+        # The cosine of half the angle, with a margin for rounding.
+        return directions @ directions[pivot] >= np.sqrt((1 + self.min_cosine) / 2) + 1e-9
 
 
 def _directions(rows: pa.RecordBatch) -> np.ndarray:

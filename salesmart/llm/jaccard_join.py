@@ -3,12 +3,12 @@
 1. A scan fingerprints every document's set, so that equal sets become one node, and notes which tokens repeat.
 2. A second scan finds the prefix tokens that sets share (`prefix_lists`). Each such list is given to the least of its
    sets, its anchor. Near copies share many lists but few anchors, so they are brought together only a few times.
-3. A third scan fetches the sets that are in any list. An anchor's sets are joined in bounded tiles (`set_index`). A pair
+3. A third scan fetches the sets that are in any list. An anchor's sets are joined in `tiles` by a `set_index`. A pair
    counts only under the anchor of its first common token, so it counts once, and no pair is ever shuffled.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import flat_bytes, offsets_of
-from salesmart.llm.links import NODE, blocks_needed, distinct_nodes, link_classes, tally_links
+from salesmart.llm.links import NODE, distinct_nodes, link_classes
 from salesmart.llm.prefix_lists import TokenOrder, shared_prefixes
 from salesmart.llm.relational import broadcast_if_few, ids_and_texts, row_key, salted_join, unused_name
 from salesmart.llm.set_index import Overlaps, SkipIndex, Threshold
 from salesmart.llm.shingles import fingerprints, shingle_sets
 from salesmart.llm.tasks import Columns, map_batches, map_chunks, text_chunks
+from salesmart.llm.tiles import tally_links
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
 
@@ -80,9 +81,10 @@ def _classes(
         prefixes = materialize(shared_prefixes(texts, order, threshold, shingle_words, n_tokens), scratch)
         listed = materialize(_anchored_lists(prefixes, nodes, scratch), scratch)
 
-        members = _anchor_members(listed, block_tokens, scratch)
+        anchors = F.explode(F.array_distinct("lists.anchor")).alias("group")
+        members = listed.select("node", anchors, (F.col("n_shingles") + _SET_OVERHEAD).alias("load"))
         sets = _fetch_sets(texts, listed, order, shingle_words).join(listed.select("node", "copies", "lists"), "node")
-        tallies = tally_links(members.join(sets, "node"), ["anchor"], partial(_similar_pairs, threshold))
+        tallies = tally_links(members, materialize(sets, scratch), _Jaccard(threshold), block_tokens, scratch)
         return materialize(link_classes(rows, nodes, tallies, scratch).drop("node"))
 
 
@@ -123,14 +125,6 @@ def _anchored_lists(prefixes: DataFrame, nodes: DataFrame, scratch: Location) ->
     return nodes.join(by_set, F.col("node.high") == F.col("handle")).drop("handle")
 
 
-def _anchor_members(listed: DataFrame, block_tokens: int, scratch: Location) -> DataFrame:
-    members = listed.select("node", "n_shingles", F.explode(F.array_distinct("lists.anchor")).alias("anchor"))
-    load = F.sum(F.col("n_shingles") + _SET_OVERHEAD).alias("load")
-    anchors = materialize(members.groupBy("anchor").agg(F.count("*").alias("n_members"), load), scratch)
-    anchors = anchors.select("anchor", "n_members", blocks_needed(anchors, "load", block_tokens))
-    return salted_join(members, anchors, "anchor", "n_members", "node").select("node", "anchor", "blocks")
-
-
 def _fetch_sets(texts: DataFrame, listed: DataFrame, order: Broadcast, shingle_words: int) -> DataFrame:
     def arranged(chunk: pa.RecordBatch) -> Columns:
         sets = shingle_sets(chunk["text"], shingle_words)
@@ -143,26 +137,39 @@ def _fetch_sets(texts: DataFrame, listed: DataFrame, order: Broadcast, shingle_w
     return sets.withColumn("number", number).where("number = 1").drop("number")
 
 
-def _similar_pairs(
-    threshold: Threshold, tile: pa.RecordBatch, lower: np.ndarray, upper: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class _Jaccard:
+    """The `tiles.Measure` of sets that share an anchor."""
+
+    threshold: Threshold
+
+    def links(self, tile: pa.RecordBatch, lower: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sets, sizes = _sets(tile)
+        lists, bounds = tile["lists"].flatten(), offsets_of(tile["lists"].value_lengths().to_numpy())
+        probes = _pieces(lists.field("position").to_numpy().astype(np.int64), bounds)
+        owned = _pieces(lists.field("anchor").to_numpy() == tile["group"][0].as_py(), bounds)
+
+        indexed = [sets[row] for row in upper]
+        index, overlaps = SkipIndex(indexed, [probes[row] for row in upper], self.threshold), Overlaps(indexed)
+        partners = []
+        for place, row in enumerate(lower):
+            last_owned = np.flatnonzero(owned[row])[-1]
+            found, first_probe = index.candidates(sets[row], probes[row][: last_owned + 1])
+            found = found[owned[row][first_probe] & (found > place if lower is upper else True)]
+            if len(found):
+                found = found[self.threshold.is_met(overlaps.of(sets[row], found), sizes[row], sizes[upper[found]])]
+            partners.append(upper[found])
+        return np.repeat(lower, list(map(len, partners))), np.concatenate(partners)
+
+    def halfway_to(self, tile: pa.RecordBatch, pivot: int) -> np.ndarray:
+        sets, sizes = _sets(tile)
+        halfway = Threshold(self.threshold.shared + self.threshold.whole, 2 * self.threshold.whole)
+        return halfway.is_met(Overlaps(sets).of(sets[pivot], np.arange(len(sets))), sizes, sizes[pivot])
+
+
+def _sets(tile: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:
     data, offsets = flat_bytes(tile["tokens"])
-    sets, sizes = _pieces(data.view(np.int64), offsets // 8), np.diff(offsets) // 8
-    lists, bounds = tile["lists"].flatten(), offsets_of(tile["lists"].value_lengths().to_numpy())
-    probes = _pieces(lists.field("position").to_numpy().astype(np.int64), bounds)
-    owned = _pieces(lists.field("anchor").to_numpy() == tile["anchor"][0].as_py(), bounds)
-
-    indexed = [sets[row] for row in upper]
-    index, overlaps = SkipIndex(indexed, [probes[row] for row in upper], threshold), Overlaps(indexed)
-    partners = []
-    for place, row in enumerate(lower):
-        last_owned = np.flatnonzero(owned[row])[-1]
-        found, first_probe = index.candidates(sets[row], probes[row][: last_owned + 1])
-        found = found[owned[row][first_probe] & (found > place if lower is upper else True)]
-        if len(found):
-            found = found[threshold.is_met(overlaps.of(sets[row], found), sizes[row], sizes[upper[found]])]
-        partners.append(upper[found])
-    return np.repeat(lower, list(map(len, partners))), np.concatenate(partners)
+    return _pieces(data.view(np.int64), offsets // 8), np.diff(offsets) // 8
 
 
 def _pieces(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:

@@ -1,28 +1,16 @@
-"""What the similarity joins share: cutting large groups into tiles, and turning the links found there into classes.
+"""From the links between distinct values to a class for every row. Exact copies are one `node` with a weight."""
 
-Exact copies are one `node` with a weight. A tile never reports pairs. For each linked node it reports one tally: its
-weighted number of links, and the `root` of its component within the tile.
-"""
-
-from collections.abc import Callable, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.relational import fair_share, salted_join
-from salesmart.llm.tasks import Columns, map_groups
+from salesmart.llm.relational import salted_join
 from salesmart.operators.components import connected_components
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize
 
+# A node is the 128-bit fingerprint of its value.
 NODE = "struct<high: long, low: long>"
 
-# Takes a tile's rows in node order, with the row numbers of its two blocks, and returns the linked pairs of rows.
-# If the blocks are one and the same array, each pair must be returned once.
-FindLinks = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
 def distinct_nodes(members: DataFrame, *same_in_all: str) -> DataFrame:
     """Each `node` of rows (`row_key`, `node`), with its number of `copies` and the `first` of their keys."""
@@ -30,41 +18,10 @@ def distinct_nodes(members: DataFrame, *same_in_all: str) -> DataFrame:
     return grouped.agg(F.count("*").alias("copies"), F.min("row_key").alias("first"))
 
 
-def blocks_needed(groups: DataFrame, load: str, most_per_block: int) -> Column:
-    """Into how many blocks each group of a stored table must go for none to exceed a limit or a task's fair share."""
-    per_block = min(max(fair_share(groups, load), most_per_block // 8, 1), most_per_block)
-    return F.least(F.ceil(F.col(load) / per_block), F.col("n_members")).alias("blocks")
-
-
-def tally_links(members: DataFrame, group: Sequence[str], find_links: FindLinks) -> DataFrame:
-    """The tallies of the links within each group. `members` has a `node`, its `copies` and its group's `blocks`.
-
-    A group's nodes are dealt into its blocks, and every two blocks meet in a task of their own.
-    """
-    own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
-        {"lower": F.least(own, other), "upper": F.greatest(own, other), "in_upper": own > other}
-    )
-
-    def tally(tile: pa.RecordBatch) -> Columns:
-        in_upper = tile["in_upper"].to_numpy(zero_copy_only=False)
-        lower = np.flatnonzero(~in_upper)
-        upper = lower if tile["lower"][0] == tile["upper"][0] else np.flatnonzero(in_upper)
-        ones, others = find_links(tile, lower, upper) if len(lower) and len(upper) else (lower[:0], upper[:0])
-        copies = tile["copies"].to_numpy()
-        links = np.bincount(ones, copies[others], len(tile)) + np.bincount(others, copies[ones], len(tile))
-        linked = np.flatnonzero(links)
-        roots = _roots(len(tile), ones, others)[linked]
-        return {"node": tile["node"].take(linked), "root": tile["node"].take(roots), "links": links[linked]}
-
-    schema = f"node {NODE}, root {NODE}, links long"
-    return map_groups(tiles.drop("other", "blocks"), [*group, "lower", "upper"], tally, schema, order=["node"])
-
-
 def link_classes(members: DataFrame, nodes: DataFrame, tallies: DataFrame, scratch: Location) -> DataFrame:
     """Add to each row its `n_links` to other rows, and the `first` row key that links lead to from it.
 
-    Copies link with each other. A row without a node links with nothing.
+    `tallies` are those of `tiles.tally_links`. Copies link with each other. A row without a node links with nothing.
     """
     tallies = materialize(tallies, scratch)
     components = connected_components(tallies.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -80,15 +37,3 @@ def link_classes(members: DataFrame, nodes: DataFrame, tallies: DataFrame, scrat
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         F.coalesce("first", "row_key").alias("first"),
     )
-
-
-def _roots(n_rows: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The lowest row that each row is connected with, by hooking and pointer jumping."""
-    roots = np.arange(n_rows)
-    while len(ones):
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while (roots != (jumped := roots[roots])).any():
-            roots = jumped
-        apart = roots[ones] != roots[others]
-        ones, others = roots[ones[apart]], roots[others[apart]]
-    return roots

@@ -11,7 +11,7 @@ TEXT = "CAST(text AS STRING)"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 # A hash table of this many fixed-width keys takes less than 100 MB.
-_MOST_BROADCAST_KEYS = 1_000_000
+_MOST_BROADCAST_KEYS = 500_000
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

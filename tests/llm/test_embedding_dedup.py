@@ -41,7 +41,7 @@ def test_pairs_at_the_threshold_are_found_with_the_promised_recall(dimension):
     assert family.tables < CrossPolytope.for_recall(10**7, dimension, 0.98, 0.99, probes=1).tables / 2
 
 
-@pytest.mark.parametrize("block_vectors", [1024, 20], ids=["whole buckets", "tiled buckets"])
+@pytest.mark.parametrize("block_vectors", [1024, 6], ids=["whole buckets", "tiled buckets"])
 def test_links_and_components_equal_those_of_all_pairs(spark, block_vectors):
     random = np.random.default_rng(2)
     # A third of the vectors lie around one centre, at distances on both sides of the threshold.
@@ -53,6 +53,12 @@ def test_links_and_components_equal_those_of_all_pairs(spark, block_vectors):
     assert values(found.drop("kept")) == expected_classes(vectors, labels)
 
 
+def test_a_huge_tight_cluster_is_counted_without_comparing_its_pairs(spark):
+    noise = "transform(sequence(1, 16), axis -> axis + xxhash64(id, axis) / 1e20)"
+    found = embedding_duplicates(spark.range(60_000).selectExpr("id AS vec_id", f"{noise} AS embedding"), within=None)
+    assert values(found.groupBy("component_id", "n_links").count()) == [(0, 59_999, 60_000)]
+
+
 def test_odd_rows_and_no_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(10 + number, vector, 0) for number, vector in enumerate(unusable * 2)]

@@ -67,6 +67,13 @@ def test_the_threshold_itself_links_and_only_ascii_is_folded(spark):
     assert [component for _, component in found] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 8]
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    page = prose("page", 80)
+    contents = [f"{page} visitor {number}" for number in range(60_000)] + [f"{page} {prose('long footer', 20)}"]
+    found = near_duplicates(texts(spark, contents))
+    assert values(found.groupBy("component_id", "n_links").count()) == [(0, 60_000, 60_001)]
+
+
 def test_skipping_blocks_yields_just_the_entries_within_reach():
     sets, threshold = related_sets(), Threshold.of(0.8)
     prefixes = [np.arange(threshold.prefix_length(len(tokens))) for tokens in sets]
