@@ -97,7 +97,8 @@ def _bucket_members(hashed: DataFrame, family: CrossPolytope, scratch: Location)
         F.count("*").alias("n_members"), F.bool_or(F.col("probe") % family.probes == 0).alias("is_home")
     )
     shared = materialize(sizes.where("is_home AND n_members > 1").drop("is_home"), scratch)
-    return salted_join(entries, shared, "bucket", "n_members", "node").selectExpr("node", "bucket AS group", "1 AS load")
+    members = salted_join(entries, shared, "bucket", "n_members", "node")
+    return members.selectExpr("node", "bucket AS group", "1 AS load")
 
 
 @dataclass(frozen=True)

@@ -89,7 +89,7 @@ def _classes(
 
 
 def _survey(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Two kinds of rows from one scan: each document's node and size, and the tokens that a task saw in several sets."""
+    """Two kinds of rows from one scan: each document's node and size, and the tokens a task saw in several sets."""
 
     def repeats(sets: dict) -> Columns:
         tokens = np.concatenate(list(sets.values()))

@@ -127,11 +127,12 @@ class LanguageModel:
 
         names = pa.array([*self.languages, UNDETERMINED])
         origins, lasts = words.characters.offsets[rows], np.append(firsts[1:], len(points)) - 1
-        spans = [words.starts[firsts] - origins, words.ends[lasts] - origins, names.take(labels)]
+        fields = [words.starts[firsts] - origins, words.ends[lasts] - origins, names.take(labels)]
+        spans = pa.StructArray.from_arrays(fields, ["start", "end", "lang"])
         return {
             "lang_pred": names.take(np.where(all_letters > 0, winners, len(self.languages))),
             "score": confidence * letters[each, winners] / np.maximum(all_letters, 1),
-            "spans": pa.ListArray.from_arrays(span_offsets, pa.StructArray.from_arrays(spans, ["start", "end", "lang"])),
+            "spans": pa.ListArray.from_arrays(span_offsets, spans),
         }
 
     def _word_points(self, words: _Words, excluded: int) -> np.ndarray:

@@ -58,7 +58,7 @@ class Lexicon:
         self._forget_states()
 
     def match(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each non-empty span of code points, its nearest term (the earliest of equals) or `NO_TERM`; and the edits."""
+        """For each non-empty span of codes, its nearest term (the first of equals) or `NO_TERM`; and the edits."""
         if len(self._states) > _MOST_STATES:
             self._forget_states()
         finals = np.full(len(starts), _DEAD)

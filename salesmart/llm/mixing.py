@@ -51,7 +51,8 @@ class Mixture:
         nothing, other columns are ignored, and an empty table gives no rates.
         """
         domains = classifier.domains
-        if set(weights) - set(domains) or min(weights.values(), default=0) < 0 or (domains and not any(weights.values())):
+        is_sound = min(weights.values(), default=0) >= 0 and (any(weights.values()) or not domains)
+        if not is_sound or set(weights) - set(domains):
             raise ValueError(f"weights must be non-negative, not all zero, and for domains among {domains}")
         with work_folder(documents.sparkSession, "mixing") as scratch:
             members = materialize(classifier.memberships(documents), scratch)

@@ -38,7 +38,7 @@ _FIELDS = {"name": np.int32, "handle": np.int64, "size": np.int32, "position": n
 
 @dataclass(frozen=True)
 class TokenOrder:
-    """A frequency class for each of a fixed number of hash slots. It decides how much work a join is, not its result."""
+    """A frequency class for each of a fixed number of hash slots. It decides a join's cost, never its result."""
 
     classes: np.ndarray
 
@@ -136,7 +136,7 @@ def _promising_entries(threshold: Threshold, shard: pa.RecordBatch) -> Columns:
 
 
 def _may_have_partner(lists: np.ndarray, sizes: np.ndarray, reach: np.ndarray) -> np.ndarray:
-    """For entries sorted by list and size: false only if no other entry of the list and it are in each other's reach."""
+    """For entries sorted by list and size: false only for one that is in mutual reach with no other."""
     by_size, by_reach = pair_keys(lists, sizes), pair_keys(lists, reach)
     result = np.zeros(len(lists), bool)
     result[1:] = np.maximum.accumulate(by_reach)[:-1] >= by_size[1:]

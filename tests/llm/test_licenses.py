@@ -75,7 +75,8 @@ def test_odd_rows_declare_nothing(spark):
 
 def test_the_notices_of_a_stored_corpus(spark, medium_data):
     notices = {"MIT": "under the MIT License", "GPL-3.0": "GNU General Public License, version 3"}
-    corpus, found = stored(medium_data, "documents"), values(document_licenses(spark, medium_data), "doc_id", "licenses")
+    corpus = stored(medium_data, "documents")
+    found = values(document_licenses(spark, medium_data), "doc_id", "licenses")
     for name, notice in notices.items():
         expected = list(corpus.doc_id[corpus.text.str.contains(notice)])
         assert expected and [doc_id for doc_id, licenses in found if name in licenses] == expected

@@ -45,6 +45,6 @@ def test_odd_rows_pass_every_stage(spark, tmp_path):
     assert values(packed.where("start = 0"), "doc_id") == expected[-1]
 
 
-@pytest.mark.parametrize("rows", [[], [(7, "Some words", "en", "a", 10), (8, "some  words")]], ids=["empty", "two rows"])
+@pytest.mark.parametrize("rows", [[], [(7, "Some words", "en", "a", 10), (8, "some  words")]], ids=["empty", "two"])
 def test_the_whole_run(spark, tmp_path, rows):
     assert values(corpus_pipeline.run(spark, write_corpus(tmp_path, rows)), "doc_id") == [row[0] for row in rows[:1]]

@@ -16,7 +16,8 @@ def test_neither_a_hot_key_nor_missing_keys_fill_one_task(spark, configure):
     )
     rows = spark.range(30_000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"))
     joined = salted_join(rows, rows.dropna().groupBy("key").count(), "key", "count", "id", "left")
-    assert values(joined.groupBy("count").agg(F.count_distinct("id"))) == [(None, 10_000), (1, 10_000), (10_000, 10_000)]
+    matched = values(joined.groupBy("count").agg(F.count_distinct("id")))
+    assert matched == [(None, 10_000), (1, 10_000), (10_000, 10_000)]
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3 * 30_000 / 40
 
 

@@ -86,15 +86,16 @@ def test_mentions_point_into_the_text(spark):
 def test_labels_teach_new_terms_and_harmless_look_alikes(spark):
     endings = ["zorblax", "zorblat", "quexhy{}", "", "", ""]
     contents = [f"{prose(n, 30)} {endings[n % 6].format(prose(n, 1))}" for n in range(180)]
-    model = ToxicityModel.train(texts(spark, contents), labels(spark, [(n, 1, int(n % 6 in (0, 2))) for n in range(180)]))
+    known = labels(spark, [(n, 1, int(n % 6 in (0, 2))) for n in range(180)])
+    model = ToxicityModel.train(texts(spark, contents), known)
     unseen = texts(spark, ["a zorblax", "a zorrblax", "a quexhying", "a zorblat", 'the word "zorblax"'])
     assert flagged(model, unseen) == [True, True, True, False, False]
 
 
 def test_odd_rows_and_empty_tables(spark):
     odd = odd_documents(spark)
-    odd_labels = labels(spark, [(1, 1, 0), (2, 1, None), (None, 1, 1), (4, 1, 0), (4, 1, 0), (5, 1, 1), (6, 1, 0), (9, 1, 1)])
-    scored = ToxicityModel.train(odd, odd_labels).score(odd)
+    known = [(1, 1, 0), (2, 1, None), (None, 1, 1), (4, 1, 0), (4, 1, 0), (5, 1, 1), (6, 1, 0), (9, 1, 1)]
+    scored = ToxicityModel.train(odd, labels(spark, known)).score(odd)
     assert scored.where(f"score > 0 AND score < {THRESHOLD}").count() == odd.count()
     assert_passes_extras(scored, "score", "mentions")
 
