@@ -96,7 +96,8 @@ def _likelihoods(patterns: DataFrame) -> DataFrame:
     # Logarithms, because the likelihood of a long history is too small for a double.
     points = patterns.withColumn("points", F.zip_with(_array(_BUYS), _array(_LEAVES), at_point))
     relative = F.transform("points.log", lambda log: F.exp(log - F.col("peak"))).alias("likelihood")
-    return points.withColumn("peak", F.array_max("points.log")).select(*patterns.columns, relative, "points.still_there")
+    peaked = points.withColumn("peak", F.array_max("points.log"))
+    return peaked.select(*patterns.columns, relative, "points.still_there")
 
 
 def _fit(patterns: DataFrame) -> np.ndarray:

@@ -1,4 +1,6 @@
-WITH days AS (SELECT store_id, transaction_date AS sold_on, count(*) AS orders FROM ${silver_transactions} GROUP BY ALL),
+WITH days AS (
+    SELECT store_id, transaction_date AS sold_on, count(*) AS orders FROM ${silver_transactions} GROUP BY ALL
+),
 stores AS (SELECT store_id, min(sold_on) AS opened, max(max(sold_on)) OVER () AS latest FROM days GROUP BY store_id),
 silent AS (
     SELECT *, sold_on - (row_number() OVER (PARTITION BY store_id ORDER BY sold_on))::INTEGER AS run

@@ -70,7 +70,8 @@ def _moved(tallies: BucketedTable, steps: DataFrame, batch_id: int) -> DataFrame
     before = stored.select("owner", "day", F.struct("orders", "cents", "batch_id").alias("before"))
     pending = (~F.col("before.batch_id").eqNullSafe(batch_id)).cast("int")
     sums = {name: F.zeroifnull(f"before.{name}") + pending * F.col(name) for name in ("orders", "cents")}
-    return steps.join(before, ["owner", "day"], "left").withColumns({"moved_by": F.col("orders"), **sums}).drop("before")
+    both = steps.join(before, ["owner", "day"], "left")
+    return both.withColumns({"moved_by": F.col("orders"), **sums}).drop("before")
 
 
 def _totals(tallies: DataFrame) -> DataFrame:

@@ -86,7 +86,8 @@ def test_a_stopped_update_blocks_readers_until_it_is_run_again(spark, lake, tmp_
 
 
 def test_an_older_delivery_cannot_bring_back_a_voided_sale(spark, lake):
-    voided, corrected = (sale("T2", quantity=units, received_at=datetime(2025, 1, day)) for units, day in [(0, 9), (7, 2)])
+    voided = sale("T2", quantity=0, received_at=datetime(2025, 1, 9))
+    corrected = sale("T2", quantity=7, received_at=datetime(2025, 1, 2))
     for update in (voided, corrected):
         merges.apply_delivery(Lake.open(Location(spark, lake)), frame(spark, "transaction_updates", [update]))
     assert monthly_revenue(spark, lake) == [("2024-01", 36.0)]

@@ -146,11 +146,8 @@ def test_expected_spend_beats_repeating_the_past_year(data, sales, history):
 
 
 def test_a_long_history_does_not_inflate_expected_spend(spark, data):
-    sales = [
-        sale(f"{years}-{period}", customer_id=f"C{years}", transaction_ts=str(date(2024, 12, 1) - timedelta(30 * period)))
-        for years in (5, 10)
-        for period in range(12 * years)
-    ]
+    days = [str(date(2024, 12, 1) - timedelta(30 * period)) for period in range(120)]
+    sales = [sale(f"{n} {day}", customer_id=f"C{n}", transaction_ts=day) for n in (5, 10) for day in days[: 12 * n]]
     ten_years, five_years = values(lifetime_values(clean(spark, sales), data.customers()), "expected_spend_next_year")
     assert 100 < ten_years <= 120 and ten_years == pytest.approx(five_years, rel=0.05)
 

@@ -92,7 +92,7 @@ def test_buckets_follow_the_size_of_their_table(spark, folder):
     assert values(table.find(spark.range(998, 1002))) == [998, 999]
 
 
-@pytest.mark.parametrize("layout", [Table, lambda place: PartitionedTable(place, "month")], ids=["plain", "partitioned"])
+@pytest.mark.parametrize("layout", [Table, lambda at: PartitionedTable(at, "month")], ids=["plain", "partitioned"])
 def test_a_failed_overwrite_keeps_the_old_rows(spark, folder, layout):
     table = layout(folder / "table")
     table.write(frame(spark, LAYOUT, STORED))

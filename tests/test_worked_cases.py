@@ -88,7 +88,7 @@ def test_class_a_ends_once_exactly_eighty_percent_lie_ahead(spark):
 
 
 def test_buyers_who_tie_share_their_scores(spark, tmp_path):
-    sales = [sale(f"T{n}", customer_id=f"C{n}", total_amount=spend) for n, spend in enumerate([1.0, 2.0, 2.0, 2.0, 9.0])]
+    sales = [sale(f"T{n}", customer_id=f"C{n}", total_amount=spend) for n, spend in enumerate([1, 2, 2, 2, 9])]
     scores = analytics.customer_rfm_scores(spark, write_dataset(tmp_path, raw_transactions=sales))
     assert values(scores, "monetary_score") == [1, 2, 2, 2, 5]
     assert set(values(scores, "recency_score", "frequency_score")) == {(1, 1)}
