@@ -23,8 +23,12 @@ _scope: ContextVar[WorkFolder | None] = ContextVar("scratch_scope", default=None
 
 def work_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A new, empty scratch folder. It lasts until it is discarded, or its `scratch_scope` or the process ends."""
-    if scope := _scope.get():
-        return WorkFolder(Location(spark, scope.uri), label)
+    scope = _scope.get()
+    return WorkFolder(Location(spark, scope.uri), label) if scope else lasting_folder(spark, label)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """Like `work_folder`, but outside any `scratch_scope`."""
     root = shared_root(spark)
     with _lock:
         if root not in _process_folders:
