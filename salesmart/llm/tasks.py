@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 import salesmart
 from salesmart.llm.arrays import changes, offsets_of
 from salesmart.llm.relational import TEXT, unpacked
-from salesmart.sources.scratch import work_folder
+from salesmart.sources.scratch import lasting_folder
 
 # Working arrays take up to 50 times the bytes of the text they describe.
 CHUNK_BYTES = 2 * 2**20
@@ -137,6 +137,7 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    shared = work_folder(spark, "code") / name
+    # An executor that replaces a lost one fetches the archive again, at any later time.
+    shared = lasting_folder(spark, "code") / name
     shared.write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(shared.uri)
