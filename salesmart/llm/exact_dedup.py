@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.relational import WHITE_SPACE, fair_share, ids_and_texts, shuffle_width
+from salesmart.llm.relational import WHITE_SPACE, fair_share, ids_and_texts, scattered, shuffle_width
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
 
@@ -60,8 +60,8 @@ class HashIndex:
         entries = self.table("entries")
         spread = entries.where("overflows").drop("keep_id", "group_size")
         merged = spread.join(self.table("overflow"), ["key", "page", "link"])
-        kept = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        rows = entries.where(~F.col("overflows")).unionByName(merged)
+        kept = F.col("leads") & (F.col("page") == F.col("keep_page"))
+        rows = entries.where(~F.col("overflows")).withColumn("keep_page", F.col("page")).unionByName(merged)
         return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
     def _store(self, name: str, rows: DataFrame) -> None:
@@ -129,7 +129,7 @@ def _measured(directory: DataFrame, depth: int, cells: DataFrame, capacity: int)
 def _chain(keyed: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     """Send every text to the owner of its page, which numbers the different texts of each key."""
     slotted = keyed.withColumn("slot", _leading_bits(depth)).join(F.broadcast(directory), "slot", "left")
-    page, overflows = F.pmod(F.xxhash64("doc_id"), F.col("pages")), F.col("pages") > 1
+    page, overflows = F.pmod(scattered("doc_id"), F.col("pages")), F.col("pages") > 1
     placed = slotted.select("bucket", page.alias("page"), overflows.alias("overflows"), "key", "doc_id", "text")
 
     chain = ["key", "bucket", "page"]
@@ -154,6 +154,8 @@ def _merge_pages(entries: DataFrame) -> DataFrame:
     """Compare the one text that each link of an overflow page has stored with those of the other pages."""
     links = entries.where(F.isnotnull("text"))
     groups = links.groupBy("key", "text").agg(
-        F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+        F.min("keep_id").alias("keep_id"),
+        F.min_by("page", F.struct(F.isnull("keep_id"), "keep_id", "page")).alias("keep_page"),
+        F.sum("group_size").alias("group_size"),
     )
     return links.select("key", "text", "page", "link").join(groups, ["key", "text"]).drop("text")

@@ -186,8 +186,9 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 
 def _best_apart(ranked: list[tuple[int, int, Match]]) -> list[Match]:
-    chosen = []
+    chosen, covered = [], bytearray(max((match.end for *_, match in ranked), default=0))
     for *_, match in sorted(ranked):
-        if all(2 * (min(match.end, it.end) - max(match.start, it.start)) <= match.end - match.start for it in chosen):
+        if 2 * covered.count(1, match.start, match.end) <= match.end - match.start:
             chosen.append(match)
+            covered[match.start : match.end] = b"\1" * (match.end - match.start)
     return sorted(chosen, key=lambda match: match.start)

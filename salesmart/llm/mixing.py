@@ -64,22 +64,26 @@ class Mixture:
             return cls(materialize(fitted), dict(zip(domains, wanted)), dict(zip(domains, expected)))
 
     def plan(self, seed: int = 0) -> DataFrame:
-        """For every fitted row: `doc_id`, `n_tokens`, likeliest `domain`, `posteriors`, `rate` and drawn `copies`."""
+        """Each distinct row's `doc_id`, `n_tokens`, likeliest `domain`, `posteriors`, `rate` and drawn `copies`.
+
+        `repeats` tells how many input rows it stands for; each of them is used that often.
+        """
         names = F.array(*map(F.lit, self.wanted)).cast("array<string>")
         likeliest = F.get(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1)
-        return _repeated(self.rates, F.col("repeats")).select(
+        return self.rates.select(
             "row_key.doc_id",
             "n_tokens",
             likeliest.alias("domain"),
             F.map_from_arrays(names, "posteriors").alias("posteriors"),
             "rate",
             _copies(seed).alias("copies"),
+            "repeats",
         )
 
     def resample(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """Each of the fitted documents as often as `plan` says, with a `copy` number in place of any such column."""
         counted = attach(documents, self.rates.select("row_key", _copies(seed).alias("copy")))
-        return _repeated(counted, F.col("copy"))
+        return counted.withColumn("copy", F.explode(F.when(F.col("copy") > 0, F.sequence(F.lit(1), "copy"))))
 
 
 def tempered_weights(
@@ -150,7 +154,3 @@ def _projected(rate: Column, max_rate: float | None) -> Column:
 def _copies(seed: int) -> Column:
     """The rate, rounded up or down at random so that it is right on average."""
     return F.floor(F.col("rate") + lot(f"mixing {seed}", "row_key"))
-
-
-def _repeated(rows: DataFrame, times: Column) -> DataFrame:
-    return rows.withColumn("copy", F.explode(F.when(times > 0, F.sequence(F.lit(1), times))))

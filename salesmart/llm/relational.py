@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.dedup import keep_least
+
 DOC_ID = "CAST(doc_id AS BIGINT)"
 TEXT = "CAST(text AS STRING)"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
@@ -47,11 +49,12 @@ def lot(purpose: str, *columns: Column | str) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int) -> DataFrame:
-    """Documents joined with a repeatable sample of at most `most_rows` labels. The corpus is not shuffled."""
+    """A repeatable sample of at most `most_rows` labels, each with one document. The corpus is not shuffled."""
     draw = lot("sample", *labels.columns)
     # The filter keeps what the tasks hand to the limit small, however many tasks there are.
     drawn = labels.where(draw < 2 * most_rows / max(labels.count(), 1)).orderBy(draw).limit(most_rows)
-    return documents.join(F.broadcast(drawn.distinct()), "doc_id")
+    labelled = documents.join(F.broadcast(drawn), "doc_id")
+    return keep_least(labelled, ["doc_id"], labelled.columns[1:])
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
@@ -69,6 +72,11 @@ def fair_share(table: DataFrame, weight: str) -> int:
     return (table.agg(F.sum(weight)).first()[0] or 0) // shuffle_width(table) + 1
 
 
+def scattered(column: str) -> Column:
+    """A hash that spreads rows even if very many agree in the column. A retried task draws the same values."""
+    return F.xxhash64(column, F.spark_partition_id())
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, count: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -79,7 +87,7 @@ def salted_join(
     """
     pieces = F.greatest(F.ceil(F.col(count) / max(fair_share(table, count) / 4, 16)), F.lit(1))
     hot = table.select(key, pieces.alias("_pieces")).where(F.col("_pieces") > 1)
-    draw = F.xxhash64(spread_by)
+    draw = scattered(spread_by)
     salt = F.when(F.isnull(key), draw).otherwise(F.pmod(draw, F.coalesce("_pieces", F.lit(1))))
     dealt = rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_pieces")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))

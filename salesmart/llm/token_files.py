@@ -58,7 +58,9 @@ def write_token_files(
             yield {"shard": [shard], "file": [name], "n_documents": [writer.n_documents], "n_tokens": [writer.n_tokens]}
 
     by_id = F.asc_nulls_last("doc_id")
-    ordered = ids_and_texts(documents).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    # The opening of the text divides the rows of a hot or missing id.
+    ranged = ids_and_texts(documents).repartitionByRange(by_id, F.substring("text", 1, 32))
+    ordered = ranged.sortWithinPartitions(by_id, "text")
     readable = ordered.withColumn("text", F.make_valid_utf8("text"))
     written = map_batches(readable, write_range, "shard long, file string, n_documents long, n_tokens long")
     with materialized(written) as shards:

@@ -85,8 +85,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the whole texts of at most `most_examples` of the `labels` (`doc_id`, `toxic` 0 or 1).
 
-        Labels that are null or name no document are ignored, and a text with the same label twice counts once.
-        Without any, the model knows only the seed terms.
+        Labels that are null or name no document are ignored. An id counts once, as does a text that has the same
+        label twice. Without any label, the model knows only the seed terms.
         """
         known = labels.selectExpr(f"{DOC_ID} AS doc_id", "CAST(toxic AS INT) > 0 AS toxic").dropna()
         sample = labelled_sample(ids_and_texts(documents), known, most_examples).select("text", "toxic").distinct()

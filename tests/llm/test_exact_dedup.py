@@ -39,6 +39,11 @@ def test_only_runs_of_ascii_white_space_are_folded(spark):
     assert found[1][2] == hashlib.sha256(b"a b").hexdigest()
 
 
+def test_one_of_very_many_repeats_of_a_row_is_kept(spark):
+    found = exact_duplicates(spark.range(1000, numPartitions=10).selectExpr("7 AS doc_id", "'same' AS text"))
+    assert values(found.groupBy("keep_id", "group_size", "kept").count()) == [(7, 1000, False, 999), (7, 1000, True, 1)]
+
+
 def test_odd_rows_and_no_rows(spark):
     assert values(exact_duplicates(odd_documents(spark)).drop("text_sha256")) == [
         (None, None, 1, True),

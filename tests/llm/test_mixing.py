@@ -89,8 +89,8 @@ def test_odd_rows_and_empty_tables(spark, classifier):
     untrained = DomainClassifier.train(frame(spark, "text string, domain string", []))
     for model in (classifier, untrained):
         mixture = Mixture.fit(odd, model, tempered_weights(model, temperature=1))
-        found = values(mixture.plan(), "doc_id", "n_tokens", "copies")
-        assert found[2:7] == [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 4, 1), (4, 4, 1)]
+        found = values(mixture.plan(), "doc_id", "n_tokens", "copies", "repeats")
+        assert found[2:6] == [(1, 0, 0, 1), (2, 0, 0, 1), (3, 0, 0, 1), (4, 4, 1, 2)]
         assert values(mixture.resample(odd), "doc_id") == [None, None, 4, 4, 5, 5, 6]
     assert_passes_extras(mixture.resample(odd), "copy")
     assert Mixture.fit(texts(spark, []), classifier, {"law": 1}).plan().collect() == []
