@@ -49,8 +49,9 @@ class TokenOrder:
         total = counted.agg(F.sum("counts")).first()[0] or 0
         slots = counted.groupBy((F.col("tokens") % _SLOTS).cast("int").alias("slot")).agg(F.sum("counts").alias("n"))
         # Only so many slots can hold more than this share of the total.
-        common = slots.where(F.col("n") > total / _MOST_COMMON_SLOTS)
-        found = common.select("slot", F.least(F.log2("n"), F.lit(_TOP_CLASS)).cast("byte").alias("class")).toArrow()
+        least = max(total / _MOST_COMMON_SLOTS, 1)
+        grade = F.least(1 + F.log2(F.col("n") / least), F.lit(_TOP_CLASS)).cast("byte").alias("class")
+        found = slots.where(F.col("n") > least).select("slot", grade).toArrow()
         classes = np.zeros(_SLOTS, np.int8)
         classes[found["slot"].to_numpy()] = found["class"].to_numpy()
         return cls(classes)

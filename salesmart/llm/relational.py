@@ -54,7 +54,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_rows: int) ->
     # The filter keeps what the tasks hand to the limit small, however many tasks there are.
     drawn = labels.where(draw < 2 * most_rows / max(labels.count(), 1)).orderBy(draw).limit(most_rows)
     labelled = documents.join(F.broadcast(drawn), "doc_id")
-    return keep_least(labelled, ["doc_id"], labelled.columns[1:])
+    return keep_least(labelled, ["doc_id"], labelled.columns)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

@@ -28,19 +28,23 @@ _LEAST_GAIN = 1.4
 def mine_terms(examples: DataFrame, most_terms: int, scratch: Location) -> list[str]:
     """Terms for a stored, bounded sample of `example` number, `text` and boolean `toxic`, the most useful first.
 
-    Spark counts every word and stem by label. Many are confined to toxic texts by chance, or because one toxic text
-    has many copies. So terms are then chosen greedily by how much they explain that earlier ones have not.
+    Spark counts every word and stem by label. Many are confined to toxic texts by chance, so terms are then chosen
+    greedily by how much they explain that earlier ones have not.
     """
     worded = annotate(examples, lambda texts: {"words": distinct_words(texts)}, "words array<string>")
-    uses = materialize(worded.drop("text"), scratch).select("example", "toxic", F.explode("words").alias("word"))
+    uses = materialize(worded.drop("text"), scratch).select("*", F.posexplode("words").alias("place", "word"))
     uses = uses.where(F.length("word") <= _LONGEST_WORD)
+    # A word that keeps following the same word comes from copies of one text, which are one piece of evidence.
+    phrases = uses.where("toxic").groupBy("word", F.get("words", F.col("place") - 1))
+    in_toxic = materialize(phrases.agg(F.min("example").alias("example")).select("example", "word"), scratch)
 
-    vocabulary = uses.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~uses.toxic).alias("clean"))
+    labelled = uses.where("NOT toxic").select("word", "toxic").union(in_toxic.select("word", F.lit(True)))
+    vocabulary = labelled.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.expr("count_if(NOT toxic) clean"))
     terms = vocabulary.withColumn("term", _terms_matching("word")).groupBy("term")
     totals = terms.agg(F.sum("toxic").alias("toxic_uses"), F.sum("clean").alias("clean_uses"))
     candidates = materialize(totals.where(F.col("toxic_uses") > 2 * F.col("clean_uses") + 2), scratch)
 
-    toxic_uses = uses.where("toxic").select("example", "word", _terms_matching("word").alias("term"))
+    toxic_uses = in_toxic.withColumn("term", _terms_matching("word"))
     attested = [F.desc(F.col("toxic_uses") - 2 * F.col("clean_uses")), F.desc(F.length("term")), "term", "word"]
     nominations = (
         salted_join(toxic_uses, candidates, "term", "toxic_uses", "example")

@@ -92,6 +92,12 @@ def test_labels_teach_new_terms_and_harmless_look_alikes(spark):
     assert flagged(model, unseen) == [True, True, True, False, False]
 
 
+def test_copies_of_one_toxic_text_do_not_make_its_other_words_terms(spark):
+    contents = [f"{prose('copied', 50)} idiot {number}" for number in range(40)] + [prose(n, 50) for n in range(40)]
+    known = labels(spark, [(number, 1, int(number < 40)) for number in range(80)])
+    assert ToxicityModel.train(texts(spark, contents), known, seed_terms=["idiot"]).terms == ["idiot"]
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd = odd_documents(spark)
     known = [(1, 1, 0), (2, 1, None), (None, 1, 1), (4, 1, 0), (4, 1, 0), (5, 1, 1), (6, 1, 0), (9, 1, 1)]
