@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_label
 from salesmart.plans.dataset import Dataset
-from salesmart.plans.gold import BY_CUSTOMER, DAILY, ENRICHED, GOLD_TABLES, GoldTable
+from salesmart.plans.gold import DAILY, ENRICHED, GOLD_TABLES, GoldTable
 from salesmart.sources.files import Location
 from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Source
 from salesmart.sources.scratch import work_folder
@@ -104,8 +104,8 @@ class Lake:
             return by_month(location)
         if self.mergeable and table is DAILY:
             return by_month_of(location, DAILY.key)
-        if self.mergeable and table is BY_CUSTOMER:
-            return by_customer(location)
+        if self.mergeable and not table.by_period:
+            return BucketedTable(location, [table.key])
         return Table(location, self.file_format)
 
     def latest_updates(self) -> BucketedTable:

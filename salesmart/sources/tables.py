@@ -5,7 +5,7 @@ and the new files are renamed into it. So a job that fails keeps the old rows, a
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -76,12 +76,7 @@ class Table:
             raise
 
     def _replace(self, rows: DataFrame) -> None:
-        staging = WorkFolder(self.location.parent(), _STAGING)
-        try:
-            self._save(rows, staging, "append")
-        except BaseException:
-            staging.discard()
-            raise
+        staging = _staged(self.location.parent(), lambda folder: self._save(rows, folder, "append"))
         self._save(rows.limit(0), self.location, "overwrite")
         _move_files(staging, self.location)
         staging.discard()
@@ -178,8 +173,7 @@ class PartitionedTable:
             self._note(notes)
 
     def _rewrite(self, rows: DataFrame, partition: Column, replacing: Sequence[str], notes: dict[str, str]) -> None:
-        staging = WorkFolder(self.location, _STAGING)
-        self._save(rows, partition, staging / "rows")
+        staging = _staged(self.location, lambda folder: self._save(rows, partition, folder / "rows"))
         emptied = sorted(set(replacing) & set(self._stored_partitions()))
         (staging / _READY).publish_text(json.dumps({"emptied": emptied, "notes": notes}))
         self._publish(staging)
@@ -285,6 +279,17 @@ class BucketedTable(PartitionedTable):
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
 
 
+def _staged(parent: Location, fill: Callable[[Location], None]) -> WorkFolder:
+    """A new folder that has been filled completely. It outlasts a later failure, since recovery may need it."""
+    staging = WorkFolder(parent, _STAGING)
+    try:
+        fill(staging)
+    except BaseException:
+        staging.discard()
+        raise
+    return staging
+
+
 def _move_files(source: Location, target: Location) -> None:
     for name in source.data_names():
         (source / name).move_to(target / name)

@@ -1,12 +1,12 @@
 """Cases worked out by hand, at the edges of the business rules, and laws that tie tables together."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from salesmart.analytics import queries as analytics
 from salesmart.analytics.finance import revenue_bridge
 from salesmart.analytics.products import abc_classes, discount_levels
+from salesmart.catalog import QUERIES
 from salesmart.incremental.changes import SaleChanges
 from salesmart.incremental.merges import apply_delivery
 from salesmart.jobs.lake import Lake
@@ -19,6 +19,20 @@ from salesmart.sources.schemas import DIMENSIONS, TRANSACTIONS
 from tests.support import assert_same_table, clean, frame, sale, values, write_dataset
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a ready-made query on raw tables that are given as rows."""
+
+    def on_rows(query, sales=(), **others):
+        return QUERIES[query](spark, write_dataset(tmp_path, raw_transactions=sales, **others))
+
+    return on_rows
+
+
+def received(day, *identity, **changes):
+    return sale(*identity, received_at=datetime(2025, 1, day), **changes)
+
+
 def test_the_bridge_spans_months_without_sales(spark):
     sales = [
         sale("A", transaction_ts="2024-01-10", quantity=2),
@@ -87,9 +101,9 @@ def test_class_a_ends_once_exactly_eighty_percent_lie_ahead(spark):
     assert ["".join(values(abc_classes(each), "abc_class")) for each in sales] == ["AABC", "ABC"]
 
 
-def test_buyers_who_tie_share_their_scores(spark, tmp_path):
+def test_buyers_who_tie_share_their_scores(run):
     sales = [sale(f"T{n}", customer_id=f"C{n}", total_amount=spend) for n, spend in enumerate([1, 2, 2, 2, 9])]
-    scores = analytics.customer_rfm_scores(spark, write_dataset(tmp_path, raw_transactions=sales))
+    scores = run("customer_rfm_scores", sales)
     assert values(scores, "monetary_score") == [1, 2, 2, 2, 5]
     assert set(values(scores, "recency_score", "frequency_score")) == {(1, 1)}
 
@@ -106,3 +120,64 @@ def test_a_delivery_applied_twice_equals_a_full_rebuild(spark, small_data):
     silver[TRANSACTIONS] = SaleChanges.from_delivery(updates).applied_to(data.transactions())
     for table in gold.GOLD_TABLES:
         assert_same_table(lake.gold(table).read(), table.build(silver))
+
+
+def test_returns_are_set_against_sales(run):
+    found = run("category_returns", [sale("A", quantity=3), sale("B", quantity=-1), sale("C", quantity=0)])
+    assert values(found) == [("2024-03", None, 3, 1, 33.33, 30.0, 10.0, 20.0)]
+
+
+def test_a_promotion_is_credited_with_its_new_buyers(run):
+    offer = {"promo_code": " spring", "discount_pct": 0.25}
+    updates = [received(1, "B", **offer), received(1, "C", customer_id="new", quantity=2, **offer)]
+    found = run("promotion_performance", [sale("A")], transaction_updates=updates)
+    assert values(found) == [("SPRING", 2, 2, 1, 22.5, 7.5, 11.25)]
+
+
+def test_the_change_log_adds_up_to_the_change_in_revenue(run):
+    updates = [received(1, "same"), received(1, "fixed", quantity=9), received(2, "fixed", quantity=2)]
+    updates += [received(1, "voided", quantity=0), received(1, "new", quantity=5), received(1, "unknown", quantity=0)]
+    log = run("sales_change_log", [sale("same"), sale("fixed"), sale("voided")], transaction_updates=updates)
+    assert values(log, "transaction_id", "change_type", "changed_columns", "revenue_change") == [
+        ("fixed", "update", "quantity,total_amount", 10.0),
+        ("new", "insert", None, 50.0),
+        ("voided", "delete", None, -10.0),
+    ]
+
+
+def test_a_customer_update_inherits_nothing(run):
+    customers = [{"customer_id": "C1", "age": 20, "city": "old"}, {"customer_id": "C2", "age": 41}]
+    updates = [
+        {"customer_id": "C1", "changed_at": datetime(2025, 1, 2)},
+        {"customer_id": "C1", "changed_at": datetime(2025, 1, 1), "age": 99, "city": "stale"},
+        {"customer_id": "C3", "changed_at": datetime(2025, 1, 1), "age": 5, "city": "new"},
+    ]
+    merged = values(run("customers_upsert", raw_customers=customers, customer_updates=updates), "age", "city")
+    assert merged == [(5, "New"), (31, "Unknown"), (41, "Unknown")]
+
+
+def test_only_a_valid_change_makes_a_product_version(run):
+    prices = {datetime(2024, month, 1): price for month, price in enumerate([5.0, 6.0, 0.0, 6.0, 5.0], 1)}
+    updates = [{"product_id": "P1", "unit_price": price, "changed_at": at} for at, price in prices.items()]
+    history = run("product_history", raw_products=[{"product_id": "P1", "unit_price": 5.0}], product_updates=updates)
+    expected = [(1, 5.0, datetime(2024, 2, 1)), (2, 6.0, datetime(2024, 5, 1)), (3, 5.0, None)]
+    assert values(history, "version_no", "unit_price", "valid_to") == expected
+
+
+def test_half_the_price_and_four_times_the_units_is_an_elasticity_of_minus_two(run):
+    sales = [sale("A"), sale("B", discount_pct=0.5, quantity=4), sale("C", product_id="P2", unit_price=1.0)]
+    assert values(run("price_elasticity", sales), "elasticity") == pytest.approx([-2])
+
+
+def test_a_buyer_lapses_in_a_silent_month_and_then_returns(run):
+    visits = [("C1", 1), ("C2", 1), ("C3", 1), ("C1", 2), ("C2", 4)]
+    sales = [sale(f"{who}{month}", customer_id=who, transaction_ts=f"2024-0{month}-01") for who, month in visits]
+    flow = values(run("monthly_customer_flow", sales))
+    assert [month[1:] for month in flow] == [(3, 3, 0, 0, 0), (1, 0, 1, 0, 2), (0, 0, 0, 0, 1), (1, 0, 0, 1, 0)]
+    assert values(run("cohort_retention", sales), "months_since", "retention_pct") == [(0, 100), (1, 33.33), (3, 33.33)]
+
+
+def test_a_trailing_week_has_seven_days_and_the_year_starts_anew(run):
+    sales = [sale("A", transaction_ts="2023-12-27"), sale("B", transaction_ts="2024-01-03", quantity=2)]
+    series = values(run("store_rolling_revenue", sales), "calendar_date", "revenue_7d", "revenue_28d", "revenue_ytd")
+    assert [day[1:] for day in series] == [(10, 10, 10)] * 5 + [(10, 10, 0)] * 2 + [(20, 30, 20)]
