@@ -14,7 +14,7 @@ from salesmart.plans.gold import DAILY, ENRICHED, GOLD_TABLES, GoldTable
 from salesmart.sources.files import Location
 from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Source
 from salesmart.sources.scratch import work_folder
-from salesmart.sources.tables import ROWS_PER_BUCKET, BucketedTable, PartitionedTable, Table
+from salesmart.sources.tables import BucketedTable, PartitionedTable, Table
 
 _STATUS = "_status.json"
 
@@ -42,11 +42,6 @@ def by_day(location: Location, day: Column | str = "transaction_date") -> Partit
     return PartitionedTable(location, "day", F.to_date(day))
 
 
-def by_customer(location: Location, rows_per_bucket: int = ROWS_PER_BUCKET) -> BucketedTable:
-    """A table partitioned into buckets of customer ids, whose number follows its size."""
-    return BucketedTable(location, ["customer_id"], rows_per_bucket)
-
-
 @dataclass(frozen=True)
 class Lake:
     """Where and how the tables are stored.
@@ -94,7 +89,7 @@ class Lake:
         if self.mergeable and source is TRANSACTIONS:
             return by_month(location)
         if self.mergeable and source is CUSTOMERS:
-            return by_customer(location)
+            return BucketedTable(location, [source.key])
         return Table(location, self.file_format)
 
     def gold(self, table: GoldTable) -> Table | PartitionedTable:

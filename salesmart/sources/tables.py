@@ -47,9 +47,9 @@ class Table:
         self.location = location
         self.file_format = file_format
 
-    def read(self) -> DataFrame:
-        """The current rows, with every column that an append has added."""
-        reader = self.location.spark.read.format(self.file_format)
+    def read(self, merge_schema: bool = False) -> DataFrame:
+        """The current rows, with every column that an append has added. If others append too, `merge_schema`."""
+        reader = self.location.spark.read.format(self.file_format).option("mergeSchema", merge_schema)
         if widened := self.location.names(f"{_WIDENED}*.json"):
             reader = reader.schema(_read_schema(self.location / widened[-1]))
         return reader.load(self.location.uri)
@@ -139,8 +139,7 @@ class PartitionedTable:
         the search for them. Both inputs are read twice, so pass stored ones.
         """
         if not self.exists():
-            if any(not name.startswith(f"{self.column}=") for name in self.location.data_names()):
-                raise TableExistsError(f"{self.location.uri} already holds other data")
+            self._refuse_other_data()
             self.write(rows)
             return self._stored_partitions()
 
@@ -148,9 +147,18 @@ class PartitionedTable:
         partitions = sorted(self._touched(rows, replaced) if partitions is None else partitions)
         if partitions:
             kept = self.read(partitions).join(replaced, replaced.columns, "left_anti")
-            self._rewrite(rows.select(*self._schema().names).unionByName(kept), self.partition(), partitions, {})
+            self.replace(partitions, rows.select(*self._schema().names).unionByName(kept))
         return partitions
 
+    def replace(self, partitions: Sequence[str], rows: DataFrame, notes: dict[str, str] | None = None) -> None:
+        """Make `rows` the whole content of the given partitions, and store small hidden files in the same change."""
+        if self.exists():
+            self.recover()
+            self._rewrite(rows, self.partition(), partitions, notes or {})
+        else:
+            self._refuse_other_data()
+            self._write(rows, self.partition(), notes or {})
+
     def recover(self) -> None:
         """Complete a change that was stopped while its partitions were being put in place, if there is one."""
         for name in self.location.names(f"{_STAGING}*"):
@@ -158,6 +166,11 @@ class PartitionedTable:
             if (staging / _READY).exists() and not (staging / _DONE).exists():
                 self._publish(staging)
 
+    def _refuse_other_data(self) -> None:
+        """A table may only start in a folder with nothing but the remains of an earlier attempt."""
+        if any(not name.startswith(f"{self.column}=") for name in self.location.data_names()):
+            raise TableExistsError(f"{self.location.uri} already holds other data")
+
     def _touched(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
         removed = self.read().join(replaced, replaced.columns, "left_semi")
         return self.partitions_of(removed.unionByName(rows.select(*removed.columns)))

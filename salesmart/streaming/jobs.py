@@ -20,11 +20,12 @@ from salesmart.operators.joins import matching
 from salesmart.plans import gold
 from salesmart.plans.silver import conform_transactions
 from salesmart.sources.files import Location
+from salesmart.sources.runs import SortedRuns
 from salesmart.sources.schemas import SALES, TRANSACTIONS, Source
 from salesmart.sources.scratch import materialize, scratch_scope, work_folder
-from salesmart.sources.tables import ROWS_PER_BUCKET, BucketedTable, PartitionedTable, Table
+from salesmart.sources.tables import PartitionedTable, Table
 from salesmart.streaming.leaders import Leaders, leading_copies
-from salesmart.streaming.profiles import tally_table, update_profiles
+from salesmart.streaming.profiles import TALLY_KEYS, update_profiles
 
 Publish = Callable[[Leaders], object]
 
@@ -53,21 +54,19 @@ def maintain_silver(raw: DataFrame, table: PartitionedTable, state: Location) ->
     return _deduplicating(raw, TRANSACTIONS, state, lambda batch: batch.apply_to(table))
 
 
-def apply_updates(
-    updates: DataFrame, table: PartitionedTable, state: Location, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> DataStreamWriter:
+def apply_updates(updates: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
     """Merge new, corrected and voided transactions into sales stored by day or month, the latest `received_at` winning.
 
     The state remembers voids too, so an older update that arrives later cannot bring a sale back. The first batch
     notes where each of the starting sales lies, so that no later one has to search the table.
     """
-    origins = BucketedTable(state / "origins", [TRANSACTIONS.key], rows_per_bucket)
+    origins = SortedRuns(state / "origins", [TRANSACTIONS.key])
 
     def publish(batch: Leaders) -> None:
         changes, days = batch.changes(), batch.days()
         if not origins.exists():
             starting = table.read() if table.exists() else changes.sales.limit(0)
-            origins.write(starting.select(TRANSACTIONS.key, *days.columns))
+            origins.merge(starting.select(TRANSACTIONS.key, *days.columns))
         days = days.union(origins.find(changes.ids).select(*days.columns))
         table.merge(changes.sales, changes.ids, table.partitions_of(days))
 
@@ -114,11 +113,16 @@ def maintain_sliding_revenue(raw: DataFrame, table: PartitionedTable, state: Loc
     return _deduplicating(raw, SALES, state, publish)
 
 
+def profile_table(location: Location) -> SortedRuns:
+    """The table that `maintain_customer_profiles` keeps, to which a batch writes only the profiles it changes."""
+    return SortedRuns(location, ["customer_id"])
+
+
 def maintain_customer_profiles(
-    raw: DataFrame, customers: DataFrame, table: BucketedTable, state: Location
+    raw: DataFrame, customers: DataFrame, table: SortedRuns, state: Location
 ) -> DataStreamWriter:
     """Keep the customer summary current, redoing only the customers that a batch affects."""
-    sales, tallies = by_day(state / "sales"), tally_table(state / "tallies", table.rows_per_bucket)
+    sales, tallies = by_day(state / "sales"), SortedRuns(state / "tallies", TALLY_KEYS)
     return _deduplicating(raw, SALES, state, lambda batch: update_profiles(batch, sales, tallies, table, customers))
 
 

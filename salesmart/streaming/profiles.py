@@ -4,7 +4,7 @@ A shared walk-in account is in every batch, and its past is a tenth of all sales
 tallies of orders and cents, which a batch moves up for the sales it adds and down for those it displaces:
 
     customer and day       bounded by the calendar; gives orders, spend and the last purchase
-    customer and product   spread over all buckets; tells when a product is first bought, or no longer
+    customer and product   found one by one; tells when a product is first bought, or no longer
     customer alone         counts in `orders` the products with a tally above 0
 """
 
@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import from_cents, rounded_ratio, to_cents
 from salesmart.operators.joins import union_all
 from salesmart.plans.gold import describe_customers
-from salesmart.sources.files import Location
+from salesmart.sources.runs import SortedRuns
 from salesmart.sources.scratch import materialize
-from salesmart.sources.tables import BucketedTable, PartitionedTable
+from salesmart.sources.tables import PartitionedTable
 from salesmart.streaming.leaders import Leaders
 
+# The `owner` is a customer with or without a product, so one search finds all of a customer's days.
+TALLY_KEYS = ["owner", "day"]
+
 
 def update_profiles(
-    batch: Leaders, sales: PartitionedTable, tallies: BucketedTable, profiles: PartitionedTable, customers: DataFrame
+    batch: Leaders, sales: PartitionedTable, tallies: SortedRuns, profiles: SortedRuns, customers: DataFrame
 ) -> None:
     """Apply a batch to the tallies, then the profiles, then the stream's sales. It can be repeated after any stop."""
     sales.recover()
@@ -32,7 +35,7 @@ def update_profiles(
     variety = pairs.select("owner.customer_id", gained.alias("orders"), F.lit(0).alias("cents"))
     own = _moved(tallies, _summed(moves, day="transaction_date").union(_summed(variety)), batch.batch_id)
     changed = materialize(pairs.unionByName(own).drop("moved_by"))
-    tallies.merge(changed, replaced=changed.select("owner", "day"))
+    tallies.merge(changed)
 
     owners = materialize(_summed(moves).select("owner"))
     fresh = materialize(describe_customers(_totals(tallies.find(owners)), customers))
@@ -40,11 +43,6 @@ def update_profiles(
     batch.apply_to(sales)
 
 
-def tally_table(location: Location, rows_per_bucket: int) -> BucketedTable:
-    """The tallies. Those of a customer without a product have one `owner`, and so share a bucket."""
-    return BucketedTable(location, ["owner"], rows_per_bucket)
-
-
 def _moves(batch: Leaders, sales: PartitionedTable) -> DataFrame:
     """The batch's sales, and with negative signs the stored ones that it replaces."""
     changes = batch.changes()
@@ -63,14 +61,14 @@ def _summed(moves: DataFrame, product: str = "STRING(NULL)", day: str = "DATE(NU
     return moves.groupBy(*map(F.expr, keys)).agg(F.sum("orders").alias("orders"), F.sum("cents").alias("cents"))
 
 
-def _moved(tallies: BucketedTable, steps: DataFrame, batch_id: int) -> DataFrame:
+def _moved(tallies: SortedRuns, steps: DataFrame, batch_id: int) -> DataFrame:
     """The tallies after their steps. One that is stamped with this batch has taken its step already."""
     steps = materialize(steps.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    stored = tallies.find(steps.select("owner", "day")) if tallies.exists() else steps.limit(0)
-    before = stored.select("owner", "day", F.struct("orders", "cents", "batch_id").alias("before"))
+    stored = tallies.find(steps.select(*TALLY_KEYS)) if tallies.exists() else steps.limit(0)
+    before = stored.select(*TALLY_KEYS, F.struct("orders", "cents", "batch_id").alias("before"))
     pending = (~F.col("before.batch_id").eqNullSafe(batch_id)).cast("int")
     sums = {name: F.zeroifnull(f"before.{name}") + pending * F.col(name) for name in ("orders", "cents")}
-    both = steps.join(before, ["owner", "day"], "left")
+    both = steps.join(before, TALLY_KEYS, "left")
     return both.withColumns({"moved_by": F.col("orders"), **sums}).drop("before")
 
 

@@ -6,7 +6,7 @@ Each replays its input in several deliveries, stopping and resuming in between,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.jobs.lake import Lake, by_customer, by_day, by_month_of
+from salesmart.jobs.lake import Lake, by_day, by_month_of
 from salesmart.jobs.refresh import write_silver
 from salesmart.plans.dataset import Dataset
 from salesmart.sources.files import Location
@@ -68,7 +68,7 @@ def stream_store_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_customer_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's purchase profile, kept current while transactions stream in."""
-    data, table = Dataset(spark, data_dir), by_customer(_output(spark))
+    data, table = Dataset(spark, data_dir), jobs.profile_table(_output(spark))
     with work_folder(spark, "state") as state, materialized(data.customers()) as customers:
         replay_table(data.raw(SALES), lambda rows: jobs.maintain_customer_profiles(rows, customers, table, state))
     return table.read()

@@ -2,16 +2,17 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesmart.jobs.lake import by_customer, by_day, by_month, by_month_of
+from salesmart.jobs.lake import by_day, by_month, by_month_of
 from salesmart.plans.dataset import TABLE_SCHEMAS
 from salesmart.plans.silver import clean_customers
 from salesmart.sources.files import Location
 from salesmart.streaming import jobs
 from salesmart.streaming.leaders import Leaders
-from tests.support import frame, rows_moved, sale, stop, values
+from tests.support import arrow_table, frame, rows_moved, sale, stop, values
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def deliver(spark):
     def run(job, table, *rows, layout="raw_transactions"):
         inbox, state = f"{table.location.uri}-inbox", Location(spark, f"{table.location.uri}-state")
         if rows:
-            frame(spark, layout, rows).coalesce(1).write.mode("append").parquet(inbox)
+            pq.write_to_dataset(arrow_table(layout, rows), inbox)
         arriving = spark.readStream.schema(TABLE_SCHEMAS[layout]).parquet(inbox)
         job(arriving, table, state).trigger(availableNow=True).start().awaitTermination()
 
@@ -61,14 +62,14 @@ def test_windows_reach_across_the_end_of_a_month(deliver, folder):
 
 
 def test_a_customer_who_loses_their_only_sale_loses_their_profile(deliver, folder):
-    table = by_customer(folder / "table")
+    table = jobs.profile_table(folder / "table")
     deliver(maintain_profiles, table, sale("A", customer_id="C2"), sale("B"))
     deliver(maintain_profiles, table, sale("A", customer_id="C1"))
     assert values(table.read(), "customer_id", "orders_count") == [("C1", 2)]
 
 
 def test_a_replayed_batch_moves_no_tally_twice(deliver, folder, monkeypatch):
-    table = by_customer(folder / "table")
+    table = jobs.profile_table(folder / "table")
     deliver(maintain_profiles, table, sale("A", product_id="P2", transaction_ts="2024-06-01"), sale("B"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Leaders, "apply_to", stop)
@@ -82,21 +83,21 @@ def test_a_replayed_batch_moves_no_tally_twice(deliver, folder, monkeypatch):
     [
         (jobs.maintain_silver, by_day),
         (jobs.maintain_sliding_revenue, jobs.window_table),
-        (maintain_profiles, lambda place: by_customer(place, rows_per_bucket=200)),
+        (maintain_profiles, jobs.profile_table),
     ],
     ids=["sales", "windows", "profiles"],
 )
 def test_a_batch_costs_about_the_same_after_a_ten_times_longer_history(spark, deliver, folder, job, layout):
     def sales(numbers):
-        days = (date(2024, 3, 31) - timedelta(max(number, 0) // 300) for number in numbers)
-        return [sale(f"T{n}", customer_id=f"C{n // 2}", transaction_ts=f"{day} 10:00") for n, day in zip(numbers, days)]
+        times = (f"{date(2024, 3, 31) - timedelta(max(number, 0) // 10_000)} 10:00" for number in numbers)
+        return [sale(f"T{n}", customer_id=f"C{abs(n) // 2}", transaction_ts=time) for n, time in zip(numbers, times)]
 
     def cost_after(history):
         table = layout(folder / f"after-{history}")
         deliver(job, table, *sales(range(history)))
-        return rows_moved(spark, lambda: deliver(job, table, *sales(range(-2, 0))))
+        return rows_moved(spark, lambda: deliver(job, table, *sales(range(-100, 0))))
 
-    short, long = cost_after(600), cost_after(6_000)
+    short, long = cost_after(20_000), cost_after(200_000)
     assert 0 < long.read < 1.5 * short.read and 0 < long.written < 1.5 * short.written
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.jobs import refresh
 from salesmart.jobs.lake import Lake
+from salesmart.sources import runs
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, materialized, scratch_scope
 from salesmart.sources.tables import BucketedTable, PartitionedTable, SchemaConflictError, Table, TableExistsError
@@ -92,6 +93,19 @@ def test_buckets_follow_the_size_of_their_table(spark, folder):
     assert values(table.find(spark.range(998, 1002))) == [998, 999]
 
 
+@pytest.mark.parametrize("most_probes", [256, 0], ids=["pages skipped", "all pages read"])
+def test_sorted_runs_give_each_key_its_latest_row(spark, folder, monkeypatch, most_probes):
+    monkeypatch.setattr(runs, "_MOST_PROBES", most_probes)
+    table, expected = runs.SortedRuns(folder / "table", ["id"]), {}
+    for version, (first, end) in enumerate([(0, 500), (5, 30), (9, 11), (0, 0), (8, 11), (0, 20), (300, 900)]):
+        table.merge(spark.range(first, end).withColumn("version", F.lit(version)), spark.range(end, end + 1))
+        expected |= dict.fromkeys(range(first, end), version)
+        expected.pop(end, None)
+        assert dict(values(table.find(spark.range(40)))) == {key: expected[key] for key in expected if key < 40}
+    assert dict(values(table.read())) == expected
+    assert spark.read.parquet(table.location.uri).select("run").distinct().count() == 1
+
+
 @pytest.mark.parametrize("layout", [Table, lambda at: PartitionedTable(at, "month")], ids=["plain", "partitioned"])
 def test_a_failed_overwrite_keeps_the_old_rows(spark, folder, layout):
     table = layout(folder / "table")
