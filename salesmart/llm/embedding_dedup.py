@@ -96,8 +96,8 @@ def _bucket_members(hashed: DataFrame, family: CrossPolytope, scratch: Location)
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("n_members"), F.bool_or(F.col("probe") % family.probes == 0).alias("is_home")
     )
-    shared = materialize(sizes.where("is_home AND n_members > 1").drop("is_home"), scratch)
-    members = salted_join(entries, shared, "bucket", "n_members", "node")
+    shared = materialize(sizes.where("n_members > 1"), scratch)
+    members = salted_join(entries, shared, "bucket", "n_members", "node").where("is_home")
     return members.selectExpr("node", "bucket AS group", "1 AS load")
 
 

@@ -28,30 +28,42 @@ from salesmart.llm.tiles import tally_links
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
 
+SIMILARITY = 0.75
+SHINGLE_WORDS = 5
+BLOCK_TOKENS = 1_000_000
+
 # Counting every set as this much larger also bounds the number of sets in a block, and so the pairs of a tile.
 _SET_OVERHEAD = 512
 _TOKENS_COUNTED_AT_ONCE = 4_000_000
 
 
-def near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame,
+    similarity: float = SIMILARITY,
+    shingle_words: int = SHINGLE_WORDS,
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
     """For every row: `doc_id`, `n_shingles`, `component_id`, its `n_links` to other rows, and whether it is `kept`.
 
-    Two whole texts link if their sets of `shingle_words`-word shingles (default 5; see `shingle_sets`) have a Jaccard
-    similarity of `similarity` (default 0.75) or more. Shingles are compared as 59-bit hashes. A component is named by
-    its smallest id, which is the one kept. `block_tokens` bounds the memory of a task, and changes no result.
+    Two whole texts link if their sets of shingles (see `shingle_sets`) have a Jaccard similarity of `similarity` or
+    more. Shingles are compared as 59-bit hashes. A component is named by its smallest id, which is the one kept.
+    `block_tokens` bounds the memory of a task, and changes no result.
 
     A text that is null or has no words has no shingles and links with nothing. Every row counts on its own: repeated
     rows link with each other and get the same answer. Rows without an id link like any other, but name a component
     only if none of its rows has one. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _classes(documents, **options).selectExpr(
+    return _classes(documents, similarity, shingle_words, block_tokens).selectExpr(
         "row_key.doc_id", "n_shingles", "first.doc_id AS component_id", "n_links", "row_key = first AS kept"
     )
 
 
-def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Exactly one row of each component of `near_duplicates`, with all its columns, even where rows are repeated."""
-    fates = _classes(documents, **options).groupBy("row_key", F.expr("row_key = first").alias("kept")).count()
+    classes = _classes(documents, similarity, shingle_words, BLOCK_TOKENS)
+    fates = classes.groupBy("row_key", F.expr("row_key = first").alias("kept")).count()
     surplus = materialize(fates.where("count > 1 OR NOT kept"))
     key, number = unused_name(), unused_name()
 
@@ -66,17 +78,15 @@ def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     return single.union(numbered.where(F.col(number) == 1).drop(number))
 
 
-def _classes(
-    documents: DataFrame, similarity: float = 0.75, shingle_words: int = 5, block_tokens: int = 1_000_000
-) -> DataFrame:
+def _classes(documents: DataFrame, similarity: float, shingle_words: int, block_tokens: int) -> DataFrame:
     threshold = Threshold.of(similarity)
     texts = ids_and_texts(documents).select(row_key().alias("row_key"), "text")
     with work_folder(documents.sparkSession, "jaccard") as scratch:
-        survey = materialize(_survey(texts, shingle_words), scratch)
-        rows = survey.where(F.isnotnull("n_shingles")).select("row_key", "node", "n_shingles")
+        census = materialize(_census(texts, shingle_words), scratch)
+        rows = census.where(F.isnotnull("n_shingles")).select("row_key", "node", "n_shingles")
         nodes = materialize(distinct_nodes(rows, "n_shingles"), scratch)
 
-        order = documents.sparkSession.sparkContext.broadcast(TokenOrder.of(survey))
+        order = documents.sparkSession.sparkContext.broadcast(TokenOrder.of(census))
         n_tokens = rows.agg(F.sum("n_shingles")).first()[0] or 0
         prefixes = materialize(shared_prefixes(texts, order, threshold, shingle_words, n_tokens), scratch)
         listed = materialize(_anchored_lists(prefixes, nodes, scratch), scratch)
@@ -88,7 +98,7 @@ def _classes(
         return materialize(link_classes(rows, nodes, tallies, scratch).drop("node"))
 
 
-def _survey(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _census(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Two kinds of rows from one scan: each document's node and size, and the tokens a task saw in several sets."""
 
     def repeats(sets: dict) -> Columns:

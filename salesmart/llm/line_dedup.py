@@ -17,6 +17,8 @@ SKETCH_BITS = 11
 _PADDING = " \t\x0b\x0c\r"
 # An estimate is trusted only this many standard errors away from the threshold.
 _TRUSTED_ERRORS = 6
+# A line with this many occurrences may have to be salted in a join, even if they are all on one site.
+_FREQUENT = 100
 
 
 def boilerplate_lines(
@@ -24,7 +26,8 @@ def boilerplate_lines(
 ) -> DataFrame:
     """What `remove_boilerplate` removes: each `line` as MD5, `n_occurrences`, `n_sites`, and if that is `exact`."""
     with work_folder(documents.sparkSession, "lines") as scratch:
-        return materialize(_survey(documents, site, min_sites, sketch_bits, scratch)[0].drop("first"))
+        spreads, _ = _census(documents, site, min_sites, sketch_bits, scratch)
+        return materialize(spreads.where(F.col("n_sites") >= min_sites).drop("first"))
 
 
 def remove_boilerplate(
@@ -48,13 +51,13 @@ def remove_boilerplate(
     through, except that one named `n_removed_lines` is replaced. An empty table gives an empty result.
     """
     with work_folder(documents.sparkSession, "lines") as scratch:
-        boilerplate, suspects = _survey(documents, site, min_sites, sketch_bits, scratch)
-        doomed = salted_join(suspects, boilerplate.drop("n_sites", "exact"), "line", "n_occurrences", "row_key")
+        spreads, suspects = _census(documents, site, min_sites, sketch_bits, scratch)
+        doomed = salted_join(suspects, spreads, "line", "n_occurrences", "row_key").where(F.col("n_sites") >= min_sites)
         is_own = F.col("row_key") == F.col("first")
         spared = F.lit(spare_originals) & (F.sum(F.when(is_own, F.col("share"))) > 0.5)
         going = F.when(spared, F.collect_set(F.when(~is_own, F.col("position")))).otherwise(F.collect_set("position"))
-        # The positions travel under the name of the column that takes their place, which no other can then have.
         by_row = doomed.select("row_key", "first", "position", "share").distinct().groupBy("row_key")
+        # The positions travel under the name of the column that takes their place, which no other can then have.
         removals = materialize(by_row.agg(going.alias("n_removed_lines")))
 
     positions = F.col("n_removed_lines")
@@ -63,10 +66,10 @@ def remove_boilerplate(
     return attach(documents, removals).withColumns({"text": cleaned, "n_removed_lines": count})
 
 
-def _survey(
+def _census(
     documents: DataFrame, site: str, min_sites: int, sketch_bits: int, scratch: Location
 ) -> tuple[DataFrame, DataFrame]:
-    """The boilerplate lines, and the occurrences of all lines whose estimate did not clear them."""
+    """For the lines whose estimate does not clear them: their numbers of sites, and their occurrences."""
     occurrences = materialize(_occurrences(documents, site), scratch)
 
     # Each task sketches its own rows, so a line that is everywhere reaches its reducer as one sketch per task.
@@ -76,18 +79,21 @@ def _survey(
         F.hll_sketch_estimate(F.hll_sketch_agg(site_hash, sketch_bits)).alias("estimate"),
     )
     margin = max(1.0, min_sites * _TRUSTED_ERRORS * 1.04 / 2 ** (sketch_bits / 2))
-    possible = estimates.where((F.col("estimate") >= min_sites - margin) & (F.col("n_occurrences") >= min_sites))
-    possible = materialize(possible.withColumn("exact", F.col("estimate") <= min_sites + margin), scratch)
-    suspects = salted_join(occurrences, possible.drop("estimate"), "line", "n_occurrences", "row_key")
-    suspects = materialize(suspects.drop("n_occurrences"), scratch)
+    estimate, count = F.col("estimate"), F.col("n_occurrences")
+    judged = estimates.withColumns(
+        {"suspect": (estimate >= min_sites - margin) & (count >= min_sites), "exact": estimate <= min_sites + margin}
+    )
+    notable = materialize(judged.where(F.col("suspect") | (count >= _FREQUENT)), scratch)
+    suspects = salted_join(occurrences, notable, "line", "n_occurrences", "row_key").where("suspect")
+    suspects = materialize(suspects.select(*occurrences.columns, "exact"), scratch)
 
     counted = suspects.groupBy("line").agg(
         F.count_distinct(F.when(F.col("exact"), F.col("site"))).alias("counted"), F.min("row_key").alias("first")
     )
-    spread = possible.join(counted, "line").selectExpr(
+    spreads = notable.join(counted, "line").selectExpr(
         "line", "n_occurrences", "IF(exact, counted, estimate) AS n_sites", "exact", "first"
     )
-    return materialize(spread.where(F.col("n_sites") >= min_sites), scratch), suspects
+    return materialize(spreads, scratch), suspects
 
 
 def _occurrences(documents: DataFrame, site: str) -> DataFrame:

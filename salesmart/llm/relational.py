@@ -84,6 +84,7 @@ def salted_join(
 
     A key with more than a quarter of a task's fair share is dealt by `spread_by` over copies of its table row.
     There are at most four such keys per task, which bounds the broadcast. Rows without a key are dealt to all tasks.
+    The table must list every frequent key, so filter out unwanted ones after the join.
     """
     pieces = F.greatest(F.ceil(F.col(count) / max(fair_share(table, count) / 4, 16)), F.lit(1))
     hot = table.select(key, pieces.alias("_pieces")).where(F.col("_pieces") > 1)

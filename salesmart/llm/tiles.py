@@ -114,7 +114,7 @@ def _compare(
         _blocks("zeroifnull(core.load)", "zeroifnull(core.n_members)", block_load).alias("inner"),
     )
     outer, inner, in_core, draw = F.col("outer"), F.col("inner"), F.col("clique") == F.col("core"), F.xxhash64("node")
-    placed = salted_join(members, layouts.where(outer > 0), "group", "n_members", "node").select(
+    placed = salted_join(members, layouts, "group", "n_members", "node").where(outer > 0).select(
         "node",
         "group",
         "clique",
