@@ -10,14 +10,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import salesmart
 from salesmart.llm.arrays import changes, offsets_of
-from salesmart.llm.relational import TEXT, unpacked
+from salesmart.llm.relational import TEXT, shuffle_width, unpacked
 from salesmart.sources.scratch import lasting_folder
 
 # Working arrays take up to 50 times the bytes of the text they describe.
@@ -41,11 +41,17 @@ def map_chunks(rows: DataFrame, transform: Callable[[pa.RecordBatch], Columns],
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], transform: Callable[[pa.RecordBatch], Columns], schema: str, order=()
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    order: Sequence[str] = (),
+    turn: Column | None = None,
 ) -> DataFrame:
     """Apply a function to each group of non-null integer `keys`, sorted by `order`. Groups must be of bounded size.
 
-    Unlike with `applyInArrow`, small groups travel to Python and back many to a batch.
+    Unlike with `applyInArrow`, small groups travel to Python and back many to a batch. Groups go to tasks by a hash,
+    or in rotation if a `turn` is derived from their keys, so that those with consecutive turns never share a task.
     """
     _ship_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -61,7 +67,9 @@ def map_groups(
         if results:
             yield pa.concat_batches(results)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    width = shuffle_width(rows)
+    dealt = rows.repartition(*keys) if turn is None else rows.repartitionById(width, F.pmod(turn, width).cast("int"))
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def annotate(

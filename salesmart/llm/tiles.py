@@ -129,7 +129,8 @@ def _compare(
         .drop("own", "other", "meets")
     )
     keys, schema = [*apart, "group", "lower", "upper"], f"node {NODE}, root {NODE}, links long"
-    return map_groups(tiles, keys, partial(_tally, measure), schema, order=["node"])
+    turn = F.expr("hash(group) + upper * (upper + 1) DIV 2 + lower")
+    return map_groups(tiles, keys, partial(_tally, measure), schema, order=["node"], turn=turn)
 
 
 def _tally(measure: Measure, tile: pa.RecordBatch) -> Columns:
