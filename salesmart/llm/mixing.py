@@ -74,7 +74,7 @@ class Mixture:
             "row_key.doc_id",
             "n_tokens",
             likeliest.alias("domain"),
-            F.map_from_arrays(names, "posteriors").alias("posteriors"),
+            F.arrays_zip(names.alias("domain"), F.col("posteriors").alias("posterior")).alias("posteriors"),
             "rate",
             _copies(seed).alias("copies"),
             "repeats",

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm.corpus import LOW_QUALITY
 from salesmart.llm.domains import DomainClassifier
@@ -22,9 +23,8 @@ def text_of(seed, n_words, *domains):
 
 
 def token_totals(plan, uses):
-    rows = plan.collect()
-    domains = sorted(rows[0].posteriors)
-    return {name: sum(row[uses] * row.n_tokens * row.posteriors[name] for row in rows) for name in domains}
+    parts = plan.selectExpr(f"{uses} * n_tokens AS tokens", "inline(posteriors)")
+    return dict(values(parts.groupBy("domain").agg(F.expr("sum(tokens * posterior)"))))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_expected_and_drawn_totals_meet_the_targets(classifier, corpus):
     assert mixture.expected == pytest.approx(mixture.wanted, abs=40)
     assert token_totals(plan, "copies") == pytest.approx(mixture.wanted, rel=0.1)
     assert plan.where("rate < 0 OR abs(copies - rate) >= 1").isEmpty()
-    assert not plan.where("posteriors['law'] BETWEEN 0.2 AND 0.8").isEmpty()
+    assert not plan.select(F.inline("posteriors")).where("domain = 'law' AND posterior BETWEEN 0.2 AND 0.8").isEmpty()
 
     resampled = mixture.resample(corpus)
     assert Counter(values(resampled, "doc_id")) == dict(values(plan.where("copies > 0"), "doc_id", "copies"))
@@ -57,8 +57,8 @@ def test_expected_and_drawn_totals_meet_the_targets(classifier, corpus):
 def test_targets_out_of_reach_get_the_best_non_negative_rates(spark, classifier):
     contents = ["def court", "def goal", "def def court goal", "court", "def"]
     mixture = Mixture.fit(texts(spark, contents), classifier, {"law": 1, "sport": 4}, tolerance=1e-4)
-    shares = np.array([[row.posteriors[name] for name in VOCABULARY] for row in mixture.plan().collect()]).T
-    scale = np.array(list(token_totals(mixture.plan().selectExpr("*", "1 AS once"), "once").values())) ** -0.5
+    shares = np.array(values(mixture.plan(), "posteriors.posterior")).T
+    scale = np.array(list(token_totals(mixture.plan(), uses=1).values())) ** -0.5
     wanted = np.array(list(mixture.wanted.values()))
 
     reachable = []
