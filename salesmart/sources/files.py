@@ -26,6 +26,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._file_system.makeQualified(self._path).getName()
+
     def parent(self) -> Location:
         """The folder that this one lies in."""
         return Location(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
@@ -56,9 +60,13 @@ class Location:
 
     def read_text(self) -> str:
         """The contents of a small metadata file."""
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
+        """The contents of a small file."""
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

@@ -1,18 +1,20 @@
 """Stored tables, addressed by path.
 
 New rows are always written in full beside the old ones first. Only then does Spark's overwrite clear their place,
-and the new files are renamed into it. So a job that fails keeps the old rows, and no row is written twice.
+and the new files are renamed into it. So a job that fails keeps the old rows, and no row is written twice. If a job is
+killed between those steps, `recover` or the next write completes its change.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.concurrency import run_together
+from salesmart.operators.edits import edited, outdated
 from salesmart.sources.files import Location, WorkFolder
 from salesmart.sources.scratch import materialized
 
@@ -23,6 +25,7 @@ ROWS_PER_BUCKET = 500_000
 _PLAIN_FORMATS = ("parquet", "orc")
 _SCHEMA = "_schema.json"
 _WIDENED = "_columns-"
+_PARQUET_SUMMARY = "_common_metadata"
 _BUCKETS = "_buckets-"
 _STAGING = "_staged"
 _READY = "_ready.json"
@@ -47,6 +50,10 @@ class Table:
         self.location = location
         self.file_format = file_format
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return bool(self.location.data_names())
+
     def read(self, merge_schema: bool = False) -> DataFrame:
         """The current rows, with every column that an append has added. If others append too, `merge_schema`."""
         reader = self.location.spark.read.format(self.file_format).option("mergeSchema", merge_schema)
@@ -62,7 +69,8 @@ class Table:
         """
         if mode not in SAVE_MODES:
             raise ValueError(f"mode must be one of {SAVE_MODES}, not {mode!r}")
-        is_guarded = self.file_format in _PLAIN_FORMATS and bool(self.location.data_names())
+        self.recover()
+        is_guarded = self.file_format in _PLAIN_FORMATS and self.exists()
         if is_guarded and mode == "overwrite":
             self._replace(rows)
             return
@@ -75,12 +83,45 @@ class Table:
                 raise TableExistsError(f"{self.location.uri} already exists") from error
             raise
 
+    def merge(self, rows: DataFrame, replaced: DataFrame) -> None:
+        """Like `PartitionedTable.merge`, but the table must exist, and all of it is rewritten."""
+        self.recover()
+        stored = self.read()
+        self.write(rows.select(*stored.columns).unionByName(stored.join(replaced, replaced.columns, "left_anti")))
+
+    def update(self, edits: Mapping[str, DataFrame]) -> None:
+        """Like `PartitionedTable.update`, but if any row changes, all are rewritten."""
+        self.recover()
+        if not outdated(self.read(), edits).isEmpty():
+            self.write(edited(self.read(), edits))
+
+    def recover(self) -> None:
+        """Complete an overwrite that was stopped while its files were being put in place, if there is one."""
+        for staging in filter(_is_pending, self._stagings()):
+            self._publish(staging)
+
+    def abandoned(self) -> list[Location]:
+        """The folders of writes that were killed before they were complete. No reader sees the rows in them."""
+        return [staging for staging in self._stagings() if not (staging / _READY).exists()]
+
+    def _stagings(self) -> list[Location]:
+        parent, label = self.location.parent(), _beside(self.location)
+        return [parent / name for name in parent.names(f"{_STAGING}*") if name.rpartition("-")[0] == label]
+
     def _replace(self, rows: DataFrame) -> None:
-        staging = _staged(self.location.parent(), lambda folder: self._save(rows, folder, "append"))
-        self._save(rows.limit(0), self.location, "overwrite")
-        _move_files(staging, self.location)
+        staging = _staged(self.location.parent(), _beside(self.location), lambda at: self._save(rows, at, "append"))
+        (staging / _READY).publish_text(rows.schema.json())
+        self._publish(staging)
         staging.discard()
 
+    def _publish(self, staging: Location) -> None:
+        """Put staged files in place. Every step can be repeated."""
+        if not (staging / _CLEARED).exists():
+            self._save(_no_rows(self.location.spark, _read_schema(staging / _READY)), self.location, "overwrite")
+            (staging / _CLEARED).write_text("")
+        _move_files(staging, self.location)
+        (staging / _DONE).write_text("")
+
     def _widen(self, appended: StructType) -> None:
         stored = self.read().schema
         types = {field.name.lower(): field.dataType.simpleString() for field in stored}
@@ -89,8 +130,16 @@ class Table:
                 raise SchemaConflictError(f"{self.location.uri} stores {field.name} as {known}")
         if added := [field for field in appended if field.name.lower() not in types]:
             widened = StructType([*stored, *added]).toNullable()
+            if self.file_format == "parquet":
+                self._summarize(widened)
             (self.location / f"{_WIDENED}{len(widened):05}.json").publish_text(widened.json())
 
+    def _summarize(self, schema: StructType) -> None:
+        """Write the file from which a bare `spark.read.parquet` takes the schema, in preference to any data file."""
+        with WorkFolder(self.location, "_summary") as folder:
+            self._save(_no_rows(self.location.spark, schema), folder, "append")
+            (self.location / _PARQUET_SUMMARY).write_bytes((folder / folder.data_names()[0]).read_bytes())
+
     def _save(self, rows: DataFrame, target: Location, mode: str) -> None:
         # Plain file formats ignore these two options; Delta Lake needs them to accept a schema change.
         schema_change = {"overwriteSchema": mode == "overwrite", "mergeSchema": mode == "append"}
@@ -150,6 +199,17 @@ class PartitionedTable:
             self.replace(partitions, rows.select(*self._schema().names).unionByName(kept))
         return partitions
 
+    def update(self, edits: Mapping[str, DataFrame]) -> list[str]:
+        """Give stored rows the new values of stored `edits`; see `edited`. Returns the partitions that changed.
+
+        They are found from the edited columns alone, so repeating an update writes nothing.
+        """
+        self.recover()
+        partitions = self.partitions_of(outdated(self.read(self._within_reach(edits)), edits))
+        if partitions:
+            self.replace(partitions, edited(self.read(partitions), edits))
+        return partitions
+
     def replace(self, partitions: Sequence[str], rows: DataFrame, notes: dict[str, str] | None = None) -> None:
         """Make `rows` the whole content of the given partitions, and store small hidden files in the same change."""
         if self.exists():
@@ -161,10 +221,20 @@ class PartitionedTable:
 
     def recover(self) -> None:
         """Complete a change that was stopped while its partitions were being put in place, if there is one."""
-        for name in self.location.names(f"{_STAGING}*"):
-            staging = self.location / name
-            if (staging / _READY).exists() and not (staging / _DONE).exists():
-                self._publish(staging)
+        for staging in filter(_is_pending, self._stagings()):
+            self._publish(staging)
+
+    def abandoned(self) -> list[Location]:
+        """See `Table.abandoned`."""
+        within = [staging for staging in self._stagings() if not (staging / _READY).exists()]
+        return [*within, *Table(self.location).abandoned()]
+
+    def _stagings(self) -> list[Location]:
+        return [self.location / name for name in self.location.names(f"{_STAGING}*")]
+
+    def _within_reach(self, edits: Mapping[str, DataFrame]) -> list[str] | None:
+        """The partitions that can hold an edited row, or None if any can."""
+        return None
 
     def _refuse_other_data(self) -> None:
         """A table may only start in a folder with nothing but the remains of an earlier attempt."""
@@ -181,12 +251,22 @@ class PartitionedTable:
         if self.exists():
             self.recover()
             self._rewrite(rows, partition, self._stored_partitions(), notes)
+            return
+        if self.location.data_names():
+            self._convert(rows, partition)
         else:
             self._save(rows, partition, self.location)
-            self._note(notes)
+        self._note(notes)
+
+    def _convert(self, rows: DataFrame, partition: Column) -> None:
+        """Take the place of a table in another layout, which stays readable if the write fails."""
+        staging = _staged(self.location.parent(), _beside(self.location), lambda at: self._save(rows, partition, at))
+        self._save(rows.limit(0), partition, self.location)
+        _move_files(staging, self.location)
+        staging.discard()
 
     def _rewrite(self, rows: DataFrame, partition: Column, replacing: Sequence[str], notes: dict[str, str]) -> None:
-        staging = _staged(self.location, lambda folder: self._save(rows, partition, folder / "rows"))
+        staging = _staged(self.location, _STAGING, lambda folder: self._save(rows, partition, folder / "rows"))
         emptied = sorted(set(replacing) & set(self._stored_partitions()))
         (staging / _READY).publish_text(json.dumps({"emptied": emptied, "notes": notes}))
         self._publish(staging)
@@ -219,7 +299,7 @@ class PartitionedTable:
 
     def _empty(self, partitions: Iterable[str]) -> None:
         spark = self.location.spark
-        nothing = spark.range(0).select(*[F.lit(None).cast(it.dataType).alias(it.name) for it in self._in_files()])
+        nothing = _no_rows(spark, self._in_files())
         run_together(spark, lambda value: nothing.write.mode("overwrite").parquet(self._folder(value)), partitions)
 
     def _scan(self, partitions: Iterable[str] | None) -> DataFrame:
@@ -284,6 +364,9 @@ class BucketedTable(PartitionedTable):
     def _touched(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
         return self.partitions_of(rows.select(*self.keys).union(replaced.select(*self.keys)))
 
+    def _within_reach(self, edits: Mapping[str, DataFrame]) -> list[str] | None:
+        return self.partitions_of(*edits.values()) if len(edits) == 1 and list(edits) == list(self.keys) else None
+
     def _write_sized(self, rows: DataFrame) -> None:
         buckets = max(-(-rows.count() // self.rows_per_bucket), self.buckets())
         self._write(rows, self._bucket(buckets), {f"{_BUCKETS}{buckets}": ""})
@@ -292,9 +375,9 @@ class BucketedTable(PartitionedTable):
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("string")
 
 
-def _staged(parent: Location, fill: Callable[[Location], None]) -> WorkFolder:
+def _staged(parent: Location, label: str, fill: Callable[[Location], None]) -> WorkFolder:
     """A new folder that has been filled completely. It outlasts a later failure, since recovery may need it."""
-    staging = WorkFolder(parent, _STAGING)
+    staging = WorkFolder(parent, label)
     try:
         fill(staging)
     except BaseException:
@@ -303,6 +386,19 @@ def _staged(parent: Location, fill: Callable[[Location], None]) -> WorkFolder:
     return staging
 
 
+def _beside(table: Location) -> str:
+    """The label of the staging folders that lie beside a table, among those of its neighbours."""
+    return f"{_STAGING}-{table.name()}"
+
+
+def _is_pending(staging: Location) -> bool:
+    return (staging / _READY).exists() and not (staging / _DONE).exists()
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def _move_files(source: Location, target: Location) -> None:
     for name in source.data_names():
         (source / name).move_to(target / name)

@@ -118,6 +118,43 @@ def test_a_failed_overwrite_keeps_the_old_rows(spark, folder, layout):
     assert folder.names() == ["table"]
 
 
+def test_a_failed_change_of_layout_keeps_the_old_rows(spark, folder):
+    plain, partitioned = Table(folder / "table"), PartitionedTable(folder / "table", "month")
+    plain.write(frame(spark, LAYOUT, STORED))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        partitioned.write(plain.read().withColumn("id", 1 / (F.col("id") - 3)))
+    partitioned.write(plain.read())
+    assert values(partitioned.read(["2024-02"])) == STORED[1:3]
+
+
+@pytest.mark.parametrize("files_moved", [0, 2])
+def test_an_overwrite_stopped_among_its_renames_is_completed(spark, folder, monkeypatch, files_moved):
+    table, neighbour, move = Table(folder / "table"), Table(folder / "table-2"), Location.move_to
+    for each in (table, neighbour):
+        each.write(spark.range(3))
+
+    def move_some(source, target):
+        return stop() if f"/part-{files_moved:05}" in target.uri else move(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "move_to", move_some)
+        table.write(spark.range(10, 14, numPartitions=4))
+    for each in (neighbour, table, table):
+        each.recover()
+    assert values(table.read()) == [10, 11, 12, 13] and values(neighbour.read()) == [0, 1, 2]
+
+
+def test_a_bare_parquet_reader_sees_appended_columns_until_an_overwrite(spark, folder):
+    table = Table(folder / "table")
+    table.write(spark.range(40, numPartitions=40))
+    for column in ("first", "second"):
+        table.write(spark.range(1).select(F.lit("new").alias(column), "id"), "append")
+    appended = spark.read.parquet(table.location.uri).where("id = 0")
+    assert values(appended) == [(0, None, None), (0, None, "new"), (0, "new", None)]
+    table.write(spark.range(1))
+    assert spark.read.parquet(table.location.uri).columns == ["id"]
+
+
 def test_an_append_may_add_columns_but_not_change_a_type(spark, folder):
     table = Table(folder / "table")
     table.write(spark.range(40, numPartitions=40))
