@@ -9,7 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from salesmart.catalog import QUERIES, TOPICS
+from salesmart.incremental.dimensions import apply_edits
 from salesmart.incremental.merges import apply_delivery
+from salesmart.jobs.erasure import RETENTION_DAYS, erase_expired, erasure_report
 from salesmart.jobs.inventory import lake_totals
 from salesmart.jobs.lake import Lake, LakeError, by_day, by_month_of
 from salesmart.jobs.refresh import previews, refresh_from_csv
@@ -55,6 +57,19 @@ def update(options: argparse.Namespace) -> None:
     _show(previews(lake), options)
 
 
+def edit(options: argparse.Namespace) -> None:
+    """Merge edited and new products and customers into a lake, so that all its sales show their current details."""
+    lake = Lake.open(_at(options.lake), resuming="edit")
+    apply_edits(lake, *[Table(_at(uri)).read() if uri else None for uri in (options.products, options.customers)])
+    _show(previews(lake), options)
+
+
+def erase(options: argparse.Namespace) -> None:
+    """Erase the personal details of inactive accounts from every table of a lake. This cannot be undone."""
+    lake = Lake.open(_at(options.lake), resuming="erase")
+    _show({"personal columns": erasure_report(lake, erase_expired(lake, options.days))}, options)
+
+
 def check(options: argparse.Namespace) -> None:
     """Quarantine the bronze rows that cleaning discards, and fail unless all tables agree on revenue."""
     lake = Lake.open(_at(options.lake))
@@ -124,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     showing = argparse.ArgumentParser(add_help=False)
-    showing.add_argument("--rows", type=int, default=20, help="most rows to print of each result (default 20)")
+    showing.add_argument("--rows", type=int, default=25, help="most rows to print of each result (default 25)")
     on_lake = argparse.ArgumentParser(add_help=False, parents=[showing])
     on_lake.add_argument("lake", help="root folder of the stored tables")
 
@@ -140,6 +155,13 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--mergeable", action="store_true", help="partition the tables so that update works")
 
     add(update, on_lake).add_argument("updates", help="Parquet table of raw transactions with received_at")
+    own = add(edit, on_lake)
+    own.add_argument("--products", help="Parquet table of raw products with changed_at")
+    own.add_argument("--customers", help="Parquet table of raw customers with changed_at")
+
+    own = add(erase, on_lake)
+    own.add_argument("--days", type=int, default=RETENTION_DAYS, help="days of inactivity (default %(default)s)")
+
     add(check, on_lake)
     add(preview, on_lake)
     add(report, on_lake).add_argument("name", choices=REPORTS)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from salesmart.functions import measures
 from salesmart.incremental import merges
 from salesmart.incremental.changes import SaleChanges, change_log
+from salesmart.incremental.dimensions import apply_edits
 from salesmart.incremental.history import product_versions, value_sales
-from salesmart.jobs.inventory import gold_totals
+from salesmart.incremental.restatements import reported_revenue
+from salesmart.jobs.inventory import described_rows, gold_totals
 from salesmart.jobs.lake import Lake
 from salesmart.jobs.refresh import build_gold, write_silver
 from salesmart.plans import gold
@@ -70,6 +72,23 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_totals(lake)
 
 
+def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gold row that describes a product or customer after their edits are applied, and whether it changed."""
+    data, lake = Dataset(spark, data_dir), Lake.temporary(spark, mergeable=True)
+    write_silver(lake, data.raw_sources())
+    build_gold(lake)
+    before = materialize(described_rows(lake).select("table_name", "row_key", F.col("digest").alias("old_digest")))
+    apply_edits(lake, data.table("product_updates"), data.table("customer_updates"), population=data.raw(CUSTOMERS))
+    compared = described_rows(lake).join(before, ["table_name", "row_key"], "left")
+    return compared.withColumn("changed", ~F.equal_null("digest", "old_digest")).drop("digest", "old_digest")
+
+
+def revenue_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it was known at the end of every delivery day, to audit past reports."""
+    data = Dataset(spark, data_dir)
+    return reported_revenue(data.sales(), data.table("transaction_updates"))
+
+
 def sales_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that a delivery inserted, changed or removed, to explain restated revenue."""
     data = Dataset(spark, data_dir)

@@ -103,9 +103,9 @@ class Lake:
             return BucketedTable(location, [table.key])
         return Table(location, self.file_format)
 
-    def latest_updates(self) -> BucketedTable:
-        """The winning raw update of every transaction that has had one, voids included."""
-        return BucketedTable(self.root / "updates" / TRANSACTIONS.name, [TRANSACTIONS.key])
+    def latest_updates(self, source: Source) -> BucketedTable:
+        """The winning raw update of every key of a source that has had one, voided transactions included."""
+        return BucketedTable(self.root / "updates" / source.name, [source.key])
 
     def quarantine(self, name: str) -> Table:
         """Rejected rows or lines, kept for their senders to fix."""

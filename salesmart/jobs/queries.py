@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_together
 from salesmart.jobs import inventory
+from salesmart.jobs.erasure import erase_expired, erasure_report
 from salesmart.jobs.lake import Lake
 from salesmart.jobs.refresh import (
     build_gold,
@@ -80,6 +81,13 @@ def gold_summary_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.preview_digest(lake)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that have been inactive for a year from a whole lake; report each personal column's nulls."""
+    lake = Lake.temporary(spark, mergeable=True)
+    refresh(lake, Dataset(spark, data_dir).raw_sources())
+    return erasure_report(lake, erase_expired(lake))
+
+
 def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the transaction CSV files under the fixed schema, however malformed."""
     return read_delivery(unpacked_delivery(Dataset(spark, data_dir), [TRANSACTIONS]), TRANSACTIONS)

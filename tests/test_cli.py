@@ -93,6 +93,17 @@ def test_an_older_delivery_cannot_bring_back_a_voided_sale(spark, lake):
     assert monthly_revenue(spark, lake) == [("2024-01", 36.0)]
 
 
+def test_an_edit_reaches_the_reports_and_an_active_account_is_not_erased(spark, lake, tmp_path, capsys):
+    edits = str(tmp_path / "edits")
+    renamed = {"customer_id": "C1", "first_name": "ada", "last_name": "sample", "changed_at": datetime(2025, 1, 1)}
+    frame(spark, "customer_updates", [renamed]).write.parquet(edits)
+    main(["edit", lake, "--customers", edits])
+    main(["erase", lake])
+    assert "erased_rows" in capsys.readouterr().out
+    main(["report", lake, "top_customers"])
+    assert "Ada Sample" in capsys.readouterr().out
+
+
 def test_check_fails_when_tables_disagree(spark, lake, capsys):
     stale = frame(spark, "year_month string, monthly_revenue double", [("2024-01", 1.0)])
     Lake.open(Location(spark, lake)).gold(gold.MONTHLY).write(stale)

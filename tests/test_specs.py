@@ -32,6 +32,8 @@ def test_on_delivered_data(spark, small_data, name):
     [
         "full_refresh",
         "daily_sales_incremental",
+        "dimension_refresh",
+        "customer_erasure",
         "sales_price_as_of",
         "raw_column_profile",
         "transaction_quarantine",
