@@ -14,13 +14,12 @@ from salesmart.llm.arrays import binaries
 from salesmart.llm.encoding import TextEncoder
 from salesmart.llm.relational import ids_and_texts, shuffle_width
 from salesmart.llm.tasks import Columns, map_batches, text_chunks
-from salesmart.llm.token_shards import ShardReader, ShardWriter
+from salesmart.llm.token_shards import MANIFEST, ShardReader, ShardWriter
 from salesmart.operators.sequences import along_values, running_sum
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialized
 from salesmart.sources.tables import TableExistsError
 
-MANIFEST = "manifest"
 _SHARDS_PER_TASK = 2**12
 
 

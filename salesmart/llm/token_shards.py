@@ -13,16 +13,20 @@ from __future__ import annotations
 
 import os
 import struct
+from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import fs, parquet
 
 from salesmart.llm.arrays import changes, offsets_of
 from salesmart.llm.bit_packing import pack, unpack
 
+MANIFEST = "manifest"
+
 _MAGIC = b"BITIDS01"
 _FOOTER = struct.Struct("<8s5q")
 
@@ -114,6 +118,41 @@ class ShardReader:
             yield self.doc_ids[first:end], offsets, self.ids(offsets[0], offsets[-1])
 
 
+class TokenStream:
+    """Random access to all the shards that a folder's manifest lists, as one stream of ids.
+
+    It holds the manifest and the indexes of the `open_shards` last used, however large the corpus is.
+    """
+
+    def __init__(self, folder: str, open_shards: int = 32):
+        file_system, path = _resolve(f"{folder}/{MANIFEST}")
+        manifest = parquet.read_table(path, filesystem=file_system).sort_by("shard")
+        self._files = [f"{folder}/{name}" for name in manifest["file"].to_pylist()]
+        self._starts = offsets_of(manifest["n_tokens"].to_numpy())
+        self._open = lru_cache(open_shards)(ShardReader)
+        self.n_tokens = int(self._starts[-1])
+
+    def ids(self, start: int, stop: int) -> np.ndarray:
+        """The ids at positions `start .. stop - 1` of the corpus, which may span documents and shards."""
+        if not 0 <= start < stop <= self.n_tokens:
+            raise IndexError(f"ids {start} to {stop} are not among the {self.n_tokens} of this corpus")
+        first, last = np.searchsorted(self._starts, [start, stop - 1], "right") - 1
+        shards = zip(map(self._open, self._files[first : last + 1]), self._starts[first:])
+        return np.concatenate([shard.ids(max(start - at, 0), min(stop - at, shard.n_tokens)) for shard, at in shards])
+
+    def document(self, doc_id: int) -> np.ndarray:
+        """The ids of the first document with this id. Its shard is found by binary search."""
+
+        def reaches(file: str) -> bool:
+            last = self._open(file).doc_ids[-1].as_py()
+            return last is None or last >= doc_id
+
+        place = bisect_left(self._files, True, key=reaches)
+        if place == len(self._files):
+            raise KeyError(doc_id)
+        return self._open(self._files[place]).document(doc_id)
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """PyArrow's file system and path for a local path or a URI as Spark writes it."""
     scheme, separator, rest = uri.partition(":/")

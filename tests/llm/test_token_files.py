@@ -17,9 +17,9 @@ from salesmart.llm.corpus import standard_encoder
 from salesmart.llm.encoding import TextEncoder
 from salesmart.llm.queries import token_file_digests
 from salesmart.llm.token_files import read_token_files, write_token_files
-from salesmart.llm.token_shards import ShardReader, ShardWriter
+from salesmart.llm.token_shards import ShardReader, ShardWriter, TokenStream
 from salesmart.sources.tables import TableExistsError
-from tests.llm.support import ODD_ROWS, odd_documents, prose, stored, texts
+from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, stored, texts
 from tests.support import values
 
 PIECES = [*" \n\t\xa0 　\x1c\x85'.9éЖ文🙂", " ", "  ", "a", "it", "'s", "'ll", "The", "<|endoftext|>"]
@@ -97,9 +97,27 @@ def test_only_shards_in_the_manifest_count_and_are_never_overwritten(spark, conf
         write_token_files(texts(spark, ["other"]), folder, encoder)
 
 
+def test_any_range_or_document_can_be_read_across_shards(spark, configure, folder, encoder, library_ids):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows = [(doc_id, prose(str(doc_id), 20)) for doc_id in [*range(0, 40, 2), None]]
+    write_token_files(documents(spark, rows), folder, encoder, block_ids=16, shard_ids=100)
+    stream = TokenStream(folder.qualified_uri(), open_shards=2)
+    whole = [token for _, text in rows for token in library_ids(text)]
+    assert len(folder.names("*.ids")) > 4 and stream.n_tokens == len(whole)
+    for length in (1, 333):
+        for start in range(len(whole) - length + 1):
+            assert stream.ids(start, start + length).tolist() == whole[start : start + length]
+    assert all(stream.document(doc_id).tolist() == library_ids(text) for doc_id, text in rows[:-1])
+    for missing in (-1, 7, 99):
+        with pytest.raises(KeyError):
+            stream.document(missing)
+    with pytest.raises(IndexError):
+        stream.ids(0, len(whole) + 1)
+
+
 def test_no_documents_give_no_tokens(spark, folder, encoder):
     write_token_files(texts(spark, []), folder, encoder)
-    assert read_token_files(folder).collect() == []
+    assert read_token_files(folder).collect() == [] and TokenStream(folder.uri).n_tokens == 0
 
 
 def test_digests_of_a_stored_corpus(spark, small_data, library_ids):
