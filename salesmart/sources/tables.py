@@ -97,16 +97,12 @@ class Table:
 
     def recover(self) -> None:
         """Complete an overwrite that was stopped while its files were being put in place, if there is one."""
-        for staging in filter(_is_pending, self._stagings()):
+        for staging in filter(_is_pending, _stagings_beside(self.location)):
             self._publish(staging)
 
     def abandoned(self) -> list[Location]:
         """The folders of writes that were killed before they were complete. No reader sees the rows in them."""
-        return [staging for staging in self._stagings() if not (staging / _READY).exists()]
-
-    def _stagings(self) -> list[Location]:
-        parent, label = self.location.parent(), _beside(self.location)
-        return [parent / name for name in parent.names(f"{_STAGING}*") if name.rpartition("-")[0] == label]
+        return [staging for staging in _stagings_beside(self.location) if not (staging / _READY).exists()]
 
     def _replace(self, rows: DataFrame) -> None:
         staging = _staged(self.location.parent(), _beside(self.location), lambda at: self._save(rows, at, "append"))
@@ -227,7 +223,7 @@ class PartitionedTable:
     def abandoned(self) -> list[Location]:
         """See `Table.abandoned`."""
         within = [staging for staging in self._stagings() if not (staging / _READY).exists()]
-        return [*within, *Table(self.location).abandoned()]
+        return [*within, *filter(Location.data_names, _stagings_beside(self.location))]
 
     def _stagings(self) -> list[Location]:
         return [self.location / name for name in self.location.names(f"{_STAGING}*")]
@@ -391,6 +387,11 @@ def _beside(table: Location) -> str:
     return f"{_STAGING}-{table.name()}"
 
 
+def _stagings_beside(table: Location) -> list[Location]:
+    parent, label = table.parent(), _beside(table)
+    return [parent / name for name in parent.names(f"{_STAGING}*") if name.rpartition("-")[0] == label]
+
+
 def _is_pending(staging: Location) -> bool:
     return (staging / _READY).exists() and not (staging / _DONE).exists()
 

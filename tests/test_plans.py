@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.analytics.queries import approx_category_overlap
 from salesmart.operators.dedup import keep_least
+from salesmart.operators.edits import edited
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.plans import queries
@@ -53,5 +54,17 @@ def test_the_walk_in_account_is_split_in_the_wide_table(spark, configure, medium
     assert re.search(r"Join\(skew=true\) \[coalesce\(customer_id", plan)
 
 
+def test_an_edit_of_a_hot_customer_is_split_although_products_are_edited_next(spark, configure):
+    configure(SPLIT_SMALL_PARTITIONS)
+    sales = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS customer", "id % 777 AS product", "id AS age", "id AS cost"
+    )
+    edits = {
+        "customer": spark.range(1000).selectExpr("id AS customer", "id AS age"),
+        "product": spark.range(777).selectExpr("id AS product", "id AS cost"),
+    }
+    assert re.search(r"Join\(skew=true\) \[coalesce\(customer", executed_plan(edited(sales, edits)))
+
+
 def test_no_category_sketches_meet_in_a_single_partition(spark, small_data):
     assert not re.search("SinglePartition|Broadcast", executed_plan(approx_category_overlap(spark, small_data)))
