@@ -119,10 +119,15 @@ class _Angles:
         here = met & (places == tile["group"][0].as_py())
         return ones[here], others[here]
 
-    def halfway_to(self, tile: pa.RecordBatch, pivot: int) -> np.ndarray:
-        directions = _directions(tile)
+    def centre(self, panel: pa.RecordBatch) -> bytes:
+        directions = _directions(panel)
+        # Rows that point apart could add up to zero, and rounding must not keep a row from linking with itself.
+        close = (directions @ directions.T >= max(self.min_cosine, 0)) | np.eye(len(panel), dtype=bool)
+        return unit_vectors(directions[max(close, key=sum)].sum(axis=0, keepdims=True)).tobytes()
+
+    def halfway_to(self, tile: pa.RecordBatch, centre: bytes) -> np.ndarray:
         # The cosine of half the angle, with a margin for rounding.
-        return directions @ directions[pivot] >= np.sqrt((1 + self.min_cosine) / 2) + 1e-9
+        return _directions(tile) @ np.frombuffer(centre) >= np.sqrt((1 + self.min_cosine) / 2) + 1e-9
 
 
 def _directions(rows: pa.RecordBatch) -> np.ndarray:

@@ -171,10 +171,18 @@ class _Jaccard:
             partners.append(upper[found])
         return np.repeat(lower, list(map(len, partners))), np.concatenate(partners)
 
-    def halfway_to(self, tile: pa.RecordBatch, pivot: int) -> np.ndarray:
-        sets, sizes = _sets(tile)
+    def centre(self, panel: pa.RecordBatch) -> bytes:
+        sets, sizes = _sets(panel)
+        overlaps = Overlaps(sets)
+        shared = np.array([overlaps.of(tokens, np.arange(len(sets))) for tokens in sets])
+        voters = np.flatnonzero(max(self.threshold.is_met(shared, sizes, sizes[:, None]), key=sum))
+        tokens, votes = np.unique(np.concatenate([sets[row] for row in voters]), return_counts=True)
+        return tokens[2 * votes >= len(voters)].tobytes()
+
+    def halfway_to(self, tile: pa.RecordBatch, centre: bytes) -> np.ndarray:
+        (sets, sizes), tokens = _sets(tile), np.frombuffer(centre, np.int64)
         halfway = Threshold(self.threshold.shared + self.threshold.whole, 2 * self.threshold.whole)
-        return halfway.is_met(Overlaps(sets).of(sets[pivot], np.arange(len(sets))), sizes, sizes[pivot])
+        return halfway.is_met(Overlaps(sets).of(tokens, np.arange(len(sets))), sizes, len(tokens))
 
 
 def _sets(tile: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray]:

@@ -5,7 +5,8 @@ pairs. For each linked node it reports one tally: its weighted number of `links`
 within the tile.
 
 Tiles alone would take quadratic time over a huge group of near copies. But distances obey the triangle inequality, so
-nodes within half the linking distance of one pivot all link with each other. Such a clique is counted, not compared.
+nodes within half the linking distance of one point all link with each other. Such a clique is counted, not compared.
+The point is an estimate of what was copied, because two copies are up to twice as far from each other as from that.
 """
 
 from collections.abc import Sequence
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from salesmart.llm.links import NODE
 from salesmart.llm.relational import fair_share, salted_join
 from salesmart.llm.tasks import Columns, map_groups
+from salesmart.operators.ranking import top_k_per_group
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize
 
 # Up to this many blocks, comparing a group costs less than looking for its clique. Results don't depend on it.
 _FEW_BLOCKS = 8
+# A group's centre is estimated from this many of its members. That decides its clique's size, never a result.
+_PANEL = 11
 
 
 class Measure(Protocol):
@@ -33,8 +37,11 @@ class Measure(Protocol):
     def links(self, tile: pa.RecordBatch, lower: np.ndarray, upper: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The linked pairs of rows between two blocks that count in this `group`; each once, if `lower is upper`."""
 
-    def halfway_to(self, tile: pa.RecordBatch, pivot: int) -> np.ndarray:
-        """Whether each row is within half the linking distance of one of them."""
+    def centre(self, panel: pa.RecordBatch) -> bytes:
+        """A point amid the row that links with most others and those others."""
+
+    def halfway_to(self, tile: pa.RecordBatch, centre: bytes) -> np.ndarray:
+        """Whether each row is within half the linking distance of such a point."""
 
 
 def tally_links(
@@ -58,10 +65,12 @@ def tally_links(
     if crowded.isEmpty():
         return _compare(members, groups, nodes, measure, block_load, apart)
 
-    cliques = materialize(_find_cliques(members, crowded, nodes, measure, apart), scratch)
+    cliques = materialize(_find_cliques(members, crowded, nodes, measure, apart, scratch), scratch)
     members = materialize(members.drop("clique").join(cliques.select("node", "clique"), "node", "left"), scratch)
     compared = _compare(members, materialize(_measured(members), scratch), nodes, measure, block_load, apart)
-    sizes = cliques.groupBy("clique").agg(F.count("*").alias("n_nodes"), F.sum("copies").alias("n_rows"))
+    sizes = cliques.groupBy("clique").agg(
+        F.count("*").alias("n_nodes"), F.sum("copies").alias("n_rows"), F.min("node").alias("root")
+    )
     counted = salted_join(cliques, materialize(sizes, scratch), "clique", "n_nodes", "node")
     return compared.union(counted.selectExpr("node", "root", "n_rows - copies"))
 
@@ -81,25 +90,41 @@ def _blocks(load: str, count: str, block_load: int) -> Column:
 
 
 def _find_cliques(
-    members: DataFrame, crowded: DataFrame, nodes: DataFrame, measure: Measure, apart: Sequence[str]
+    members: DataFrame, crowded: DataFrame, nodes: DataFrame, measure: Measure, apart: Sequence[str], scratch: Location
 ) -> DataFrame:
-    """The nodes that lie close to the pivot of their most crowded group, with that pivot as their `root`."""
+    """The nodes that lie close to the centre of their most crowded group, with the `clique` of that centre."""
     in_crowds = salted_join(members, crowded, "group", "n_members", "node")
     homes = in_crowds.groupBy("node").agg(F.max(F.struct("n_members", "group", "blocks")).alias("home"))
-    tested = homes.selectExpr("node", "home.group", "pmod(xxhash64(node), home.blocks) AS block", "false AS is_pivot")
-    pivots = nodes.join(crowded.selectExpr("pivot AS node", "group", "blocks", "true AS is_pivot"), "node")
-    pivots = pivots.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    tested = homes.selectExpr("node", "home.group", "pmod(xxhash64(node), home.blocks) AS block")
+    # Stored, so that every block and every retried task measures from the very same point.
+    centres = materialize(_centres(in_crowds, crowded, nodes, measure, apart), scratch).join(crowded, "pivot")
+    blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    centres = centres.select(*apart, "group", blocks, "centre", F.xxhash64("pivot", *apart).alias("clique"))
 
     def close_ones(block: pa.RecordBatch) -> Columns:
-        is_pivot = block["is_pivot"].to_numpy(zero_copy_only=False)
-        pivot = is_pivot.argmax()
-        close = np.flatnonzero(measure.halfway_to(block, pivot) & ~is_pivot & is_pivot.any())
-        roots = block["node"].take(np.full(len(close), pivot))
-        return {"node": block["node"].take(close), "copies": block["copies"].take(close), "root": roots}
-
-    rows = tested.join(nodes, "node").unionByName(pivots)
-    found = map_groups(rows, [*apart, "group", "block"], close_ones, f"node {NODE}, copies long, root {NODE}")
-    return found.withColumn("clique", F.col("root.high"))
+        heads, rows = block.filter(block["centre"].is_valid()), block.filter(block["centre"].is_null())
+        close = rows[:0]
+        if len(heads) and len(rows):
+            close = rows.filter(measure.halfway_to(rows, heads["centre"][0].as_py()))
+        cliques = heads["clique"].take(np.zeros(len(close), np.int64))
+        return {"node": close["node"], "copies": close["copies"], "clique": cliques}
+
+    rows = tested.join(nodes, "node").unionByName(centres, allowMissingColumns=True)
+    return map_groups(rows, [*apart, "group", "block"], close_ones, f"node {NODE}, copies long, clique long")
+
+
+def _centres(
+    in_crowds: DataFrame, crowded: DataFrame, nodes: DataFrame, measure: Measure, apart: Sequence[str]
+) -> DataFrame:
+    """A `centre` for each `pivot`. Groups with the same least node are mostly one crowd, and share the largest's."""
+    largest = crowded.groupBy("pivot").agg(F.max(F.struct("n_members", "group"))["group"].alias("group"))
+    panels = top_k_per_group(in_crowds.select("group", "node"), ["group"], ["node"], _PANEL).join(largest, "group")
+
+    def centre(panel: pa.RecordBatch) -> Columns:
+        return {"centre": [measure.centre(panel)], **{name: panel[name][:1] for name in ("pivot", *apart)}}
+
+    schema = ", ".join(["centre binary", f"pivot {NODE}", *(f"{name} long" for name in apart)])
+    return map_groups(panels.join(nodes, "node"), [*apart, "group"], centre, schema, order=["node"])
 
 
 def _compare(

@@ -3,6 +3,7 @@ import os
 import pytest
 from tokenizers import Tokenizer
 
+from salesmart.llm import tiles
 from salesmart.llm.corpus import TOKENIZER_FILE, standard_encoder
 
 
@@ -16,3 +17,17 @@ def library_ids():
     """The ids of a text straight from the tokenizer library, with the end id."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+
+
+@pytest.fixture
+def tile_tallies(monkeypatch):
+    """For each join that the test runs, how many tallies came from comparing pairs rather than from a clique."""
+    counts, compare = [], tiles._compare
+
+    def counting(*arguments):
+        tallies = compare(*arguments)
+        counts.append(tallies.count())
+        return tallies
+
+    monkeypatch.setattr(tiles, "_compare", counting)
+    return counts

@@ -59,6 +59,15 @@ def test_a_huge_tight_cluster_is_counted_without_comparing_its_pairs(spark):
     assert values(found.groupBy("component_id", "n_links").count()) == [(0, 59_999, 60_000)]
 
 
+def test_a_hollow_cluster_is_a_clique_around_its_centre(spark, tile_tallies):
+    # The vectors are 0.08 radians from the centre and about 0.11 from each other. Half the linking angle is 0.1.
+    centre, *noise = unit_vectors(np.random.default_rng(3).normal(size=(601, 64)))
+    table = embeddings(spark, [(number, centre + 0.08 * aside, 0) for number, aside in enumerate(noise)])
+    found = embedding_duplicates(table, block_vectors=32)
+    assert values(found.groupBy("component_id", "n_links").count()) == [(0, 599, 600)]
+    assert tile_tallies == [0]
+
+
 def test_odd_rows_and_no_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(10 + number, vector, 0) for number, vector in enumerate(unusable * 2)]

@@ -74,6 +74,14 @@ def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spar
     assert values(found.groupBy("component_id", "n_links").count()) == [(0, 60_000, 60_001)]
 
 
+def test_copies_with_edits_of_their_own_are_a_clique_around_the_absent_original(spark, tile_tallies):
+    # Each is at least 0.9 similar to the original, but most are less than 0.875 similar to one another.
+    original = prose("original", 200)
+    found = near_duplicates(texts(spark, [edited(original, seed, 2) for seed in range(600)]), block_tokens=20_000)
+    assert values(found.groupBy("component_id", "n_links").count()) == [(0, 599, 600)]
+    assert tile_tallies == [0]
+
+
 def test_skipping_blocks_yields_just_the_entries_within_reach():
     sets, threshold = related_sets(), Threshold.of(0.8)
     prefixes = [np.arange(threshold.prefix_length(len(tokens))) for tokens in sets]
