@@ -127,12 +127,14 @@ def _census(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _anchored_lists(prefixes: DataFrame, nodes: DataFrame, scratch: Location) -> DataFrame:
     """The nodes that share a list, with the position and the anchor of each of their `lists`, in order of position."""
-    entries = prefixes.select("handle", F.inline("entries"))
+    entries = prefixes.select("handle", "size", F.inline("entries"))
     lists = entries.groupBy("list").agg(F.min("handle").alias("anchor"), F.count("*").alias("length"))
     shared = materialize(lists.where(F.col("length") > 1), scratch)
     anchored = salted_join(entries, shared, "list", "length", "handle")
-    by_set = anchored.groupBy("handle").agg(F.sort_array(F.collect_list(F.struct("position", "anchor"))).alias("lists"))
-    return nodes.join(by_set, F.col("node.high") == F.col("handle")).drop("handle")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "anchor"))).alias("lists")
+    # Among billions of sets a few share a handle, and the positions of one may lie beyond the end of the other.
+    same_set = (F.col("node.high") == F.col("handle")) & (F.col("n_shingles") == F.col("size"))
+    return nodes.join(anchored.groupBy("handle", "size").agg(in_order), same_set).drop("handle", "size")
 
 
 def _fetch_sets(texts: DataFrame, listed: DataFrame, order: Broadcast, shingle_words: int) -> DataFrame:

@@ -64,7 +64,7 @@ class TokenOrder:
 def shared_prefixes(
     texts: DataFrame, order: Broadcast, threshold: Threshold, shingle_words: int, n_tokens: int
 ) -> DataFrame:
-    """The sets that may be similar to another, by `handle` (the high half of their fingerprint), with their `entries`.
+    """The sets that may be similar to another, by `handle` (half their fingerprint) and `size`, with their `entries`.
 
     An entry is a token's `position` in the set and its inverted `list`. The entries of two similar sets always include
     their first common token. They travel as packed columns, one row per chunk of texts and shard of tokens. A common
@@ -87,7 +87,7 @@ def shared_prefixes(
         F.count("*").alias("shared"), F.collect_list(F.when(F.isnotnull("list"), F.struct("position", "list")))
     )
     enough = by_set.where(f"shared > {smallest_partner} DIV {_TOKENS_PER_EXTRA}")
-    return enough.drop("size", "shared").toDF("handle", "entries")
+    return enough.drop("shared").toDF("handle", "size", "entries")
 
 
 def _prefix_entries(sets: dict[int, np.ndarray], order: TokenOrder, threshold: Threshold) -> dict[str, np.ndarray]:

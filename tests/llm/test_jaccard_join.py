@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from salesmart.llm import relational
-from salesmart.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from salesmart.llm.jaccard_join import _anchored_lists, drop_near_duplicates, near_duplicates
+from salesmart.llm.links import NODE
 from salesmart.llm.queries import near_copies
 from salesmart.llm.set_index import Overlaps, SkipIndex, Threshold
 from salesmart.specs import spec_sql
@@ -82,6 +83,14 @@ def test_copies_with_edits_of_their_own_are_a_clique_around_the_absent_original(
     assert tile_tallies == [0]
 
 
+def test_sets_of_different_sizes_that_share_a_handle_keep_their_own_positions(spark, folder):
+    nodes = spark.createDataFrame([((7, 0), 10), ((7, 1), 900), ((8, 2), 900)], f"node {NODE}, n_shingles long")
+    rows = [(7, 10, [(0, 1)]), (7, 900, [(200, 2)]), (8, 900, [(0, 1), (200, 2)])]
+    prefixes = spark.createDataFrame(rows, "handle long, size int, entries array<struct<position: int, list: long>>")
+    listed = _anchored_lists(prefixes, nodes, folder)
+    assert values(listed, "node.low", "lists.position") == [(0, [0]), (1, [200]), (2, [0, 200])]
+
+
 def test_skipping_blocks_yields_just_the_entries_within_reach():
     sets, threshold = related_sets(), Threshold.of(0.8)
     prefixes = [np.arange(threshold.prefix_length(len(tokens))) for tokens in sets]
