@@ -15,6 +15,20 @@ class Template:
     text: str
 
 
+# The code, version, terms and category of each Creative Commons licence. Version 4.0 renamed one of the terms.
+_CREATIVE_COMMONS = [
+    (code, version, terms.format("NoDerivatives" if version == "4.0" else "NoDerivs"), category)
+    for version in ("4.0", "3.0", "2.5", "2.0")
+    for code, terms, category in [
+        ("BY", "Attribution", "permissive"),
+        ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+        ("BY-ND", "Attribution-{}", "no_derivatives"),
+        ("BY-NC", "Attribution-NonCommercial", "non_commercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "non_commercial"),
+        ("BY-NC-ND", "Attribution-NonCommercial-{}", "non_commercial"),
+    ]
+]
+
 # Each licence's SPDX identifier, its category, and the names it goes by in one-line notices.
 _LICENSES = [
     ("CC0-1.0", "public_domain", ["CC0 1.0", "the Creative Commons Zero license"]),
@@ -27,18 +41,12 @@ _LICENSES = [
     ("MPL-2.0", "copyleft", ["the Mozilla Public License 2.0"]),
     ("GPL-2.0", "copyleft", ["the GNU General Public License, version 2", "the GPLv2"]),
     ("GPL-3.0", "copyleft", ["the GNU General Public License, version 3", "the GPLv3"]),
+    ("LGPL-2.1", "copyleft", ["the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"]),
     ("LGPL-3.0", "copyleft", ["the GNU Lesser General Public License, version 3", "the LGPLv3"]),
     ("AGPL-3.0", "copyleft", ["the GNU Affero General Public License, version 3", "the AGPLv3"]),
     *(
-        (f"CC-BY{code}-4.0", category, [f"CC BY{code} 4.0", f"a Creative Commons Attribution{terms} 4.0"])
-        for code, terms, category in [
-            ("", "", "permissive"),
-            ("-SA", "-ShareAlike", "copyleft"),
-            ("-ND", "-NoDerivatives", "no_derivatives"),
-            ("-NC", "-NonCommercial", "non_commercial"),
-            ("-NC-SA", "-NonCommercial-ShareAlike", "non_commercial"),
-            ("-NC-ND", "-NonCommercial-NoDerivatives", "non_commercial"),
-        ]
+        (f"CC-{code}-{version}", category, [f"CC {code} {version}", f"a Creative Commons {terms} {version}"])
+        for code, version, terms, category in _CREATIVE_COMMONS
     ),
     ("LicenseRef-All-Rights-Reserved", "proprietary", []),
 ]
@@ -53,7 +61,7 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
-# The standard grants and file headers of the licences.
+# The standard grants, file headers and deed addresses of the licences.
 _PASSAGES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -70,9 +78,14 @@ _PASSAGES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "GPL-2.0": _GNU_HEADER.format("General", 2),
     "GPL-3.0": _GNU_HEADER.format("General", 3),
+    "LGPL-2.1": _GNU_HEADER.format("Lesser General", 2.1),
     "LGPL-3.0": _GNU_HEADER.format("Lesser General", 3),
     "AGPL-3.0": _GNU_HEADER.format("Affero General", 3),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    **{
+        f"CC-{code}-{version}": f"creativecommons.org/licenses/{code}/{version}"
+        for code, version, *_ in _CREATIVE_COMMONS
+    },
 }
 
 TEMPLATES = tuple(

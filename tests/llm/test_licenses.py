@@ -49,6 +49,18 @@ def test_retrieval_loses_nothing_that_comparing_every_window_finds():
     assert [[match.containment for match in each] for each in found] == expected
 
 
+def test_earlier_versions_and_deed_addresses_are_told_apart():
+    notices = {
+        "Text is available under CC BY-SA 3.0 unless noted.": "CC-BY-SA-3.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License.": "CC-BY-NC-ND-2.5",
+        "Photo: https://creativecommons.org/licenses/by-nc/2.0/deed.en": "CC-BY-NC-2.0",
+        """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser
+        General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+        (at your option) any later version.""": "LGPL-2.1",
+    }
+    assert [[match.license for match in each] for each in matches(list(notices))] == [[it] for it in notices.values()]
+
+
 def test_a_notice_never_reaches_across_texts():
     assert matches(["with all", "rights reserved", "all rights", "reserved"]) == [[]] * 4
 
