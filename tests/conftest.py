@@ -3,6 +3,7 @@ import time
 
 import pytest
 
+from salesmart.catalog import QUERIES
 from salesmart.session import open_session
 from salesmart.sources.files import Location
 from tests.awkward_data import awkward_tables
@@ -47,6 +48,16 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a ready-made query on raw tables that are given as rows."""
+
+    def on_rows(query, sales=(), **others):
+        return QUERIES[query](spark, write_dataset(tmp_path, raw_transactions=sales, **others))
+
+    return on_rows
+
+
 def given_tables(scale):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

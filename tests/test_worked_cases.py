@@ -6,7 +6,6 @@ import pytest
 
 from salesmart.analytics.finance import revenue_bridge
 from salesmart.analytics.products import abc_classes, discount_levels
-from salesmart.catalog import QUERIES
 from salesmart.incremental.changes import SaleChanges
 from salesmart.incremental.merges import apply_delivery
 from salesmart.jobs.lake import Lake
@@ -16,17 +15,7 @@ from salesmart.plans.dataset import Dataset
 from salesmart.plans.queries import report_category_trend
 from salesmart.quality.audits import double_charges, feed_gaps, inconsistent_totals
 from salesmart.sources.schemas import DIMENSIONS, TRANSACTIONS
-from tests.support import assert_same_table, clean, frame, sale, values, write_dataset
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a ready-made query on raw tables that are given as rows."""
-
-    def on_rows(query, sales=(), **others):
-        return QUERIES[query](spark, write_dataset(tmp_path, raw_transactions=sales, **others))
-
-    return on_rows
+from tests.support import assert_same_table, clean, frame, sale, values
 
 
 def received(day, *identity, **changes):
