@@ -7,13 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.dedup import keep_least
+from salesmart.operators.sieve import candidates
+from salesmart.operators.sizing import is_large
 from salesmart.sources.files import Location
 from salesmart.sources.tables import PartitionedTable
 
 # Parquet notes the range of every page, and a scan skips the pages that its filter rules out.
 _PAGE_ROWS = 64
+_LARGE_PAGE_ROWS = 1024
 # A filter can name this many hashes. A search for more scans every page, with the same result.
 _MOST_PROBES = 256
+# A search for more rows than this is taken to name too many hashes.
+_MOST_PROBED_ROWS = 4096
+# Rewriting more rows than this waits until it does away with several runs at once.
+_CHEAP_ROWS = 500_000
+_RUNS_AT_ONCE = 8
 # How many changes have gone into each run.
 _SIZES = "_sizes.json"
 
@@ -22,8 +30,9 @@ class SortedRuns:
     """One row per value of `keys`, kept as a few Parquet partitions that are sorted by a hash of the first key.
 
     A merge adds a run of just the changed rows, and readers take each key from the latest run that has it. A new run
-    absorbs those before it that are not much larger. So there are logarithmically many, and a row is rewritten that
-    often in its life. After a stop, `recover` or the next merge completes a change, as in a `PartitionedTable`.
+    absorbs those before it that are not much larger, large ones only several at a time. So there are logarithmically
+    many, and a row is rewritten that often in its life. After a stop, `recover` or the next merge completes a change,
+    as in a `PartitionedTable`.
     """
 
     def __init__(self, location: Location, keys: Sequence[str]):
@@ -46,10 +55,13 @@ class SortedRuns:
     def find(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of a stored table in all its columns, which must be the leading keys."""
         versions = self._runs.read()
-        hashes = [row[0] for row in wanted.select(self._hash()).distinct().take(_MOST_PROBES + 1)]
-        if len(hashes) <= _MOST_PROBES:
+        probes = wanted.select(self._hash()).take(_MOST_PROBED_ROWS + 1)
+        hashes = sorted({row[0] for row in probes})
+        if len(probes) <= _MOST_PROBED_ROWS and len(hashes) <= _MOST_PROBES:
             # Unlike a long IN list, alternatives reach Parquet one by one.
             versions = versions.where(" OR ".join(f"key_hash = {value}L" for value in hashes) or "false")
+        else:
+            versions = candidates(versions, wanted)
         return self._current(versions.join(wanted, wanted.columns, "left_semi"))
 
     def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
@@ -63,7 +75,7 @@ class SortedRuns:
         self.recover()
         sizes, size = json.loads((self.location / _SIZES).read_text()) if self.exists() else [], changed.count()
         newest = len(sizes)
-        while sizes and sizes[-1] <= 2 * size:
+        for _ in range(_absorbed(sizes, size)):
             size += sizes.pop()
         rewritten = list(map(str, range(len(sizes), newest + 1)))
         if newest > len(sizes):
@@ -76,16 +88,29 @@ class SortedRuns:
         return F.xxhash64(self.keys[0])
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return keep_least(versions, self.keys, [-F.col("run").cast("int")])
+        # The hash goes first, because it is much cheaper to sort by than text or structs.
+        return keep_least(versions, ["key_hash", *self.keys], [-F.col("run").cast("int")])
 
     def _current(self, versions: DataFrame) -> DataFrame:
         return self._latest(versions).where(~F.col("is_removed")).drop("is_removed", "key_hash", "run")
 
 
+def _absorbed(sizes: Sequence[int], size: int) -> int:
+    """How many of the latest runs go into a new one that brings `size` changes."""
+    count = 0
+    while count < len(sizes) and sizes[-1 - count] <= 2 * size:
+        size += sizes[-1 - count]
+        count += 1
+    return count if size <= _CHEAP_ROWS or count >= _RUNS_AT_ONCE else 0
+
+
 class _Runs(PartitionedTable):
     """Partitions numbered from 0, the oldest."""
 
     def _save(self, rows: DataFrame, partition: Column, target: Location) -> None:
-        ordered = rows.repartitionByRange("key_hash").sortWithinPartitions(self.column, "key_hash")
-        options = {"partitionOverwriteMode": "static", "parquet.page.row.count.limit": _PAGE_ROWS}
+        # A large run is sorted file by file. That spares a shuffle, and costs a search one page of each file.
+        large = is_large(rows)
+        ordered = (rows if large else rows.repartitionByRange("key_hash")).sortWithinPartitions(self.column, "key_hash")
+        page_rows = _LARGE_PAGE_ROWS if large else _PAGE_ROWS
+        options = {"partitionOverwriteMode": "static", "parquet.page.row.count.limit": page_rows}
         ordered.write.mode("overwrite").options(**options).partitionBy(self.column).parquet(target.uri)

@@ -22,9 +22,9 @@ from salesmart.plans.silver import conform_transactions
 from salesmart.sources.files import Location
 from salesmart.sources.runs import SortedRuns
 from salesmart.sources.schemas import SALES, TRANSACTIONS, Source
-from salesmart.sources.scratch import materialize, scratch_scope, work_folder
+from salesmart.sources.scratch import materialize, scratch_scope
 from salesmart.sources.tables import PartitionedTable, Table
-from salesmart.streaming.leaders import Leaders, leading_copies
+from salesmart.streaming.leaders import Leaders
 from salesmart.streaming.profiles import TALLY_KEYS, update_profiles
 
 Publish = Callable[[Leaders], object]
@@ -63,7 +63,7 @@ def apply_updates(updates: DataFrame, table: PartitionedTable, state: Location)
     origins = SortedRuns(state / "origins", [TRANSACTIONS.key])
 
     def publish(batch: Leaders) -> None:
-        changes, days = batch.changes(), batch.days()
+        changes, days = batch.changes(), batch.days
         if not origins.exists():
             starting = table.read() if table.exists() else changes.sales.limit(0)
             origins.merge(starting.select(TRANSACTIONS.key, *days.columns))
@@ -79,7 +79,7 @@ def maintain_daily_summary(raw: DataFrame, table: PartitionedTable, state: Locat
 
     def publish(batch: Leaders) -> None:
         batch.apply_to(sales)
-        days = materialize(batch.days().select("transaction_date"))
+        days = materialize(batch.days.select("transaction_date"))
         table.merge(gold.summarize_days(sales.read(sales.partitions_of(days))), days, table.partitions_of(days))
 
     return _deduplicating(raw, SALES, state, publish)
@@ -101,7 +101,7 @@ def maintain_sliding_revenue(raw: DataFrame, table: PartitionedTable, state: Loc
         def stored_on(days: DataFrame) -> DataFrame:
             return sales.read(sales.partitions_of(days)) if sales.exists() else changes.sales.limit(0)
 
-        moved = changes.withdrawn_from(stored_on(batch.days())).unionByName(changes.sales)
+        moved = changes.withdrawn_from(stored_on(batch.days)).unionByName(changes.sales)
         touched = materialize(sliding_revenue(moved).select(*window))
         # A window that starts before midnight reaches into the next day.
         ends = touched.select(F.explode(F.array("window_start", "window_end")).alias("moment"))
@@ -139,9 +139,7 @@ def _through(
     raw: DataFrame, source: Source, preference: Preference, state: Location, publish: Publish
 ) -> DataStreamWriter:
     def process(rows: DataFrame, batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution turned off, so the batch is read back in the caller's.
         with scratch_scope(state.spark):
-            publish(Leaders(source, materialize(rows, work_folder(state.spark, "batch")), batch_id))
+            publish(Leaders.elect(rows, source, preference, state / "leaders", batch_id))
 
-    writer = leading_copies(raw, source, preference).writeStream.outputMode("update").foreachBatch(process)
-    return writer.option("checkpointLocation", (state / "checkpoint").uri)
+    return raw.writeStream.foreachBatch(process).option("checkpointLocation", (state / "checkpoint").uri)

@@ -1,50 +1,80 @@
 """Deduplication across batches, with no limit on lateness.
 
 A copy of a transaction may arrive at any time and displace the one chosen so far, so no watermark can expire an id.
-Spark's keyed state holds each id's leading copy, and a batch touches only the state of its own ids. The state also
-lists the days on which an id's copies fall, which tells where in a stored table a displaced copy may lie.
+Every copy that has taken the lead is therefore kept in a stored table, with the number of its batch, and none in the
+executors' memory. An id's earlier leaders also tell on which days of a stored table a displaced copy may lie.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import month_label, utc_date
+from salesmart.functions.dates import month_label
 from salesmart.incremental.changes import SaleChanges
-from salesmart.operators.cleaning import require
-from salesmart.operators.dedup import Preference, preference_rank
-from salesmart.plans.silver import conform_transactions, is_valid, standard_value
+from salesmart.operators.dedup import Preference, keep_least_stored
+from salesmart.operators.joins import matching
+from salesmart.operators.sieve import candidates
+from salesmart.plans.silver import conform_transactions
+from salesmart.sources.files import Location
+from salesmart.sources.runs import SortedRuns
 from salesmart.sources.schemas import Source
+from salesmart.sources.scratch import materialize, work_folder
 from salesmart.sources.tables import PartitionedTable
 
-
-def leading_copies(raw: DataFrame, source: Source, preference: Preference) -> DataFrame:
-    """A stream, for update mode, of each id's `leader` by `preference` so far, and the `days` of its valid copies."""
-    day = F.when(is_valid(source), utc_date(standard_value(source, "transaction_ts")))
-    leader = F.min_by(F.struct(*raw.columns), preference_rank(preference))
-    return require(raw, [source.key]).groupBy(source.key).agg(leader.alias("leader"), F.collect_set(day).alias("days"))
+_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
 class Leaders:
-    """One stored batch of `leading_copies`. A replayed batch has the same number and rows."""
+    """The raw `rows` that take the lead in one batch, and the `displaced` ones that led their ids before."""
 
     source: Source
     rows: DataFrame
+    displaced: DataFrame
     batch_id: int
 
+    @classmethod
+    def elect(
+        cls, arrived: DataFrame, source: Source, preference: Preference, state: Location, batch_id: int
+    ) -> Leaders:
+        """Find and remember the rows that beat every copy so far by `preference`. A replayed batch finds the same."""
+        # Working tables are read back in the caller's session, whose settings a stream's own does not all keep.
+        history, folder = SortedRuns(state, [source.key, _BATCH]), work_folder(state.spark, "batch")
+        history.recover()
+        arrived = arrived.withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        known = history.find(arrived.select(source.key)) if history.exists() else arrived.limit(0)
+        earlier = materialize(known.where(F.col(_BATCH) < batch_id), folder)
+
+        best = keep_least_stored(earlier.unionByName(arrived), [source.key], [*preference, _BATCH])
+        leading = materialize(best.where(F.col(_BATCH) == batch_id).select(*arrived.columns), folder)
+        history.merge(leading)
+
+        ids = candidates(leading.select(source.key), earlier.select(source.key))
+        return cls(source, leading.drop(_BATCH), matching(earlier, ids).drop(_BATCH), batch_id)
+
     def changes(self) -> SaleChanges:
         """What this batch does to a stored table of sales. Applying it twice changes nothing."""
-        sales = conform_transactions(self.rows.select("leader.*"), self.source)
-        return SaleChanges(self.rows.select(self.source.key), sales)
+        return SaleChanges(self.rows.select(self.source.key), conform_transactions(self.rows, self.source))
+
+    def moved(self) -> DataFrame:
+        """Every sale that may be gained or lost."""
+        return conform_transactions(self.rows.unionByName(self.displaced), self.source)
 
+    @cached_property
     def days(self) -> DataFrame:
         """Each day that may gain or lose a sale, with its month."""
-        days = self.rows.select(F.explode("days").alias("transaction_date")).distinct()
+        days = materialize(self.moved().select("transaction_date").distinct())
         return days.withColumn("year_month", month_label("transaction_date"))
 
-    def apply_to(self, sales: PartitionedTable) -> None:
-        """Bring up to date a table of this stream's sales by day or month. Only the touched partitions are opened."""
+    def apply_to(self, sales: PartitionedTable, *columns: str) -> None:
+        """Bring up to date a table of this stream's sales by day or month. Only the touched partitions are opened.
+
+        If `columns` are named, the table holds only those beside each sale's id and day.
+        """
         changes = self.changes()
-        sales.merge(changes.sales, changes.ids, sales.partitions_of(self.days()))
+        rows = changes.sales.select(self.source.key, "transaction_date", *columns) if columns else changes.sales
+        sales.amend(rows, changes.ids, sales.partitions_of(self.days))

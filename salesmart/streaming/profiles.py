@@ -34,13 +34,12 @@ def update_profiles(
     gained = (F.col("orders") > 0).cast("int") - (F.col("orders") > F.col("moved_by")).cast("int")
     variety = pairs.select("owner.customer_id", gained.alias("orders"), F.lit(0).alias("cents"))
     own = _moved(tallies, _summed(moves, day="transaction_date").union(_summed(variety)), batch.batch_id)
-    changed = materialize(pairs.unionByName(own).drop("moved_by"))
-    tallies.merge(changed)
+    tallies.merge(pairs.unionByName(materialize(own)).drop("moved_by"))
 
     owners = materialize(_summed(moves).select("owner"))
     fresh = materialize(describe_customers(_totals(tallies.find(owners)), customers))
     profiles.merge(fresh, replaced=owners.select("owner.customer_id"))
-    batch.apply_to(sales)
+    batch.apply_to(sales, "customer_id", "product_id", "total_amount")
 
 
 def _moves(batch: Leaders, sales: PartitionedTable) -> DataFrame:
@@ -48,7 +47,7 @@ def _moves(batch: Leaders, sales: PartitionedTable) -> DataFrame:
     changes = batch.changes()
     sides = {1: changes.sales}
     if sales.exists():
-        sides[-1] = changes.withdrawn_from(sales.read(sales.partitions_of(batch.days())))
+        sides[-1] = changes.withdrawn_from(sales.read(sales.partitions_of(batch.days)))
     return union_all(
         rows.select("customer_id", "product_id", "transaction_date", F.lit(sign).alias("orders"), "total_amount")
         for sign, rows in sides.items()

@@ -4,6 +4,7 @@ import time
 import pytest
 
 from salesmart.catalog import QUERIES
+from salesmart.operators import sizing
 from salesmart.session import open_session
 from salesmart.sources.files import Location
 from tests.awkward_data import awkward_tables
@@ -43,6 +44,12 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Have even the smallest tables take the plans for large ones."""
+    monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))

@@ -1,6 +1,7 @@
 """The streaming jobs under late copies, changed arrival order and failures."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -112,3 +113,13 @@ def test_the_latest_update_wins_whichever_batch_brings_it(deliver, folder, direc
     for rows in batches[::direction]:
         deliver(jobs.apply_updates, table, *rows, layout="transaction_updates")
     assert values(table.read(), "transaction_id", "quantity") == [("corrected", 7)]
+
+
+def test_profiles_of_a_large_stream_keep_no_ids_in_the_executors_state_store(deliver, folder, as_if_large):
+    table = jobs.profile_table(folder / "table")
+    deliver(maintain_profiles, table, *[sale(f"T{n}", customer_id="C2", product_id=f"P{n}") for n in range(400)])
+    deliver(maintain_profiles, table, *[sale(f"T{n}", product_id=f"P{n % 7}") for n in range(100, 600)] * 2)
+    profiles = values(table.read(), "customer_id", "orders_count", "unique_products_purchased")
+    assert profiles == [("C1", 500, 7), ("C2", 100, 100)]
+    checkpoint = Path(f"{table.location.uri}-state", "checkpoint")
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()

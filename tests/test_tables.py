@@ -197,3 +197,24 @@ def test_working_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spar
         assert stored.is_relative_to(urlparse(shared).path)
         assert values(rows) == [0, 1, 2]
     assert not stored.exists()
+
+
+def test_large_runs_are_compacted_several_at_a_time(spark, folder, monkeypatch):
+    monkeypatch.setattr(runs, "_CHEAP_ROWS", 10)
+    monkeypatch.setattr(runs, "_RUNS_AT_ONCE", 2)
+    table, counts = runs.SortedRuns(folder / "table", ["id"]), []
+    for first in (0, 10, 20):
+        table.merge(spark.range(first, first + 20))
+        counts.append(spark.read.parquet(table.location.uri).select("run").distinct().count())
+    assert counts == [1, 2, 1] and values(table.read()) == list(range(40))
+
+
+def test_an_amended_partition_gains_files_until_it_has_too_many(spark, table, monkeypatch):
+    monkeypatch.setattr("salesmart.sources.tables._MOST_FILES", 2)
+
+    def written(key):
+        rows = frame(spark, LAYOUT, [(key, "2024-02")])
+        return rows_moved(spark, lambda: table.amend(rows, rows.select("id"), ["2024-02"])).written
+
+    assert [written(5), written(6)] == [1, 4]
+    assert values(table.read(["2024-02"]), "id") == [2, 3, 5, 6]
