@@ -78,8 +78,8 @@ def maintain_daily_summary(raw: DataFrame, table: PartitionedTable, state: Locat
     sales = by_day(state / "sales")
 
     def publish(batch: Leaders) -> None:
-        batch.apply_to(sales)
-        days = materialize(batch.days.select("transaction_date"))
+        batch.apply_to(sales, "customer_id", "quantity", "total_amount")
+        days = batch.days.select("transaction_date")
         table.merge(gold.summarize_days(sales.read(sales.partitions_of(days))), days, table.partitions_of(days))
 
     return _deduplicating(raw, SALES, state, publish)

@@ -123,3 +123,16 @@ def test_profiles_of_a_large_stream_keep_no_ids_in_the_executors_state_store(del
     assert profiles == [("C1", 500, 7), ("C2", 100, 100)]
     checkpoint = Path(f"{table.location.uri}-state", "checkpoint")
     assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
+
+
+def data_files(table):
+    return set(Path(table.location.uri).rglob("*.parquet"))
+
+
+def test_copies_that_do_not_take_the_lead_redo_no_day(deliver, folder):
+    table = by_month_of(folder / "table", "transaction_date")
+    deliver(jobs.maintain_daily_summary, table, sale("A"), sale("B"))
+    before = data_files(table)
+    deliver(jobs.maintain_daily_summary, table, sale("A"), sale("B", quantity=2), sale(None))
+    assert data_files(table) == before
+    assert values(table.read()) == [(date(2024, 3, 5), 2, 1, 2, 20.0, 10.0)]
