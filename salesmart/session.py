@@ -14,11 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the legacy INT96, these timestamps have min/max statistics that scans can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams remember every transaction id. This keeps that state off the heap, and saves only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Many jobs share their cleaning stages. These let them share the compiled code too.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -136,3 +136,13 @@ def test_copies_that_do_not_take_the_lead_redo_no_day(deliver, folder):
     deliver(jobs.maintain_daily_summary, table, sale("A"), sale("B", quantity=2), sale(None))
     assert data_files(table) == before
     assert values(table.read()) == [(date(2024, 3, 5), 2, 1, 2, 20.0, 10.0)]
+
+
+def test_only_a_day_that_loses_a_sale_is_rewritten(deliver, folder, as_if_large):
+    table = by_day(folder / "table")
+    deliver(jobs.maintain_silver, table, sale("kept"), sale("moved", transaction_ts="2024-04-01"))
+    before = data_files(table)
+    deliver(jobs.maintain_silver, table, sale("new"), sale("moved"))
+    assert [path.parent.name for path in before - data_files(table)] == ["day=2024-04-01"]
+    assert values(table.read(["2024-03-05"]), "transaction_id") == ["kept", "moved", "new"]
+    assert table.read().count() == 3
