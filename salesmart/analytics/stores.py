@@ -75,18 +75,30 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
 def sliding_revenue(sales: DataFrame, step_seconds: int = 15 * 60, steps_per_window: int = 4) -> DataFrame:
     """Each store's orders and revenue in overlapping windows: by default an hour, every quarter of an hour."""
     # Sales are added up per step first, so that steps and not sales are copied into each window they lie in.
-    steps = sales.groupBy("store_id", F.floor(F.unix_seconds("transaction_ts") / step_seconds).alias("step")).agg(
+    steps = sales.groupBy("store_id", _step(step_seconds)).agg(
         measures.orders().alias("orders"), measures.revenue_cents().alias("cents")
     )
     # The copies are made after the last shuffle.
-    first_steps = F.explode(F.sequence(F.col("step") - (steps_per_window - 1), "step"))
-    windows = steps.repartition("store_id").withColumn("first", first_steps).groupBy("store_id", "first")
-    return windows.agg(
-        F.timestamp_seconds(F.col("first") * step_seconds).alias("window_start"),
-        F.timestamp_seconds((F.col("first") + steps_per_window) * step_seconds).alias("window_end"),
-        F.sum("orders").alias("orders_count"),
-        from_cents(F.sum("cents")).alias("revenue"),
-    ).drop("first")
+    windows = _in_each_window(steps.repartition("store_id"), step_seconds, steps_per_window)
+    return windows.groupBy("store_id", "window_start", "window_end").agg(
+        F.sum("orders").alias("orders_count"), from_cents(F.sum("cents")).alias("revenue")
+    )
+
+
+def sliding_windows(sales: DataFrame, step_seconds: int = 15 * 60, steps_per_window: int = 4) -> DataFrame:
+    """The start and end of each window of `sliding_revenue` that holds a sale, in whichever store."""
+    steps = sales.select(_step(step_seconds)).distinct()
+    return _in_each_window(steps, step_seconds, steps_per_window).select("window_start", "window_end").distinct()
+
+
+def _step(step_seconds: int) -> Column:
+    return F.floor(F.unix_seconds("transaction_ts") / step_seconds).alias("step")
+
+
+def _in_each_window(steps: DataFrame, step_seconds: int, steps_per_window: int) -> DataFrame:
+    copies = steps.withColumn("first", F.explode(F.sequence(F.col("step") - (steps_per_window - 1), "step")))
+    bounds = {"window_start": F.col("first"), "window_end": F.col("first") + steps_per_window}
+    return copies.withColumns({name: F.timestamp_seconds(step * step_seconds) for name, step in bounds.items()})
 
 
 def same_store_growth(sales: DataFrame, stores: DataFrame) -> DataFrame:

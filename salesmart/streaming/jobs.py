@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.analytics.stores import sliding_revenue
+from salesmart.analytics.stores import sliding_revenue, sliding_windows
 from salesmart.functions.dates import utc_date
 from salesmart.incremental.changes import newest_first
 from salesmart.jobs.lake import by_day
@@ -92,23 +92,16 @@ def window_table(location: Location) -> PartitionedTable:
 
 def maintain_sliding_revenue(raw: DataFrame, table: PartitionedTable, state: Location) -> DataStreamWriter:
     """Keep each store's orders and revenue over the past hour current, for every quarter of an hour."""
-    sales, window = by_day(state / "sales"), ["store_id", "window_start", "window_end"]
+    sales = by_day(state / "sales")
 
     def publish(batch: Leaders) -> None:
-        sales.recover()
-        changes = batch.changes()
-
-        def stored_on(days: DataFrame) -> DataFrame:
-            return sales.read(sales.partitions_of(days)) if sales.exists() else changes.sales.limit(0)
-
-        moved = changes.withdrawn_from(stored_on(batch.days)).unionByName(changes.sales)
-        touched = materialize(sliding_revenue(moved).select(*window))
+        batch.apply_to(sales, "store_id", "transaction_ts", "total_amount")
+        touched = materialize(sliding_windows(batch.moved()))
         # A window that starts before midnight reaches into the next day.
         ends = touched.select(F.explode(F.array("window_start", "window_end")).alias("moment"))
-        nearby = changes.applied_to(stored_on(ends.select(utc_date("moment").alias("transaction_date"))))
-        table.merge(matching(sliding_revenue(nearby), touched), touched, table.partitions_of(touched))
-        # The sales come last: once they are merged, nothing tells which windows they moved away from.
-        batch.apply_to(sales)
+        nearby = sales.read(sales.partitions_of(ends.select(utc_date("moment").alias("transaction_date"))))
+        starts = touched.select("window_start")
+        table.merge(matching(sliding_revenue(nearby), starts), starts, table.partitions_of(touched))
 
     return _deduplicating(raw, SALES, state, publish)
 
