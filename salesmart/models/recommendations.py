@@ -3,15 +3,21 @@
 Two products are related each time a buyer first bought them close together in their history. Every product that a
 buyer owns then votes for its closest relatives, and general popularity adds one more vote. Each purchase has a
 bounded number of neighbours and votes, so the work grows with the purchases, even for a shared walk-in account.
+
+Products go by number, and a purchase's neighbours and votes cross the network as one array each. The arrays are
+unpacked in the task that adds them up.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.models.holdout import with_days_to_cutoff
-from salesmart.operators.joins import union_all
+from salesmart.operators.joins import lookup, union_all
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.operators.sequences import in_sequence, running_count
+from salesmart.operators.sizing import shuffle_tasks
 from salesmart.operators.skew import LargeGroups
 from salesmart.sources.files import Location
 from salesmart.sources.scratch import materialize, work_folder
@@ -27,6 +33,8 @@ FEW_PRODUCTS = 500
 _DOUBT = 100
 # Votes are whole numbers of this unit, so that they add up alike in any order.
 _VOTE = 10**12
+# These unpack to about a million rows.
+_PURCHASES_PER_TASK = 40_000
 
 
 def recommend_products(
@@ -36,52 +44,87 @@ def recommend_products(
     with work_folder(sales.sparkSession, "recommendations") as folder:
         dated = materialize(sales.select("customer_id", "product_id", "transaction_date", "transaction_ts"), folder)
         training = with_days_to_cutoff(dated, held_out_days).where(F.col("age") >= 0)
-        owned = training.groupBy("customer_id", "product_id").agg(F.min("transaction_ts").alias("since"))
-        owned = materialize(owned, folder)
-
-        voters = LargeGroups.of(owned, ["product_id"], ["customer_id"]).join(owned, _relatives(owned, folder))
-        related = voters.select("customer_id", F.inline("relatives"))
-        vetoes = owned.select("customer_id", "product_id", F.lit(None).cast("long").alias("votes"))
-        ballots = union_all([related, _popular(owned, suggestions, few, folder), vetoes])
-        totals = ballots.groupBy("customer_id", "product_id").agg(
-            F.sum(F.col("votes").cast("decimal(28,0)")).alias("votes"), F.bool_or(F.isnull("votes")).alias("is_owned")
+        products = _numbered(training, folder)
+        purchases = lookup(training, products, ["product_id"]).groupBy("customer_id", "product")
+        owned = materialize(purchases.agg(F.min(F.unix_micros("transaction_ts")).alias("since")), folder)
+
+        # A purchase also casts a veto, as a null weight, against its own product.
+        choices = lookup(products, _relatives(owned, folder), ["product"]).select(
+            "product",
+            F.expr("concat(array(product), ifnull(products, array()))").alias("products"),
+            F.expr("concat(array(BIGINT(NULL)), ifnull(weights, array()))").alias("weights"),
+            "relations",
         )
-        order = [F.desc("votes"), "product_id"]
-        best = top_k_per_group(totals.where(~F.col("is_owned")), ["customer_id"], order, suggestions)
-        score = F.col("votes").cast("double") / _VOTE
-        return materialize(best.select("customer_id", "place", "product_id", score.alias("score")))
+        related = LargeGroups.of(owned, ["product"], ["customer_id"]).join(owned, choices).drop("product", "since")
+        ballots = related.unionByName(_popular(owned, suggestions, few, folder), allowMissingColumns=True)
+        best = _per_group(ballots, "customer_id", owned, lambda cast: _elected(cast, suggestions))
+        score = (F.col("votes").cast("double") / _VOTE).alias("score")
+        return materialize(lookup(best, products, ["product"]).select("customer_id", "place", "product_id", score))
+
+
+def _numbered(sales: DataFrame, folder: Location) -> DataFrame:
+    """Each `product_id` with its number, `product`. Numbers sort as the ids do."""
+    ids = materialize(sales.select("product_id").distinct(), folder)
+    numbered = in_sequence(ids, [], ["product_id"], product=running_count())
+    return materialize(numbered.withColumn("product", F.col("product").cast("int")), folder)
+
+
+def _per_group(packed: DataFrame, key: str, owned: DataFrame, add_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Unpack and add up arrays by key. An ordinary key's arrays meet in one task first; a large key's stay spread."""
+    large, ordinary = LargeGroups.of(owned, [key]).split(packed)
+    tasks = shuffle_tasks(owned, owned.count() / _PURCHASES_PER_TASK)
+    gathered = ordinary.repartition(tasks, key) if tasks > shuffle_tasks(owned) else ordinary.repartition(key)
+    return union_all(map(add_up, (gathered, large)))
+
+
+def _elected(ballots: DataFrame, suggestions: int) -> DataFrame:
+    """Each buyer's products with the most `votes` and no veto. Weights without `relations` are votes already."""
+    marks = ballots.select("*", F.posexplode("products").alias("index", "product"))
+    votes = F.expr(f"ifnull(BIGINT(weights[index] / (relations + {_DOUBT}) * {_VOTE}), weights[index])")
+    totals = marks.select("customer_id", "product", votes.alias("votes")).groupBy("customer_id", "product").agg(
+        F.sum(F.col("votes").cast("decimal(28,0)")).alias("votes"), F.bool_or(F.isnull("votes")).alias("is_owned")
+    )
+    return top_k_per_group(totals.where(~F.col("is_owned")), ["customer_id"], [F.desc("votes"), "product"], suggestions)
 
 
 def _relatives(owned: DataFrame, folder: Location) -> DataFrame:
-    """Each product's closest `relatives`, with the `votes` that it gives them."""
-    numbered = in_sequence(owned, ["customer_id"], ["since", "product_id"], number=running_count())
-    # A history is cut into stretches. Each also sees the next, and relates the pairs that begin in it.
-    own_stretch = F.expr(f"(number - 1) DIV {NEARBY}")
-    seen = numbered.withColumn("stretch", F.explode(F.sequence(F.greatest(own_stretch - 1, F.lit(0)), own_stretch)))
-    history = F.sort_array(F.collect_list(F.struct("number", "product_id")))["product_id"]
-    stretches = seen.groupBy("customer_id", "stretch").agg(history.alias("history"))
-    firsts = stretches.select("history", F.posexplode(F.slice("history", 1, NEARBY)).alias("index", "one"))
-    pairs = firsts.select("one", F.explode(F.slice("history", F.col("index") + 2, NEARBY)).alias("other"))
-    both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (product_id, relative)")
-    counts = materialize(both_ways.groupBy("product_id", "relative").count(), folder)
-
-    closest = top_k_per_group(counts, ["product_id"], [F.desc("count"), "relative"], RELATIVES)
-    listed = closest.groupBy("product_id").agg(F.collect_list(F.struct("relative", "count")).alias("closest"))
-    sized = listed.join(counts.groupBy("product_id").agg(F.sum("count").alias("relations")), "product_id")
-    votes = f"BIGINT(it.count / (relations + {_DOUBT}) * {_VOTE})"
-    relatives = f"transform(closest, it -> struct(it.relative AS product_id, {votes} AS votes)) AS relatives"
-    return materialize(sized.selectExpr("product_id", relatives), folder)
+    """Each product's closest `products`, its number of `relations`, and as `weights` how many of those each has."""
+    numbered = in_sequence(owned, ["customer_id"], ["since", "product"], number=running_count())
+    # A history is cut into stretches. Each also sees the purchases that are near its two ends.
+    length = 16 * NEARBY
+    reach = F.expr(f"sequence(greatest(number - 1 - {NEARBY}, 0) DIV {length}, (number - 1 + {NEARBY}) DIV {length})")
+    history = F.sort_array(F.collect_list(F.struct("number", "product")))["product"]
+    seen = numbered.withColumn("stretch", F.explode(reach)).groupBy("customer_id", "stretch")
+    stretches = materialize(seen.agg(history.alias("history")).drop("customer_id"), folder)
+
+    places = stretches.select("*", F.posexplode("history").alias("index", "product"))
+    own = places.where(f"index - if(stretch = 0, 0, {NEARBY}) BETWEEN 0 AND {length - 1}")
+    before = F.expr(f"slice(history, greatest(index - {NEARBY}, 0) + 1, least(index, {NEARBY}))")
+    neighbours = own.select("product", F.concat(before, F.slice("history", F.col("index") + 2, NEARBY)).alias("near"))
+    return materialize(_per_group(neighbours, "product", owned, _closest), folder)
+
+
+def _closest(neighbours: DataFrame) -> DataFrame:
+    # A null stands for all relatives together. Its count is the greatest, so it takes the first place.
+    relative = F.explode(F.concat("near", F.array(F.lit(None)))).alias("relative")
+    pairs = neighbours.withColumn("size", F.size("near")).select("product", "size", relative)
+    counts = pairs.groupBy("product", "relative").agg(F.expr("sum(if(relative IS NULL, size, 1))").alias("count"))
+    closest = top_k_per_group(counts, ["product"], [F.desc("count"), F.asc_nulls_first("relative")], RELATIVES + 1)
+    listed = F.collect_list(F.when(F.isnotnull("relative"), F.struct("relative", "count")))
+    return closest.groupBy("product").agg(
+        listed["relative"].alias("products"), listed["count"].alias("weights"), F.max("count").alias("relations")
+    )
 
 
 def _popular(owned: DataFrame, suggestions: int, few: int, folder: Location) -> DataFrame:
     """Votes for best sellers. Whoever owns n products finds k new ones among the first n + k, so no list runs short."""
-    shares = owned.groupBy("product_id").agg((F.count("*") / owned.count() * _VOTE).cast("long").alias("votes"))
+    shares = owned.groupBy("product").agg((F.count("*") / owned.count() * _VOTE).cast("long").alias("votes"))
     shares = materialize(shares.withColumn("descending", -F.col("votes")), folder)
-    chart = materialize(in_sequence(shares, [], ["descending", "product_id"], position=running_count()), folder)
+    chart = materialize(in_sequence(shares, [], ["descending", "product"], position=running_count()), folder)
 
-    depths = owned.groupBy("customer_id").agg((F.count("*") + suggestions).alias("depth"))
+    depths = materialize(owned.groupBy("customer_id").agg((F.count("*") + suggestions).alias("depth")), folder)
     in_head = few + suggestions
-    entries = F.sort_array(F.collect_list(F.struct("position", "product_id", "votes")))
+    entries = F.sort_array(F.collect_list(F.struct("position", "product", "votes")))
     head = chart.where(F.col("position") <= in_head).agg(entries).scalar()
     from_head = depths.withColumn("head", F.slice(head, 1, F.least("depth", F.lit(in_head)).cast("int")))
 
@@ -90,5 +133,5 @@ def _popular(owned: DataFrame, suggestions: int, few: int, folder: Location) ->
     readers = materialize(depths.where(F.col("depth") > in_head).select("*", pages), folder)
     paged = chart.withColumn("page", F.expr(f"(position - 1) DIV {in_head}"))
     read = LargeGroups.of(readers, ["page"], ["customer_id"]).join(readers, paged).where("position <= depth")
-    columns = ["customer_id", "product_id", "votes"]
-    return from_head.select("customer_id", F.inline("head")).select(*columns).union(read.select(*columns))
+    ballots = from_head.selectExpr("customer_id", "head.product AS products", "head.votes AS weights")
+    return ballots.union(read.select("customer_id", F.array("product"), F.array("votes")))

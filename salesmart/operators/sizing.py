@@ -1,5 +1,7 @@
 """Fitting a plan to the size of its input. Sizes come from file listings, and no result depends on them."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 # Up to this many stored bytes, a plain shuffle is cheaper than the further jobs that would avoid it.
@@ -22,3 +24,8 @@ def stored_bytes(rows: DataFrame) -> int:
 def is_large(rows: DataFrame) -> bool:
     """Whether it pays to run further jobs so that fewer of these rows are shuffled or sorted."""
     return stored_bytes(rows) > LARGE_BYTES
+
+
+def shuffle_tasks(rows: DataFrame, needed: float = 0) -> int:
+    """The session's shuffle width, or the `needed` number of tasks if that is more."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(needed))

@@ -109,7 +109,7 @@ def executed_plan(table):
 
 
 def rows_moved(spark, action):
-    """How many rows Spark's tasks have `read` from and `written` to storage during an action."""
+    """How many rows Spark's tasks have `read` from and `written` to storage during an action, and `shuffled`."""
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def stages():
@@ -122,7 +122,7 @@ def rows_moved(spark, action):
     action()
     since = list(takewhile(lambda stage: stage.stageId() > before, stages()))
     read, written = (sum(stage.inputRecords() for stage in since), sum(stage.outputRecords() for stage in since))
-    return SimpleNamespace(read=read, written=written)
+    return SimpleNamespace(read=read, written=written, shuffled=sum(stage.shuffleWriteRecords() for stage in since))
 
 
 def _assert_same_rows(columns, actual, expected, ordered=False):

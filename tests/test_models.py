@@ -18,7 +18,7 @@ from salesmart.models.suspicious_sales import score_sales
 from salesmart.plans.dataset import Dataset
 from salesmart.sources.scratch import materialize
 from salesmart.specs import has_spec
-from tests.support import clean, frame, sale, values
+from tests.support import clean, frame, rows_moved, sale, values
 
 
 @pytest.fixture(scope="module")
@@ -167,6 +167,17 @@ def test_every_purchase_and_a_single_other_buyer_can_decide_a_recommendation(spa
     assert values(suggestions, "place", "product_id") == [(1, "companion"), (2, "hit")]
 
 
+def test_recommendations_shuffle_and_store_no_row_per_pair_of_products(spark):
+    purchases = spark.range(20_000).selectExpr(
+        "STRING(id DIV 40) AS customer_id",
+        "STRING(pmod(hash(id), 5000)) AS product_id",
+        "DATE'2024-01-01' AS transaction_date",
+        "timestamp_seconds(id) AS transaction_ts",
+    )
+    moved = rows_moved(spark, lambda: recommend_products(purchases, held_out_days=0))
+    assert moved.shuffled + moved.written < 20 * 20_000
+
+
 def test_keying_errors_are_put_up_for_review(data, sales, history):
     best_seller = history.product_id.mode()[0]
     slipped = F.col("transaction_id") == history.transaction_id[history.product_id == best_seller].min()
