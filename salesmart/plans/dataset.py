@@ -20,7 +20,10 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables `<folder>/<name>.parquet` of `TABLE_SCHEMAS`, raw or cleaned. Every method is lazy."""
+    """The tables `<folder>/<name>.parquet` of `TABLE_SCHEMAS`, raw or cleaned.
+
+    Every method is lazy, except that cleaning a large table looks for its repeated keys at once.
+    """
 
     spark: SparkSession
     folder: str

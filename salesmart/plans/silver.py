@@ -16,7 +16,7 @@ from salesmart.functions.money import finite, net_amount, round_money
 from salesmart.functions.reuse import built_once
 from salesmart.functions.text import title_case, upper_case
 from salesmart.operators.cleaning import impute_mean, is_positive
-from salesmart.operators.dedup import keep_least
+from salesmart.operators.dedup import keep_least_stored
 from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, STORES, TRANSACTIONS, Kind, Source
 
 # What a missing value becomes, by source and column. Blank text is a value and gets no default.
@@ -53,7 +53,7 @@ def standardize(raw: DataFrame, source: Source) -> DataFrame:
 
 def choose_copies(raw: DataFrame, source: Source) -> DataFrame:
     """Keep each non-null key's least raw row, so that repeating or reordering rows changes nothing."""
-    return keep_least(raw, [source.key], source.columns[1:])
+    return keep_least_stored(raw, [source.key], source.columns[1:])
 
 
 def faults(source: Source) -> dict[str, Column]:

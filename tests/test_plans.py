@@ -12,7 +12,10 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.plans import queries
 from salesmart.plans.dataset import Dataset
-from tests.support import executed_plan
+from salesmart.plans.silver import choose_copies
+from salesmart.sources.schemas import TRANSACTIONS
+from salesmart.sources.scratch import materialize
+from tests.support import assert_same_table, executed_plan, frame, rows_moved, sale
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -68,3 +71,11 @@ def test_an_edit_of_a_hot_customer_is_split_although_products_are_edited_next(sp
 
 def test_no_category_sketches_meet_in_a_single_partition(spark, small_data):
     assert not re.search("SinglePartition|Broadcast", executed_plan(approx_category_overlap(spark, small_data)))
+
+
+def test_only_repeated_ids_of_a_large_source_are_sorted(spark, as_if_large):
+    copies = [sale(None), sale("T1", customer_id=None), *(sale("T0", quantity=n) for n in range(500))]
+    raw = materialize(frame(spark, "raw_transactions", [*(sale(f"T{n}") for n in range(5000)), *copies]))
+    chosen = choose_copies(raw, TRANSACTIONS)
+    assert rows_moved(spark, chosen.collect).shuffled < 100
+    assert_same_table(chosen, keep_least(raw, [TRANSACTIONS.key], TRANSACTIONS.columns[1:]))
