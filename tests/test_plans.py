@@ -79,3 +79,16 @@ def test_only_repeated_ids_of_a_large_source_are_sorted(spark, as_if_large):
     chosen = choose_copies(raw, TRANSACTIONS)
     assert rows_moved(spark, chosen.collect).shuffled < 100
     assert_same_table(chosen, keep_least(raw, [TRANSACTIONS.key], TRANSACTIONS.columns[1:]))
+
+
+def test_a_large_table_is_edited_without_being_sorted(spark, configure, as_if_large):
+    configure(SPLIT_SMALL_PARTITIONS)
+    sales = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS customer", "id % 777 AS product", "id AS age", "id AS cost"
+    )
+    edits = {
+        "customer": spark.range(1000).selectExpr("id AS customer", "id AS age"),
+        "product": spark.range(777).selectExpr("id AS product", "id AS cost"),
+    }
+    plan = executed_plan(edited(sales, edits))
+    assert "Sort" not in plan and "skew=true" in plan
