@@ -2,8 +2,9 @@
 
 import pytest
 
+from salesmart.incremental.changes import SaleChanges
 from salesmart.operators import sieve
-from tests.support import frame, values
+from tests.support import frame, rows_moved, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -20,3 +21,11 @@ def test_rows_are_removed_as_by_an_anti_join(spark, monkeypatch, words, kind):
     rows = frame(spark, "id int", zip([None, *range(900)] * 2))
     unwanted = frame(spark, f"id {kind}", zip([None, *range(0, 2000, 3)] * 2))
     assert values(sieve.without(rows, unwanted)) == values(rows.join(unwanted, "id", "left_anti"))
+
+
+def test_a_delivery_does_not_shuffle_the_sales_that_it_leaves(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old, new = (spark.range(*ends).toDF("transaction_id") for ends in [(20_000,), (19_900, 20_100)])
+    after = SaleChanges(new, new).applied_to(old)
+    assert rows_moved(spark, after.collect).shuffled < 2000
+    assert values(after) == list(range(20_100))
