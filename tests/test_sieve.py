@@ -4,6 +4,7 @@ import pytest
 
 from salesmart.incremental.changes import SaleChanges
 from salesmart.operators import sieve
+from salesmart.operators.edits import edited, outdated
 from tests.support import frame, rows_moved, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -29,3 +30,12 @@ def test_a_delivery_does_not_shuffle_the_sales_that_it_leaves(spark, configure):
     after = SaleChanges(new, new).applied_to(old)
     assert rows_moved(spark, after.collect).shuffled < 2000
     assert values(after) == list(range(20_100))
+
+
+def test_an_edit_does_not_shuffle_the_rows_of_other_keys(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("id DIV 2 AS customer", "40 AS age")
+    edits = {"customer": spark.range(100).selectExpr("id AS customer", "INT(NULL) AS age")}
+    assert rows_moved(spark, edited(rows, edits).collect).shuffled < 2000
+    assert values(edited(rows, edits).groupBy("age").count()) == [(None, 200), (40, 19_800)]
+    assert outdated(rows, edits).count() == 200
