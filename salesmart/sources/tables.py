@@ -185,7 +185,7 @@ class PartitionedTable:
         """Remove the stored rows that equal a row of `replaced` in all its columns, then add `rows`.
 
         Returns the partitions that were rewritten. A caller who knows all `partitions` that lose or gain a row spares
-        the search for them. Both inputs are read twice, so pass stored ones.
+        the search for them. Both inputs are read several times, so pass stored ones.
         """
         if not self.exists():
             self._refuse_other_data()
@@ -195,7 +195,7 @@ class PartitionedTable:
         self.recover()
         partitions = sorted(self._touched(rows, replaced) if partitions is None else partitions)
         if partitions:
-            kept = self.read(partitions).join(replaced, replaced.columns, "left_anti")
+            kept = without(self.read(partitions), replaced)
             self.replace(partitions, rows.select(*self._schema().names).unionByName(kept))
         return partitions
 
@@ -258,7 +258,7 @@ class PartitionedTable:
             raise TableExistsError(f"{self.location.uri} already holds other data")
 
     def _touched(self, rows: DataFrame, replaced: DataFrame) -> list[str]:
-        removed = self.read().join(replaced, replaced.columns, "left_semi")
+        removed = candidates(self.read(), replaced).join(replaced, replaced.columns, "left_semi")
         return self.partitions_of(removed.unionByName(rows.select(*removed.columns)))
 
     def _write(self, rows: DataFrame, partition: Column, notes: dict[str, str]) -> None:

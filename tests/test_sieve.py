@@ -5,6 +5,7 @@ import pytest
 from salesmart.incremental.changes import SaleChanges
 from salesmart.operators import sieve
 from salesmart.operators.edits import edited, outdated
+from salesmart.sources.tables import PartitionedTable
 from tests.support import frame, rows_moved, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -39,3 +40,11 @@ def test_an_edit_does_not_shuffle_the_rows_of_other_keys(spark, configure):
     assert rows_moved(spark, edited(rows, edits).collect).shuffled < 2000
     assert values(edited(rows, edits).groupBy("age").count()) == [(None, 200), (40, 19_800)]
     assert outdated(rows, edits).count() == 200
+
+
+def test_a_merge_shuffles_the_rows_that_it_keeps_only_to_write_them(spark, configure, folder):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, rows = PartitionedTable(folder / "table", "part"), spark.range(20_000).selectExpr("id", "'a' AS part")
+    table.write(rows)
+    assert rows_moved(spark, lambda: table.merge(rows.where("id < 50"), spark.range(100))).shuffled < 23_000
+    assert values(table.read(), "id") == [*range(50), *range(100, 20_000)]
