@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import measures
 from salesmart.functions.money import from_cents, growth_pct, to_cents
 from salesmart.functions.text import full_name
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import hashed_for, lookup
 from salesmart.operators.ranking import with_dense_rank, with_previous_period
 from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Source
 from salesmart.sources.scratch import materialize
@@ -48,12 +48,13 @@ def store_details(stores: DataFrame) -> DataFrame:
 
 def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Add product details, which are null for an unknown product."""
-    return lookup(sales, product_details(products), ["product_id"])
+    return lookup(sales, hashed_for(sales, product_details(products)), ["product_id"])
 
 
 def with_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Add customer details. An unknown customer has an empty name and is otherwise null."""
-    return lookup(sales, customer_details(customers), ["customer_id"]).fillna({"customer_name": ""})
+    details = hashed_for(sales, customer_details(customers))
+    return lookup(sales, details, ["customer_id"]).fillna({"customer_name": ""})
 
 
 def with_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:

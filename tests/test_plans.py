@@ -10,7 +10,7 @@ from salesmart.operators.dedup import keep_least
 from salesmart.operators.edits import edited
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
-from salesmart.plans import queries
+from salesmart.plans import gold, queries
 from salesmart.plans.dataset import Dataset
 from salesmart.plans.silver import choose_copies
 from salesmart.sources.schemas import TRANSACTIONS
@@ -92,3 +92,10 @@ def test_a_large_table_is_edited_without_being_sorted(spark, configure, as_if_la
     }
     plan = executed_plan(edited(sales, edits))
     assert "Sort" not in plan and "skew=true" in plan
+
+
+def test_many_sales_get_their_details_without_being_sorted(spark, configure, awkward_data, as_if_large):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data = Dataset(spark, awkward_data)
+    sales, products, customers = map(materialize, (data.sales(), data.products(), data.customers()))
+    assert "Sort" not in executed_plan(gold.with_products(gold.with_customers(sales, customers), products))
