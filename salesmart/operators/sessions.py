@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup, union_all
+from salesmart.operators.sizing import spread
 from salesmart.operators.skew import LargeGroups
 from salesmart.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def summarize_sessions(
 def _with_session(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_seconds: int) -> DataFrame:
     """Label time spans that don't overlap with the start of the session they belong to."""
     # One shuffle by the keys serves both windows and the grouping after them. The hash makes the sort cheap.
-    spans = spans.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+    spans = spread(spans, *keys).withColumn("_hash", F.xxhash64(*keys))
     timeline = Window.partitionBy("_hash", *keys).orderBy(first)
     pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(timeline))
     opened = spans.withColumn("_opens", F.coalesce(pause > gap_seconds * 1_000_000, F.lit(True)))

@@ -16,8 +16,10 @@ def stored_bytes(rows: DataFrame) -> int:
     """The size of the tables from which rows are computed. Streams and sources of unknown size count as empty."""
     if rows.isStreaming:
         return 0
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    # A table that the plan reads several times counts once.
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    sizes = (int(str(table.stats().sizeInBytes())) for table in tables.values())
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
@@ -29,3 +31,10 @@ def is_large(rows: DataFrame) -> bool:
 def shuffle_tasks(rows: DataFrame, needed: float = 0) -> int:
     """The session's shuffle width, or the `needed` number of tasks if that is more."""
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(needed))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows by keys. A large table gets more tasks as it grows, not larger ones."""
+    if not is_large(rows):
+        return rows.repartition(*keys)
+    return rows.repartition(shuffle_tasks(rows, stored_bytes(rows) / BYTES_PER_TASK), *keys)

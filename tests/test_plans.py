@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.analytics.queries import approx_category_overlap
+from salesmart.operators import sizing
 from salesmart.operators.dedup import keep_least
 from salesmart.operators.edits import edited
 from salesmart.operators.joins import lookup
 from salesmart.operators.ranking import top_k_per_group
+from salesmart.operators.sessions import summarize_sessions
 from salesmart.plans import gold, queries
 from salesmart.plans.dataset import Dataset
 from salesmart.plans.silver import choose_copies
@@ -99,3 +101,14 @@ def test_many_sales_get_their_details_without_being_sorted(spark, configure, awk
     data = Dataset(spark, awkward_data)
     sales, products, customers = map(materialize, (data.sales(), data.products(), data.customers()))
     assert "Sort" not in executed_plan(gold.with_products(gold.with_customers(sales, customers), products))
+
+
+def test_more_events_make_more_session_tasks(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 8000)
+
+    def tasks(count):
+        events = spark.range(count).withColumn("at", F.timestamp_seconds("id"))
+        sessions = summarize_sessions(events, ["id"], "at", 60, [F.count("*")])
+        return sessions.select(F.spark_partition_id()).distinct().count()
+
+    assert (tasks(10_000), tasks(40_000)) == (10, 40)
