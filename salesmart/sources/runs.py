@@ -62,7 +62,8 @@ class SortedRuns:
             versions = versions.where(" OR ".join(f"key_hash = {value}L" for value in hashes) or "false")
         else:
             versions = candidates(versions, wanted)
-        return self._current(versions.join(wanted, wanted.columns, "left_semi"))
+        hashed = wanted.select(self._hash().alias("key_hash"), "*")
+        return self._current(versions.join(hashed, hashed.columns, "left_semi"))
 
     def merge(self, rows: DataFrame, replaced: DataFrame | None = None) -> None:
         """Remove the keys in `replaced`, then add `rows` in place of any with their keys. Pass stored tables."""

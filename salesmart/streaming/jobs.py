@@ -68,7 +68,7 @@ def apply_updates(updates: DataFrame, table: PartitionedTable, state: Location)
             starting = table.read() if table.exists() else changes.sales.limit(0)
             origins.merge(starting.select(TRANSACTIONS.key, *days.columns))
         days = days.union(origins.find(changes.ids).select(*days.columns))
-        table.merge(changes.sales, changes.ids, table.partitions_of(days))
+        table.amend(changes.sales, changes.ids, table.partitions_of(days))
 
     return _through(updates, TRANSACTIONS, newest_first(TRANSACTIONS, "received_at"), state, publish)
 

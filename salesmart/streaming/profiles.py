@@ -64,11 +64,13 @@ def _moved(tallies: SortedRuns, steps: DataFrame, batch_id: int) -> DataFrame:
     """The tallies after their steps. One that is stamped with this batch has taken its step already."""
     steps = materialize(steps.withColumn("batch_id", F.lit(batch_id).cast("long")))
     stored = tallies.find(steps.select(*TALLY_KEYS)) if tallies.exists() else steps.limit(0)
-    before = stored.select(*TALLY_KEYS, F.struct("orders", "cents", "batch_id").alias("before"))
+    # A join sorts much faster by a hash than by structs.
+    hashed = F.xxhash64(*TALLY_KEYS).alias("hash")
+    before = materialize(stored.select(hashed, *TALLY_KEYS, F.struct("orders", "cents", "batch_id").alias("before")))
     pending = (~F.col("before.batch_id").eqNullSafe(batch_id)).cast("int")
     sums = {name: F.zeroifnull(f"before.{name}") + pending * F.col(name) for name in ("orders", "cents")}
-    both = steps.join(before, TALLY_KEYS, "left")
-    return both.withColumns({"moved_by": F.col("orders"), **sums}).drop("before")
+    both = steps.select(hashed, "*").join(before, ["hash", *TALLY_KEYS], "left")
+    return both.withColumns({"moved_by": F.col("orders"), **sums}).drop("before", "hash")
 
 
 def _totals(tallies: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from salesmart.plans.silver import clean_customers
 from salesmart.sources.files import Location
 from salesmart.streaming import jobs
 from salesmart.streaming.leaders import Leaders
-from tests.support import arrow_table, frame, rows_moved, sale, stop, values
+from tests.support import arrow_table, clean, frame, rows_moved, sale, stop, values
 
 
 @pytest.fixture
@@ -146,3 +146,12 @@ def test_only_a_day_that_loses_a_sale_is_rewritten(deliver, folder, as_if_large)
     assert [path.parent.name for path in before - data_files(table)] == ["day=2024-04-01"]
     assert values(table.read(["2024-03-05"]), "transaction_id") == ["kept", "moved", "new"]
     assert table.read().count() == 3
+
+
+def test_updates_rewrite_only_the_days_of_the_sales_that_they_replace(spark, deliver, folder, as_if_large):
+    table, received = by_day(folder / "table"), {"received_at": datetime(2025, 1, 1)}
+    table.write(clean(spark, [sale("kept"), sale("voided", transaction_ts="2024-04-01")]))
+    before, late = data_files(table), [sale(f"T{n}", **received) for n in range(300)]
+    deliver(jobs.apply_updates, table, sale("voided", quantity=0, **received), *late, layout="transaction_updates")
+    assert [path.parent.name for path in before - data_files(table)] == ["day=2024-04-01"]
+    assert values(table.read().groupBy("transaction_date").count()) == [(date(2024, 3, 5), 301)]
