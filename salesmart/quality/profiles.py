@@ -9,18 +9,26 @@ from salesmart.functions.dates import month_label, month_number, parse_timestamp
 from salesmart.functions.money import finite
 from salesmart.functions.text import first_name_where, is_blank, names_where, title_case, upper_case
 from salesmart.operators.cleaning import require
-from salesmart.operators.joins import lookup, matching
+from salesmart.operators.joins import lookup, matching, union_all
 from salesmart.operators.ranking import value_positions
+from salesmart.operators.sizing import is_large
 from salesmart.plans.silver import standard_value
 from salesmart.sources.schemas import Kind, Source
 from salesmart.sources.scratch import materialize
 
 
 def column_profile(raw: DataFrame, source: Source) -> DataFrame:
-    """Gaps, blanks, exact distinct values and extremes of every column, from one scan.
+    """Gaps, blanks, exact distinct values and extremes of every column, each of which is read once.
 
-    Cells are first reduced to a count per distinct value, which spreads over the cluster by value.
+    Cells are first reduced to a count per distinct value, which spreads over the cluster by value. In a large table
+    each column has its own tasks, so that none holds the values of all columns at once.
     """
+    if is_large(raw):
+        return union_all(_profile(raw, Source(source.name, {name: kind})) for name, kind in source.fields.items())
+    return _profile(raw, source)
+
+
+def _profile(raw: DataFrame, source: Source) -> DataFrame:
     numeric = source.columns_of(Kind.INTEGER, Kind.NUMBER)
     no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
     layout = {

@@ -15,6 +15,7 @@ from salesmart.operators.sessions import summarize_sessions
 from salesmart.plans import gold, queries
 from salesmart.plans.dataset import Dataset
 from salesmart.plans.silver import choose_copies
+from salesmart.quality.profiles import column_profile
 from salesmart.sources.schemas import TRANSACTIONS
 from salesmart.sources.scratch import materialize
 from tests.support import assert_same_table, executed_plan, frame, rows_moved, sale
@@ -112,3 +113,12 @@ def test_more_events_make_more_session_tasks(spark, monkeypatch, as_if_large):
         return sessions.select(F.spark_partition_id()).distinct().count()
 
     assert (tasks(10_000), tasks(40_000)) == (10, 40)
+
+
+def test_a_task_profiles_one_column_of_a_large_table(spark, awkward_data, monkeypatch):
+    raw = Dataset(spark, awkward_data).raw(TRANSACTIONS)
+    together = column_profile(raw, TRANSACTIONS)
+    monkeypatch.setattr(sizing, "LARGE_BYTES", 0)
+    apart = column_profile(raw, TRANSACTIONS)
+    assert re.findall(r"ReadSchema: struct<(\w+):\w+>", executed_plan(apart)) == TRANSACTIONS.columns
+    assert_same_table(apart, together)
