@@ -4,16 +4,23 @@ None carries a broadcast hint, since dimensions grow with the business. Spark br
 small enough. Otherwise it shuffles both, and adaptive execution splits the partitions of hot keys.
 """
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
+from math import ceil, prod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.sizing import is_large, shuffle_tasks, stored_bytes
 
 # A hash table cannot spill, and takes about ten times the stored size of its rows.
 _MOST_HASHED_BYTES = 32 * 2**20
+# However well rows compress, each takes some 200 bytes there.
+_MOST_HASHED_ROWS = 2_000_000
+# A sample only divides the work. No result depends on which rows it draws.
+_SAMPLED_BYTES = 100_000
+_MOST_DRAWS = 5_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,6 +28,43 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _splittable_join(rows, table, keys, "left")
 
 
+def lookup_both(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`lookup` in two tables, each given under the name of its key, with one shuffle of large `rows` instead of two.
+
+    Both tables are cut into slices by a hash of their key, and each pair of slices is a cell with its own task. A row
+    goes to a cell that has both its matches, so it never travels with the columns that it gains, and is not sorted.
+    The commonest keys are in every slice. If copying the slices would not pay, the lookups run in turn.
+    """
+    slices = _slice_counts(rows, tables)
+    if slices is None:
+        return reduce(lambda found, key: lookup(found, hashed_for(found, tables[key]), [key]), tables, rows)
+
+    (first, down), (second, across) = slices.items()
+    is_hot = _among_commonest(rows, [first, second], down * across)
+
+    def one_slice(key: str) -> Column:
+        dealt_by = F.when(is_hot[key], F.xxhash64(first, second, key)).otherwise(F.xxhash64(key))
+        return F.pmod(dealt_by, F.lit(slices[key]))
+
+    def reachable_slices(key: str, table_key: str) -> Column:
+        every, own = F.sequence(F.lit(0), F.lit(slices[key] - 1)), F.pmod(F.xxhash64(key), F.lit(slices[key]))
+        return F.explode(F.when(~is_hot[key], F.array(own)).otherwise(every) if key == table_key else every)
+
+    def in_cells(part: DataFrame, name: str, slice_of: Callable[[str], Column]) -> DataFrame:
+        placed = part.withColumn("_down", slice_of(first)).withColumn("_across", slice_of(second))
+        cell = (F.col("_down") * across + F.col("_across")).cast("int")
+        # Unlike hash partitions, numbered ones are kept by a join that has further keys.
+        return placed.select(cell.alias(name), *part.columns).repartitionById(down * across, F.col(name))
+
+    found = in_cells(rows, "_cell", one_slice)
+    for key, table in tables.items():
+        copies = in_cells(table, "_matched_cell", partial(reachable_slices, table_key=key))
+        same_key = [F.col("_cell") == F.col("_matched_cell"), F.col(key).eqNullSafe(F.col("_matched"))]
+        hashed = copies.withColumnRenamed(key, "_matched").hint("shuffle_hash")
+        found = found.join(hashed, same_key, "left").drop("_matched_cell", "_matched")
+    return found.drop("_cell")
+
+
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Keep the rows that equal a row of `wanted` in all its columns."""
     return _splittable_join(rows, wanted, wanted.columns, "left_semi")
@@ -43,6 +87,33 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _slice_counts(rows: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, int] | None:
+    """The fewest slices of each table that fit a task and give every core one, or None if plain lookups are better."""
+    # Equal values of different types have different hashes.
+    if not is_large(rows) or any(rows.select(key).dtypes != tables[key].select(key).dtypes for key in tables):
+        return None
+    sizes = {key: stored_bytes(table) for key, table in tables.items()}
+    if min(sizes.values()) <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0):
+        return None
+    slices = {
+        key: max(ceil(sizes[key] / _MOST_HASHED_BYTES), ceil(table.count() / _MOST_HASHED_ROWS), 2)
+        for key, table in tables.items()
+    }
+    while prod(slices.values()) < rows.sparkSession.sparkContext.defaultParallelism:
+        slices[max(slices, key=lambda key: sizes[key] / slices[key])] += 1
+    copied = sum(size * (prod(slices.values()) // slices[key] - 1) for key, size in sizes.items())
+    # The shuffle that is spared would carry the rows with their first match, at about twice their size.
+    return slices if copied < 2 * stored_bytes(rows) else None
+
+
+def _among_commonest(rows: DataFrame, keys: Sequence[str], count: int) -> dict[str, Column]:
+    """For each key, whether its value is one of the `count` that a small sample of the rows holds most often."""
+    sample = rows.select(*map(F.xxhash64, keys)).sample(min(1.0, _SAMPLED_BYTES / stored_bytes(rows)), seed=1)
+    drawn = sample.orderBy(F.rand(seed=2)).limit(_MOST_DRAWS).collect()
+    tallies = {key: Counter(row[index] for row in drawn) for index, key in enumerate(keys)}
+    return {key: F.xxhash64(key).isin([value for value, _ in tallies[key].most_common(count)]) for key in keys}
+
+
 def _splittable_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # Spark splits a skewed join only if both sides come straight from a shuffle. Plain equality would reuse
     # the partitioning of a side that was just deduplicated or grouped by the key; null-safe equality doesn't.

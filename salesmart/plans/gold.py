@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import measures
 from salesmart.functions.money import from_cents, growth_pct, to_cents
 from salesmart.functions.text import full_name
-from salesmart.operators.joins import hashed_for, lookup
+from salesmart.operators.joins import hashed_for, lookup, lookup_both
 from salesmart.operators.ranking import with_dense_rank, with_previous_period
 from salesmart.sources.schemas import CUSTOMERS, PRODUCTS, STORES, TRANSACTIONS, Source
 from salesmart.sources.scratch import materialize
@@ -66,8 +66,9 @@ def enrich_sales(
     sales: DataFrame, products: DataFrame, customers: DataFrame, stores: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One wide row per sale with its product, customer and store, and any columns to `keep`. Works on streams."""
-    # The largest dimension goes first: it is the likeliest to need a shuffle, and the rows are still narrow.
-    wide = with_stores(with_products(with_customers(sales, customers), products), stores)
+    # Should the lookups run in turn, the largest dimension goes first, while the rows are still narrow.
+    details = {"customer_id": customer_details(customers), "product_id": product_details(products)}
+    wide = with_stores(lookup_both(sales, details).fillna({"customer_name": ""}), stores)
     return wide.select(*ENRICHED_COLUMNS, *keep)
 
 

@@ -25,6 +25,7 @@ ROWS_PER_BUCKET = 500_000
 
 # Formats that are nothing but self-describing files. Others, such as Delta Lake, guard their own writes.
 _PLAIN_FORMATS = ("parquet", "orc")
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 _SCHEMA = "_schema.json"
 _WIDENED = "_columns-"
 _PARQUET_SUMMARY = "_common_metadata"
@@ -143,7 +144,10 @@ class Table:
     def _save(self, rows: DataFrame, target: Location, mode: str) -> None:
         # Plain file formats ignore these two options; Delta Lake needs them to accept a schema change.
         schema_change = {"overwriteSchema": mode == "overwrite", "mergeSchema": mode == "append"}
-        rows.write.save(target.uri, format=self.file_format, mode=mode, **schema_change)
+        # Unless the session names a codec, Parquet gets zstd, whose files are about a quarter smaller than Snappy's.
+        codec = rows.sparkSession.conf.get(_CODEC_SETTING, "zstd") if self.file_format == "parquet" else None
+        writer = rows.write.option("compression", codec) if codec else rows.write
+        writer.save(target.uri, format=self.file_format, mode=mode, **schema_change)
 
 
 class PartitionedTable:
