@@ -36,9 +36,9 @@ def given_away() -> Column:
     return from_cents(gross_cents() - revenue_cents())
 
 
-def average_order() -> Column:
-    """Revenue per sale, rounded to the cent."""
-    return from_cents(rounded_ratio(revenue_cents(), orders()))
+def average_order(sales: Column | None = None) -> Column:
+    """Revenue per sale, rounded to the cent. Give the number of `sales` if not every row is one."""
+    return from_cents(rounded_ratio(revenue_cents(), orders() if sales is None else sales))
 
 
 def buyers() -> Column:

@@ -9,7 +9,7 @@ previews sort them.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures
@@ -74,12 +74,12 @@ def enrich_sales(
 
 def summarize_days(sales: DataFrame) -> DataFrame:
     """Orders, buyers, units, revenue and average order value for each day with sales."""
-    return sales.groupBy("transaction_date").agg(
-        measures.orders().alias("total_orders"),
+    return _buyers_apart(sales, "transaction_date").agg(
+        _orders().alias("total_orders"),
         measures.buyers().alias("unique_customers"),
         measures.units().alias("items_sold"),
         measures.revenue().alias("daily_revenue"),
-        measures.average_order().alias("average_order_value"),
+        measures.average_order(_orders()).alias("average_order_value"),
     )
 
 
@@ -135,16 +135,32 @@ def describe_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
 
 def summarize_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Orders, revenue, units, buyers and average order value of every store that sold something."""
-    totals = sales.groupBy("store_id").agg(
-        measures.orders().alias("orders_count"),
+    totals = _buyers_apart(sales, "store_id").agg(
+        _orders().alias("orders_count"),
         measures.revenue().alias("total_sales"),
         measures.units().alias("items_sold"),
         measures.buyers().alias("customer_count"),
-        measures.average_order().alias("avg_order_value"),
+        measures.average_order(_orders()).alias("avg_order_value"),
     )
     return store_details(stores).join(totals, "store_id", "right")
 
 
+def _buyers_apart(sales: DataFrame, key: str) -> GroupedData:
+    """Sales by key, each as two rows: one with only its figures, and one with only its buyer.
+
+    Counting different buyers shuffles nearly a row per sale. Kept apart, the figures are added up before the shuffle
+    instead of travelling with each of those rows.
+    """
+    is_sale = F.col("_is_sale")
+    figures = {column: F.when(is_sale, F.col(column)) for column in ("quantity", "total_amount")}
+    twice = sales.withColumn("_is_sale", F.explode(F.lit([True, False])))
+    return twice.withColumns({**figures, "customer_id": F.when(~is_sale, F.col("customer_id"))}).groupBy(key)
+
+
+def _orders() -> Column:
+    return F.count_if("_is_sale")
+
+
 def _place_of(owner: str) -> list[Column]:
     return [F.col(column).alias(f"{owner}_{column}") for column in ("city", "state")]
 

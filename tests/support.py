@@ -110,6 +110,18 @@ def executed_plan(table):
 
 def rows_moved(spark, action):
     """How many rows Spark's tasks have `read` from and `written` to storage during an action, and `shuffled`."""
+    since = stages_of(spark, action)
+    read, written = (sum(stage.inputRecords() for stage in since), sum(stage.outputRecords() for stage in since))
+    return SimpleNamespace(read=read, written=written, shuffled=sum(stage.shuffleWriteRecords() for stage in since))
+
+
+def bytes_shuffled(spark, table):
+    """The size of all shuffles that computing a table takes."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, table.write.format("noop").mode("append").save))
+
+
+def stages_of(spark, action):
+    """Spark's record of each stage that ran during an action."""
     context, java = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def stages():
@@ -120,9 +132,7 @@ def rows_moved(spark, action):
     spark.range(1).collect()
     before = next(stages()).stageId()
     action()
-    since = list(takewhile(lambda stage: stage.stageId() > before, stages()))
-    read, written = (sum(stage.inputRecords() for stage in since), sum(stage.outputRecords() for stage in since))
-    return SimpleNamespace(read=read, written=written, shuffled=sum(stage.shuffleWriteRecords() for stage in since))
+    return list(takewhile(lambda stage: stage.stageId() > before, stages()))
 
 
 def _assert_same_rows(columns, actual, expected, ordered=False):

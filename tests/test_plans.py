@@ -18,7 +18,7 @@ from salesmart.plans.silver import choose_copies
 from salesmart.quality.profiles import column_profile
 from salesmart.sources.schemas import TRANSACTIONS
 from salesmart.sources.scratch import materialize
-from tests.support import assert_same_table, executed_plan, frame, rows_moved, sale
+from tests.support import assert_same_table, bytes_shuffled, executed_plan, frame, rows_moved, sale
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -122,3 +122,14 @@ def test_a_task_profiles_one_column_of_a_large_table(spark, awkward_data, monkey
     apart = column_profile(raw, TRANSACTIONS)
     assert re.findall(r"ReadSchema: struct<(\w+):\w+>", executed_plan(apart)) == TRANSACTIONS.columns
     assert_same_table(apart, together)
+
+
+def test_figures_do_not_travel_with_each_buyer_of_a_day_or_store(spark, awkward_data):
+    stores = materialize(Dataset(spark, awkward_data).stores())
+    keys = ["DATE'2024-03-05' AS transaction_date", "'S1' AS store_id", "STRING(id) AS customer_id"]
+    alike, varied = (
+        spark.range(100_000).selectExpr(*keys, f"INT({number} % 100) AS quantity", f"{number} / 100 AS total_amount")
+        for number in ("101", "pmod(xxhash64(id), 10000000)")
+    )
+    for summarize in (gold.summarize_days, lambda sales: gold.summarize_stores(sales, stores)):
+        assert bytes_shuffled(spark, summarize(varied)) < 1.1 * bytes_shuffled(spark, summarize(alike))
