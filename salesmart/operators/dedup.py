@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import require
-from salesmart.operators.sieve import sift
-from salesmart.operators.sizing import is_large
+from salesmart.operators.sieve import short_hash, sift
+from salesmart.operators.sizing import is_large, spread
 from salesmart.operators.skew import LargeGroups
 from salesmart.sources.scratch import materialize
 
@@ -35,7 +35,8 @@ def keep_least_stored(rows: DataFrame, keys: Sequence[str], preference: Preferen
     if not is_large(rows):
         return keep_least(rows, keys, preference)
     keyed = require(rows, keys)
-    counts = keyed.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    # Counting before the shuffle would drop few rows, and have each scan task hold all its keys.
+    counts = spread(keyed.select(short_hash(keys).alias("hash")), "hash").groupBy("hash").count()
     repeated, single = sift(keyed, keys, materialize(counts.where(F.col("count") > 1).select("hash")))
     return single.unionByName(keep_least(repeated, keys, preference))
 

@@ -7,19 +7,25 @@ passes more and more of them. An exact join or comparison always follows, so onl
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.sizing import is_large
 
 _KEYS_PER_WORD = 4
 _MOST_WORDS = 2**20
+_USED_BITS = 2**40 - 1
+
+
+def short_hash(keys: Sequence[str]) -> Column:
+    """The five bytes of the keys' `xxhash64` that `sift` looks at. They can stand in for it, and shuffle smaller."""
+    return F.xxhash64(*keys).bitwiseAND(_USED_BITS)
 
 
 def sift(rows: DataFrame, keys: Sequence[str], hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose `xxhash64` of the keys may be in the one column of a stored table, and all other rows."""
     words = min(hashes.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
-    word = F.pmod(F.shiftrightunsigned("_hash", 18), F.lit(words))
+    word = F.pmod(F.shiftright(F.col("_hash").bitwiseAND(_USED_BITS), 18), F.lit(words))
     bits = F.expr(" | ".join(f"shiftleft(1L, INT(shiftright(_hash, {start}) & 63))" for start in (0, 6, 12)))
     bloom = hashes.toDF("_hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(bloom), word == F.col("_word"), "left")
