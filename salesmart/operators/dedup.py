@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import require
 from salesmart.operators.sieve import short_hash, sift
-from salesmart.operators.sizing import is_large, spread
+from salesmart.operators.sizing import is_large, shuffle_tasks, spread
 from salesmart.operators.skew import LargeGroups
 from salesmart.sources.scratch import materialize
 
 Preference = Sequence[Column | str]
 
 _FINAL_HEAT = -1
+# Sorting this many sales takes a task about 300 MB.
+_MOST_SORTED_ROWS = 1_000_000
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], preference: Preference) -> DataFrame:
@@ -37,8 +39,9 @@ def keep_least_stored(rows: DataFrame, keys: Sequence[str], preference: Preferen
     keyed = require(rows, keys)
     # Counting before the shuffle would drop few rows, and have each scan task hold all its keys.
     counts = spread(keyed.select(short_hash(keys).alias("hash")), "hash").groupBy("hash").count()
-    repeated, single = sift(keyed, keys, materialize(counts.where(F.col("count") > 1).select("hash")))
-    return single.unionByName(keep_least(repeated, keys, preference))
+    repeats = materialize(counts.where(F.col("count") > 1))
+    repeated, single = sift(keyed, keys, repeats.select("hash"))
+    return single.unionByName(_keep_least_repeated(repeated, keys, preference, repeats))
 
 
 def mark_least(rows: DataFrame, keys: Sequence[str], preference: Preference, flag: str) -> DataFrame:
@@ -62,6 +65,27 @@ def preference_rank(preference: Preference) -> Column:
     return F.struct(*[part for value in preference for part in (F.isnull(value), value)])
 
 
+def _keep_least_repeated(rows: DataFrame, keys: Sequence[str], preference: Preference, counts: DataFrame) -> DataFrame:
+    """`keep_least` for scanned rows, of whose keys `counts` has the `hash` and the `count`.
+
+    Dropping copies before the shuffle has each scan task sort all of its rows. Where those are too many, as when files
+    were delivered twice, they are shuffled first, to as many tasks as they need.
+    """
+    scanned = rows.groupBy(F.spark_partition_id()).count()
+    total, most = scanned.agg(F.sum("count"), F.max("count")).first()
+    if not total or most <= _MOST_SORTED_ROWS:
+        return keep_least(rows, keys, preference)
+
+    tasks = shuffle_tasks(rows, total / _MOST_SORTED_ROWS)
+    hot_hashes = counts.where(F.col("count") > _MOST_SORTED_ROWS).select("hash")
+    if hot_hashes.isEmpty():
+        return keep_least(rows.repartition(tasks, *keys), keys, preference)
+    # A key that would fill a task on its own must still lose its copies before the shuffle.
+    hot, ordinary = sift(rows, keys, hot_hashes)
+    chosen = keep_least(ordinary.repartition(tasks, *keys), keys, preference)
+    return chosen.unionByName(keep_least(hot, keys, preference))
+
+
 def _is_least(keys: Sequence[str], preference: Preference) -> Column:
     copies = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(value) for value in preference])
     return F.row_number().over(copies) == 1
